@@ -1,0 +1,118 @@
+"""Working out the columns and types of CSV feeds from all their lines, not from a sample.
+
+A profile holds only counts and bit masks, so profiles of separate deliveries can be combined
+without reading the earlier files again.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from coverlake.functions.delimited import tolerant_values
+from coverlake.functions.parsing import DATE, NUMBER, TIME, cast_if_shaped
+from coverlake.functions.text import is_present, lower_code
+from coverlake.operators.projection import with_column_once
+
+# The inferable types, narrowest first: the shape of a value, and the Spark type that holds it.
+TYPES = {
+    "boolean": ("(?i)true|false", "boolean"),
+    "bigint": ("[+-]?[0-9]{1,18}", "bigint"),
+    "double": (NUMBER, "double"),
+    "date": (DATE, "date"),
+    "timestamp": (f"{DATE}(?: {TIME})?", "timestamp_ntz"),
+}
+
+# No column has an empty name, so a profile keeps the counts of whole lines under it.
+_WHOLE_LINE = ""
+
+
+def spark_type(data_type: str) -> str:
+    """The Spark type that holds values of an inferred ``data_type``."""
+    return TYPES[data_type][1] if data_type in TYPES else "string"
+
+
+def bind_headers(lines: DataFrame) -> DataFrame:
+    """The non-blank ``lines`` with their ``values`` and, position by position, column ``names``.
+
+    Line 1 names the columns of its file, trimmed and in lower case; an empty name or the second
+    use of a name is null. ``values`` is null if the line's quoting is broken. Files without a
+    readable line 1 are left out.
+    """
+    split = with_column_once(
+        lines.where(is_present(F.col("line_text"))), "values", tolerant_values(F.col("line_text"))
+    )
+
+    def first_use(name: Column, index: Column) -> Column:
+        return F.when((name != "") & (F.array_position("written", name) == index + 1), name)
+
+    headers = (
+        split.where((F.col("line_no") == 1) & F.col("values").isNotNull())
+        .withColumn("written", F.transform("values", lower_code))
+        .select("feed_name", "file_name", F.transform("written", first_use).alias("names"))
+    )
+    return split.join(headers, ["feed_name", "file_name"])
+
+
+def is_record() -> Column:
+    """Whether a row of ``bind_headers`` is a readable data line."""
+    return (F.col("line_no") != 1) & F.col("values").isNotNull()
+
+
+def profile(bound: DataFrame) -> DataFrame:
+    """Per feed and column of ``bind_headers`` rows: its values and the types that fit them all."""
+    columns = F.posexplode(F.array_append("names", _WHOLE_LINE)).alias("position", "column_name")
+    is_whole_line = F.col("column_name") == _WHOLE_LINE
+    value = F.when(is_whole_line, "").otherwise(F.get("values", F.col("position")))
+    fits = sum(
+        cast_if_shaped(F.col("value"), *shape).isNotNull().cast("int") * (1 << bit)
+        for bit, shape in enumerate(TYPES.values())
+    )
+    return (
+        bound.select("feed_name", "line_no", "values", columns)
+        .where(F.col("column_name").isNotNull())
+        .withColumn("value", F.when(is_record(), value))
+        .groupBy("feed_name", "column_name")
+        .agg(
+            F.count("value").alias("value_count"),
+            F.bit_and(F.when(F.col("value").isNotNull(), fits)).alias("fitting_types"),
+            F.count_if(F.col("line_no") == 1).alias("file_count"),
+            F.count_if(F.col("values").isNull()).alias("broken_lines"),
+        )
+    )
+
+
+def infer_columns(profiles: DataFrame) -> DataFrame:
+    """Per feed and column: ``data_type``, ``value_count`` and ``is_nullable``."""
+    narrowest = (
+        F.when(F.getbit("fitting_types", F.lit(bit)) == 1, name) for bit, name in enumerate(TYPES)
+    )
+    feed_lines = F.max("value_count").over(Window.partitionBy("feed_name"))
+    return (
+        profiles.groupBy("feed_name", "column_name")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.bit_and("fitting_types").alias("fitting_types"),
+        )
+        .select(
+            "feed_name",
+            "column_name",
+            F.coalesce(*narrowest, F.lit("string")).alias("data_type"),
+            "value_count",
+            (F.col("value_count") < feed_lines).alias("is_nullable"),
+        )
+        .where(F.col("column_name") != _WHOLE_LINE)
+    )
+
+
+def feed_totals(profiles: DataFrame) -> DataFrame:
+    """Per feed: ``file_count``, ``data_lines``, ``broken_lines`` and non-null ``value_count``."""
+    is_whole_line = F.col("column_name") == _WHOLE_LINE
+
+    def total(count: str, rows: Column) -> Column:
+        return F.sum(F.when(rows, F.col(count)))
+
+    return profiles.groupBy("feed_name").agg(
+        total("file_count", is_whole_line).alias("file_count"),
+        total("value_count", is_whole_line).alias("data_lines"),
+        total("broken_lines", is_whole_line).alias("broken_lines"),
+        total("value_count", ~is_whole_line).alias("value_count"),
+    )
