@@ -2,6 +2,8 @@
 
 Spark's parsers stop at the end of the first value and ignore whatever follows it, so two records
 that were glued together would load as one. The functions here accept a text only as a whole.
+JSON is parsed as ``[<text>,<seal>]``, where the seal is a hash of the text: it arrives in second
+place only if the text was exactly one value, and no text can fake it by containing it.
 """
 
 from pyspark.sql import Column
@@ -9,7 +11,11 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.text import BYTE_ORDER_MARK, Rule
 
+# Where ``sealed_object`` keeps the object.
+SEALED_ROOT = "$[0]"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_EVERY_DIGIT = "0." + "#" * 340
 
 # White space, comments, declarations and a plain DOCTYPE: what may surround an XML root.
 _XML_MISC = r"(?:\s++|(?><!--.*?-->)|(?><\?.*?\?>)|<!DOCTYPE[^>]*+>)*+"
@@ -24,15 +30,17 @@ _XML_OPTIONS = {
 
 def json_object(text: Column) -> Column:
     """``text`` as a variant if it is one JSON object in which no member name repeats, else null."""
-    seal = _seal(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return _bind(
-        sealed,
-        lambda pair: F.when(
-            (F.try_variant_get(pair, "$[1]", "string") == seal) & is_object(pair, "$[0]"),
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
+    return F.try_variant_get(sealed_object(text), SEALED_ROOT, "variant")
+
+
+def sealed_object(text: Column) -> Column:
+    """Like ``json_object``, but the object stays at ``SEALED_ROOT``, which saves copying it."""
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    whole = _bind(
+        parsed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, pair)
     )
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), whole)
 
 
 def json_array(text: Column) -> Column:
@@ -40,17 +48,17 @@ def json_array(text: Column) -> Column:
 
     Each element is a variant of its own, so the size limit of variants doesn't bound the array.
     """
-    seal = _seal(text)
+    seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(",["), seal, F.lit("]]"))
     return _bind(
         F.from_json(sealed, "array<array<variant>>", _STANDARD_JSON),
-        lambda pair: F.when(F.get(F.get(pair, 1), 0).try_cast("string") == seal, F.get(pair, 0)),
+        lambda pair: F.when(F.get(F.get(pair, 1), 0).try_cast("bigint") == seal, F.get(pair, 0)),
     )
 
 
-def is_object(document: Column, path: str = "$") -> Column:
-    """Whether the variant ``document`` holds an object at ``path``."""
-    return F.try_variant_get(document, path, "struct<>").isNotNull()
+def is_object(document: Column) -> Column:
+    """Whether the variant ``document`` is an object."""
+    return F.try_variant_get(document, "$", "struct<>").isNotNull()
 
 
 def member_text(document: Column, path: str) -> Column:
@@ -59,12 +67,14 @@ def member_text(document: Column, path: str) -> Column:
     Strings are decoded, numbers are plain decimals without an exponent or trailing fraction
     zeros, and other values are compact JSON.
     """
-    text = F.try_variant_get(document, path, "string")
-    may_be_float = text.endswith(".0") | (text.contains("E") & text.contains("."))
     is_float = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "DOUBLE"
-    every_digit = F.lit("0." + "#" * 340)
-    plain = F.call_function("format_number", text.try_cast("double"), every_digit)
-    return F.when(may_be_float & is_float, plain).otherwise(text)
+
+    def without_exponent(text: Column) -> Column:
+        may_be_float = text.endswith(".0") | (text.contains("E") & text.contains("."))
+        plain = F.call_function("format_number", text.try_cast("double"), F.lit(_EVERY_DIGIT))
+        return F.when(may_be_float & is_float, plain).otherwise(text)
+
+    return _bind(F.try_variant_get(document, path, "string"), without_exponent)
 
 
 def member_count(document: Column) -> Column:
@@ -73,7 +83,7 @@ def member_count(document: Column) -> Column:
 
 
 def xml_children(text: Column, name: str, schema: str) -> Column:
-    """The ``name`` elements right under the root, read as ``schema``; null if ``text`` is malformed.
+    """The ``name`` elements right under the root, as ``schema``; null if ``text`` is malformed.
 
     The first start tag and the last end tag get a name of their own before parsing, which fails
     unless they belong to one element.
@@ -88,11 +98,6 @@ def xml_children(text: Column, name: str, schema: str) -> Column:
     )
 
 
-def _seal(text: Column) -> Column:
-    """A number to parse right after ``text``. No text can fake it by containing its own hash."""
-    return F.xxhash64(text).cast("string")
-
-
 def _bind(value: Column, use: Rule) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

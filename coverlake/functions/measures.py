@@ -1,5 +1,7 @@
 """Business figures derived from typed columns. Money stays decimal, so sums are exact."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def rounded_quotient(dividend: Column, divisor: Column, precision: int, scale: i
     """
     units = 10**scale
     steps = F.call_function("div", dividend * (2 * units) + divisor, F.nullifzero(divisor) * 2)
-    return (steps.cast("decimal(20,0)") / units).try_cast(f"decimal({precision},{scale})")
+    return (steps * F.lit(Decimal(1) / units)).try_cast(f"decimal({precision},{scale})")
 
 
 def hours_since_midnight_of(day: Column, moment: Column) -> Column:

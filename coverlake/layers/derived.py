@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlake.layers import curated, gold, silver, validated, views
 from coverlake.layers.entity import Entity
 from coverlake.runtime import materialize
-from coverlake.sources.inputs import read_input
+from coverlake.sources.inputs import read_for_parsing, read_input
 
 
 class Layers:
@@ -27,12 +27,12 @@ class Layers:
     @cached_property
     def silver_policies(self) -> DataFrame:
         """Every raw policy row, cleaned."""
-        return silver.clean_policies(self.input("raw_policies"))
+        return silver.clean_policies(self._to_parse("raw_policies"))
 
     @cached_property
     def cleaned_claims(self) -> DataFrame:
         """Every raw claim row, cleaned, for uses that don't depend on ``is_duplicate``."""
-        return silver.clean_claims(self.input("raw_claims"))
+        return silver.clean_claims(self._to_parse("raw_claims"))
 
     @cached_property
     def silver_claims(self) -> DataFrame:
@@ -53,7 +53,7 @@ class Layers:
     @cached_property
     def judged_claims(self) -> DataFrame:
         """The latest document of each claim, judged, without ``has_matching_policy``."""
-        return validated.claims(validated.flatten(self.input("raw_claim_documents")))
+        return validated.claims(validated.flatten(self._to_parse("raw_claim_documents")))
 
     @cached_property
     def curated_claims(self) -> DataFrame:
@@ -80,3 +80,6 @@ class Layers:
         """The flat view of the curated claims."""
         others = self.curated_together(curated.CUSTOMERS, curated.POLICIES, curated.AGENTS)
         return views.claims_full(self.curated_claims, *others)
+
+    def _to_parse(self, name: str) -> DataFrame:
+        return read_for_parsing(self.spark, self.input_dir, name)

@@ -15,7 +15,7 @@ from coverlake.layers.entity import Entity
 from coverlake.operators.counting import labelled
 from coverlake.runtime import Run, concurrently
 from coverlake.schemas import LINEAGE
-from coverlake.sources.inputs import read_input
+from coverlake.sources.inputs import read_for_parsing, read_input
 from coverlake.storage import Warehouse
 
 
@@ -109,7 +109,7 @@ def validated_claims(
 ) -> DataFrame:
     """The latest document of each claim, flattened and checked, and whether its policy exists."""
     warehouse = Warehouse(spark, output_dir)
-    documents = read_input(spark, input_dir, "raw_claim_documents")
+    documents = read_for_parsing(spark, input_dir, "raw_claim_documents")
     policies = read_input(spark, input_dir, "raw_policies")
     validated.take_claims(warehouse, documents, policies, Run.now())
     return warehouse.read(validated.CLAIMS).select(*validated.CLAIM_COLUMNS)

@@ -11,17 +11,15 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from coverlake.functions import parsing, text, validators
-from coverlake.functions.documents import json_object
 from coverlake.operators.dedup import latest_per_key
 from coverlake.operators.joins import flag_matches
 from coverlake.operators.merge import MergeRule
 from coverlake.operators.projection import with_column_once
 from coverlake.runtime import Run, concurrently
 from coverlake.schemas import CLAIM_FIELDS, LINEAGE, LOAD_ORDER, POLICY_FIELDS
-from coverlake.sources.formats import claim_members
+from coverlake.sources.claim_documents import with_claim_fields
 from coverlake.storage import Warehouse
 
 POLICIES = "validated_policies"
@@ -105,10 +103,7 @@ def flatten(documents: DataFrame) -> DataFrame:
 
     The place of the loss comes from ``structured_address``. Unreadable JSON gives only nulls.
     """
-    is_parsed = isinstance(documents.schema["raw_data"].dataType, VariantType)
-    document = F.col("raw_data") if is_parsed else json_object(F.col("raw_data"))
-    parsed = with_column_once(documents, "document", document)
-    return parsed.select(*claim_members("structured_address"), *documents.columns)
+    return with_claim_fields(documents, "raw_data", "structured_address")
 
 
 def policies(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -125,7 +120,8 @@ def claims(flat: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     keyed = flat.where(missing_claim_key().isNull())
     latest = latest_per_key(keyed.select(*CLAIM_FIELDS, *LINEAGE), ["claim_id", *per])
     fields, checks = _claim_expressions()
-    return latest.select(*fields, *LINEAGE).withColumns(checks)
+    judged = latest.select(*fields, *LINEAGE).withColumns(checks)
+    return with_column_once(judged, "is_valid_record", F.col("is_valid_record"))
 
 
 def match_policies(judged_claims: DataFrame, known_policies: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from coverlake.operators.dedup import latest_per_key
 from coverlake.operators.merge import changes_between
 from coverlake.runtime import concurrently, timestamp
 from coverlake.schemas import LINEAGE
-from coverlake.sources.inputs import read_input
+from coverlake.sources.inputs import read_for_parsing, read_input
 from coverlake.storage import Warehouse
 
 REPLAY_TIMES = (datetime(2026, 2, 15), datetime(2026, 3, 10), datetime(2026, 4, 1))
@@ -65,7 +65,7 @@ def validated_change_feed(
     """
     warehouse = Warehouse(spark, output_dir)
     raw = read_input(spark, input_dir, "raw_policies")
-    flat = validated.flatten(read_input(spark, input_dir, "raw_claim_documents"))
+    flat = validated.flatten(read_for_parsing(spark, input_dir, "raw_claim_documents"))
     is_old = F.col("_loaded_at") < timestamp(since)
 
     def publish(table: str, key: str, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from coverlake.layers.derived import Layers
 from coverlake.layers.entity import Entity
 from coverlake.operators.counting import labelled
 from coverlake.runtime import Run, concurrently, materialize
-from coverlake.sources.inputs import read_input
+from coverlake.sources.inputs import read_for_parsing, read_input
 from coverlake.storage import Warehouse
 
 
@@ -105,7 +105,7 @@ def merge_validated_claims(
 ) -> DataFrame:
     """Validate the new claim documents and upsert them, matched with the policies known by then."""
     warehouse = Warehouse(spark, output_dir)
-    documents = read_input(spark, input_dir, "raw_claim_documents")
+    documents = read_for_parsing(spark, input_dir, "raw_claim_documents")
     policies = read_input(spark, input_dir, "raw_policies")
     validated.take_claims(warehouse, runs.old(documents), runs.old(policies), runs.initial)
     validated.take_claims(warehouse, runs.new(documents), policies, runs.incremental)
@@ -152,7 +152,7 @@ def merge_curated_claims(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, runs: Runs = RUNS
 ) -> DataFrame:
     """Upsert the valid claims. An invalid revision leaves the last good row in place."""
-    flat = validated.flatten(read_input(spark, input_dir, "raw_claim_documents"))
+    flat = validated.flatten(read_for_parsing(spark, input_dir, "raw_claim_documents"))
     states = validated.claims(runs.old(flat)), validated.claims(flat)
     return _merge_curated(Warehouse(spark, output_dir), curated.CLAIMS, runs, *states)
 

@@ -23,7 +23,7 @@ from coverlake.quality import (
 )
 from coverlake.runtime import Run, concurrently, materialize
 from coverlake.schemas import CLAIM_FIELDS, POLICY_FIELDS
-from coverlake.sources.inputs import read_input
+from coverlake.sources.inputs import read_for_parsing, read_input
 from coverlake.storage import Warehouse
 
 PROFILED_TABLES = ("raw_policies", "raw_claims", "audit_log")
@@ -132,7 +132,7 @@ def validation_error_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 def source_file_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many rows of each loaded file were quarantined, replaced, invalid or curated."""
     policies = read_input(spark, input_dir, "raw_policies")
-    claims = validated.flatten(read_input(spark, input_dir, "raw_claim_documents"))
+    claims = validated.flatten(read_for_parsing(spark, input_dir, "raw_claim_documents"))
     outcomes = {
         "raw_policies": validation.file_outcomes(
             policies, validated.missing_policy_key(), validated.policies

@@ -6,9 +6,9 @@ Headers and blank lines get neither. For formats that can only be judged as a wh
 one "line" is the file; it becomes one row per record, and ``line_no`` the record's position.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from coverlake.functions import delimited, documents
 from coverlake.functions.text import first_label, is_present
 from coverlake.operators.projection import with_column_once
 from coverlake.schemas import CLAIM_FIELDS, PLACE_FIELDS, POLICY_FIELDS
+from coverlake.sources.claim_documents import with_claim_fields
 
 
 @dataclass(frozen=True)
@@ -29,16 +30,6 @@ class FileFormat:
     whole_file: bool = False
 
 
-@cache
-def claim_members(address: str) -> tuple[Column, ...]:
-    """The claim fields of the variant column ``document``, the place from its member ``address``."""
-    paths = {name: f"$.{address}.{name}" for name in PLACE_FIELDS}
-    return tuple(
-        documents.member_text(F.col("document"), paths.get(name, f"$.{name}")).alias(name)
-        for name in CLAIM_FIELDS
-    )
-
-
 def _parse_policy_csv(lines: DataFrame, *, strict: bool) -> DataFrame:
     split = delimited.strict_values if strict else delimited.tolerant_values
     values = F.col("values")
@@ -54,23 +45,32 @@ def _parse_policy_csv(lines: DataFrame, *, strict: bool) -> DataFrame:
     )
 
 
-def _parse_claim_json_lines(lines: DataFrame, *, flatten: bool) -> DataFrame:
-    document = F.col("document")
+def _parse_claim_json_columns(lines: DataFrame) -> DataFrame:
+    return _judge(
+        with_claim_fields(lines, "line_text", "address"),
+        counts=is_present(F.col("line_text")),
+        reason=F.when(~F.col("is_document"), "BAD_JSON"),
+        fields=CLAIM_FIELDS,
+    )
+
+
+def _parse_claim_json_documents(lines: DataFrame) -> DataFrame:
     return _judge(
-        with_column_once(lines, "document", documents.json_object(F.col("line_text"))),
+        with_column_once(lines, "raw_data", documents.json_object(F.col("line_text"))),
         counts=is_present(F.col("line_text")),
-        reason=F.when(document.isNull(), "BAD_JSON"),
-        fields=list(claim_members("address")) if flatten else [document.alias("raw_data")],
+        reason=F.when(F.isnull("raw_data"), "BAD_JSON"),
+        fields=["raw_data"],
     )
 
 
 def _parse_claim_json_arrays(files: DataFrame) -> DataFrame:
+    elements = _one_row_per_element(files, documents.json_array(F.col("line_text")), "element")
     is_malformed = F.col("line_text").isNotNull()
     return _judge(
-        _one_row_per_element(files, documents.json_array(F.col("line_text")), "document"),
-        counts=is_malformed | documents.is_object(F.col("document")),
+        with_claim_fields(elements, "element", "address"),
+        counts=is_malformed | F.col("is_document"),
         reason=F.when(is_malformed, "BAD_JSON"),
-        fields=list(claim_members("address")),
+        fields=CLAIM_FIELDS,
     )
 
 
@@ -105,7 +105,10 @@ def _one_row_per_element(files: DataFrame, elements: Column, name: str) -> DataF
     return exploded.withColumn("line_no", F.zeroifnull("position").cast("bigint") + 1)
 
 
-def _judge(rows: DataFrame, counts: Column, reason: Column, fields: list[Column]) -> DataFrame:
+def _judge(
+    rows: DataFrame, counts: Column, reason: Column, fields: Sequence[Column | str]
+) -> DataFrame:
+    """A parser's result. Rows that don't count are neither records nor rejected."""
     return rows.select(
         "file_name",
         "landed_at",
@@ -123,13 +126,9 @@ POLICY_CSV_TOLERANT = FileFormat(
 # Trims values and rejects every line that hasn't exactly the 22 fields.
 POLICY_CSV_STRICT = FileFormat("policies", "raw_policies", partial(_parse_policy_csv, strict=True))
 # One JSON object per line, flattened into the 13 text columns.
-CLAIM_JSON_COLUMNS = FileFormat(
-    "claims", "raw_claims", partial(_parse_claim_json_lines, flatten=True)
-)
+CLAIM_JSON_COLUMNS = FileFormat("claims", "raw_claims", _parse_claim_json_columns)
 # One JSON object per line, kept whole in the variant column ``raw_data``.
-CLAIM_JSON_DOCUMENTS = FileFormat(
-    "claims", "raw_claim_documents", partial(_parse_claim_json_lines, flatten=False)
-)
+CLAIM_JSON_DOCUMENTS = FileFormat("claims", "raw_claim_documents", _parse_claim_json_documents)
 # One JSON array of claim objects per file.
 CLAIM_JSON_ARRAYS = FileFormat(
     "claim_arrays", "raw_claims", _parse_claim_json_arrays, whole_file=True

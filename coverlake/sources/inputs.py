@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.schemas import INPUT_SCHEMAS
+from coverlake.storage.files import FileSystem
+
+# Fewer rows than this aren't worth a task of their own.
+MIN_ROWS_PER_TASK = 4_000
 
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -10,7 +14,27 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.load(f"{input_dir}/{name}.parquet", "parquet", INPUT_SCHEMAS.get(name))
 
 
+def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Like ``read_input``, for work that costs far more per row than reading it.
+
+    Parquet splits only between row groups, so a table that was exported in one piece would be
+    parsed by one task. Such a table is spread over the idle cores; any other is left as it is.
+    """
+    rows = read_input(spark, input_dir, name)
+    return _spread(rows, rows.inputFiles())
+
+
 def stream_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """The table ``name`` as an append-only stream: its present rows, then those of new files."""
     # A stream refuses the path of a single file, but takes a pattern that matches only it.
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{input_dir}/{{{name}}}.parquet")
+    rows = spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{input_dir}/{{{name}}}.parquet")
+    return _spread(rows, read_input(spark, input_dir, name).inputFiles())
+
+
+def _spread(rows: DataFrame, files: list[str]) -> DataFrame:
+    if len(files) != 1:
+        return rows
+    spark = rows.sparkSession
+    row_count, row_groups = FileSystem(spark, files[0]).parquet_layout(files[0])
+    tasks = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * row_groups else rows

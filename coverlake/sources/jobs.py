@@ -12,7 +12,7 @@ from coverlake.operators.counting import labelled, stack
 from coverlake.runtime import no_rows
 from coverlake.sources import csv_inference, feeds, json_inference, landing, loader
 from coverlake.sources.formats import CLAIM_JSON_DOCUMENTS, POLICY_CSV_STRICT
-from coverlake.sources.inputs import read_input
+from coverlake.sources.inputs import read_for_parsing, read_input
 from coverlake.storage import Warehouse
 
 REPORT_TIME = datetime(2026, 4, 5)
@@ -70,7 +70,7 @@ def infer_csv_schema(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def infer_json_schema(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every member path in the claim documents, with its kinds and frequency."""
-    return json_inference.member_paths(read_input(spark, input_dir, "raw_claim_documents"))
+    return json_inference.member_paths(read_for_parsing(spark, input_dir, "raw_claim_documents"))
 
 
 def onboard_unknown_feeds(

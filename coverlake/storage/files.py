@@ -1,5 +1,7 @@
 """The few file operations that tables need, on any file system that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -27,6 +30,13 @@ class FileSystem:
         """``path`` from the root of its file system, without scheme and authority."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()
 
+    def parquet_layout(self, uri: str) -> tuple[int, int]:
+        """The number of rows and of row groups of the Parquet file at ``uri``."""
+        parquet, path = self._jvm.org.apache.parquet.hadoop, self._path(self._jvm.java.net.URI(uri))
+        file = parquet.util.HadoopInputFile.fromPath(path, self._system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRecordCount(), reader.getRowGroups().size()
+
     def make_folder(self, path: str) -> None:
         """Create ``path`` and its parents unless they exist."""
         self._system.mkdirs(self._path(path))
