@@ -10,9 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from coverlake.functions.documents import SEALED_ROOT, is_object, member_text, sealed_object
+from coverlake.functions.documents import (
+    SEALED_ROOT,
+    is_object,
+    member_count,
+    member_text,
+    sealed_object,
+)
 from coverlake.operators.projection import with_column_once
-from coverlake.schemas import CLAIM_FIELDS, PLACE_FIELDS, text_schema
+from coverlake.schemas import CLAIM_FIELDS, LINEAGE, PLACE_FIELDS, text_schema
 
 
 def with_claim_fields(rows: DataFrame, column: str, address: str) -> DataFrame:
@@ -41,6 +47,17 @@ def with_claim_fields(rows: DataFrame, column: str, address: str) -> DataFrame:
     return flat.drop("_sealed", "_quick")
 
 
+def describe_documents(raw: DataFrame) -> DataFrame:
+    """Stored variant documents as JSON text, with their ``member_count`` and ``claim_id``."""
+    document = F.col("document")
+    return raw.withColumnRenamed("raw_data", "document").select(
+        F.to_json(document).alias("raw_data"),
+        member_count(document).alias("member_count"),
+        member_text(document, "$.claim_id").alias("claim_id"),
+        *LINEAGE,
+    )
+
+
 def _path(name: str, address: str) -> str:
     return f"{address}.{name}" if name in PLACE_FIELDS else name
 
