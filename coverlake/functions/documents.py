@@ -6,13 +6,15 @@ JSON is parsed as ``[<text>,<seal>]``, where the seal is a hash of the text: it
 place only if the text was exactly one value, and no text can fake it by containing it.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coverlake.functions.text import BYTE_ORDER_MARK, Rule
 
-# Where ``sealed_object`` keeps the object.
-SEALED_ROOT = "$[0]"
+# A variant keeps numbers as exact decimals, unless they have an exponent or over 38 digits.
+FLOAT = "DOUBLE"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EVERY_DIGIT = "0." + "#" * 340
@@ -28,19 +30,16 @@ _XML_OPTIONS = {
 }
 
 
-def json_object(text: Column) -> Column:
-    """``text`` as a variant if it is one JSON object in which no member name repeats, else null."""
-    return F.try_variant_get(sealed_object(text), SEALED_ROOT, "variant")
+def parse_sealed(text: Column) -> Column:
+    """``[<text>,<seal>]`` as a variant, or null if that isn't JSON or repeats a member name."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
 
 
-def sealed_object(text: Column) -> Column:
-    """Like ``json_object``, but the object stays at ``SEALED_ROOT``, which saves copying it."""
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    whole = _bind(
-        parsed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, pair)
-    )
-    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), whole)
+def unseal(sealed: Column, text: Column) -> Column:
+    """The object in ``parse_sealed(text)``, or null unless ``text`` was exactly one object."""
+    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.when(is_whole & opens_object, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def json_array(text: Column) -> Column:
@@ -56,30 +55,22 @@ def json_array(text: Column) -> Column:
     )
 
 
-def is_object(document: Column) -> Column:
+def is_object(document: Column | str) -> Column:
     """Whether the variant ``document`` is an object."""
     return F.try_variant_get(document, "$", "struct<>").isNotNull()
 
 
-def member_text(document: Column, path: str) -> Column:
-    """The member of a variant at ``path`` as text, null if it is absent or null.
+@cache
+def member_text(document: str, path: str, has_floats: str) -> Column:
+    """The member at ``path`` of the variant column ``document`` as text, floats in plain digits.
 
-    Strings are decoded, numbers are plain decimals without an exponent or trailing fraction
-    zeros, and other values are compact JSON.
+    Asking for a member's type is slow, so it is done only where the column ``has_floats`` is true.
     """
-    is_float = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "DOUBLE"
-
-    def without_exponent(text: Column) -> Column:
-        may_be_float = text.endswith(".0") | (text.contains("E") & text.contains("."))
-        plain = F.call_function("format_number", text.try_cast("double"), F.lit(_EVERY_DIGIT))
-        return F.when(may_be_float & is_float, plain).otherwise(text)
-
-    return _bind(F.try_variant_get(document, path, "string"), without_exponent)
-
-
-def member_count(document: Column) -> Column:
-    """The number of top-level members of a variant object, null ones included."""
-    return F.size(document.try_cast("map<string,variant>"))
+    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    number = F.try_variant_get(document, path, "double")
+    digits = F.call_function("format_number", number + 0.0, F.lit(_EVERY_DIGIT))
+    text = F.try_variant_get(document, path, "string")
+    return F.when(F.col(has_floats) & (kind == FLOAT), digits).otherwise(text)
 
 
 def xml_children(text: Column, name: str, schema: str) -> Column:

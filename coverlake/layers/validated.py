@@ -11,12 +11,14 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from coverlake.functions import parsing, text, validators
 from coverlake.operators.dedup import latest_per_key
+from coverlake.operators.documents import with_json_object
 from coverlake.operators.joins import flag_matches
 from coverlake.operators.merge import MergeRule
-from coverlake.operators.projection import with_column_once
+from coverlake.operators.projection import where_computed, with_column_once
 from coverlake.runtime import Run, concurrently
 from coverlake.schemas import CLAIM_FIELDS, LINEAGE, LOAD_ORDER, POLICY_FIELDS
 from coverlake.sources.claim_documents import with_claim_fields
@@ -103,7 +105,10 @@ def flatten(documents: DataFrame) -> DataFrame:
 
     The place of the loss comes from ``structured_address``. Unreadable JSON gives only nulls.
     """
-    return with_claim_fields(documents, "raw_data", "structured_address")
+    if isinstance(documents.schema["raw_data"].dataType, VariantType):
+        return with_claim_fields(documents, "raw_data", "structured_address")
+    parsed = with_json_object(documents, "object", F.col("raw_data"))
+    return with_claim_fields(parsed, "object", "structured_address").drop("object")
 
 
 def policies(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -117,7 +122,7 @@ def policies(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def claims(flat: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The latest flattened document of each claim, judged, but not yet matched with a policy."""
-    keyed = flat.where(missing_claim_key().isNull())
+    keyed = where_computed(flat, missing_claim_key().isNull())
     latest = latest_per_key(keyed.select(*CLAIM_FIELDS, *LINEAGE), ["claim_id", *per])
     fields, checks = _claim_expressions()
     judged = latest.select(*fields, *LINEAGE).withColumns(checks)
@@ -139,7 +144,7 @@ def keyless_policies(raw: DataFrame) -> DataFrame:
 def keyless_claims(flat: DataFrame) -> DataFrame:
     """The whole documents that can't be validated for lack of a key, each with its ``reason``."""
     reasons = flat.select("raw_data", *LINEAGE, missing_claim_key().alias("reason"))
-    return reasons.where(F.col("reason").isNotNull())
+    return where_computed(reasons, F.col("reason").isNotNull())
 
 
 def upsert(warehouse: Warehouse, table: str, judged: DataFrame, run: Run) -> None:

@@ -1,13 +1,18 @@
-"""Control over how often Spark evaluates an expensive column."""
+"""Control over how often Spark evaluates an expensive column.
+
+The optimiser copies a column's expression into each predicate that it pushes down, which for a
+parsed document means one more parse per predicate. It pushes nothing through a generator.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but later filters read the column instead of computing it again.
-
-    The optimiser copies a column's expression into each predicate that it pushes down, which for
-    a parsed document means one more parse per predicate. It pushes nothing through a generator.
-    """
+    """Like ``withColumn``, but later filters read the column instead of computing it again."""
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, but ``condition`` reads its columns instead of computing them again."""
+    return with_column_once(rows, "_is_kept", condition).where("_is_kept").drop("_is_kept")

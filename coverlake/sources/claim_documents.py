@@ -1,80 +1,25 @@
-"""Reading the 13 claim fields out of JSON documents.
+"""Reading claims out of JSON documents."""
 
-Feeds differ in the name of the member that holds the place of the loss, which is therefore the
-argument ``address``. Fields are text as ``member_text`` gives it.
-"""
-
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
-from coverlake.functions.documents import (
-    SEALED_ROOT,
-    is_object,
-    member_count,
-    member_text,
-    sealed_object,
-)
-from coverlake.operators.projection import with_column_once
-from coverlake.schemas import CLAIM_FIELDS, LINEAGE, PLACE_FIELDS, text_schema
+from coverlake.operators.documents import with_members
+from coverlake.schemas import CLAIM_FIELDS, LINEAGE, PLACE_FIELDS
 
 
 def with_claim_fields(rows: DataFrame, column: str, address: str) -> DataFrame:
-    """``rows`` with the claim fields of ``column``, JSON text or a variant, and ``is_document``.
+    """``rows`` with the 13 claim fields of the variant ``column``, as text.
 
-    That flag is false, and all fields are null, unless the column holds one strict JSON object.
+    Feeds differ in the name of the member that holds the place of the loss: their ``address``.
     """
-    source = F.col(column)
-    if isinstance(rows.schema[column].dataType, VariantType):
-        fields = _variant_fields(column, "$", address)
-        return rows.withColumns({**fields, "is_document": is_object(source)})
-
-    # Taking text out of a variant costs several times as much as parsing the document again with
-    # a schema. So the variant vouches for the document, and is only asked where that parse falls
-    # short: it reads fractions as doubles, and gives up on an address that is no object.
-    top_level = tuple(name for name in CLAIM_FIELDS if name not in PLACE_FIELDS)
-    place = f"{address} struct<{text_schema(PLACE_FIELDS)}>"
-    is_document = F.col("_sealed").isNotNull()
-    quick = F.from_json(
-        F.when(is_document, source),
-        f"{text_schema(top_level)}, {place}, _misfit string",
-        {"columnNameOfCorruptRecord": "_misfit"},
-    )
-    parsed = with_column_once(with_column_once(rows, "_sealed", sealed_object(source)), "_quick", quick)
-    flat = parsed.withColumns({**_text_fields(address), "is_document": is_document})
-    return flat.drop("_sealed", "_quick")
+    parents = dict.fromkeys(PLACE_FIELDS, f"$.{address}")
+    paths = {name: f"{parents.get(name, '$')}.{name}" for name in CLAIM_FIELDS}
+    return with_members(rows, column, paths)
 
 
 def describe_documents(raw: DataFrame) -> DataFrame:
     """Stored variant documents as JSON text, with their ``member_count`` and ``claim_id``."""
-    document = F.col("document")
-    return raw.withColumnRenamed("raw_data", "document").select(
-        F.to_json(document).alias("raw_data"),
-        member_count(document).alias("member_count"),
-        member_text(document, "$.claim_id").alias("claim_id"),
-        *LINEAGE,
-    )
-
-
-def _path(name: str, address: str) -> str:
-    return f"{address}.{name}" if name in PLACE_FIELDS else name
-
-
-@cache
-def _variant_fields(column: str, root: str, address: str) -> dict[str, Column]:
-    document = F.col(column)
-    return {name: member_text(document, f"{root}.{_path(name, address)}") for name in CLAIM_FIELDS}
-
-
-@cache
-def _text_fields(address: str) -> dict[str, Column]:
-    gave_up = F.col("_quick._misfit").isNotNull()
-
-    def field(name: str, exact: Column) -> Column:
-        quick = F.col(f"_quick.{_path(name, address)}")
-        return F.when(gave_up | quick.contains("."), exact).otherwise(quick)
-
-    exact_fields = _variant_fields("_sealed", SEALED_ROOT, address)
-    return {name: field(name, exact) for name, exact in exact_fields.items()}
+    identified = with_members(raw, "raw_data", {"claim_id": "$.claim_id"})
+    member_count = F.size(F.json_object_keys("raw_data")).alias("member_count")
+    as_text = identified.withColumn("raw_data", F.col("raw_data").cast("string"))
+    return as_text.select("raw_data", member_count, "claim_id", *LINEAGE)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions import delimited, documents
 from coverlake.functions.text import first_label, is_present
+from coverlake.operators.documents import with_json_object
 from coverlake.operators.projection import with_column_once
 from coverlake.schemas import CLAIM_FIELDS, PLACE_FIELDS, POLICY_FIELDS
 from coverlake.sources.claim_documents import with_claim_fields
@@ -45,21 +46,13 @@ def _parse_policy_csv(lines: DataFrame, *, strict: bool) -> DataFrame:
     )
 
 
-def _parse_claim_json_columns(lines: DataFrame) -> DataFrame:
+def _parse_claim_json(lines: DataFrame, *, flatten: bool) -> DataFrame:
+    parsed = with_json_object(lines, "raw_data", F.col("line_text"))
     return _judge(
-        with_claim_fields(lines, "line_text", "address"),
-        counts=is_present(F.col("line_text")),
-        reason=F.when(~F.col("is_document"), "BAD_JSON"),
-        fields=CLAIM_FIELDS,
-    )
-
-
-def _parse_claim_json_documents(lines: DataFrame) -> DataFrame:
-    return _judge(
-        with_column_once(lines, "raw_data", documents.json_object(F.col("line_text"))),
+        with_claim_fields(parsed, "raw_data", "address") if flatten else parsed,
         counts=is_present(F.col("line_text")),
         reason=F.when(F.isnull("raw_data"), "BAD_JSON"),
-        fields=["raw_data"],
+        fields=CLAIM_FIELDS if flatten else ["raw_data"],
     )
 
 
@@ -68,7 +61,7 @@ def _parse_claim_json_arrays(files: DataFrame) -> DataFrame:
     is_malformed = F.col("line_text").isNotNull()
     return _judge(
         with_claim_fields(elements, "element", "address"),
-        counts=is_malformed | F.col("is_document"),
+        counts=is_malformed | documents.is_object("element"),
         reason=F.when(is_malformed, "BAD_JSON"),
         fields=CLAIM_FIELDS,
     )
@@ -126,9 +119,11 @@ POLICY_CSV_TOLERANT = FileFormat(
 # Trims values and rejects every line that hasn't exactly the 22 fields.
 POLICY_CSV_STRICT = FileFormat("policies", "raw_policies", partial(_parse_policy_csv, strict=True))
 # One JSON object per line, flattened into the 13 text columns.
-CLAIM_JSON_COLUMNS = FileFormat("claims", "raw_claims", _parse_claim_json_columns)
+CLAIM_JSON_COLUMNS = FileFormat("claims", "raw_claims", partial(_parse_claim_json, flatten=True))
 # One JSON object per line, kept whole in the variant column ``raw_data``.
-CLAIM_JSON_DOCUMENTS = FileFormat("claims", "raw_claim_documents", _parse_claim_json_documents)
+CLAIM_JSON_DOCUMENTS = FileFormat(
+    "claims", "raw_claim_documents", partial(_parse_claim_json, flatten=False)
+)
 # One JSON array of claim objects per file.
 CLAIM_JSON_ARRAYS = FileFormat(
     "claim_arrays", "raw_claims", _parse_claim_json_arrays, whole_file=True

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.functions.documents import json_object
 from coverlake.functions.text import first_label, labels_that_apply
 from coverlake.operators.counting import stack
+from coverlake.operators.documents import with_json_object
 from coverlake.runtime import materialize
 
 # The kinds of JSON value, each with the characters that such a value can start with.
@@ -28,15 +28,9 @@ def member_paths(documents: DataFrame, column: str = "raw_data") -> DataFrame:
     ``is_optional``. Documents are first reduced to their distinct shapes, which are usually few,
     and only those are taken apart, one level of nesting per pass.
     """
-    text = F.col(column).cast("string")
-    shapes = materialize(
-        documents.where(json_object(text).isNotNull())
-        .groupBy(_shape(text).alias("shape"))
-        .agg(F.count("*").alias("documents"))
-        .withColumn("shape_id", F.sha2("shape", 256))
-    )
+    shapes = materialize(_distinct_shapes(documents, F.col(column).cast("string")))
     containers = shapes.withColumns(
-        {"member_path": F.lit(None).cast("string"), "value": F.parse_json("shape")}
+        {"member_path": F.lit(None).cast("string"), "value": F.parse_json("example")}
     )
     levels = []
     while not levels or not containers.isEmpty():
@@ -55,7 +49,20 @@ def member_paths(documents: DataFrame, column: str = "raw_data") -> DataFrame:
     )
 
 
-def _shape(json: Column) -> Column:
+def _distinct_shapes(documents: DataFrame, text: Column) -> DataFrame:
+    """Per set of objects with the same paths and kinds: its ``documents`` and one ``example``."""
+    parsed = with_json_object(documents, "object", text).where(F.col("object").isNotNull())
+    # Spark's schema of a variant tells all, except that it merges the elements of an array.
+    schema = F.col("schema")
+    shape = F.when(schema.contains("ARRAY<"), _skeleton(text)).otherwise(schema)
+    return (
+        parsed.withColumn("schema", F.schema_of_variant("object"))
+        .groupBy(F.sha2(shape, 256).alias("shape_id"))
+        .agg(F.count("*").alias("documents"), F.min(text).alias("example"))
+    )
+
+
+def _skeleton(json: Column) -> Column:
     """Valid JSON with every string value emptied and every number set to 0. Names stay."""
     up_to_string_value = rf'\G((?:{_STRING}\s*+:|[^"]++)*+){_STRING}'
     up_to_number = rf'\G((?:{_STRING}|[^"0-9-]++)*+)[0-9-][0-9.eE+-]*+'
