@@ -6,16 +6,11 @@ JSON is parsed as ``[<text>,<seal>]``, where the seal is a hash of the text: it
 place only if the text was exactly one value, and no text can fake it by containing it.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coverlake.functions.text import BYTE_ORDER_MARK, Rule
 
-# A variant keeps numbers as exact decimals, unless they have an exponent or over 38 digits.
-FLOAT = "DOUBLE"
-
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EVERY_DIGIT = "0." + "#" * 340
 
@@ -60,17 +55,19 @@ def is_object(document: Column | str) -> Column:
     return F.try_variant_get(document, "$", "struct<>").isNotNull()
 
 
-@cache
-def member_text(document: str, path: str, has_floats: str) -> Column:
-    """The member at ``path`` of the variant column ``document`` as text, floats in plain digits.
+def may_hold_float(text: Column) -> Column:
+    """Whether ``text`` has a space-ended word like those that floats print as: 15.0 or 1.5E-7."""
+    return text.contains(".0 ") | (text.contains("E") & text.rlike(r"E-?[0-9]+ "))
+
+
+def plain_digits(document: Column | str, path: str) -> Column:
+    """The member at ``path`` without exponent or trailing zeros if it is a float, else null.
 
-    Asking for a member's type is slow, so it is done only where the column ``has_floats`` is true.
+    A variant keeps numbers as exact decimals, unless they have an exponent or over 38 digits.
     """
-    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    number = F.try_variant_get(document, path, "double")
-    digits = F.call_function("format_number", number + 0.0, F.lit(_EVERY_DIGIT))
-    text = F.try_variant_get(document, path, "string")
-    return F.when(F.col(has_floats) & (kind == FLOAT), digits).otherwise(text)
+    is_float = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "DOUBLE"
+    unsigned_zero = F.try_variant_get(document, path, "double") + 0.0
+    return F.when(is_float, F.call_function("format_number", unsigned_zero, F.lit(_EVERY_DIGIT)))
 
 
 def xml_children(text: Column, name: str, schema: str) -> Column:

@@ -34,5 +34,6 @@ def copy_for_each(rows: DataFrame, key: str, readers: DataFrame) -> DataFrame:
     """
     buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     requests = readers.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    spread = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    # Were the bucket nullable, its null test would be pushed into ``rows`` and prevent their reuse.
+    spread = rows.withColumn("_bucket", F.zeroifnull(F.pmod(F.hash(key), F.lit(buckets))))
     return requests.join(spread, "_bucket").drop("_bucket")

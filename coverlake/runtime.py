@@ -1,4 +1,4 @@
-"""What every job needs from its Spark session: scratch space, a run stamp and parallel steps."""
+"""What every job needs while it runs: scratch space, a run stamp and parallel steps."""
 
 from __future__ import annotations
 
@@ -15,28 +15,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression dominates short jobs.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
 MAX_PARALLEL_STEPS = 8
 
 
-def build_session(
-    master: str | None = None, settings: dict[str, str] | None = None
-) -> SparkSession:
-    """A session with this library's defaults. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("coverlake")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path below ``spark.checkpoint.dir``, the folder that all executors share.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.schemas import INPUT_SCHEMAS
+from coverlake.session import with_job_settings
 from coverlake.storage.files import FileSystem
 
 # Fewer rows than this aren't worth a task of their own.
@@ -11,7 +12,8 @@ MIN_ROWS_PER_TASK = 4_000
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """The table ``name``, read with its fixed schema if it has one, otherwise with its own."""
-    return spark.read.load(f"{input_dir}/{name}.parquet", "parquet", INPUT_SCHEMAS.get(name))
+    reader = with_job_settings(spark).read
+    return reader.load(f"{input_dir}/{name}.parquet", "parquet", INPUT_SCHEMAS.get(name))
 
 
 def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

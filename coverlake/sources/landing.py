@@ -20,7 +20,7 @@ _SPLIT = ["file_path", "file_block_start"]
 
 
 def watch_folder(spark: SparkSession, folder: str, *, whole_file: bool = False) -> DataFrame:
-    """A stream of the text in ``folder``, by line or by file, for ``number_lines``.
+    """A stream of the text in ``folder``, for ``number_lines`` or for ``whole_files``.
 
     Bytes that aren't UTF-8 become the replacement character.
     """
@@ -63,6 +63,14 @@ def number_lines(batch: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def whole_files(batch: DataFrame, folder: str) -> DataFrame:
+    """The columns of ``number_lines`` for a batch of whole files, each of which is its line 1."""
+    named = batch.withColumns(
+        _landing(batch.sparkSession, folder, "file_path", "file_modification_time")
+    )
+    return named.select("file_name", "landed_at", F.lit(1).cast("bigint").alias("line_no"), "line_text")
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``landed_at`` and the stored ``size_bytes`` of each landing in ``folder``."""
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)

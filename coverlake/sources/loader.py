@@ -41,9 +41,10 @@ def watch_files(
     interval: str | None = EVERY_FIVE_MINUTES,
 ) -> StreamingQuery:
     """Start loading the files of ``folder`` as they land. Files seen before aren't read again."""
+    to_lines = landing.whole_files if file_format.whole_file else landing.number_lines
 
     def load_batch(batch: DataFrame, run: Run) -> None:
-        load_lines(warehouse, landing.number_lines(batch, folder), file_format, run.id)
+        load_lines(warehouse, to_lines(batch, folder), file_format, run.id)
 
     text = landing.watch_folder(warehouse.spark, folder, whole_file=file_format.whole_file)
     checkpoint = warehouse.checkpoint(f"{file_format.stage}_to_{file_format.table}")

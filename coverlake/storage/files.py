@@ -13,6 +13,11 @@ class FileSystem:
         self._jvm = spark._jvm
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as ``file`` or ``hdfs``."""
+        return self._system.getUri().getScheme()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))

@@ -8,6 +8,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.runtime import concurrently, scratch_folder
+from coverlake.session import with_job_settings
 from coverlake.storage.files import FileSystem
 from coverlake.storage.table import Table
 
@@ -19,7 +20,7 @@ class Warehouse:
     """The tables below ``root``. Without one, a fresh folder in the shared scratch space."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+        self.spark = with_job_settings(spark)
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
         self._tables: dict[str, Table] = {}
 
