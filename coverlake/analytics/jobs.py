@@ -3,21 +3,21 @@
 Jobs with an ``output_dir`` write to the warehouse there, or to a scratch folder without one.
 """
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlake.analytics import claim_models, features, kpis, segments
-from coverlake.layers import curated, gold
+from coverlake.analytics import kpis, modelling
+from coverlake.layers import curated, gold, silver
 from coverlake.layers.derived import Layers
+from coverlake.period import AS_OF
 from coverlake.runtime import concurrently, materialize
+from coverlake.sources import landing, loader
+from coverlake.sources.formats import CLAIM_JSON_COLUMNS
+from coverlake.sources.inputs import read_for_parsing
 from coverlake.storage import Warehouse
-from coverlake.storage.models import save_model
-
-AS_OF = date(2026, 4, 1)
+from coverlake.storage.models import has_model
 
 
 def kpi_agent_contact_quality(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -44,6 +44,12 @@ def kpi_policy_claim_matching(
     return kpis.policy_claim_matching(claims, policies)
 
 
+def unmatched_claims(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which curated claims name no policy, an unknown one, or one that failed validation?"""
+    layers = Layers(spark, input_dir)
+    return kpis.unmatched_claims(layers.curated_claims, layers.validated_policies)
+
+
 def kpi_city_premium_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
     """How does each city's average premium compare with its state's and the portfolio's?"""
     tables = Layers(spark, input_dir).curated_together(curated.POLICIES, curated.ADDRESSES)
@@ -85,64 +91,46 @@ def customer_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the table of holdings and claim behaviour per customer."""
-    tables = map(Layers(spark, input_dir).gold, (gold.CUSTOMERS, gold.POLICIES, gold.CLAIMS))
-    rows = features.customer_features(*tables, as_of)
-    return Warehouse(spark, output_dir).store("customer_features", rows)
+    return _models(spark, input_dir, output_dir, as_of).store_features()
 
 
 def customer_segments(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Group customers into five segments by their holdings and claim behaviour."""
-    warehouse = Warehouse(spark, output_dir)
-    customers = customer_features(spark, input_dir, warehouse.root)
-    model = segments.fit_segments(customers)
-    assigned = segments.assign_segments(model, customers)
-    describe = partial(segments.describe_segments, model)
-    return _publish(warehouse, "customer_segments", model, assigned, describe)
+    return _models(spark, input_dir, output_dir, as_of).train_segments()
 
 
 def claim_propensity_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Train a classifier for whether a policy has a claim, and score every policy."""
-    layers = Layers(spark, input_dir)
-    tables = map(layers.gold, (gold.POLICIES, gold.CUSTOMERS, gold.ADDRESSES, gold.AGENTS))
-    unlabelled = claim_models.policy_examples(*tables, as_of)
-    examples = materialize(claim_models.label_claimed(unlabelled, layers.gold(gold.CLAIMS)))
-    model = claim_models.fit_propensity(examples)
-    scores = claim_models.score_propensity(model, examples).select(
-        "policy_number", "has_claim", "is_holdout", "claim_probability"
-    )
-    warehouse = Warehouse(spark, output_dir)
-    return _publish(warehouse, "claim_propensity", model, scores, claim_models.propensity_quality)
+    return _models(spark, input_dir, output_dir, as_of).train_propensity()
 
 
 def claim_severity_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train a model for a claim's cost from what is known at first notice, and score each claim."""
-    tables = map(Layers(spark, input_dir).gold, (gold.CLAIMS, gold.POLICIES))
-    examples = materialize(claim_models.claim_examples(*tables))
-    model = claim_models.fit_severity(examples)
-    scores = claim_models.score_severity(model, examples).select(
-        "claim_id", "total_incurred", "is_holdout", "predicted_incurred"
-    )
-    warehouse = Warehouse(spark, output_dir)
-    return _publish(warehouse, "claim_severity", model, scores, claim_models.severity_quality)
+    return _models(spark, input_dir, output_dir).train_severity()
 
 
-def _publish(
-    warehouse: Warehouse,
-    name: str,
-    model: PipelineModel,
-    scores: DataFrame,
-    assess: Callable[[DataFrame], DataFrame],
+def score_waiting_claims(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a model and its scores under ``name``, and report on the scores."""
-
-    def store_and_assess() -> None:
-        warehouse.report(f"{name}_report", assess(warehouse.store(name, scores)))
-
-    concurrently(warehouse.spark, store_and_assess, partial(save_model, warehouse, name, model))
-    return warehouse.read(name)
+    """Predict the cost of the claims in the landed files, before they reach the gold table.
+
+    Uses the warehouse's stored cost model, and trains one first only if there is none.
+    """
+    models = _models(spark, input_dir, output_dir)
+    if not has_model(models.warehouse, modelling.SEVERITY):
+        models.train_severity()
+    lines = read_for_parsing(spark, input_dir, "claim_file_lines")
+    raw = loader.raw_rows(landing.of_first_landings(CLAIM_JSON_COLUMNS.parse(lines), lines))
+    return models.score_claims(gold.CLAIMS.rows(silver.clean_claims(materialize(raw))))
+
+
+def _models(
+    spark: SparkSession, input_dir: str, output_dir: str | None, as_of: date = AS_OF
+) -> modelling.Models:
+    return modelling.Models(Warehouse(spark, output_dir), Layers(spark, input_dir).gold, as_of)

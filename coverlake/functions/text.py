@@ -13,9 +13,14 @@ BYTE_ORDER_MARK = r"\x{FEFF}"
 WHITE_SPACE = rf"[\s\p{{Z}}{BYTE_ORDER_MARK}]"
 
 
+def quoted(name: str) -> str:
+    """``name`` as one SQL identifier, even if it holds dots or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col(f"`{name.replace('`', '``')}`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def apply_rules(fields: Iterable[str], rules: Mapping[str, Rule], default: Rule) -> list[Column]:

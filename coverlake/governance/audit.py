@@ -1,6 +1,7 @@
-"""The audit log: an append-only record of what was loaded, by whom and when."""
+"""The audit log: an append-only record of what was done, by whom, when, and whether it worked."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,22 +29,68 @@ NIGHT_LOADER = Caller("NIGHT_LOADER", "LOADER_ROLE")
 def record_loads(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], caller: Caller, run: Run
 ) -> None:
-    """Append one entry per loaded table with its row count, numbered on from the last entry."""
+    """Append one entry per loaded table with its row count."""
+    counts = {name: rows.agg(F.count("*").alias("rows_affected")) for name, rows in tables.items()}
+    _append(warehouse, "LOAD", counts, caller, run)
+
+
+@contextmanager
+def recording_failure(
+    warehouse: Warehouse, caller: Caller, operation: str, target: str
+) -> Iterator[None]:
+    """Append a FAILED entry with the error if the block raises. The error is passed on."""
+    try:
+        yield
+    except Exception as error:
+        no_count = warehouse.spark.sql("SELECT CAST(NULL AS bigint) AS rows_affected")
+        message = f"{type(error).__name__}: {error}"
+        _append(warehouse, operation, {target: no_count}, caller, Run.now(), message)
+        raise
+
+
+def summary(log: DataFrame) -> DataFrame:
+    """Per operation and target: its runs, its failures, how the last run went and the last error.
+
+    Entries are ordered by ``executed_at``, an unknown time first, and then by ``log_id``.
+    """
+    failed = F.col("status") == "FAILED"
+    entry = F.struct("executed_at", "log_id", "status", "error_message")
+    last, last_failure = F.max(entry), F.max(F.when(failed, entry))
+    return log.groupBy("operation", "target_table").agg(
+        F.count("*").alias("runs"),
+        F.count_if(failed).alias("failures"),
+        F.zeroifnull(F.sum("rows_affected")).alias("rows_affected"),
+        last["executed_at"].alias("last_executed_at"),
+        last["status"].alias("last_status"),
+        last_failure["executed_at"].alias("last_failed_at"),
+        last_failure["error_message"].alias("last_error"),
+    )
+
+
+def _append(
+    warehouse: Warehouse,
+    operation: str,
+    counts: Mapping[str, DataFrame],
+    caller: Caller,
+    run: Run,
+    error: str | None = None,
+) -> None:
+    """Log each target with its one row of ``rows_affected``, numbered on from the last entry."""
     log = warehouse.table(AUDIT_LOG)
     earlier = log.read_or_empty(INPUT_SCHEMAS[AUDIT_LOG])
     last_id = earlier.agg(F.zeroifnull(F.max("log_id"))).scalar()
     entries = (
-        rows.agg(F.count("*").alias("rows_affected")).select(
+        count.select(
             (last_id + number).alias("log_id"),
-            F.lit("LOAD").alias("operation"),
-            F.lit(name).alias("target_table"),
+            F.lit(operation).alias("operation"),
+            F.lit(target).alias("target_table"),
             "rows_affected",
-            F.lit("SUCCESS").alias("status"),
-            F.lit(None).cast("string").alias("error_message"),
+            F.lit("FAILED" if error else "SUCCESS").alias("status"),
+            F.lit(error).cast("string").alias("error_message"),
             F.lit(caller.user_name).alias("executed_by"),
             F.lit(caller.role_name).alias("executed_role"),
             run.stamp.alias("executed_at"),
         )
-        for number, (name, rows) in enumerate(tables.items(), start=1)
+        for number, (target, count) in enumerate(counts.items(), start=1)
     )
     log.append(stack(*entries), run.id)

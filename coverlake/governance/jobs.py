@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.analytics import kpis
+from coverlake import period
 from coverlake.governance import audit, logins, regions
 from coverlake.layers import gold
 from coverlake.layers.derived import Layers
@@ -18,7 +18,6 @@ from coverlake.sources.inputs import read_input
 from coverlake.storage import Warehouse
 
 AUDITED_TABLES = ("raw_policies", "raw_claims", "raw_claim_documents")
-AUDIT_TIME = datetime(2026, 4, 1)
 
 
 def secured_policies(
@@ -113,9 +112,7 @@ def governed_agent_contact_quality(
 ) -> DataFrame:
     """The agent contact KPI under each role. Row filters change its figures; masks don't."""
     layers = Layers(spark, input_dir)
-    grants = _role_grants(layers, role_name)
-    visible = regions.visible_rows(layers.validated_policies, "policy_number", grants)
-    return kpis.agent_contact_quality(regions.mask_contacts(visible), per=["role_name"])
+    return regions.agent_contact_quality(layers.validated_policies, _role_grants(layers, role_name))
 
 
 def audit_log_append(
@@ -123,7 +120,7 @@ def audit_log_append(
     input_dir: str,
     output_dir: str | None = None,
     caller: audit.Caller = audit.NIGHT_LOADER,
-    executed_at: datetime = AUDIT_TIME,
+    executed_at: datetime = period.CLOSING_RUN,
 ) -> DataFrame:
     """Count the raw tables, append the counts to the warehouse's copy of the log, and return it."""
     warehouse = Warehouse(spark, output_dir)
@@ -135,6 +132,11 @@ def audit_log_append(
     return log.read()
 
 
+def audit_log_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which loads and merges fail, how often, and with which error most recently."""
+    return audit.summary(read_input(spark, input_dir, audit.AUDIT_LOG))
+
+
 def _login_grants(layers: Layers, user_name: str | None) -> DataFrame:
     return logins.grants_of(layers.input("user_role_mapping"), user_name)
 

@@ -35,7 +35,10 @@ CONTACT_MASKS = {
 
 def grants_of(mapping: DataFrame, user_name: str | None) -> DataFrame:
     """The grants of one login, or of all logins for ``None``."""
-    return mapping if user_name is None else mapping.where(F.col("user_name") == user_name)
+    if user_name is None:
+        return mapping
+    # Written out so that Spark sees how few they are, and filters tables instead of shuffling them.
+    return materialize(mapping.where(F.col("user_name") == user_name))
 
 
 def visible_policies(policies: DataFrame, grants: DataFrame) -> DataFrame:

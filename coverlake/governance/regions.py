@@ -7,6 +7,7 @@ compare exactly as written, so a row without a region is seen only through ``ALL
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverlake.analytics import kpis
 from coverlake.functions import masks
 from coverlake.operators.joins import copy_for_each, lookup
 
@@ -44,3 +45,9 @@ def mask_contacts(visible: DataFrame) -> DataFrame:
             if name in visible.columns
         }
     )
+
+
+def agent_contact_quality(validated_policies: DataFrame, grants: DataFrame) -> DataFrame:
+    """The agent contact KPI per ``role_name``. It counts flags, which no mask touches."""
+    visible = mask_contacts(visible_rows(validated_policies, "policy_number", grants))
+    return kpis.agent_contact_quality(visible, per=["role_name"])

@@ -10,16 +10,11 @@ from coverlake.governance import audit
 from coverlake.layers import curated, validated, views
 from coverlake.quality import integrity
 from coverlake.runtime import Run, concurrently
-from coverlake.sources.formats import CLAIM_JSON_DOCUMENTS, POLICY_CSV_STRICT
+from coverlake.sources.formats import CLAIM_JSON_DOCUMENTS, POLICY_CSV_STRICT, STRICT_FORMATS
 from coverlake.sources.intake import load_waiting_files
 from coverlake.storage import Warehouse
 from coverlake.streaming.batches import BatchHandler, for_each_batch
 
-POLICIES_FULL = "policies_full"
-CLAIMS_FULL = "claims_full"
-
-_FORMATS = (POLICY_CSV_STRICT, CLAIM_JSON_DOCUMENTS)
-
 
 def curate_files(
     spark: SparkSession,
@@ -36,17 +31,20 @@ def curate_files(
     resumed at will. Returns the published claim view.
     """
     warehouse, run = Warehouse(spark, output_dir), Run.now()
-    load_waiting_files(warehouse, landing_dir, existing_dir, *_FORMATS)
-    concurrently(spark, partial(_validate, warehouse), partial(_audit, warehouse, caller))
-
-    policies, claims = warehouse.read(validated.POLICIES), warehouse.read(validated.CLAIMS)
-    curated.upsert_all(warehouse, policies, claims, run)
+    audited = partial(audit.recording_failure, warehouse, caller)
+    with audited("LOAD", "raw tables"):
+        load_waiting_files(warehouse, landing_dir, existing_dir, *STRICT_FORMATS)
+    with audited("MERGE", "validated tables"):
+        concurrently(spark, partial(_validate, warehouse), partial(_audit, warehouse, caller))
+    with audited("MERGE", "curated tables"):
+        policies, claims = warehouse.read(validated.POLICIES), warehouse.read(validated.CLAIMS)
+        curated.upsert_all(warehouse, policies, claims, run)
     concurrently(
         spark,
         partial(integrity.verify_curated, warehouse),
         partial(publish, warehouse, as_of or run.time.date()),
     )
-    return warehouse.read(CLAIMS_FULL)
+    return warehouse.read(views.CLAIMS_FULL)
 
 
 def publish(warehouse: Warehouse, as_of: date) -> None:
@@ -54,8 +52,8 @@ def publish(warehouse: Warehouse, as_of: date) -> None:
     customers, addresses, agents, policies, claims = curated.read_all(warehouse)
     judged = warehouse.read(validated.POLICIES)
     definitions = {
-        POLICIES_FULL: partial(views.policies_full, policies, customers, addresses, agents),
-        CLAIMS_FULL: partial(views.claims_full, claims, customers, policies, agents),
+        views.POLICIES_FULL: partial(views.policies_full, policies, customers, addresses, agents),
+        views.CLAIMS_FULL: partial(views.claims_full, claims, customers, policies, agents),
         "kpi_agent_contact_quality": partial(kpis.agent_contact_quality, judged),
         "kpi_policy_validation_by_state": partial(kpis.policy_validation_by_state, judged),
         "kpi_policy_claim_matching": partial(kpis.policy_claim_matching, claims, judged),
@@ -85,14 +83,14 @@ def _validate(warehouse: Warehouse) -> None:
 
 
 def _take_new_rows(warehouse: Warehouse, raw_table: str, handle: BatchHandler) -> None:
-    rows = warehouse.table(raw_table).read_stream(warehouse.read(raw_table).schema)
+    rows = warehouse.table(raw_table).read_stream()
     checkpoint = warehouse.checkpoint(f"{raw_table}_to_validated")
     for_each_batch(rows, checkpoint, handle, interval=None).awaitTermination()
 
 
 def _audit(warehouse: Warehouse, caller: audit.Caller) -> None:
     """Log each raw table once per state, so that a run which loads nothing logs nothing."""
-    for name in (file_format.table for file_format in _FORMATS):
+    for name in (file_format.table for file_format in STRICT_FORMATS):
         table = warehouse.table(name)
         run = Run.now(f"{name}-{len(table.batch_ids())}")
         audit.record_loads(warehouse, {name: table.read()}, caller, run)

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake import period
 from coverlake.layers import gold, validated
 from coverlake.layers.derived import Layers
 from coverlake.operators.counting import labelled, stack
@@ -20,8 +21,7 @@ from coverlake.schemas import LINEAGE
 from coverlake.sources.inputs import read_for_parsing, read_input
 from coverlake.storage import Warehouse
 
-REPLAY_TIMES = (datetime(2026, 2, 15), datetime(2026, 3, 10), datetime(2026, 4, 1))
-CHANGES_SINCE = datetime(2026, 2, 15)
+REPLAY_TIMES = (period.INITIAL_RUN, period.INTERIM_REVIEW, period.CLOSING_RUN)
 
 
 def snapshot_table(as_of: datetime) -> str:
@@ -56,7 +56,7 @@ def validated_change_feed(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    since: datetime = CHANGES_SINCE,
+    since: datetime = period.INITIAL_RUN,
 ) -> DataFrame:
     """The net inserts, updates and deletes of both validated tables through loads from ``since``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlake.layers import gold, silver, views
 from coverlake.quality import integrity, raw_checks, silver_checks
 from coverlake.runtime import Run, concurrently
-from coverlake.sources.formats import CLAIM_JSON_COLUMNS, POLICY_CSV_TOLERANT
+from coverlake.sources.formats import TOLERANT_FORMATS
 from coverlake.sources.intake import load_waiting_files
 from coverlake.storage import Warehouse
 
@@ -21,9 +21,7 @@ def rebuild_gold(
     replaced whole, so the rebuild can be repeated or resumed at will. Returns ``policy_overview``.
     """
     warehouse = Warehouse(spark, output_dir)
-    raw = load_waiting_files(
-        warehouse, landing_dir, existing_dir, POLICY_CSV_TOLERANT, CLAIM_JSON_COLUMNS
-    )
+    raw = load_waiting_files(warehouse, landing_dir, existing_dir, *TOLERANT_FORMATS)
     concurrently(spark, partial(_build, warehouse, *raw), partial(_report_raw, warehouse, *raw))
     return policy_overview(warehouse)
 

@@ -7,12 +7,12 @@ are skipped, so repeating a job changes nothing.
 """
 
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake import period
 from coverlake.layers import curated, gold, silver, validated
 from coverlake.layers.derived import Layers
 from coverlake.layers.entity import Entity
@@ -38,7 +38,7 @@ class Runs:
         return rows.where(F.col("_loaded_at") >= self.initial.stamp)
 
 
-RUNS = Runs(Run.at(datetime(2026, 2, 15)), Run.at(datetime(2026, 4, 1)))
+RUNS = Runs(Run.at(period.INITIAL_RUN), Run.at(period.CLOSING_RUN))
 
 # How the joint listing of the curated parties names each table, and which column it shows of it.
 PARTY_LISTING = {

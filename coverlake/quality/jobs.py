@@ -16,6 +16,7 @@ from coverlake.quality import (
     anomalies,
     duplicates,
     integrity,
+    lineage,
     profiling,
     raw_checks,
     silver_checks,
@@ -79,9 +80,13 @@ def silver_policy_checks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the defects left in policy rows after cleaning, and report a few cleaned ssns."""
-    policies = Layers(spark, input_dir).silver_policies
-    Warehouse(spark, output_dir).report("silver_ssn_samples", silver_checks.ssn_samples(policies))
-    return silver_checks.policy_checks(policies)
+    Warehouse(spark, output_dir).report("silver_ssn_samples", silver_ssn_samples(spark, input_dir))
+    return silver_checks.policy_checks(Layers(spark, input_dir).silver_policies)
+
+
+def silver_ssn_samples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The first three valid and five invalid cleaned ssns, for a look at what the repair does."""
+    return silver_checks.ssn_samples(Layers(spark, input_dir).silver_policies)
 
 
 def silver_claim_checks(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -134,16 +139,27 @@ def source_file_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     policies = read_input(spark, input_dir, "raw_policies")
     claims = validated.flatten(read_for_parsing(spark, input_dir, "raw_claim_documents"))
     outcomes = {
-        "raw_policies": validation.file_outcomes(
+        "raw_policies": lineage.curated_outcomes(
             policies, validated.missing_policy_key(), validated.policies
         ),
-        "raw_claim_documents": validation.file_outcomes(
+        "raw_claim_documents": lineage.curated_outcomes(
             claims, validated.missing_claim_key(), validated.claims
         ),
     }
     return labelled("table_name", outcomes)
 
 
+def gold_file_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many rows of each loaded file were quarantined, replaced or taken into the gold layer."""
+    layers = Layers(spark, input_dir)
+    policies, claims = layers.silver_policies, layers.silver_claims
+    outcomes = {
+        "raw_policies": lineage.gold_outcomes(policies, gold.policy_objection(), gold.POLICIES),
+        "raw_claims": lineage.gold_outcomes(claims, gold.claim_objection(), gold.CLAIMS),
+    }
+    return labelled("table_name", outcomes)
+
+
 def duplicate_claim_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """The claim ids that occur more than once, before and after cleaning."""
     layers = Layers(spark, input_dir)

@@ -1,8 +1,6 @@
-"""Why records don't reach the curated layer, by error code and by source file."""
+"""Why records don't reach the curated layer."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.functions.measures import ratio
@@ -11,8 +9,6 @@ from coverlake.layers.validated import ERROR_SEPARATOR
 # The code of a record that failed no check but lacks the input for one.
 UNDECIDED = "UNDECIDED"
 
-_FILE = ["_source_file", "_loaded_at"]
-
 
 def error_summary(validated: DataFrame) -> DataFrame:
     """Per ``error_code``: its records, those that have no other code, and their share of all."""
@@ -35,24 +31,3 @@ def error_summary(validated: DataFrame) -> DataFrame:
             ratio(F.sum(records), F.max("all_records")).alias("record_share"),
         )
     )
-
-
-def file_outcomes(
-    raw: DataFrame, missing_key: Column, validate: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Per loaded file, how many of its rows were quarantined, replaced, invalid or curated."""
-    delivered = raw.groupBy(*_FILE).agg(
-        F.count("*").alias("raw_rows"), F.count(missing_key).alias("quarantined_rows")
-    )
-    surviving = (
-        validate(raw)
-        .groupBy(*_FILE)
-        .agg(F.count("*").alias("latest"), F.count_if("is_valid_record").alias("valid"))
-    )
-    latest, valid = F.zeroifnull("latest"), F.zeroifnull("valid")
-    return delivered.join(surviving, _FILE, "left").select(
-        *delivered.columns,
-        (F.col("raw_rows") - F.col("quarantined_rows") - latest).alias("replaced_rows"),
-        (latest - valid).alias("invalid_rows"),
-        valid.alias("curated_rows"),
-    )

@@ -10,6 +10,7 @@ from coverlake.functions.text import column_named
 from coverlake.runtime import Run
 from coverlake.schemas import LINEAGE
 from coverlake.storage import Warehouse
+from coverlake.storage.files import file_stream
 from coverlake.streaming.batches import for_each_batch
 
 
@@ -46,7 +47,7 @@ def load_binary_files(
     def append(batch: DataFrame, run: Run) -> None:
         warehouse.table(table).append(batch, run.id)
 
-    files = spark.readStream.load(folder, file_format.source, schema, **options)
+    files = file_stream(spark).load(folder, file_format.source, schema, **options)
     texts = {column.name for column in schema if isinstance(column.dataType, StringType)}
     rows = files.withColumns({name: tidy(column_named(name)) for name in texts - set(LINEAGE)})
     checkpoint = warehouse.checkpoint(f"{file_format.source.rpartition('.')[2]}_to_{table}")

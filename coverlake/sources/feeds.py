@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.text import column_named
 from coverlake.operators.counting import stack
-from coverlake.runtime import concurrently, no_rows
-from coverlake.sources import csv_inference
+from coverlake.runtime import Run, concurrently, no_rows
+from coverlake.schemas import INPUT_SCHEMAS
+from coverlake.sources import csv_inference, landing
 from coverlake.storage import Warehouse
+from coverlake.streaming.batches import for_each_batch
 
 LINES = "feed_lines"
 PROFILES = "feed_profiles"
@@ -36,6 +38,19 @@ def feed_table(feed_name: str) -> str:
     return f"raw_feed_{feed_name}"
 
 
+def onboard_folder(warehouse: Warehouse, folder: str) -> DataFrame:
+    """``onboard_feeds`` for the CSV files of a landing folder that has one subfolder per feed."""
+    spark = warehouse.spark
+
+    def store(batch: DataFrame, _run: Run) -> None:
+        feed_name = F.substring_index("file_name", "/", 1).alias("feed_name")
+        _store_new_files(warehouse, landing.number_lines(batch, folder).select(feed_name, "*"))
+
+    files, checkpoint = landing.watch_folder(spark, folder), warehouse.checkpoint(LINES)
+    for_each_batch(files, checkpoint, store, interval=None).awaitTermination()
+    return onboard_feeds(warehouse, no_rows(spark, INPUT_SCHEMAS["feed_file_lines"]))
+
+
 def onboard_feeds(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Load the files among ``lines`` that are new into one typed table per ``feed_name``.
 

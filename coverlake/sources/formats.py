@@ -130,3 +130,7 @@ CLAIM_JSON_ARRAYS = FileFormat(
 )
 # One XML document per file, with a ``claim`` element per record under its root.
 CLAIM_XML = FileFormat("claim_xml", "raw_claims", _parse_claim_xml, whole_file=True)
+
+# The policy and claim formats of the repairing and of the strict route.
+TOLERANT_FORMATS = (POLICY_CSV_TOLERANT, CLAIM_JSON_COLUMNS)
+STRICT_FORMATS = (POLICY_CSV_STRICT, CLAIM_JSON_DOCUMENTS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.schemas import INPUT_SCHEMAS
 from coverlake.session import with_job_settings
-from coverlake.storage.files import FileSystem
+from coverlake.storage.files import FileSystem, file_stream
 
 # Fewer rows than this aren't worth a task of their own.
 MIN_ROWS_PER_TASK = 4_000
@@ -29,7 +29,7 @@ def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFram
 def stream_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """The table ``name`` as an append-only stream: its present rows, then those of new files."""
     # A stream refuses the path of a single file, but takes a pattern that matches only it.
-    rows = spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{input_dir}/{{{name}}}.parquet")
+    rows = file_stream(spark).load(f"{input_dir}/{{{name}}}.parquet", "parquet", INPUT_SCHEMAS[name])
     return _spread(rows, read_input(spark, input_dir, name).inputFiles())
 
 

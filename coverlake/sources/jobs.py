@@ -6,8 +6,8 @@ Jobs with an ``output_dir`` write to the warehouse there, or to a scratch folder
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from coverlake import period
 from coverlake.operators.counting import labelled, stack
 from coverlake.runtime import no_rows
 from coverlake.sources import csv_inference, feeds, json_inference, landing, loader
@@ -15,8 +15,6 @@ from coverlake.sources.formats import CLAIM_JSON_DOCUMENTS, POLICY_CSV_STRICT
 from coverlake.sources.inputs import read_for_parsing, read_input
 from coverlake.storage import Warehouse
 
-REPORT_TIME = datetime(2026, 4, 5)
-
 # The archives of landed lines, with the format by which the strict route loads them.
 ARCHIVES = {"policy_file_lines": POLICY_CSV_STRICT, "claim_file_lines": CLAIM_JSON_DOCUMENTS}
 
@@ -34,7 +32,7 @@ def load_history(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    report_time: datetime = REPORT_TIME,
+    report_time: datetime = period.LOAD_REPORT,
 ) -> DataFrame:
     """How a strict load of each archived file goes, and which of the last day's need attention."""
     no_history = no_rows(spark, loader.HISTORY_SCHEMA)
@@ -56,8 +54,7 @@ def load_rejected_lines(
     for archive, file_format in ARCHIVES.items():
         lines = read_input(spark, input_dir, archive)
         bad_lines = loader.rejected_lines(file_format.parse(lines), file_format)
-        first_landings = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-        rejected.append(bad_lines.join(first_landings, first_landings.columns, "left_semi"))
+        rejected.append(landing.of_first_landings(bad_lines, lines))
     stored = Warehouse(spark, output_dir).store("archive_rejected_lines", stack(*rejected))
     return stored.select("stage", "file_name", "line_no", "reason", "line_text")
 

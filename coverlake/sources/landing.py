@@ -7,17 +7,22 @@ do, and a file may then come in parts, which are read in the order of their name
     <folder>/incremental/policies_0401.csv.gz
     <folder>/landed_at=2026-04-01 04%3A00%3A00/file_name=policies_0401.csv/part-00000.txt
 
+A name that is too long for one folder goes on in the next, as ``file_name1=`` and so on.
 A file, or a folder of parts, must appear complete: upload it elsewhere and move it in.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverlake.operators.joins import lookup
 from coverlake.runtime import materialize
-from coverlake.storage.files import FileSystem
+from coverlake.storage.files import FileSystem, file_stream
 
 _SPLIT = ["file_path", "file_block_start"]
 
+# What a partitioned export writes in place of an empty value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def watch_folder(spark: SparkSession, folder: str, *, whole_file: bool = False) -> DataFrame:
     """A stream of the text in ``folder``, for ``number_lines`` or for ``whole_files``.
@@ -25,7 +30,7 @@ def watch_folder(spark: SparkSession, folder: str, *, whole_file: bool = False)
     Bytes that aren't UTF-8 become the replacement character.
     """
     FileSystem(spark, folder).make_folder(folder)
-    text = spark.readStream.text(
+    text = file_stream(spark).text(
         folder, wholetext=whole_file, lineSep="\n", recursiveFileLookup=True
     )
     readable = F.make_valid_utf8("value")
@@ -65,10 +70,9 @@ def number_lines(batch: DataFrame, folder: str) -> DataFrame:
 
 def whole_files(batch: DataFrame, folder: str) -> DataFrame:
     """The columns of ``number_lines`` for a batch of whole files, each of which is its line 1."""
-    named = batch.withColumns(
-        _landing(batch.sparkSession, folder, "file_path", "file_modification_time")
-    )
-    return named.select("file_name", "landed_at", F.lit(1).cast("bigint").alias("line_no"), "line_text")
+    landing = _landing(batch.sparkSession, folder, "file_path", "file_modification_time")
+    line_no = F.lit(1).cast("bigint").alias("line_no")
+    return batch.withColumns(landing).select(*landing, line_no, "line_text")
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +98,13 @@ def describe_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def of_first_landings(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those ``rows`` that belong to the earliest landing of their file name among ``lines``."""
+    first = lines.groupBy("file_name").agg(F.min("landed_at").alias("first_landed_at"))
+    known = lookup(rows, first, "file_name", "inner")
+    return known.where(F.col("landed_at") == F.col("first_landed_at")).select(rows.columns)
+
+
 def _landing(spark: SparkSession, folder: str, uri: str, modified: str) -> dict[str, Column]:
     """``file_name`` and ``landed_at`` from the columns with a file's URI and modification time."""
     root = FileSystem(spark, folder).absolute(folder).rstrip("/")
@@ -101,7 +112,9 @@ def _landing(spark: SparkSession, folder: str, uri: str, modified: str) -> dict[
     below = F.substr(path, F.lit(len(root) + 2))
 
     def stated(name: str) -> Column:
-        return F.nullif(_unescape(F.regexp_extract(below, f"(?:^|/){name}=([^/]+)/", 1)), F.lit(""))
+        pattern = f"(?<![^/]){name}[0-9]*=(?:{_EMPTY_PARTITION})?([^/]*)/"
+        pieces = F.regexp_extract_all(below, F.lit(pattern))
+        return F.when(F.size(pieces) > 0, _unescape(F.array_join(pieces, "")))
 
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     modified_utc = F.timestamp_add("MILLISECOND", F.unix_millis(modified), epoch)

@@ -3,6 +3,15 @@
 from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every file once, however old it is.
+
+    By default Spark ignores a file that was modified a week before the newest one it has seen.
+    """
+    return spark.readStream.option("maxFileAge", "100000d")
 
 
 class FileSystem:

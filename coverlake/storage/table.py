@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from coverlake.operators.merge import MergeRule, merge
 from coverlake.runtime import cached, no_rows
-from coverlake.storage.files import FileSystem
+from coverlake.storage.files import FileSystem, file_stream
 
 # An upsert rewrites a table that is smaller than this, or whose changes have outgrown this share.
 REWRITE_BELOW_BYTES = 1 << 30
@@ -71,11 +71,15 @@ class Table:
         """The current rows, or no rows of ``schema`` before the first write."""
         return self.read() if self.exists() else no_rows(self.spark, schema)
 
-    def read_stream(self, schema: StructType | str) -> DataFrame:
-        """The rows of the current version, then those of each append as it is completed."""
-        folder = self._folder(self.version())
-        self._files.make_folder(folder)
-        return self.spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    def read_stream(self, schema: StructType | str | None = None) -> DataFrame:
+        """The rows of the current version, then those of each append as it is completed.
+
+        Given a ``schema``, the stream can start before the table's first write.
+        """
+        version = self.version()
+        self._files.make_folder(self._folder(version))
+        reader = file_stream(self.spark).schema(schema or self._schema(version))
+        return reader.parquet(self._folder(version), recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Make ``rows`` the whole content of a new version."""

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,12 +10,41 @@ from coverlake.layers import curated, validated
 from coverlake.layers.entity import Entity
 from coverlake.operators.dedup import latest_per_key
 from coverlake.runtime import Run, concurrently, materialize
+from coverlake.sources import loader
+from coverlake.sources.formats import STRICT_FORMATS
+from coverlake.sources.intake import load_waiting_files
 from coverlake.storage import Warehouse
 from coverlake.streaming.batches import EVERY_FIVE_MINUTES, for_each_batch
 
 _PER_LOAD = ["_loaded_at"]
 
 
+def watch_files_to_curated(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    existing_dir: str | None = None,
+    interval: str | None = EVERY_FIVE_MINUTES,
+) -> list[StreamingQuery]:
+    """Keep the raw, validated and curated tables current from the folders of ``landing_dir``.
+
+    ``existing_dir`` may hold raw tables to start from. Returns the queries: running, or finished
+    if ``interval`` is ``None``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    load_waiting_files(warehouse, landing_dir, existing_dir, *STRICT_FORMATS)
+    raw = (warehouse.table(file_format.table).read_stream() for file_format in STRICT_FORMATS)
+    curating = start_raw_to_curated(warehouse, *raw, interval=interval)
+    if interval is None:
+        curating.awaitTermination()
+        return [curating]
+    loading = (
+        loader.watch_files(warehouse, f"{landing_dir}/{file_format.stage}", file_format, interval)
+        for file_format in STRICT_FORMATS
+    )
+    return [*loading, curating]
+
+
 def start_raw_to_curated(
     warehouse: Warehouse,
     raw_policies: DataFrame,
@@ -61,9 +90,10 @@ def take_loads(
 
     newest_policies = latest_per_key(policies, ["policy_number"])
     validated.upsert(warehouse, validated.POLICIES, newest_policies, run)
-    newest_claims = validated.match_policies(
-        latest_per_key(claims, ["claim_id"]), warehouse.read(validated.POLICIES)
-    )
+    # A small batch only scans the stored policies for the ones it names; it doesn't shuffle them.
+    named = claims.select("policy_number").distinct()
+    known = warehouse.read(validated.POLICIES).join(named, "policy_number", "left_semi")
+    newest_claims = validated.match_policies(latest_per_key(claims, ["claim_id"]), known)
     validated.upsert(warehouse, validated.CLAIMS, newest_claims, run)
 
     def curate(entity: Entity, judged: DataFrame) -> None:
