@@ -52,15 +52,13 @@ def unmatched_claims(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def kpi_city_premium_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
     """How does each city's average premium compare with its state's and the portfolio's?"""
-    tables = Layers(spark, input_dir).curated_together(curated.POLICIES, curated.ADDRESSES)
-    return kpis.city_premium_benchmark(*tables)
+    return kpis.city_premium_benchmark(*_policies_and_places(Layers(spark, input_dir)))
 
 
 def kpi_top_cities_claim_severity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which cities of each state have the highest total and average claim payouts?"""
     layers = Layers(spark, input_dir)
-    tables = layers.curated_together(curated.POLICIES, curated.ADDRESSES)
-    return kpis.top_cities_claim_severity(layers.curated_claims, *tables)
+    return kpis.top_cities_claim_severity(layers.curated_claims, *_policies_and_places(layers))
 
 
 def kpi_cross_sell_penetration(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -130,6 +128,10 @@ def score_waiting_claims(
     return models.score_claims(gold.CLAIMS.rows(silver.clean_claims(materialize(raw))))
 
 
+def _policies_and_places(layers: Layers) -> list[DataFrame]:
+    return layers.curated_together(curated.POLICIES, curated.ADDRESSES, fields=("state", "city"))
+
+
 def _models(
     spark: SparkSession, input_dir: str, output_dir: str | None, as_of: date = AS_OF
 ) -> modelling.Models:

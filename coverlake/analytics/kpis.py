@@ -87,7 +87,7 @@ def unmatched_claims(claims: DataFrame, validated_policies: DataFrame) -> DataFr
 
 def city_premium_benchmark(policies: DataFrame, addresses: DataFrame) -> DataFrame:
     """Per city, the mean premium per policy, against that of its state and of the portfolio."""
-    cities = (
+    cities = materialize(
         _at_holder_address(policies, addresses)
         .groupBy("state", "city")
         .agg(F.count("*").alias("policy_count"), F.sum("annual_premium").alias("premium"))

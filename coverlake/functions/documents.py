@@ -6,6 +6,8 @@ JSON is parsed as ``[<text>,<seal>]``, where the seal is a hash of the text: it
 place only if the text was exactly one value, and no text can fake it by containing it.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ _EVERY_DIGIT = "0." + "#" * 340
 _XML_MISC = r"(?:\s++|(?><!--.*?-->)|(?><\?.*?\?>)|<!DOCTYPE[^>]*+>)*+"
 _XML_DOCUMENT = rf"(?s)^{BYTE_ORDER_MARK}?({_XML_MISC})<([^\s<>/]++)(.*)</\2\s*>{_XML_MISC}\z"
 _XML_EMPTY_DOCUMENT = rf"(?s)^{BYTE_ORDER_MARK}?{_XML_MISC}<[^<>]+/>{_XML_MISC}\z"
+_XML_ROOT = "whole-document"
+_XML_PIECE_LENGTH = 100_000
 _XML_OPTIONS = {
     "excludeAttribute": "true",
     "ignoreSurroundingSpaces": "false",
@@ -55,35 +59,53 @@ def is_object(document: Column | str) -> Column:
     return F.try_variant_get(document, "$", "struct<>").isNotNull()
 
 
-def may_hold_float(text: Column) -> Column:
-    """Whether ``text`` has a space-ended word like those that floats print as: 15.0 or 1.5E-7."""
-    return text.contains(".0 ") | (text.contains("E") & text.rlike(r"E-?[0-9]+ "))
-
+@cache
+def member_text(document: str, path: str) -> Column:
+    """The member at ``path`` of the variant column ``document`` as text, numbers in plain digits.
 
-def plain_digits(document: Column | str, path: str) -> Column:
-    """The member at ``path`` without exponent or trailing zeros if it is a float, else null.
-
-    A variant keeps numbers as exact decimals, unless they have an exponent or over 38 digits.
+    A variant keeps a number as an exact decimal unless it has an exponent or over 38 digits. Then
+    it prints like 15.0 or 1.5E-7, and only for such text is the slow look at its type taken.
     """
+    text = F.try_variant_get(document, path, "string")
+    may_be_float = text.contains(".") & (text.endswith(".0") | text.contains("E"))
     is_float = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "DOUBLE"
-    unsigned_zero = F.try_variant_get(document, path, "double") + 0.0
-    return F.when(is_float, F.call_function("format_number", unsigned_zero, F.lit(_EVERY_DIGIT)))
+    # Adding zero turns -0.0 into 0.0.
+    digits = F.call_function(
+        "format_number", F.try_variant_get(document, path, "double") + 0.0, F.lit(_EVERY_DIGIT)
+    )
+    return F.when(may_be_float & is_float, digits).otherwise(text)
 
 
 def xml_children(text: Column, name: str, schema: str) -> Column:
     """The ``name`` elements right under the root, as ``schema``; null if ``text`` is malformed.
 
     The first start tag and the last end tag get a name of their own before parsing, which fails
-    unless they belong to one element.
+    unless they belong to one element. Spark's time grows with the square of the number of
+    children, so a long document is parsed in pieces. Only if a piece isn't well-formed by itself,
+    as when it was cut inside a comment, does the whole document have to decide.
     """
-    renamed = F.regexp_replace(text, _XML_DOCUMENT, "$1<whole-document$3</whole-document>")
+
+    def parse(document: Column) -> Column:
+        return _bind(
+            F.from_xml(document, f"{name} array<struct<{schema}>>, _malformed string", _XML_OPTIONS),
+            lambda root: F.when(
+                root.isNotNull() & root["_malformed"].isNull(), F.coalesce(root[name], F.array())
+            ),
+        )
+
+    def parse_piece(piece: Column, index: Column) -> Column:
+        start = F.when(index > 0, f"<{_XML_ROOT}>")
+        end = F.when(piece.endswith(f"</{name}>"), f"</{_XML_ROOT}>")
+        return parse(F.concat_ws("", start, piece, end))
+
+    def parse_in_pieces(document: Column) -> Column:
+        piece = rf"(?s)(.{{1,{_XML_PIECE_LENGTH}}}+.*?(?:</{name}>|\z))"
+        parsed = F.transform(F.regexp_extract_all(document, F.lit(piece)), parse_piece)
+        return F.coalesce(F.flatten(parsed), parse(document))
+
+    renamed = F.regexp_replace(text, _XML_DOCUMENT, f"$1<{_XML_ROOT}$3</{_XML_ROOT}>")
     whole = F.when(text.rlike(_XML_DOCUMENT), renamed).when(text.rlike(_XML_EMPTY_DOCUMENT), text)
-    return _bind(
-        F.from_xml(whole, f"{name} array<struct<{schema}>>, _malformed string", _XML_OPTIONS),
-        lambda root: F.when(
-            root.isNotNull() & root["_malformed"].isNull(), F.coalesce(root[name], F.array())
-        ),
-    )
+    return _bind(whole, parse_in_pieces)
 
 
 def _bind(value: Column, use: Rule) -> Column:

@@ -42,8 +42,8 @@ def tables_for_role(
 ) -> dict[str, DataFrame]:
     """Both curated views and the contact KPI as ``role_name`` sees them; empty if it's unmapped."""
     grants = regions.grants_of(region_role_mapping, role_name)
-    policies = regions.visible_rows(warehouse.read(views.POLICIES_FULL), "policy_number", grants)
-    claims = regions.visible_rows(warehouse.read(views.CLAIMS_FULL), "claim_id", grants)
+    policies = regions.visible_rows(warehouse.read(views.POLICIES_FULL), grants)
+    claims = regions.visible_rows(warehouse.read(views.CLAIMS_FULL), grants)
     contacts = regions.agent_contact_quality(warehouse.read(validated.POLICIES), grants)
     visible = {
         views.POLICIES_FULL: regions.mask_contacts(policies),

@@ -84,8 +84,7 @@ def region_secured_policies(
         "agent_id",
         "agency_region",
     )
-    visible = regions.visible_rows(policies, "policy_number", _role_grants(layers, role_name))
-    return regions.mask_contacts(visible)
+    return regions.mask_contacts(regions.visible_rows(policies, _role_grants(layers, role_name)))
 
 
 def region_secured_claims(
@@ -104,7 +103,7 @@ def region_secured_claims(
         "severity_bucket",
         "agency_region",
     )
-    return regions.visible_rows(claims, "claim_id", _role_grants(layers, role_name))
+    return regions.visible_rows(claims, _role_grants(layers, role_name))
 
 
 def governed_agent_contact_quality(

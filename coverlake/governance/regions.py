@@ -4,12 +4,12 @@ A *grant* is a row of ``region_role_mapping``: ``role_name`` and ``allowed_regio
 compare exactly as written, so a row without a region is seen only through ``ALL``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlake.analytics import kpis
 from coverlake.functions import masks
-from coverlake.operators.joins import copy_for_each, lookup
+from coverlake.operators.joins import lookup
 
 ALL_REGIONS = "ALL"
 ADMIN_ROLE = "ADMIN_ROLE"
@@ -23,16 +23,19 @@ def grants_of(mapping: DataFrame, role_name: str | None) -> DataFrame:
     return mapping if role_name is None else mapping.where(F.col("role_name") == role_name)
 
 
-def visible_rows(rows: DataFrame, key: str, grants: DataFrame) -> DataFrame:
-    """Each of ``rows``, unmasked, once per ``role_name`` that may see its ``agency_region``."""
-    everywhere = grants.where(F.col("allowed_region") == ALL_REGIONS).select("role_name").distinct()
-    regional = (
-        grants.join(everywhere, "role_name", "left_anti")
-        .select("role_name", F.col("allowed_region").alias("agency_region"))
-        .distinct()
-    )
-    in_region = lookup(rows, regional, "agency_region", "inner")
-    return copy_for_each(rows, key, everywhere).unionByName(in_region)
+def visible_rows(rows: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each of ``rows``, unmasked, once per ``role_name`` that may see its ``agency_region``.
+
+    A row is looked up under its own region and under ``ALL``. A role that has ``ALL`` keeps no
+    other grant, so no row reaches it twice and the result needs no pass to remove repeats.
+    """
+    region = F.col("allowed_region")
+    has_all = F.bool_or(region == ALL_REGIONS).over(Window.partitionBy("role_name"))
+    widest = F.when(has_all, ALL_REGIONS).otherwise(region).alias("allowed_region")
+    effective = grants.select("role_name", region).distinct().select("role_name", widest).distinct()
+    opened_by = F.explode(F.array_distinct(F.array("agency_region", F.lit(ALL_REGIONS))))
+    visible = lookup(rows.withColumn("allowed_region", opened_by), effective, "allowed_region", "inner")
+    return visible.select("role_name", *rows.columns)
 
 
 def mask_contacts(visible: DataFrame) -> DataFrame:
@@ -49,5 +52,5 @@ def mask_contacts(visible: DataFrame) -> DataFrame:
 
 def agent_contact_quality(validated_policies: DataFrame, grants: DataFrame) -> DataFrame:
     """The agent contact KPI per ``role_name``. It counts flags, which no mask touches."""
-    visible = mask_contacts(visible_rows(validated_policies, "policy_number", grants))
+    visible = mask_contacts(visible_rows(validated_policies, grants))
     return kpis.agent_contact_quality(visible, per=["role_name"])

@@ -19,6 +19,19 @@ from coverlake.storage import Warehouse
 # Within one load, the policy that started last speaks for its customer.
 CUSTOMER_ORDER = ("_loaded_at", "effective_date", "_row_number", "_source_file")
 
+# The validated policy columns from which rows are chosen and figures derived; the rest is copied.
+DECIDING_COLUMNS = (
+    "policy_number",
+    "customer_id",
+    "agent_id",
+    "address",
+    "expiration_date",
+    "annual_premium",
+    "policy_status",
+    "is_valid_record",
+    *CUSTOMER_ORDER,
+)
+
 
 def valid_only(validated: DataFrame) -> DataFrame:
     """The validated records that passed every check."""

@@ -1,5 +1,6 @@
 """All layers of an input folder, derived on demand instead of read from a warehouse."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlake.layers import curated, gold, silver, validated, views
 from coverlake.layers.entity import Entity
 from coverlake.runtime import materialize
+from coverlake.schemas import POLICY_FIELDS
 from coverlake.sources.inputs import read_for_parsing, read_input
 
 
@@ -42,7 +44,7 @@ class Layers:
     def gold(self, entity: Entity) -> DataFrame:
         """One of the five gold tables."""
         if entity is gold.CLAIMS:
-            return gold.first_load_claims(self.cleaned_claims)
+            return gold.FIRST_LOAD_CLAIMS.rows(self.cleaned_claims)
         return entity.rows(self.silver_policies)
 
     @cached_property
@@ -65,20 +67,27 @@ class Layers:
         """The valid policies with their derived figures."""
         return curated.POLICIES.rows(self.validated_policies)
 
-    def curated_together(self, *entities: Entity) -> list[DataFrame]:
-        """Several curated tables that come from policies, which are validated once for all."""
-        valid = materialize(curated.valid_only(self.validated_policies))
-        return [entity.rows(valid) for entity in entities]
+    def curated_together(self, *entities: Entity, fields: Collection[str]) -> list[DataFrame]:
+        """Several curated tables that come from policies, which are validated once for all.
+
+        Spark can't prune what is written out, so name the policy ``fields`` that will be read.
+        """
+        valid = curated.valid_only(self.validated_policies)
+        needed = {*fields, *curated.DECIDING_COLUMNS}
+        stored = materialize(valid.select([name for name in valid.columns if name in needed]))
+        return [entity.available_columns(stored) for entity in entities]
 
     @cached_property
     def policies_full(self) -> DataFrame:
         """The flat view of the curated policies."""
-        return views.policies_full(*self.curated_together(curated.POLICIES, *curated.PARTIES))
+        tables = self.curated_together(curated.POLICIES, *curated.PARTIES, fields=POLICY_FIELDS)
+        return views.policies_full(*tables)
 
     @cached_property
     def claims_full(self) -> DataFrame:
         """The flat view of the curated claims."""
-        others = self.curated_together(curated.CUSTOMERS, curated.POLICIES, curated.AGENTS)
+        entities = curated.CUSTOMERS, curated.POLICIES, curated.AGENTS
+        others = self.curated_together(*entities, fields=views.CLAIMS_FULL_COLUMNS)
         return views.claims_full(self.curated_claims, *others)
 
     def _to_parse(self, name: str) -> DataFrame:

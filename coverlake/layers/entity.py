@@ -26,3 +26,8 @@ class Entity:
     def rows(self, below: DataFrame, *extra_columns: str) -> DataFrame:
         """The table's content as it follows from ``below``."""
         return self.pick(below).select(*self.columns, *extra_columns)
+
+    def available_columns(self, below: DataFrame) -> DataFrame:
+        """Like ``rows``, where ``below`` was narrowed and lacks some of the table's columns."""
+        picked = self.pick(below)
+        return picked.select([name for name in self.columns if name in picked.columns])

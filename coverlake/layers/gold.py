@@ -4,6 +4,7 @@ Stored rows also carry the lineage of the silver row they came from, ``created_a
 ``updated_at``, which stays null until an upsert meets the row.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -72,6 +73,14 @@ def _pick_claims(silver: DataFrame) -> DataFrame:
     return latest_per_key(_with_rounded(eligible, *_CLAIM_AMOUNTS), ["claim_id"])
 
 
+def _pick_claims_of_first_load(cleaned: DataFrame) -> DataFrame:
+    named = cleaned.where(is_present(F.col("claim_id")))
+    judged = named.withColumn("is_eligible", claim_objection().isNull())
+    order = ["_loaded_at", F.desc("is_eligible"), F.desc("_row_number"), F.desc("_source_file")]
+    best = first_per_key(_with_rounded(judged, *_CLAIM_AMOUNTS), ["claim_id"], order)
+    return best.where("is_eligible")
+
+
 CUSTOMERS = Entity(
     "gold_customers",
     ("customer_id", "first_name", "last_name", "ssn", "marital_status", "email", "phone"),
@@ -117,19 +126,9 @@ CLAIMS = Entity(
 )
 ENTITIES = (CUSTOMERS, ADDRESSES, AGENTS, POLICIES, CLAIMS)
 
-
-def first_load_claims(cleaned: DataFrame) -> DataFrame:
-    """The gold claims of a full refresh, from cleaned claims whose duplicates aren't marked.
-
-    Gives the same rows as marking duplicates and picking among the rest, with one shuffle and
-    no join.
-    """
-    judged = cleaned.where(is_present(F.col("claim_id"))).withColumn(
-        "is_eligible", claim_objection().isNull()
-    )
-    order = ["_loaded_at", F.desc("is_eligible"), F.desc("_row_number"), F.desc("_source_file")]
-    best = first_per_key(_with_rounded(judged, *_CLAIM_AMOUNTS), ["claim_id"], order)
-    return best.where("is_eligible").select(*CLAIMS.columns)
+# The claims of a full refresh, straight from cleaned rows whose duplicates aren't marked. Gives the
+# same table as marking them and picking among the rest, with one shuffle and no join.
+FIRST_LOAD_CLAIMS = replace(CLAIMS, pick=_pick_claims_of_first_load)
 
 
 def rejected_policies(silver: DataFrame) -> DataFrame:
@@ -153,11 +152,10 @@ def refresh(warehouse: Warehouse, entity: Entity, silver: DataFrame, run: Run) -
 
 
 def refresh_all(warehouse: Warehouse, policies: DataFrame, claims: DataFrame, run: Run) -> None:
-    """Replace all five tables with what follows from all silver policy and claim rows."""
-    steps = (
-        partial(refresh, warehouse, entity, claims if entity is CLAIMS else policies, run)
-        for entity in ENTITIES
-    )
+    """Replace all five tables from all silver rows. Duplicate claims need not be marked."""
+    sources = dict.fromkeys((CUSTOMERS, ADDRESSES, AGENTS, POLICIES), policies)
+    sources[FIRST_LOAD_CLAIMS] = claims
+    steps = (partial(refresh, warehouse, entity, rows, run) for entity, rows in sources.items())
     concurrently(warehouse.spark, *steps)
 
 

@@ -65,11 +65,11 @@ def gold_policies(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def gold_claims(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each claim as its first load delivered it, provided that its amounts fit."""
-    warehouse, rows = Warehouse(spark, output_dir), Layers(spark, input_dir).silver_claims
+    """Each claim as its first load delivered it. Rows without an id or too large are set aside."""
+    warehouse, rows = Warehouse(spark, output_dir), Layers(spark, input_dir).cleaned_claims
     stored, _ = concurrently(
         spark,
-        partial(_refresh_gold, warehouse, gold.CLAIMS, rows),
+        partial(_refresh_gold, warehouse, gold.FIRST_LOAD_CLAIMS, rows),
         partial(warehouse.store, gold.CLAIM_QUARANTINE, gold.rejected_claims(rows)),
     )
     return stored

@@ -18,7 +18,7 @@ from coverlake.operators.dedup import latest_per_key
 from coverlake.operators.documents import with_json_object
 from coverlake.operators.joins import flag_matches
 from coverlake.operators.merge import MergeRule
-from coverlake.operators.projection import where_computed, with_column_once
+from coverlake.operators.projection import where_computed
 from coverlake.runtime import Run, concurrently
 from coverlake.schemas import CLAIM_FIELDS, LINEAGE, LOAD_ORDER, POLICY_FIELDS
 from coverlake.sources.claim_documents import with_claim_fields
@@ -112,21 +112,21 @@ def flatten(documents: DataFrame) -> DataFrame:
 
 
 def policies(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The latest version of each policy, judged. With ``per``, one for each value of those columns."""
-    keyed = raw.where(missing_policy_key().isNull())
-    latest = latest_per_key(keyed, ["policy_number", *per])
+    """The latest version of each policy, judged; with ``per``, for each value of those columns.
+
+    Rows are judged before the shuffle, so a reader who needs only the verdict doesn't move the text.
+    """
     fields, checks, verdict = _policy_expressions()
-    judged = latest.select(*fields, *LINEAGE).withColumns(checks).withColumns(verdict)
-    return judged.select(*POLICY_COLUMNS)
+    keyed = raw.where(missing_policy_key().isNull())
+    judged = keyed.select(*fields, *LINEAGE).withColumns(checks).withColumns(verdict)
+    return latest_per_key(judged.select(*POLICY_COLUMNS), ["policy_number", *per])
 
 
 def claims(flat: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The latest flattened document of each claim, judged, but not yet matched with a policy."""
-    keyed = where_computed(flat, missing_claim_key().isNull())
-    latest = latest_per_key(keyed.select(*CLAIM_FIELDS, *LINEAGE), ["claim_id", *per])
     fields, checks = _claim_expressions()
-    judged = latest.select(*fields, *LINEAGE).withColumns(checks)
-    return with_column_once(judged, "is_valid_record", F.col("is_valid_record"))
+    keyed = where_computed(flat, missing_claim_key().isNull())
+    return latest_per_key(keyed.select(*fields, *LINEAGE).withColumns(checks), ["claim_id", *per])
 
 
 def match_policies(judged_claims: DataFrame, known_policies: DataFrame) -> DataFrame:

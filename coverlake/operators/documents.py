@@ -1,7 +1,6 @@
 """Parsing a column of JSON documents once, and reading many members out of it."""
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +21,5 @@ def with_members(rows: DataFrame, column: str, paths: Mapping[str, str]) -> Data
     Strings are decoded, numbers are plain decimals without an exponent or trailing fraction
     zeros, other values are compact JSON, and a member that is absent or null gives null.
     """
-    printed, may_hold_float, exact = _member_expressions(column, tuple(paths.items()))
-    checked = with_column_once(rows.withColumns(printed), "_may_hold_float", may_hold_float)
-    return checked.withColumns(exact).drop("_may_hold_float")
-
-
-@cache
-def _member_expressions(
-    column: str, paths: tuple[tuple[str, str], ...]
-) -> tuple[dict[str, Column], Column, dict[str, Column]]:
-    """The members as Spark prints them, a test for the rare row with a float, and its remedy."""
-    printed = {name: F.try_variant_get(column, path, "string") for name, path in paths}
-    may_hold_float = documents.may_hold_float(F.concat_ws(" ", *printed, F.lit("")))
-    exact = {
-        name: F.coalesce(F.when(F.col("_may_hold_float"), documents.plain_digits(column, path)), name)
-        for name, path in paths
-    }
-    return printed, may_hold_float, exact
+    members = {name: documents.member_text(column, path) for name, path in paths.items()}
+    return rows.withColumns(members)

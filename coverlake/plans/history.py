@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake import period
@@ -15,7 +15,7 @@ from coverlake.layers import gold, validated
 from coverlake.layers.derived import Layers
 from coverlake.operators.counting import labelled, stack
 from coverlake.operators.dedup import latest_per_key
-from coverlake.operators.merge import changes_between
+from coverlake.operators.merge import MergeRule, changes_between, merge
 from coverlake.runtime import concurrently, timestamp
 from coverlake.schemas import LINEAGE
 from coverlake.sources.inputs import read_for_parsing, read_input
@@ -68,9 +68,8 @@ def validated_change_feed(
     flat = validated.flatten(read_for_parsing(spark, input_dir, "raw_claim_documents"))
     is_old = F.col("_loaded_at") < timestamp(since)
 
-    def publish(table: str, key: str, old: DataFrame, new: DataFrame) -> DataFrame:
-        changes = warehouse.store(f"{table}_changes", changes_between(old, new, key, LINEAGE))
-        return changes.select(
+    def publish(table: str, changes: DataFrame) -> DataFrame:
+        return warehouse.store(f"{table}_changes", changes).select(
             "record_key",
             "change_type",
             "changed_columns",
@@ -78,14 +77,26 @@ def validated_change_feed(
             F.col("new_row.is_valid_record").alias("is_valid"),
         )
 
-    policy_states = validated.policies(raw.where(is_old)), validated.policies(raw)
-    claim_states = (
-        validated.match_policies(validated.claims(flat.where(is_old)), raw.where(is_old)),
-        validated.match_policies(validated.claims(flat), raw),
-    )
     policies, claims = concurrently(
         spark,
-        partial(publish, validated.POLICIES, "policy_number", *policy_states),
-        partial(publish, validated.CLAIMS, "claim_id", *claim_states),
+        partial(publish, validated.POLICIES, _policy_changes(raw, is_old)),
+        partial(publish, validated.CLAIMS, _claim_changes(flat, raw, is_old)),
     )
     return labelled("table_name", {validated.POLICIES: policies, validated.CLAIMS: claims})
+
+
+def _policy_changes(raw: DataFrame, is_old: Column) -> DataFrame:
+    """A policy changes only through a new row, so one that has none is unchanged, not deleted."""
+    old, delivered = validated.policies(raw.where(is_old)), validated.policies(raw.where(~is_old))
+    return changes_between(old, delivered, "policy_number", LINEAGE).where("new_row IS NOT NULL")
+
+
+def _claim_changes(flat: DataFrame, raw_policies: DataFrame, is_old: Column) -> DataFrame:
+    """A claim also changes without a new document, when its policy arrives."""
+    old, delivered = validated.claims(flat.where(is_old)), validated.claims(flat.where(~is_old))
+    return changes_between(
+        validated.match_policies(old, raw_policies.where(is_old)),
+        validated.match_policies(merge(old, delivered, MergeRule("claim_id")), raw_policies),
+        "claim_id",
+        LINEAGE,
+    )

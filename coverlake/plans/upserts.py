@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake import period
-from coverlake.layers import curated, gold, silver, validated
+from coverlake.layers import curated, gold, validated
 from coverlake.layers.derived import Layers
 from coverlake.layers.entity import Entity
 from coverlake.operators.counting import labelled
@@ -83,10 +83,10 @@ def merge_gold_policies(
 def merge_gold_claims(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, runs: Runs = RUNS
 ) -> DataFrame:
-    """Upsert the new claim rows. Only the initial run marks duplicates, so revisions now count."""
+    """Upsert the new claim rows. Unlike in the initial run, a later load revises a claim."""
     warehouse, rows = Warehouse(spark, output_dir), Layers(spark, input_dir).cleaned_claims
-    initial = silver.mark_duplicates(runs.old(rows))
-    return _merge_gold(warehouse, gold.CLAIMS, runs, initial, runs.new(rows))
+    gold.refresh(warehouse, gold.FIRST_LOAD_CLAIMS, runs.old(rows), runs.initial)
+    return _upsert_gold(warehouse, gold.CLAIMS, runs.new(rows), runs.incremental)
 
 
 def merge_validated_policies(
@@ -161,7 +161,11 @@ def _merge_gold(
     warehouse: Warehouse, entity: Entity, runs: Runs, initial: DataFrame, increment: DataFrame
 ) -> DataFrame:
     gold.refresh(warehouse, entity, initial, runs.initial)
-    gold.upsert(warehouse, entity, increment, runs.incremental)
+    return _upsert_gold(warehouse, entity, increment, runs.incremental)
+
+
+def _upsert_gold(warehouse: Warehouse, entity: Entity, rows: DataFrame, run: Run) -> DataFrame:
+    gold.upsert(warehouse, entity, rows, run)
     return warehouse.read(entity.table).select(*entity.columns, "created_at", "updated_at")
 
 

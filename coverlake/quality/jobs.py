@@ -106,7 +106,7 @@ def gold_integrity_checks(
 ) -> DataFrame:
     """Build the gold tables, then check their sizes and foreign keys as stored."""
     warehouse, layers = Warehouse(spark, output_dir), Layers(spark, input_dir)
-    gold.refresh_all(warehouse, layers.silver_policies, layers.silver_claims, Run.now())
+    gold.refresh_all(warehouse, layers.silver_policies, layers.cleaned_claims, Run.now())
     return integrity.verify_gold(warehouse)
 
 

@@ -89,13 +89,16 @@ def _parse_claim_xml(files: DataFrame) -> DataFrame:
 
 
 def _one_row_per_element(files: DataFrame, elements: Column, name: str) -> DataFrame:
-    """Explode whole files. One without elements keeps a row; only a malformed one keeps its text."""
+    """Explode whole files, and spread the rows evenly however uneven the files are.
+
+    A file without elements keeps one row, and only a malformed one keeps its text.
+    """
     parsed = with_column_once(files, "elements", elements)
     kept = parsed.withColumn("line_text", F.when(F.col("elements").isNull(), F.col("line_text")))
-    exploded = kept.select(
-        "file_name", "landed_at", "line_text", F.posexplode_outer("elements").alias("position", name)
-    )
-    return exploded.withColumn("line_no", F.zeroifnull("position").cast("bigint") + 1)
+    element = F.posexplode_outer("elements").alias("position", name)
+    exploded = kept.select("file_name", "landed_at", "line_text", element)
+    numbered = exploded.withColumn("line_no", F.zeroifnull("position").cast("bigint") + 1)
+    return numbered.repartition("file_name", "line_no")
 
 
 def _judge(

@@ -38,7 +38,7 @@ def load_history(
     no_history = no_rows(spark, loader.HISTORY_SCHEMA)
     entries = (
         loader.judge_landings(
-            file_format.parse(read_input(spark, input_dir, archive)), file_format, no_history
+            file_format.parse(read_for_parsing(spark, input_dir, archive)), file_format, no_history
         )
         for archive, file_format in ARCHIVES.items()
     )
@@ -52,7 +52,7 @@ def load_rejected_lines(
     """Quarantine the archived lines that a strict load rejects, unchanged and with the reason."""
     rejected = []
     for archive, file_format in ARCHIVES.items():
-        lines = read_input(spark, input_dir, archive)
+        lines = read_for_parsing(spark, input_dir, archive)
         bad_lines = loader.rejected_lines(file_format.parse(lines), file_format)
         rejected.append(landing.of_first_landings(bad_lines, lines))
     stored = Warehouse(spark, output_dir).store("archive_rejected_lines", stack(*rejected))
@@ -61,7 +61,7 @@ def load_rejected_lines(
 
 def infer_csv_schema(spark: SparkSession, input_dir: str) -> DataFrame:
     """The names, types and nullability of the columns of CSV feeds that nobody has described."""
-    bound = csv_inference.bind_headers(read_input(spark, input_dir, "feed_file_lines"))
+    bound = csv_inference.bind_headers(read_for_parsing(spark, input_dir, "feed_file_lines"))
     return csv_inference.infer_columns(csv_inference.profile(bound))
 
 
@@ -74,5 +74,5 @@ def onboard_unknown_feeds(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give each feed of unknown layout a typed raw table, load it and check the counts."""
-    lines = read_input(spark, input_dir, "feed_file_lines")
+    lines = read_for_parsing(spark, input_dir, "feed_file_lines")
     return feeds.onboard_feeds(Warehouse(spark, output_dir), lines)

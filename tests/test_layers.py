@@ -33,7 +33,8 @@ def test_a_full_refresh_takes_a_claim_from_its_first_load_only(spark):
         claim(2, 2, claim_id="K2"),
     ]
     cleaned = silver.clean_claims(frame(spark, "raw_claims", raw))
-    for claims in (gold.CLAIMS.rows(silver.mark_duplicates(cleaned)), gold.first_load_claims(cleaned)):
+    marked = silver.mark_duplicates(cleaned)
+    for claims in (gold.CLAIMS.rows(marked), gold.FIRST_LOAD_CLAIMS.rows(cleaned)):
         assert values(claims, "claim_id", "status") == [("K1", "SECOND")]
 
 

@@ -196,6 +196,15 @@ def test_xml_claims_are_the_children_of_the_root(warehouse, folder):
     ]
 
 
+def test_long_xml_keeps_its_order_even_if_end_tags_hide_in_comments(warehouse, folder):
+    ids = [str(number) for number in range(1, 6001)]
+    for name, extra in (("plain.xml", ""), ("commented.xml", "<!-- </claim></claim></claim> -->")):
+        claims = (f"<claim>{extra}<claim_id>{claim_id}</claim_id></claim>" for claim_id in ids)
+        land(folder / name, ["<claims>", *claims, "</claims>"])
+    raw = loader.load_files(warehouse, str(folder), formats.CLAIM_XML)
+    assert values(raw, "_row_number", "claim_id") == sorted([*enumerate(ids, start=1)] * 2)
+
+
 def test_malformed_xml_loads_nothing(warehouse, folder):
     one = "<claim><claim_id>K1</claim_id></claim>"
     bad = [
