@@ -13,6 +13,7 @@ from coverlake.governance import audit, catalog
 from coverlake.jobs import JOBS
 from coverlake.plans.curation import curate_files
 from coverlake.plans.rebuild import rebuild_gold
+from coverlake.quality import profiling
 from coverlake.session import build_session
 from coverlake.sources import binary_formats, feeds, formats, landing, loader
 from coverlake.sources.inputs import read_input
@@ -46,7 +47,7 @@ _ARGUMENTS = {
     "text_format": {"choices": TEXT_FORMATS},
     "binary_format": {"choices": BINARY_FORMATS},
     "route": {"choices": ROUTES},
-    "table": {"help": "the raw table to append to"},
+    "table": {"help": "the name of a table in the warehouse"},
     "job": {"choices": JOBS, "metavar": "job", "help": "a name that the command 'jobs' lists"},
     "statement": {"help": "a Spark SQL query"},
     "--existing-dir": {"help": "a folder with raw tables to start from"},
@@ -96,7 +97,7 @@ def _load_binary(spark: SparkSession, args: Namespace) -> None:
 
 
 def _onboard(spark: SparkSession, args: Namespace) -> None:
-    """Give each subfolder of CSV files of unknown layout a typed raw table."""
+    """Give each subfolder of CSV or JSON files of unknown layout a typed raw table."""
     feeds.onboard_folder(Warehouse(spark, args.warehouse), args.folder)
 
 
@@ -105,6 +106,11 @@ def _files(spark: SparkSession, args: Namespace) -> DataFrame:
     return landing.list_folder(spark, args.folder).orderBy("landed_at", ascending=False)
 
 
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the missing and the distinct values in every column of a stored table."""
+    return profiling.overview(Warehouse(spark, args.warehouse).read(args.table))
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train the three models on the stored gold tables."""
     Models.of_stored_gold(Warehouse(spark, args.warehouse), args.as_of or date.today()).train_all()
@@ -148,6 +154,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "load-binary": (_load_binary, "binary_format folder warehouse table"),
     "onboard": (_onboard, "folder warehouse"),
     "files": (_files, "folder"),
+    "profile": (_profile, "warehouse table"),
     "train": (_train, "warehouse --as-of"),
     "score": (_score, "warehouse --as-of"),
     "sql": (_sql, "warehouse statement --mapping-dir --user-name --role-name"),

@@ -84,10 +84,11 @@ def xml_children(text: Column, name: str, schema: str) -> Column:
     children, so a long document is parsed in pieces. Only if a piece isn't well-formed by itself,
     as when it was cut inside a comment, does the whole document have to decide.
     """
+    layout = f"{name} array<struct<{schema}>>, _malformed string"
 
     def parse(document: Column) -> Column:
         return _bind(
-            F.from_xml(document, f"{name} array<struct<{schema}>>, _malformed string", _XML_OPTIONS),
+            F.from_xml(document, layout, _XML_OPTIONS),
             lambda root: F.when(
                 root.isNotNull() & root["_malformed"].isNull(), F.coalesce(root[name], F.array())
             ),

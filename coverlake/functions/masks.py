@@ -40,7 +40,8 @@ def crossed_ssn(ssn: Column) -> Column:
 
 def partial_email(email: Column) -> Column:
     """The first character, ``****``, and everything from the last @ on."""
-    return F.concat(F.left(email, F.lit(1)), F.lit(HIDDEN), F.regexp_extract(email, r"@[^@]*+\z", 0))
+    domain = F.regexp_extract(email, r"@[^@]*+\z", 0)
+    return F.concat(F.left(email, F.lit(1)), F.lit(HIDDEN), domain)
 
 
 def partial_phone(phone: Column) -> Column:

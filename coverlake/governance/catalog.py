@@ -54,7 +54,7 @@ def tables_for_role(
 
 
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str) -> DataFrame:
-    """``statement`` over ``tables``. Their views are gone afterwards, so no reader inherits them."""
+    """``statement`` over ``tables``. Their views are dropped again, so nobody inherits them."""
     try:
         for name, rows in tables.items():
             rows.createOrReplaceTempView(quoted(name))

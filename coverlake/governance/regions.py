@@ -34,8 +34,8 @@ def visible_rows(rows: DataFrame, grants: DataFrame) -> DataFrame:
     widest = F.when(has_all, ALL_REGIONS).otherwise(region).alias("allowed_region")
     effective = grants.select("role_name", region).distinct().select("role_name", widest).distinct()
     opened_by = F.explode(F.array_distinct(F.array("agency_region", F.lit(ALL_REGIONS))))
-    visible = lookup(rows.withColumn("allowed_region", opened_by), effective, "allowed_region", "inner")
-    return visible.select("role_name", *rows.columns)
+    keyed = rows.withColumn("allowed_region", opened_by)
+    return lookup(keyed, effective, "allowed_region", "inner").select("role_name", *rows.columns)
 
 
 def mask_contacts(visible: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ class Layers:
     @cached_property
     def validated_policies(self) -> DataFrame:
         """The latest version of each policy, judged."""
-        return validated.policies(self.input("raw_policies"))
+        return validated.policies(self._to_parse("raw_policies"))
 
     @cached_property
     def judged_claims(self) -> DataFrame:

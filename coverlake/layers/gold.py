@@ -133,12 +133,12 @@ FIRST_LOAD_CLAIMS = replace(CLAIMS, pick=_pick_claims_of_first_load)
 
 def rejected_policies(silver: DataFrame) -> DataFrame:
     """The whole silver policy rows that the gold table shuts out, each with its ``reason``."""
-    return silver.withColumn("reason", policy_objection()).where(F.col("reason").isNotNull())
+    return _rejected(silver, policy_objection())
 
 
 def rejected_claims(silver: DataFrame) -> DataFrame:
     """The whole silver claim rows that the gold table shuts out, each with its ``reason``."""
-    return silver.withColumn("reason", claim_objection()).where(F.col("reason").isNotNull())
+    return _rejected(silver, claim_objection())
 
 
 def read_all(warehouse: Warehouse) -> list[DataFrame]:
@@ -160,7 +160,7 @@ def refresh_all(warehouse: Warehouse, policies: DataFrame, claims: DataFrame, ru
 
 
 def upsert(warehouse: Warehouse, entity: Entity, silver: DataFrame, run: Run) -> None:
-    """Merge ``silver`` rows into the entity's table. Rows older than the stored ones are ignored."""
+    """Merge ``silver`` rows into the entity's table. One older than the stored row is ignored."""
     rule = MergeRule(
         entity.key, keep=["created_at"], on_match={"updated_at": run.stamp}, ignore_older=LOAD_ORDER
     )
@@ -177,6 +177,10 @@ def upsert_policy_tables(warehouse: Warehouse, silver: DataFrame, run: Run) -> N
         concurrently(warehouse.spark, *steps)
 
 
+def _rejected(silver: DataFrame, objection: Column) -> DataFrame:
+    return silver.drop("cleaned_at").withColumn("reason", objection).where("reason IS NOT NULL")
+
+
 def _new_rows(entity: Entity, silver: DataFrame, run: Run) -> DataFrame:
     stamps = {"created_at": run.stamp, "updated_at": F.lit(None).cast("timestamp_ntz")}
     return entity.rows(silver, *LINEAGE).withColumns(stamps)

@@ -23,14 +23,14 @@ def silver_policies(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean every raw policy row: trim, repair, type and flag it, dropping nothing."""
-    raw = read_input(spark, input_dir, "raw_policies")
+    raw = read_for_parsing(spark, input_dir, "raw_policies")
     stored = silver.refresh_policies(Warehouse(spark, output_dir), raw, Run.now())
     return stored.select(*silver.POLICY_COLUMNS)
 
 
 def silver_claims(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean every raw claim row and mark the claims that an earlier load already brought."""
-    raw = read_input(spark, input_dir, "raw_claims")
+    raw = read_for_parsing(spark, input_dir, "raw_claims")
     stored = silver.refresh_claims(Warehouse(spark, output_dir), raw, Run.now())
     return stored.select(*silver.CLAIM_COLUMNS)
 
@@ -100,7 +100,8 @@ def validated_policies(
 ) -> DataFrame:
     """The latest version of each policy with its checks and error codes, valid or not."""
     warehouse = Warehouse(spark, output_dir)
-    validated.take_policies(warehouse, read_input(spark, input_dir, "raw_policies"), Run.now())
+    raw = read_for_parsing(spark, input_dir, "raw_policies")
+    validated.take_policies(warehouse, raw, Run.now())
     return warehouse.read(validated.POLICIES).select(*validated.POLICY_COLUMNS)
 
 

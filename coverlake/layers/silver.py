@@ -84,21 +84,19 @@ def clean_claims(raw: DataFrame) -> DataFrame:
     return cleaned.select(*CLAIM_COLUMNS, "total_incurred_rounded", "total_paid_rounded")
 
 
-def with_first_load(claims: DataFrame) -> DataFrame:
-    """``claims`` with ``first_loaded_at``: when their id first came, or they did if it is null."""
-    repeated = (
+def mark_duplicates(claims: DataFrame) -> DataFrame:
+    """Set ``is_duplicate`` on each row whose ``claim_id`` an earlier load already brought.
+
+    A window would gather all rows of an id in one task, so the first loads are joined back.
+    """
+    reloaded = (
         claims.groupBy("claim_id")
         .agg(F.min("_loaded_at").alias("first_load"), F.max("_loaded_at").alias("last_load"))
         .where(F.col("first_load") < F.col("last_load"))
     )
-    first_load = F.coalesce("first_load", "_loaded_at").alias("first_loaded_at")
-    return lookup(claims, repeated, "claim_id").select(*claims.columns, first_load)
-
-
-def mark_duplicates(claims: DataFrame) -> DataFrame:
-    """Set ``is_duplicate`` on each row whose ``claim_id`` an earlier load already brought."""
-    is_later = F.col("_loaded_at") > F.col("first_loaded_at")
-    return with_first_load(claims).withColumn("is_duplicate", is_later).select(claims.columns)
+    is_later = text.is_true(F.col("_loaded_at") > F.col("first_load"))
+    marked = lookup(claims, reloaded, "claim_id").withColumn("is_duplicate", is_later)
+    return marked.select(claims.columns)
 
 
 def stamp(cleaned: DataFrame, run: Run) -> DataFrame:

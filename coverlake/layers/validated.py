@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from coverlake.functions import parsing, text, validators
+from coverlake.layers.appends import append_unseen
 from coverlake.operators.dedup import latest_per_key
 from coverlake.operators.documents import with_json_object
 from coverlake.operators.joins import flag_matches
@@ -29,6 +30,14 @@ CLAIMS = "validated_claims"
 POLICY_QUARANTINE = "validated_policies_quarantine"
 CLAIM_QUARANTINE = "validated_claims_quarantine"
 
+# The format checks of raw contact data, which follow United States conventions.
+CONTACT_CHECKS = {
+    "email": validators.is_valid_email,
+    "phone": validators.is_valid_phone,
+    "zip": validators.is_valid_zip,
+    "ssn": validators.is_valid_ssn,
+}
+
 # Each policy check with the error code that it gives when it is false.
 POLICY_ERRORS = {
     "is_valid_email": "INVALID_EMAIL",
@@ -114,7 +123,7 @@ def flatten(documents: DataFrame) -> DataFrame:
 def policies(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The latest version of each policy, judged; with ``per``, for each value of those columns.
 
-    Rows are judged before the shuffle, so a reader who needs only the verdict doesn't move the text.
+    Rows are judged before the shuffle, so a reader who needs only the verdict moves no text.
     """
     fields, checks, verdict = _policy_expressions()
     keyed = raw.where(missing_policy_key().isNull())
@@ -136,15 +145,18 @@ def match_policies(judged_claims: DataFrame, known_policies: DataFrame) -> DataF
     return matched.select(*CLAIM_COLUMNS)
 
 
-def keyless_policies(raw: DataFrame) -> DataFrame:
-    """The whole raw rows that can't be validated for lack of a key, each with its ``reason``."""
-    return raw.withColumn("reason", missing_policy_key()).where(F.col("reason").isNotNull())
+def quarantine_policies(warehouse: Warehouse, raw: DataFrame, run: Run) -> None:
+    """Set aside the whole raw rows that can't be validated for lack of a key, with the reason."""
+    keyless = raw.withColumn("reason", missing_policy_key()).where("reason IS NOT NULL")
+    append_unseen(warehouse.table(POLICY_QUARANTINE), keyless, run)
 
 
-def keyless_claims(flat: DataFrame) -> DataFrame:
-    """The whole documents that can't be validated for lack of a key, each with its ``reason``."""
+def quarantine_claims(warehouse: Warehouse, flat: DataFrame, run: Run) -> None:
+    """Set aside the whole documents that can't be validated for lack of a key, with the reason."""
     reasons = flat.select("raw_data", *LINEAGE, missing_claim_key().alias("reason"))
-    return where_computed(reasons, F.col("reason").isNotNull())
+    keyless = where_computed(reasons, F.col("reason").isNotNull())
+    as_text = keyless.withColumn("raw_data", F.col("raw_data").cast("string"))
+    append_unseen(warehouse.table(CLAIM_QUARANTINE), as_text, run)
 
 
 def upsert(warehouse: Warehouse, table: str, judged: DataFrame, run: Run) -> None:
@@ -161,7 +173,7 @@ def take_policies(warehouse: Warehouse, raw: DataFrame, run: Run) -> None:
     concurrently(
         warehouse.spark,
         partial(upsert, warehouse, POLICIES, policies(raw), run),
-        partial(warehouse.table(POLICY_QUARANTINE).append, keyless_policies(raw), run.id),
+        partial(quarantine_policies, warehouse, raw, run),
     )
 
 
@@ -173,7 +185,7 @@ def take_claims(
     concurrently(
         warehouse.spark,
         partial(upsert, warehouse, CLAIMS, match_policies(claims(flat), known_policies), run),
-        partial(warehouse.table(CLAIM_QUARANTINE).append, keyless_claims(flat), run.id),
+        partial(quarantine_claims, warehouse, flat, run),
     )
 
 
@@ -187,10 +199,7 @@ def _policy_expressions() -> tuple[list[Column], dict[str, Column], dict[str, Co
     """The columns computed from a raw row, from the typed row, and from the six checks."""
     fields = [
         *text.apply_rules(POLICY_FIELDS, POLICY_RULES, F.trim),
-        validators.is_valid_email(F.col("email")).alias("is_valid_email"),
-        validators.is_valid_phone(F.col("phone")).alias("is_valid_phone"),
-        validators.is_valid_zip(F.col("zip")).alias("is_valid_zip"),
-        validators.is_valid_ssn(F.col("ssn")).alias("is_valid_ssn"),
+        *(check(F.col(name)).alias(f"is_valid_{name}") for name, check in CONTACT_CHECKS.items()),
     ]
     checks = {
         "is_valid_dates": F.col("expiration_date") > F.col("effective_date"),

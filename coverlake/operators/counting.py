@@ -61,7 +61,7 @@ def value_counts(rows: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
 
 
 def most_frequent(rows: DataFrame, fields: Mapping[str, tuple[Column, int]]) -> DataFrame:
-    """For each ``(field, size)`` the ``size`` most frequent non-null values, as in ``value_counts``.
+    """Per ``(field, size)`` the ``size`` most frequent non-null values, as in ``value_counts``.
 
     Ties go to the smaller value.
     """

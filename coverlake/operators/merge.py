@@ -26,17 +26,17 @@ class MergeRule:
 
 def merge(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
     """``stored`` after upserting ``incoming``. Both hold each key once; nothing is deleted."""
-    old, new = F.col("old_row"), F.col("new_row")
-    updated = new
-    for name, value in {**{name: old[name] for name in rule.keep}, **rule.on_match}.items():
-        updated = updated.withField(name, value)
-    applies = new.isNotNull()
-    if rule.ignore_older:
-        applies &= _fields(new, rule.ignore_older) >= _fields(old, rule.ignore_older)
-    merged = F.when(old.isNull(), new).when(applies, updated).otherwise(old)
+    merged = F.coalesce(_upserted_row(rule), "old_row")
     return _pair_up(stored, incoming, rule.key).select(merged.alias("row")).select("row.*")
 
 
+def upserted_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
+    """Only the rows that ``merge`` inserts or updates. Reads no stored column that it replaces."""
+    consulted = stored.select(list(dict.fromkeys([rule.key, *rule.keep, *rule.ignore_older])))
+    pairs = _pair_up(consulted, incoming, rule.key, "right")
+    return pairs.select(_upserted_row(rule).alias("row")).where("row IS NOT NULL").select("row.*")
+
+
 def changes_between(
     old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str] = ()
 ) -> DataFrame:
@@ -65,12 +65,26 @@ def changes_between(
     )
 
 
-def _pair_up(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    record_key, row = F.col(key).alias("record_key"), F.struct(*old.columns)
-    return old.select(record_key, row.alias("old_row")).join(
-        new.select(record_key, row.alias("new_row")), "record_key", "full"
+def _pair_up(old: DataFrame, new: DataFrame, key: str, how: str = "full") -> DataFrame:
+    """``record_key`` with the whole ``old_row`` and ``new_row``, each null where it is absent."""
+    record_key = F.col(key).alias("record_key")
+    in_same_order = dict.fromkeys([*old.columns, *new.columns])
+    return old.select(record_key, F.struct(*old.columns).alias("old_row")).join(
+        new.select(record_key, F.struct(*in_same_order).alias("new_row")), "record_key", how
     )
 
 
+def _upserted_row(rule: MergeRule) -> Column:
+    """The ``new_row`` of a pair as it is to be stored; null if there is none or it is ignored."""
+    old, new = F.col("old_row"), F.col("new_row")
+    updated = new
+    for name, value in {**{name: old[name] for name in rule.keep}, **rule.on_match}.items():
+        updated = updated.withField(name, value)
+    if rule.ignore_older:
+        is_current = _fields(new, rule.ignore_older) >= _fields(old, rule.ignore_older)
+        updated = F.when(is_current, updated)
+    return F.when(old.isNull(), new).otherwise(updated)
+
+
 def _fields(row: Column, names: Sequence[str]) -> Column:
     return F.struct(*(row[name].alias(name) for name in names))

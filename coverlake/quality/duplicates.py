@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.functions.text import is_present
-from coverlake.layers.silver import with_first_load
 from coverlake.operators.components import connected_components
 from coverlake.operators.joins import lookup
-from coverlake.operators.ranking import running_total
+from coverlake.operators.ranking import row_numbers
 from coverlake.runtime import materialize
 from coverlake.schemas import LINEAGE, LOAD_ORDER
 
@@ -21,16 +20,23 @@ def number_claim_occurrences(claims: DataFrame) -> DataFrame:
     Unlike the silver layer's ``is_duplicate``, this also flags repeats within one load. A row
     without an id stands alone.
     """
-    rows = claims.select("claim_id", *LINEAGE)
-    numbered = with_first_load(running_total(rows, "claim_id", LOAD_ORDER, F.lit(1), "position"))
-    has_id = is_present(F.col("claim_id"))
-    occurrence = F.when(has_id, F.col("position")).otherwise(1)
-    first_load = F.when(has_id, F.col("first_loaded_at")).otherwise(F.col("_loaded_at"))
-    return numbered.select(
+    rows = row_numbers(claims.select("claim_id", *LINEAGE), ["claim_id", *LOAD_ORDER], "position")
+    repeated = (
+        rows.where(is_present(F.col("claim_id")))
+        .groupBy("claim_id")
+        .agg(
+            F.count("*").alias("versions"),
+            F.min("position").alias("first_position"),
+            F.min("_loaded_at").alias("first_load"),
+        )
+        .where("versions > 1")
+    )
+    occurrence = F.zeroifnull(F.col("position") - F.col("first_position")) + 1
+    return lookup(rows, repeated, "claim_id").select(
         "claim_id",
         occurrence.alias("occurrence"),
         (occurrence > 1).alias("is_duplicate"),
-        first_load.alias("first_loaded_at"),
+        F.coalesce("first_load", "_loaded_at").alias("first_loaded_at"),
         *LINEAGE,
     )
 

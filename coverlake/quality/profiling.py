@@ -43,6 +43,13 @@ def approximate_cardinality(rows: DataFrame, columns: Iterable[str]) -> DataFram
     return _per_column(rows, columns, figures)
 
 
+def overview(rows: DataFrame) -> DataFrame:
+    """The null profile and the cardinality of every column side by side, for a first look."""
+    as_text = rows.select([column_named(name).cast("string").alias(name) for name in rows.columns])
+    distinct = approximate_cardinality(as_text, rows.columns).drop("value_count")
+    return null_profile(rows).join(distinct, "column_name").orderBy("column_name")
+
+
 def width_violations(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     """Per column: its ``declared_width``, how many values are ``too_long``, and ``max_length``."""
 

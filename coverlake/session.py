@@ -19,8 +19,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort when every partition of one side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
-    # The JVM never compiles a method with more bytecode than this; wide projections can have more.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Spark lists a folder with one task per subfolder or file, which swamps a run of small files.

@@ -4,11 +4,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from coverlake.functions.text import column_named
 from coverlake.runtime import Run
 from coverlake.schemas import LINEAGE
+from coverlake.sources import landing, loader
 from coverlake.storage import Warehouse
 from coverlake.storage.files import file_stream
 from coverlake.streaming.batches import for_each_batch
@@ -34,22 +35,30 @@ def load_binary_files(
 ) -> DataFrame:
     """Append the files in ``folder`` that weren't loaded yet to the raw ``table``, and return it.
 
-    Bytes of text columns that aren't UTF-8 are replaced. Binary columns are left as they are.
+    Bytes of text columns that aren't UTF-8 are replaced, and binary columns are left as they are.
+    Rows get their lineage as in any other load, unless the files bring their own.
     """
     spark = warehouse.spark
     options = {"recursiveFileLookup": "true", **file_format.options}
     schema = spark.read.load(folder, file_format.source, **options).schema
+    has_lineage = set(LINEAGE) <= set(schema.names)
 
-    def tidy(text: Column) -> Column:
-        readable = F.make_valid_utf8(text)
-        return F.trim(readable) if file_format.trims_text else readable
+    def tidy(column: StructField) -> Column:
+        value = column_named(column.name)
+        if isinstance(column.dataType, StringType) and column.name not in LINEAGE:
+            value = F.make_valid_utf8(F.trim(value) if file_format.trims_text else value)
+        return value.alias(column.name)
 
     def append(batch: DataFrame, run: Run) -> None:
-        warehouse.table(table).append(batch, run.id)
+        rows = batch if has_lineage else loader.raw_rows(landing.number_lines(batch, folder))
+        warehouse.table(table).append(rows, run.id)
 
     files = file_stream(spark).load(folder, file_format.source, schema, **options)
-    texts = {column.name for column in schema if isinstance(column.dataType, StringType)}
-    rows = files.withColumns({name: tidy(column_named(name)) for name in texts - set(LINEAGE)})
+    columns = [tidy(column) for column in schema]
+    if has_lineage:
+        stream = files.select(columns)
+    else:
+        stream = landing.with_origin(files, F.struct(columns).alias("record"))
     checkpoint = warehouse.checkpoint(f"{file_format.source.rpartition('.')[2]}_to_{table}")
-    for_each_batch(rows, checkpoint, append, interval=None).awaitTermination()
+    for_each_batch(stream, checkpoint, append, interval=None).awaitTermination()
     return warehouse.read(table)

@@ -1,5 +1,7 @@
-"""Working out the columns and types of CSV feeds from all their lines, not from a sample.
+"""Working out the columns and types of CSV and JSON feeds from all their lines, not a sample.
 
+Lines are first *bound*: each gets its ``values`` and, position by position, their column ``names``.
+It then either ``is_record``, or is a header, or is unreadable and keeps its text and a ``reason``.
 A profile holds only counts and bit masks, so profiles of separate deliveries can be combined
 without reading the earlier files again.
 """
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.delimited import tolerant_values
 from coverlake.functions.parsing import DATE, NUMBER, TIME, cast_if_shaped
 from coverlake.functions.text import is_present, lower_code
+from coverlake.operators.documents import with_json_object
 from coverlake.operators.projection import with_column_once
 
 # The inferable types, narrowest first: the shape of a value, and the Spark type that holds it.
@@ -30,35 +33,31 @@ def spark_type(data_type: str) -> str:
     return TYPES[data_type][1] if data_type in TYPES else "string"
 
 
-def bind_headers(lines: DataFrame) -> DataFrame:
-    """The non-blank ``lines`` with their ``values`` and, position by position, column ``names``.
+def bind_csv(lines: DataFrame) -> DataFrame:
+    """Bind CSV lines to the names in line 1 of their file. Files without one are left out."""
+    split = with_column_once(_non_blank(lines), "values", tolerant_values(F.col("line_text")))
+    is_header = F.col("line_no") == 1
+    headers = split.where(is_header & F.col("values").isNotNull())
+    names = _with_names(headers, F.col("values")).select("feed_name", "file_name", "names")
+    return _bound(split.join(names, ["feed_name", "file_name"]), ~is_header, "BROKEN_QUOTE")
 
-    Line 1 names the columns of its file, trimmed and in lower case; an empty name or the second
-    use of a name is null. ``values`` is null if the line's quoting is broken. Files without a
-    readable line 1 are left out.
-    """
-    split = with_column_once(
-        lines.where(is_present(F.col("line_text"))), "values", tolerant_values(F.col("line_text"))
-    )
 
-    def first_use(name: Column, index: Column) -> Column:
-        return F.when((name != "") & (F.array_position("written", name) == index + 1), name)
+def bind_json(lines: DataFrame) -> DataFrame:
+    """Bind lines of one JSON object each to their member names. Nested values stay JSON text."""
+    parsed = with_json_object(_non_blank(lines), "object", F.col("line_text"))
+    split = with_column_once(parsed, "members", F.col("object").try_cast("map<string,string>"))
+    named = _with_names(split, F.coalesce(F.map_keys("members"), F.array()))
+    return _bound(named.withColumn("values", F.map_values("members")), F.lit(True), "BAD_JSON")
 
-    headers = (
-        split.where((F.col("line_no") == 1) & F.col("values").isNotNull())
-        .withColumn("written", F.transform("values", lower_code))
-        .select("feed_name", "file_name", F.transform("written", first_use).alias("names"))
-    )
-    return split.join(headers, ["feed_name", "file_name"])
 
-
-def is_record() -> Column:
-    """Whether a row of ``bind_headers`` is a readable data line."""
-    return (F.col("line_no") != 1) & F.col("values").isNotNull()
+def bind_by_suffix(lines: DataFrame) -> DataFrame:
+    """Bind the lines of files named like ``x.json`` or ``x.ndjson.gz`` as JSON, others as CSV."""
+    is_json = F.col("file_name").rlike(r"(?i)\.(json|jsonl|ndjson)(\.\w+)?\z")
+    return bind_csv(lines.where(~is_json)).unionByName(bind_json(lines.where(is_json)))
 
 
 def profile(bound: DataFrame) -> DataFrame:
-    """Per feed and column of ``bind_headers`` rows: its values and the types that fit them all."""
+    """Per feed and column of bound lines: its values and the types that fit them all."""
     columns = F.posexplode(F.array_append("names", _WHOLE_LINE)).alias("position", "column_name")
     is_whole_line = F.col("column_name") == _WHOLE_LINE
     value = F.when(is_whole_line, "").otherwise(F.get("values", F.col("position")))
@@ -67,14 +66,14 @@ def profile(bound: DataFrame) -> DataFrame:
         for bit, shape in enumerate(TYPES.values())
     )
     return (
-        bound.select("feed_name", "line_no", "values", columns)
+        bound.select("feed_name", "file_name", "is_record", "values", columns)
         .where(F.col("column_name").isNotNull())
-        .withColumn("value", F.when(is_record(), value))
+        .withColumn("value", F.when(F.col("is_record"), value))
         .groupBy("feed_name", "column_name")
         .agg(
             F.count("value").alias("value_count"),
             F.bit_and(F.when(F.col("value").isNotNull(), fits)).alias("fitting_types"),
-            F.count_if(F.col("line_no") == 1).alias("file_count"),
+            F.count_distinct(F.when(is_whole_line, F.col("file_name"))).alias("file_count"),
             F.count_if(F.col("values").isNull()).alias("broken_lines"),
         )
     )
@@ -116,3 +115,31 @@ def feed_totals(profiles: DataFrame) -> DataFrame:
         total("broken_lines", is_whole_line).alias("broken_lines"),
         total("value_count", ~is_whole_line).alias("value_count"),
     )
+
+
+def _non_blank(lines: DataFrame) -> DataFrame:
+    return lines.where(is_present(F.col("line_text")))
+
+
+def _with_names(rows: DataFrame, written: Column) -> DataFrame:
+    """Add ``names``: trimmed and in lower case; null for an empty name or its second use."""
+
+    def first_use(name: Column, index: Column) -> Column:
+        return F.when((name != "") & (F.array_position("written", name) == index + 1), name)
+
+    standard = rows.withColumn("written", F.transform(written, lower_code))
+    return standard.withColumn("names", F.transform("written", first_use))
+
+
+def _bound(rows: DataFrame, is_data: Column, defect: str) -> DataFrame:
+    is_broken = F.col("values").isNull()
+    return rows.select(
+        "feed_name",
+        "file_name",
+        "line_no",
+        "names",
+        "values",
+        (is_data & ~is_broken).alias("is_record"),
+        F.when(is_broken, defect).alias("reason"),
+        F.when(is_broken, F.col("line_text")).alias("line_text"),
+    )

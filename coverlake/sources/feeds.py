@@ -1,4 +1,4 @@
-"""Taking in CSV feeds whose layout nobody has declared.
+"""Taking in CSV and JSON feeds whose layout nobody has declared.
 
 New files are first stored as text, numbered as one delivery. Every other table then catches up
 with the deliveries that it lacks, so a run can stop anywhere and the next one completes it. If
@@ -15,7 +15,7 @@ from coverlake.functions.text import column_named
 from coverlake.operators.counting import stack
 from coverlake.runtime import Run, concurrently, no_rows
 from coverlake.schemas import INPUT_SCHEMAS
-from coverlake.sources import csv_inference, landing
+from coverlake.sources import column_inference, landing
 from coverlake.storage import Warehouse
 from coverlake.streaming.batches import for_each_batch
 
@@ -28,6 +28,8 @@ SUMMARY = "feed_summary"
 MAX_COLUMNS = 100_000
 SAMPLE_ROWS = 5
 
+_Step = Callable[[DataFrame], DataFrame]
+
 _STORED_COUNTS = (
     "feed_name string, table_schema string, rows_loaded bigint, cells bigint, null_cells bigint"
 )
@@ -39,29 +41,32 @@ def feed_table(feed_name: str) -> str:
 
 
 def onboard_folder(warehouse: Warehouse, folder: str) -> DataFrame:
-    """``onboard_feeds`` for the CSV files of a landing folder that has one subfolder per feed."""
+    """``onboard_feeds`` for the files of a landing folder that has one subfolder per feed."""
     spark = warehouse.spark
 
     def store(batch: DataFrame, _run: Run) -> None:
         feed_name = F.substring_index("file_name", "/", 1).alias("feed_name")
-        _store_new_files(warehouse, landing.number_lines(batch, folder).select(feed_name, "*"))
+        lines = landing.number_lines(batch, folder).select(feed_name, "*")
+        _store_new_files(warehouse, lines, column_inference.bind_by_suffix)
 
     files, checkpoint = landing.watch_folder(spark, folder), warehouse.checkpoint(LINES)
     for_each_batch(files, checkpoint, store, interval=None).awaitTermination()
     return onboard_feeds(warehouse, no_rows(spark, INPUT_SCHEMAS["feed_file_lines"]))
 
 
-def onboard_feeds(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def onboard_feeds(
+    warehouse: Warehouse, lines: DataFrame, bind: _Step = column_inference.bind_csv
+) -> DataFrame:
     """Load the files among ``lines`` that are new into one typed table per ``feed_name``.
 
     Returns a row per feed with its ``file_count``, ``table_schema``, ``rows_loaded``,
     ``rows_rejected`` and ``null_cells``. Raises if a table lost a row or a value.
     """
     spark = warehouse.spark
-    _store_new_files(warehouse, lines)
+    _store_new_files(warehouse, lines, bind)
     concurrently(
         spark,
-        partial(_catch_up, warehouse, PROFILES, csv_inference.profile),
+        partial(_catch_up, warehouse, PROFILES, column_inference.profile),
         partial(_catch_up, warehouse, QUARANTINE, _broken_lines),
     )
     profiles = warehouse.read(PROFILES)
@@ -69,7 +74,7 @@ def onboard_feeds(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     stored = stack(no_rows(spark, _STORED_COUNTS), *concurrently(spark, *loads))
 
     summary = warehouse.report(
-        SUMMARY, stored.join(csv_inference.feed_totals(profiles), "feed_name")
+        SUMMARY, stored.join(column_inference.feed_totals(profiles), "feed_name")
     )
     incomplete = summary.where("rows_loaded != data_lines OR cells - null_cells != value_count")
     if example := incomplete.first():
@@ -84,23 +89,18 @@ def onboard_feeds(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     )
 
 
-def _store_new_files(warehouse: Warehouse, lines: DataFrame) -> None:
+def _store_new_files(warehouse: Warehouse, lines: DataFrame, bind: _Step) -> None:
     table = warehouse.table(LINES)
     deliveries = len(table.batch_ids())
     if deliveries:
         known_files = table.read().select("feed_name", "file_name").distinct()
         lines = lines.join(known_files, known_files.columns, "left_anti")
-    new = csv_inference.bind_headers(lines.select("feed_name", "file_name", "line_no", "line_text"))
-    if deliveries and new.isEmpty():
-        return
-    kept = {
-        "line_text": F.when(F.col("values").isNull(), F.col("line_text")),
-        "delivery": F.lit(deliveries + 1),
-    }
-    table.append(new.withColumns(kept), f"{deliveries + 1:08d}")
+    new = bind(lines).withColumn("delivery", F.lit(deliveries + 1))
+    if not deliveries or not new.isEmpty():
+        table.append(new, f"{deliveries + 1:08d}")
 
 
-def _catch_up(warehouse: Warehouse, name: str, derive: Callable[[DataFrame], DataFrame]) -> None:
+def _catch_up(warehouse: Warehouse, name: str, derive: _Step) -> None:
     """Bring the table ``name``, which is derived from the stored lines, up to the last delivery."""
     table, lines = warehouse.table(name), warehouse.read(LINES)
     last_delivery = warehouse.table(LINES).batch_ids()[-1]
@@ -113,14 +113,13 @@ def _catch_up(warehouse: Warehouse, name: str, derive: Callable[[DataFrame], Dat
 
 
 def _broken_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("values").isNull()).select(
-        "feed_name", "file_name", "line_no", F.lit("BROKEN_QUOTE").alias("reason"), "line_text"
-    )
+    broken = lines.where(F.col("reason").isNotNull())
+    return broken.select("feed_name", "file_name", "line_no", "reason", "line_text")
 
 
 def _schemas(profiles: DataFrame) -> dict[str, dict[str, str]]:
     """Each feed's column names, sorted, with their inferred types."""
-    columns = csv_inference.infer_columns(profiles).take(MAX_COLUMNS + 1)
+    columns = column_inference.infer_columns(profiles).take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"The feeds name over {MAX_COLUMNS} columns; do their files have headers?")
     schemas: dict[str, dict[str, str]] = {}
@@ -132,11 +131,11 @@ def _schemas(profiles: DataFrame) -> dict[str, dict[str, str]]:
 def _typed_rows(feed_name: str, schema: dict[str, str], lines: DataFrame) -> DataFrame:
     columns = (
         F.get("values", F.array_position("names", name).cast("int") - 1)
-        .try_cast(csv_inference.spark_type(data_type))
+        .try_cast(column_inference.spark_type(data_type))
         .alias(name)
         for name, data_type in schema.items()
     )
-    return lines.where((F.col("feed_name") == feed_name) & csv_inference.is_record()).select(
+    return lines.where((F.col("feed_name") == feed_name) & F.col("is_record")).select(
         *columns,
         F.col("file_name").alias(_unused_name("_source_file", schema)),
         F.col("line_no").alias(_unused_name("_row_number", schema)),

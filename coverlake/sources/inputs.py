@@ -29,7 +29,8 @@ def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFram
 def stream_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """The table ``name`` as an append-only stream: its present rows, then those of new files."""
     # A stream refuses the path of a single file, but takes a pattern that matches only it.
-    rows = file_stream(spark).load(f"{input_dir}/{{{name}}}.parquet", "parquet", INPUT_SCHEMAS[name])
+    pattern = f"{input_dir}/{{{name}}}.parquet"
+    rows = file_stream(spark).load(pattern, "parquet", INPUT_SCHEMAS[name])
     return _spread(rows, read_input(spark, input_dir, name).inputFiles())
 
 

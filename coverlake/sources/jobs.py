@@ -6,11 +6,12 @@ Jobs with an ``output_dir`` write to the warehouse there, or to a scratch folder
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverlake import period
 from coverlake.operators.counting import labelled, stack
 from coverlake.runtime import no_rows
-from coverlake.sources import csv_inference, feeds, json_inference, landing, loader
+from coverlake.sources import column_inference, feeds, json_inference, landing, loader
 from coverlake.sources.formats import CLAIM_JSON_DOCUMENTS, POLICY_CSV_STRICT
 from coverlake.sources.inputs import read_for_parsing, read_input
 from coverlake.storage import Warehouse
@@ -61,8 +62,8 @@ def load_rejected_lines(
 
 def infer_csv_schema(spark: SparkSession, input_dir: str) -> DataFrame:
     """The names, types and nullability of the columns of CSV feeds that nobody has described."""
-    bound = csv_inference.bind_headers(read_for_parsing(spark, input_dir, "feed_file_lines"))
-    return csv_inference.infer_columns(csv_inference.profile(bound))
+    bound = column_inference.bind_csv(read_for_parsing(spark, input_dir, "feed_file_lines"))
+    return column_inference.infer_columns(column_inference.profile(bound))
 
 
 def infer_json_schema(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -76,3 +77,15 @@ def onboard_unknown_feeds(
     """Give each feed of unknown layout a typed raw table, load it and check the counts."""
     lines = read_for_parsing(spark, input_dir, "feed_file_lines")
     return feeds.onboard_feeds(Warehouse(spark, output_dir), lines)
+
+
+def onboard_json_feed(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    archive: str = "claim_file_lines",
+) -> DataFrame:
+    """Give archived JSON lines a typed raw table, without knowing any member beforehand."""
+    lines = read_for_parsing(spark, input_dir, archive)
+    feed = landing.of_first_landings(lines, lines).withColumn("feed_name", F.lit(archive))
+    return feeds.onboard_feeds(Warehouse(spark, output_dir), feed, column_inference.bind_json)

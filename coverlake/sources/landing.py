@@ -19,6 +19,7 @@ from coverlake.runtime import materialize
 from coverlake.storage.files import FileSystem, file_stream
 
 _SPLIT = ["file_path", "file_block_start"]
+_ORIGIN = [*_SPLIT, "file_modification_time"]
 
 # What a partitioned export writes in place of an empty value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,16 +35,17 @@ def watch_folder(spark: SparkSession, folder: str, *, whole_file: bool = False)
         folder, wholetext=whole_file, lineSep="\n", recursiveFileLookup=True
     )
     readable = F.make_valid_utf8("value")
-    return text.select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "_metadata.file_modification_time",
-        (readable if whole_file else F.rtrim(readable, F.lit("\r"))).alias("line_text"),
-    )
+    line_text = readable if whole_file else F.rtrim(readable, F.lit("\r"))
+    return with_origin(text, line_text.alias("line_text"))
+
+
+def with_origin(files: DataFrame, content: Column) -> DataFrame:
+    """The ``content`` of any file source's rows, with what ``number_lines`` needs to place them."""
+    return files.select(*(f"_metadata.{name}" for name in _ORIGIN), content)
 
 
 def number_lines(batch: DataFrame, folder: str) -> DataFrame:
-    """``file_name``, ``landed_at``, ``line_no`` and ``line_text`` for a batch of ``watch_folder``.
+    """``file_name``, ``landed_at``, ``line_no`` and the content for a streamed batch of files.
 
     Many tasks read the splits of a large file. Each numbers its own lines, and a first pass
     counts how many come before each split, so the text is neither sorted nor gathered per file.
@@ -57,14 +59,15 @@ def number_lines(batch: DataFrame, folder: str) -> DataFrame:
     )
     lines_before = F.zeroifnull(F.sum("line_count").over(earlier_splits))
     splits = (
-        lines.groupBy(*_SPLIT, "file_modification_time")
+        lines.groupBy(*_ORIGIN)
         .agg(F.count("*").alias("line_count"), F.min("position").alias("start"))
         .withColumns(_landing(batch.sparkSession, folder, "file_path", "file_modification_time"))
         .select(*_SPLIT, "file_name", "landed_at", (lines_before - F.col("start")).alias("shift"))
     )
     line_no = F.col("position") + F.col("shift") + 1
+    content = batch.drop(*_ORIGIN).columns
     return lines.join(materialize(splits), _SPLIT).select(
-        "file_name", "landed_at", line_no.alias("line_no"), "line_text"
+        "file_name", "landed_at", line_no.alias("line_no"), *content
     )
 
 

@@ -1,0 +1,20 @@
+WITH parsed AS {{parsed_claim_lines}},
+cells AS (
+    SELECT DISTINCT ON (file_name, line_no, column_name)
+        'claim_file_lines' AS feed_name,
+        lower(trim(member.key, ' ')) AS column_name,
+        if(member.type = 'DOUBLE', regexp_replace(member.value, '\.0$', ''), member.value ->> '$')
+            AS cell
+    FROM (SELECT * FROM parsed WHERE reason IS NULL), json_each(line_text) AS member
+    WHERE column_name <> ''
+    ORDER BY member.id
+)
+SELECT
+    feed_name,
+    (SELECT count(DISTINCT file_name) FROM parsed) AS file_count,
+    string_agg(column_name || ' ' || data_type, ', ' ORDER BY column_name) AS table_schema,
+    (SELECT count(*) - count(reason) FROM parsed) AS rows_loaded,
+    (SELECT count(reason) FROM parsed) AS rows_rejected,
+    ((SELECT count(*) - count(reason) FROM parsed) * count(*) - sum(value_count))::BIGINT AS null_cells
+FROM {{typed_columns}}
+GROUP BY feed_name

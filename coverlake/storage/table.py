@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from coverlake.operators.merge import MergeRule, merge
+from coverlake.operators.merge import MergeRule, merge, upserted_rows
 from coverlake.runtime import cached, no_rows
 from coverlake.storage.files import FileSystem, file_stream
 
@@ -102,8 +102,8 @@ class Table:
     def upsert(self, rows: DataFrame, rule: MergeRule, batch_id: str) -> None:
         """Merge ``rows``, which hold each key once, into the table.
 
-        A large table is neither shuffled nor rewritten for a small increment: only the stored
-        rows that the increment touches are merged, and they are kept beside the others.
+        A large table is neither shuffled nor rewritten for a small increment: only the few columns
+        that the rule consults are scanned, and the upserted rows are kept beside the others.
         """
         if self.has_applied(batch_id):
             return
@@ -119,11 +119,8 @@ class Table:
             # Filling the cache tells Spark whether the keys are few enough to broadcast.
             rows.count()
             touched = self._scan(version).join(rows, rule.key, "left_semi")
-            changes = merge(self._with_changes(touched, version), rows, rule)
-            latest = self._latest_changes(version)
-            number = int(latest.split(".")[0]) + 1 if latest else 1
-            name = f"{number:06d}.{rule.key}.{batch_id}"
-            self._publish(changes, f"{self._folder(version)}/_changes/{name}")
+            upserted = upserted_rows(self._with_changes(touched, version), rows, rule)
+            self._add_changes(upserted, rule.key, version, batch_id)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
@@ -148,6 +145,13 @@ class Table:
         changes, key = self._scan(version, f"_changes/{latest}"), latest.split(".")[1]
         return changes.unionByName(rows.join(changes, key, "left_anti"))
 
+    def _add_changes(self, rows: DataFrame, key: str, version: int, batch_id: str) -> None:
+        number = 1
+        if latest := self._latest_changes(version):
+            number += int(latest.split(".")[0])
+            rows = merge(self._scan(version, f"_changes/{latest}"), rows, MergeRule(key))
+        self._publish(rows, f"{self._folder(version)}/_changes/{number:06d}.{key}.{batch_id}")
+
     def _is_due_for_rewrite(self, version: int) -> bool:
         folder, latest = self._folder(version), self._latest_changes(version)
         size = sum(self._files.size(f"{folder}/batch-{batch}") for batch in self.batch_ids())

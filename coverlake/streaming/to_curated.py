@@ -76,16 +76,12 @@ def take_loads(
     newest verdict, and the curated tables its newest valid one.
     """
     spark, flat = warehouse.spark, validated.flatten(documents)
-
-    def quarantine(table: str, rows: DataFrame) -> None:
-        warehouse.table(table).append(rows, run.id)
-
     policies, claims, *_ = concurrently(
         spark,
         partial(materialize, validated.policies(raw_policies, _PER_LOAD)),
         partial(materialize, validated.claims(flat, _PER_LOAD)),
-        partial(quarantine, validated.POLICY_QUARANTINE, validated.keyless_policies(raw_policies)),
-        partial(quarantine, validated.CLAIM_QUARANTINE, validated.keyless_claims(flat)),
+        partial(validated.quarantine_policies, warehouse, raw_policies, run),
+        partial(validated.quarantine_claims, warehouse, flat, run),
     )
 
     newest_policies = latest_per_key(policies, ["policy_number"])

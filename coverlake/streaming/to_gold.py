@@ -6,7 +6,6 @@ refresh; started again, they carry on from the refreshed tables.
 """
 
 from collections.abc import Callable
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverlake.layers import gold, silver, views
-from coverlake.runtime import Run, concurrently, no_rows, timestamp
-from coverlake.schemas import INPUT_SCHEMAS, LINEAGE
+from coverlake.layers.appends import append_unseen
+from coverlake.runtime import Run, concurrently, no_rows
+from coverlake.schemas import INPUT_SCHEMAS
 from coverlake.sources import loader
 from coverlake.sources.formats import CLAIM_JSON_COLUMNS, POLICY_CSV_TOLERANT, FileFormat
 from coverlake.sources.intake import adopt_existing
-from coverlake.storage import Table, Warehouse
+from coverlake.storage import Warehouse
 from coverlake.streaming.batches import EVERY_FIVE_MINUTES, BatchHandler, for_each_batch
 
 _Start = Callable[..., StreamingQuery]
@@ -80,14 +80,13 @@ def start_gold_policy_tables(
     warehouse: Warehouse, interval: str | None = EVERY_FIVE_MINUTES
 ) -> StreamingQuery:
     """Start upserting customers, addresses, agents and policies from the silver policy table."""
-    source = warehouse.table(silver.POLICIES)
 
     def upsert(batch: DataFrame, run: Run) -> None:
         quarantine = warehouse.table(gold.POLICY_QUARANTINE)
         concurrently(
             warehouse.spark,
             partial(gold.upsert_policy_tables, warehouse, batch, run),
-            partial(_append_once, quarantine, gold.rejected_policies(batch), source, run),
+            partial(append_unseen, quarantine, gold.rejected_policies(batch), run),
         )
 
     layout = silver.clean_policies(no_rows(warehouse.spark, INPUT_SCHEMAS["raw_policies"]))
@@ -98,7 +97,6 @@ def start_gold_claims(
     warehouse: Warehouse, interval: str | None = EVERY_FIVE_MINUTES
 ) -> StreamingQuery:
     """Start upserting gold claims from the silver claim table. The newest version always wins."""
-    source = warehouse.table(silver.CLAIMS)
 
     def upsert(batch: DataFrame, run: Run) -> None:
         versions = batch.withColumn("is_duplicate", F.lit(False))
@@ -106,7 +104,7 @@ def start_gold_claims(
         concurrently(
             warehouse.spark,
             partial(gold.upsert, warehouse, gold.CLAIMS, versions, run),
-            partial(_append_once, quarantine, gold.rejected_claims(versions), source, run),
+            partial(append_unseen, quarantine, gold.rejected_claims(versions), run),
         )
 
     layout = silver.clean_claims(no_rows(warehouse.spark, INPUT_SCHEMAS["raw_claims"]))
@@ -137,7 +135,11 @@ def _start_silver(
     table = warehouse.table(name)
 
     def append(batch: DataFrame, run: Run) -> None:
-        _append_once(table, silver.stamp(batch, run), table, run)
+        was_refreshed = table.version() > 0
+        if was_refreshed:
+            append_unseen(table, silver.stamp(batch, run), run)
+        else:
+            table.append(silver.stamp(batch, run), run.id)
 
     return for_each_batch(cleaned, warehouse.checkpoint(f"raw_to_{name}"), append, interval)
 
@@ -149,13 +151,3 @@ def _follow_silver(
     table = warehouse.table(name)
     checkpoint = warehouse.checkpoint(f"{name}_v{table.version()}_to_gold")
     return for_each_batch(table.read_stream(layout.schema), checkpoint, handle, interval)
-
-
-def _append_once(table: Table, rows: DataFrame, silver_table: Table, run: Run) -> None:
-    """Append ``rows``, but for those that ``table`` already holds from a full refresh of silver."""
-    if silver_table.version() > 0 and table.exists():
-        # Bounding the load time lets Parquet skip nearly all stored rows for a recent batch.
-        oldest = rows.agg(F.min("_loaded_at")).first()[0] or datetime.max
-        stored = table.read().where(F.col("_loaded_at") >= timestamp(oldest))
-        rows = rows.join(stored, list(LINEAGE), "left_anti").select(rows.columns)
-    table.append(rows, run.id)

@@ -21,7 +21,17 @@ NEAR_MISSES = {
     "email": ["Adaexample.com", "example.com.example.com", "a@b", " a@b.cc", "a@b@c.dd", "@.", "a"],
     "phone": ["15550100100", "25550100100", "+91 55501  00100", "1 555 010 0100 x9", "٥٥٥٠١٠٠١٠٠"],
     "state": ["UP", " up ", "U.P."],
-    "zip": ["2O13O1", "201-301", "12345-6789", "12345-", "7", "-", "1234567890", "\t12345", "o1234"],
+    "zip": [
+        "2O13O1",
+        "201-301",
+        "12345-6789",
+        "12345-",
+        "7",
+        "-",
+        "1234567890",
+        "\t12345",
+        "o1234",
+    ],
     "renewal_flag": ["yes", " No ", "1", "true"],
     "policy_type": ["home", " AUTO"],
     "status": ["closed", " Closed"],
@@ -57,7 +67,13 @@ CSV_LINES = [
     policy_csv().replace(",", ";"),
 ]
 FEED_FILES = {
-    ("odd", "a.csv"): ["Id, Flag ,id,,when,a.b", "1,TRUE,x,y,2025-01-01,`", "", '2,"open', "+3,false"],
+    ("odd", "a.csv"): [
+        "Id, Flag ,id,,when,a.b",
+        "1,TRUE,x,y,2025-01-01,`",
+        "",
+        '2,"open',
+        "+3,false",
+    ],
     ("odd", "b.csv"): ["WHEN,id,big", "2025-01-01 23:59:59,NULL,1234567890123456789,extra"],
     ("odd", "c.csv"): ['"broken header', "9,9"],
     ("odd", "d.csv"): ["only_header"],
@@ -112,7 +128,9 @@ def _versions(fields: tuple[str, ...]) -> list[dict]:
                 "agent_id": f"A{draw.randrange(3) if is_revision else number}",
             }
             lineage = {"load": draw.choice([3, 14, 15, 20]), "row": len(rows)}
-            rows.append(lineage | {key: keys[key] for key in fields if key in keys} | {field: value})
+            rows.append(
+                lineage | {key: keys[key] for key in fields if key in keys} | {field: value}
+            )
     return rows
 
 

@@ -92,7 +92,7 @@ def policy_csv(**changes: str) -> str:
 
 
 def land(path: Path, content: Iterable[str] | bytes, at: datetime | None = None) -> None:
-    """Deliver a file of lines or bytes, compressed if it is named ``.gz``, at the UTC time ``at``."""
+    """Deliver lines or bytes as a file, compressed if named ``.gz``, at the UTC time ``at``."""
     data = content if isinstance(content, bytes) else "".join(f"{x}\n" for x in content).encode()
     path.parent.mkdir(parents=True, exist_ok=True)
     hidden = path.with_name(f".{path.name}")
@@ -106,7 +106,8 @@ def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """``rows``, given by column name or by position, with the Spark ``schema``."""
     struct = StructType.fromDDL(schema)
     named = [
-        row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows
+        row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True))
+        for row in rows
     ]
     return pa.Table.from_pylist(named, to_arrow_schema(struct))
 

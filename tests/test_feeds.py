@@ -41,3 +41,13 @@ def test_the_next_run_completes_a_stopped_one(warehouse, tmp_path, stop_before_w
     land(folder / "visits" / "2.csv", ["id", "2"])
     feeds.onboard_folder(warehouse, str(folder))
     assert values(warehouse.read(VISITS), "id") == [1, 2]
+
+
+def test_json_and_csv_files_of_one_feed_share_a_table(warehouse, tmp_path):
+    folder = tmp_path / "feeds"
+    land(folder / "visits" / "1.json.gz", ['{"ID": 1, "at": {"x": [2]}, "ok": null}', "{cut", "{}"])
+    land(folder / "visits" / "2.csv", ["id,ok", "2,true"])
+    summary = feeds.onboard_folder(warehouse, str(folder))
+    assert values(summary) == [("visits", 2, "at string, id bigint, ok boolean", 3, 1, 5)]
+    assert values(warehouse.read(VISITS), "id", "at") == [(None, None), (1, '{"x":[2]}'), (2, None)]
+    assert values(warehouse.read(feeds.QUARANTINE), "reason") == ["BAD_JSON"]

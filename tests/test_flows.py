@@ -4,7 +4,7 @@ import pytest
 
 from coverlake import cli
 from coverlake.governance import audit
-from coverlake.layers import curated, gold, validated, views
+from coverlake.layers import curated, gold, silver, validated, views
 from coverlake.plans.rebuild import policy_overview
 from tests.rows import (
     POLICY_HEADER,
@@ -37,7 +37,11 @@ def landing(tmp_path):
     folder = tmp_path / "landing"
     second = {"policy_number": "P2", "customer_id": "C2"}
     policies = [POLICY_HEADER, policy_csv(**second, agent_id="A2", agency_region="West"), '"cut']
-    claims = [claim_json(**second, claim_id="K2"), claim_json(claim_id="K3"), claim_json(claim_id="")]
+    claims = [
+        claim_json(**second, claim_id="K2"),
+        claim_json(claim_id="K3"),
+        claim_json(claim_id=""),
+    ]
     land(folder / "policies" / "new.csv", policies, load_time(10))
     land(folder / "claims" / "new.json", claims, load_time(10))
     return folder
@@ -91,7 +95,11 @@ def test_curation_resumes_logs_its_failure_and_takes_increments(
         ("K2", 250, "West"),
         ("K3", 250, "East"),
     ]
-    assert values(warehouse.read(validated.CLAIMS), "validation_errors") == ["", "", "NEGATIVE_PAID"]
+    assert values(warehouse.read(validated.CLAIMS), "validation_errors") == [
+        "",
+        "",
+        "NEGATIVE_PAID",
+    ]
     assert values(warehouse.read(validated.CLAIM_QUARANTINE), "reason") == ["MISSING_CLAIM_ID"]
     assert sum(name.startswith("kpi_") for name in warehouse.table_names()) == 8
     log = warehouse.read(audit.AUDIT_LOG).where("executed_by = 'OPS'")
@@ -111,10 +119,24 @@ def test_streams_take_over_from_a_single_load(run, landing, warehouse):
     assert {row[0] for row in run("files", landing)} == {"claims/new.json", "policies/new.csv"}
     [entry] = run("load", "policy-csv", landing / "policies", warehouse.root)
     assert entry[4:] == ["LOADED", "1", "1", "3"]
+    assert ["city", "1", "0", "0", "0.0", "1"] in run("profile", warehouse.root, "raw_policies")
     run("watch", "gold", landing, warehouse.root, "--once")
     assert values(policy_overview(warehouse), "policy_number", "claim_count") == [("P2", 1)]
 
 
+def test_streams_carry_on_after_a_rebuild(run, landing, warehouse):
+    watch = "watch", "gold", landing, warehouse.root, "--once"
+    run(*watch)
+    land(landing / "claims" / "b.json", [claim_json(claim_id="K4"), "{}"], load_time(11))
+    run("rebuild", landing, warehouse.root)
+    land(landing / "claims" / "c.json", [claim_json(claim_id="K5"), "{}"], load_time(12))
+    run(*watch)
+    assert values(warehouse.read(gold.CLAIMS.table), "claim_id") == ["K2", "K3", "K4", "K5"]
+    assert warehouse.read(silver.CLAIMS).count() == warehouse.read("raw_claims").count() == 7
+    quarantined = values(warehouse.read(gold.CLAIM_QUARANTINE), "_source_file")
+    assert quarantined == ["b.json", "c.json", "new.json"]
+
+
 def test_single_jobs_take_only_their_own_options(run, inputs, capsys):
     assert run("run", "secured_agents", inputs, "--user-name", "ANNE") == []
     assert run("run", "gold_agents", inputs) == [["A1", "Test Agency", "East"]]

@@ -1,4 +1,4 @@
-"""Column expressions, value by value. Personal data and corrupted text are made up for the tests."""
+"""Column expressions, value by value. All personal data is made up for the tests."""
 
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from coverlake.layers import curated, gold, silver, validated
+from coverlake.layers import curated, gold, jobs, silver, validated
 from coverlake.plans import history, upserts
 from tests.rows import claim, document, frame, load_time, policy, values, write_inputs
 
@@ -20,7 +20,10 @@ def test_a_newer_ineligible_policy_hides_nothing_but_still_updates_its_customer(
     cleaned = silver.clean_policies(frame(spark, "raw_policies", raw))
     assert values(gold.POLICIES.rows(cleaned), "annual_premium") == [Decimal("1000.01")]
     assert values(gold.CUSTOMERS.rows(cleaned), "email") == [None]
-    assert values(gold.rejected_policies(cleaned), "reason") == ["AMOUNT_OVERFLOW", "MISSING_AGENT_ID"]
+    assert values(gold.rejected_policies(cleaned), "reason") == [
+        "AMOUNT_OVERFLOW",
+        "MISSING_AGENT_ID",
+    ]
 
 
 def test_a_full_refresh_takes_a_claim_from_its_first_load_only(spark):
@@ -67,7 +70,7 @@ def test_curated_claims_get_their_derived_figures(spark):
 
 @pytest.fixture
 def revised(spark, tmp_path) -> str:
-    """Policies of which, after the initial run, one turns invalid, one is left alone, one is new."""
+    """After the initial run one policy turns invalid, one is left alone and one is new."""
     raw = [
         policy(1, 1, policy_number="spoilt"),
         policy(1, 2, policy_number="kept"),
@@ -93,7 +96,8 @@ def test_repeating_an_upsert_job_changes_nothing(spark, revised, warehouse, stop
         upserts.merge_validated_policies(spark, revised, warehouse.root)
     for _ in range(2):
         merged = upserts.merge_validated_policies(spark, revised, warehouse.root)
-        assert values(merged, "policy_number", "is_valid_record", "_source_file", "_row_number") == [
+        columns = "policy_number", "is_valid_record", "_source_file", "_row_number"
+        assert values(merged, *columns) == [
             ("kept", True, "load_1", 2),
             ("new", True, "load_20", 4),
             ("spoilt", False, "load_15", 1),
@@ -102,6 +106,12 @@ def test_repeating_an_upsert_job_changes_nothing(spark, revised, warehouse, stop
         assert warehouse.table(validated.POLICIES).version() == 2
 
 
+def test_validating_the_same_rows_again_quarantines_none_twice(spark, revised, warehouse):
+    for _ in range(2):
+        assert jobs.validated_policies(spark, revised, warehouse.root).count() == 3
+    assert values(warehouse.read(validated.POLICY_QUARANTINE), "_row_number") == [5]
+
+
 def test_each_replayed_state_can_be_read_alone(spark, revised, warehouse):
     times = [load_time(16), load_time(15)]
     history.replay_gold_policies_as_of(spark, revised, warehouse.root, times)

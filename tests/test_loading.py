@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
+from coverlake.schemas import LINEAGE
 from coverlake.sources import formats, landing, loader
 from coverlake.sources.binary_formats import AVRO, ORC, PARQUET, load_binary_files
 from coverlake.sources.claim_documents import describe_documents
@@ -72,7 +73,9 @@ def test_compression_windows_line_ends_and_undecodable_bytes(spark, warehouse, f
         (3, "P2", None),
     ]
     listed = values(landing.list_folder(spark, str(folder)), "file_name", "landed_at")
-    assert listed == values(raw, "_source_file", "_loaded_at")[:1] == [("in 100%/a+b.csv.gz", MONDAY)]
+    assert listed == values(raw, "_source_file", "_loaded_at")[:1] == [
+        ("in 100%/a+b.csv.gz", MONDAY),
+    ]
 
 
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, folder, tmp_path):
@@ -144,7 +147,10 @@ def test_json_lines_flatten_only_the_address_member(warehouse, folder):
     lines = [claim_json(total_paid=12.5), claim_json()[:-1], "", claim_json("structured_address")]
     land(folder / "a.json.gz", lines)
     raw = loader.load_files(warehouse, str(folder), formats.CLAIM_JSON_COLUMNS)
-    assert values(raw, "_row_number", "zip", "total_paid") == [(1, "12345", "12.5"), (4, None, "250.00")]
+    assert values(raw, "_row_number", "zip", "total_paid") == [
+        (1, "12345", "12.5"),
+        (4, None, "250.00"),
+    ]
     assert values(warehouse.read(loader.REJECTED_LINES), "line_text") == [lines[1]]
 
 
@@ -159,7 +165,15 @@ def test_json_documents_are_stored_whole(warehouse, folder):
 
 def test_a_json_array_loads_whole_or_not_at_all(warehouse, folder):
     one = '{"claim_id": "K1"}'
-    bad = [f"[{one}", f"[{one}] x", f"[{one}],[1]", one, f'[{one}, {{"a": 1, "a": 2}}]', "null", " "]
+    bad = [
+        f"[{one}",
+        f"[{one}] x",
+        f"[{one}],[1]",
+        one,
+        f'[{one}, {{"a": 1, "a": 2}}]',
+        "null",
+        " ",
+    ]
     land(folder / "good.json", ["[", f"{one},", "7, null, [],", claim_json(claim_id="K5"), ",{}]"])
     land(folder / "none.json", ["[ ]"])
     for number, text in enumerate(bad):
@@ -170,7 +184,9 @@ def test_a_json_array_loads_whole_or_not_at_all(warehouse, folder):
         (5, "K5", "Northby"),
         (6, None, None),
     ]
-    assert rejected(warehouse) == [(f"bad{number}.json", 1, "BAD_JSON") for number in range(len(bad))]
+    assert rejected(warehouse) == [
+        (f"bad{number}.json", 1, "BAD_JSON") for number in range(len(bad))
+    ]
 
 
 def test_xml_claims_are_the_children_of_the_root(warehouse, folder):
@@ -224,17 +240,30 @@ def test_malformed_xml_loads_nothing(warehouse, folder):
 
 
 @pytest.mark.parametrize(
-    ("file_format", "text"), [(AVRO, " é\t "), (ORC, "é\t"), (PARQUET, "é\t")], ids=["avro", "orc", "parquet"]
+    ("file_format", "text"), [(AVRO, " é\t "), (ORC, "é\t"), (PARQUET, "é\t")], ids=[
+        "avro", "orc", "parquet"
+    ]
 )
-def test_binary_formats_keep_their_schema_and_load_once(spark, warehouse, folder, file_format, text):
+def test_binary_formats_keep_their_schema_and_load_once(
+    spark, warehouse, folder, file_format, text
+):
     schema = "n int, text string, blob binary, at timestamp_ntz"
     moment = datetime(2026, 3, 8, 2, 30, 0, 123456)
-    for row in ((1, " é\t ", b" \xff ", moment), (2, None, None, None)):
-        frame(spark, schema, [row]).write.save(str(folder), file_format.source, "append")
+    later = [(2, None, None, None), (3, "", b"", None)]
+    for rows in ([(1, " é\t ", b" \xff ", moment)], later):
+        frame(spark, schema, rows).coalesce(1).write.save(str(folder), file_format.source, "append")
         raw = load_binary_files(warehouse, str(folder), file_format, "raw")
-    assert values(raw) == [(1, text, b" \xff ", moment), (2, None, None, None)]
+    assert values(raw.drop(*LINEAGE)) == [(1, text, b" \xff ", moment), *later]
+    assert values(raw, "n", "_row_number") == [(1, 1), (2, 1), (3, 2)]
+    assert all((folder / name).exists() for name in values(raw, "_source_file"))
+
+
+def test_binary_files_keep_the_lineage_that_they_bring(spark, warehouse, folder):
+    delivered = frame(spark, "raw_policies", [policy(3, 7) | {"_source_file": " padded "}])
+    delivered.write.orc(str(folder))
+    assert values(load_binary_files(warehouse, str(folder), ORC, "raw")) == values(delivered)
 
 
 def test_undecodable_bytes_in_a_text_column_are_replaced(spark, warehouse, folder):
     spark.range(1).select(F.lit(b"a\xff").cast("string").alias("a.b")).write.parquet(str(folder))
-    assert values(load_binary_files(warehouse, str(folder), PARQUET, "raw")) == [("a�",)]
+    assert values(load_binary_files(warehouse, str(folder), PARQUET, "raw"), "`a.b`") == ["a�"]

@@ -78,13 +78,17 @@ def test_severity_is_no_worse_than_the_mean_per_claim_type(spark, sample_dir, wa
 
 
 def test_held_out_amounts_influence_nothing(spark, input_dir):
-    examples = claim_models.claim_examples(*map(Layers(spark, input_dir).gold, (gold.CLAIMS, gold.POLICIES)))
+    examples = claim_models.claim_examples(
+        *map(Layers(spark, input_dir).gold, (gold.CLAIMS, gold.POLICIES))
+    )
     inflated = F.when(F.col("is_holdout"), 10**9).otherwise(F.col("total_incurred"))
     first, second = (
         claim_models.score_severity(claim_models.fit_severity(training), examples)
         for training in (examples, examples.withColumn("total_incurred", inflated))
     )
-    assert values(first, "predicted_incurred") == pytest.approx(values(second, "predicted_incurred"))
+    assert values(first, "predicted_incurred") == pytest.approx(
+        values(second, "predicted_incurred")
+    )
 
 
 def test_segments_are_settled_and_tighter_than_equal_slices(spark, sample_dir, warehouse):
@@ -159,14 +163,17 @@ def test_waiting_claims_are_scored_without_training_again(spark, tmp_path, wareh
         for number, kind in enumerate([*costs, "Unseen"], start=1)
     ]
     for name, raw_claims in (("first", history), ("second", [])):
-        inputs = write_inputs(tmp_path / name, {"raw_claims": raw_claims, "claim_file_lines": waiting})
+        inputs = write_inputs(
+            tmp_path / name, {"raw_claims": raw_claims, "claim_file_lines": waiting}
+        )
         scores = analytics.score_waiting_claims(spark, inputs, warehouse.root)
         predicted = dict(values(scores, "claim_id", "predicted_incurred"))
         assert predicted == pytest.approx({"Glass": 100, "Unseen": 1000, "Fire": 10000}, rel=0.02)
 
 
 def test_estimated_cardinalities_are_close(spark, input_dir):
-    for table, column, count, estimate in values(quality.approx_column_cardinality(spark, input_dir)):
+    estimates = quality.approx_column_cardinality(spark, input_dir)
+    for table, column, count, estimate in values(estimates):
         found = pd.read_parquet(f"{input_dir}/{table}.parquet")[column]
         assert (count, estimate) == (found.count(), pytest.approx(found.nunique(), rel=0.02, abs=1))
 
@@ -189,5 +196,5 @@ def test_estimated_quantiles_are_amounts_of_nearly_the_right_rank(spark, input_d
         assert (amounts < amount).sum() - 1 <= rank <= (amounts <= amount).sum() + 1
 
     ranks = spark.range(100_000).selectExpr("1 AS k", "CAST(id * 7919 % 100000 AS decimal) AS v")
-    for pct, value in values(anomalies.approximate_quantiles(ranks, "k", "v"), "pct", "approx_value"):
+    for _, _, pct, value in values(anomalies.approximate_quantiles(ranks, "k", "v")):
         assert abs(value - Decimal(pct * 1000)) <= 200

@@ -1,8 +1,8 @@
 """The general operators against brute force, on rows with nulls, ties and hot keys."""
 
 import statistics
-from collections import Counter
 from decimal import Decimal
+from itertools import accumulate
 from random import Random
 
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coverlake.operators import counting, dedup, joins, ranking
 from coverlake.operators.components import connected_components
 from coverlake.operators.documents import with_json_object, with_members
-from coverlake.operators.merge import MergeRule, changes_between, merge
+from coverlake.operators.merge import MergeRule, changes_between, merge, upserted_rows
 from tests.odd_rows import BAD_JSON, ODD_JSON
 from tests.rows import frame, values
 
@@ -25,7 +25,9 @@ def many_slices(spark):
 
 
 def test_the_latest_row_wins_whole_and_older_ones_fill_no_gaps(spark):
-    rows = frame(spark, "k string, t int, v string", [("a", 1, "old"), ("a", 2, None), (None, 1, "x")])
+    rows = frame(
+        spark, "k string, t int, v string", [("a", 1, "old"), ("a", 2, None), (None, 1, "x")]
+    )
     assert values(dedup.latest_per_key(rows, ["k"], ["t"])) == [(None, 1, "x"), ("a", 2, None)]
 
 
@@ -51,19 +53,20 @@ def test_most_frequent_values_break_ties_by_value(spark):
 def test_merge_replaces_keeps_stamps_and_ignores_older_rows(spark):
     schema = "k string, v string, t int, created int, updated int"
     stored = frame(spark, schema, [(k, "old", 5, 1, None) for k in "abc"])
-    incoming = frame(spark, schema, [("a", None, 5, 2, None), ("b", "late", 4, 2, None), ("d", "new", 1, 2, None)])
+    versions = [("a", None, 5), ("b", "late", 4), ("d", "new", 1)]
+    incoming = frame(spark, schema, [(*version, 2, None) for version in versions])
     rule = MergeRule("k", keep=["created"], on_match={"updated": F.lit(2)}, ignore_older=["t"])
-    assert values(merge(stored, incoming, rule)) == [
-        ("a", None, 5, 1, 2),
-        ("b", "old", 5, 1, None),
-        ("c", "old", 5, 1, None),
-        ("d", "new", 1, 2, None),
-    ]
+    updated, inserted = ("a", None, 5, 1, 2), ("d", "new", 1, 2, None)
+    untouched = [("b", "old", 5, 1, None), ("c", "old", 5, 1, None)]
+    assert values(merge(stored, incoming, rule)) == [updated, *untouched, inserted]
+    assert values(upserted_rows(stored, incoming, rule), *stored.columns) == [updated, inserted]
 
 
 def test_changes_tell_null_from_empty_and_skip_ignored_columns(spark):
     schema = "k string, y string, x string, seen int"
-    old = frame(spark, schema, [("same", None, "1", 1), ("both", None, "1", 1), ("gone", "", "", 1)])
+    old = frame(
+        spark, schema, [("same", None, "1", 1), ("both", None, "1", 1), ("gone", "", "", 1)]
+    )
     new = frame(spark, schema, [("same", None, "1", 2), ("both", "", "2", 2), ("come", "", "", 2)])
     changes = changes_between(old, new, "k", ["seen"])
     assert values(changes, "record_key", "change_type", "changed_columns") == [
@@ -73,15 +76,15 @@ def test_changes_tell_null_from_empty_and_skip_ignored_columns(spark):
     ]
 
 
-def test_running_totals_carry_over_the_slices_of_a_hot_key(many_slices):
+def test_numbers_and_totals_carry_over_the_slices_of_a_hot_key(many_slices):
     draw = Random(1)
-    rows = [(draw.choice([None, None, "hot", "hot", "hot", f"k{n % 9}"]), n, n % 5) for n in range(600)]
-    totals, expected = Counter(), set()
-    for key, number, weight in rows:
-        totals[key] += weight
-        expected.add((key, number, weight, totals[key]))
+    rows = [(draw.choice([None, "hot", "hot", f"k{n % 9}"]), n, n % 5) for n in range(600)]
     table = frame(many_slices, "k string, n int, w int", rows)
-    assert set(values(ranking.running_total(table, "k", ["n"], F.col("w"), "total"))) == expected
+    rows.sort(key=lambda row: (row[0] or "", row[1]))
+    numbered = [(*row, number) for number, row in enumerate(rows, start=1)]
+    assert values(ranking.row_numbers(table, ["k", "n"], "position")) == numbered
+    totals = values(ranking.running_total(table, ["k", "n"], "w", "total"))
+    assert [row[-1] for row in totals] == list(accumulate(weight for *_, weight in rows))
 
 
 def test_quartiles_are_exact(many_slices):
@@ -111,7 +114,9 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(many_slices):
         expected = [*(group for group in expected if not group & edge), joined]
 
     odd_edges = [("loop", "loop"), ("alone", None), ("leaf1", "hub")]
-    found = connected_components(frame(many_slices, "node string, neighbour string", edges + odd_edges))
+    found = connected_components(
+        frame(many_slices, "node string, neighbour string", edges + odd_edges)
+    )
     members: dict[str, list[str]] = {}
     for node, component in values(found, "node", "component"):
         members.setdefault(component, []).append(node)

@@ -1,4 +1,4 @@
-"""Plans that have to hold on a cluster: no needless shuffle or column, and no task for a hot key."""
+"""Plans that hold on a cluster: no needless shuffle or column, and no hot key in one task."""
 
 from contextlib import redirect_stdout
 from io import StringIO
@@ -11,9 +11,11 @@ from coverlake.governance import logins
 from coverlake.layers import curated, gold, silver, validated
 from coverlake.operators.dedup import latest_per_key
 from coverlake.operators.joins import lookup
+from coverlake.operators.merge import MergeRule, upserted_rows
 from coverlake.quality import profiling, silver_checks
 from coverlake.session import with_job_settings
 from coverlake.sources.inputs import read_input
+from tests.rows import frame, policy
 
 
 def plan(rows: DataFrame) -> str:
@@ -42,7 +44,7 @@ def test_cleaning_needs_no_shuffle_and_no_python(raw_policies):
     assert "Exchange" not in text and "Python" not in text
 
 
-def test_a_gold_table_reads_only_its_columns_and_drops_old_versions_before_its_shuffle(raw_policies):
+def test_a_gold_table_prunes_columns_and_old_versions_before_its_shuffle(raw_policies):
     after, before = plan(gold.AGENTS.rows(silver.clean_policies(raw_policies))).split("Exchange")
     assert "1, Partial" in before and "1, Final" in after
     assert "agency_name" in before and "ssn" not in before
@@ -53,6 +55,12 @@ def test_a_load_time_filter_reaches_the_files(raw_policies):
     assert "GreaterThanOrEqual(_loaded_at" in plan(gold.POLICIES.rows(recent))
 
 
+def test_an_upsert_reads_only_the_stored_columns_that_its_rule_consults(cluster, raw_policies):
+    rule = MergeRule("policy_number", keep=["customer_id"], ignore_older=["_loaded_at"])
+    text = plan(upserted_rows(raw_policies, frame(cluster, "raw_policies", [policy()]), rule))
+    assert "struct<policy_number:string,customer_id:string,_loaded_at:timestamp_ntz>" in text
+
+
 def test_all_checks_of_a_table_share_one_scan(raw_policies):
     checks = silver_checks.policy_checks(silver.clean_policies(raw_policies))
     for report in (checks, profiling.null_profile(raw_policies)):
@@ -64,15 +72,20 @@ def test_a_document_is_parsed_once(cluster, input_dir):
     assert plan(curated.CLAIMS.rows(validated.claims(flat))).count("parseJson") == 1
 
 
-def test_governed_reads_are_equi_joins_even_if_nothing_can_be_broadcast(cluster, input_dir, raw_policies):
+def test_governed_reads_are_equi_joins_even_if_nothing_can_be_broadcast(
+    cluster, input_dir, raw_policies
+):
     policies = gold.POLICIES.rows(silver.clean_policies(raw_policies))
-    text = plan(logins.visible_policies(policies, read_input(cluster, input_dir, "user_role_mapping")))
+    text = plan(
+        logins.visible_policies(policies, read_input(cluster, input_dir, "user_role_mapping"))
+    )
     assert "Broadcast" not in text and "Cartesian" not in text
 
 
 def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(cluster):
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("key")
-    rows = cluster.range(900_000, numPartitions=16).select(key, F.sha2(F.hex("id"), 512).alias("load"))
+    load = F.sha2(F.hex("id"), 512).alias("load")
+    rows = cluster.range(900_000, numPartitions=16).select(key, load)
     table = latest_per_key(cluster.range(1000).select(key, "id"), ["key"], ["id"])
     joined = lookup(rows, table, "key").withColumn("task", F.spark_partition_id())
     sizes = [row[1] for row in joined.groupBy("task").agg(F.count("load")).collect()]

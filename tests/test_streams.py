@@ -60,7 +60,9 @@ def test_an_upsert_keeps_created_at_and_an_idle_run_writes_nothing(spark, tmp_pa
 
     [(_, created, updated)] = stream(claim(1))
     assert updated is None
-    [(status, still_created, updated)] = stream(claim(2, status="closed"), claim(3, total_paid="1" * 11))
+    [(status, still_created, updated)] = stream(
+        claim(2, status="closed"), claim(3, total_paid="1" * 11)
+    )
     assert (status, still_created) == ("CLOSED", created) and updated > created
     assert values(warehouse.read(gold.CLAIM_QUARANTINE), "reason") == ["AMOUNT_OVERFLOW"]
     assert stream() == [(status, created, updated)]
