@@ -19,7 +19,7 @@ from coverlake.sources import binary_formats, feeds, formats, landing, loader
 from coverlake.sources.inputs import read_input
 from coverlake.storage import Warehouse
 from coverlake.storage.warehouse import REPORT_LOG
-from coverlake.streaming.batches import EVERY_FIVE_MINUTES
+from coverlake.streaming.batches import EVERY_FIVE_MINUTES, run_together
 from coverlake.streaming.to_curated import watch_files_to_curated
 from coverlake.streaming.to_gold import watch_files_to_gold
 
@@ -77,10 +77,8 @@ def _curate(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep the tables of one route current as files land."""
     interval = None if args.once else args.interval
-    ROUTES[args.route](spark, args.landing_dir, args.warehouse, args.existing_dir, interval)
-    if interval:
-        spark.streams.resetTerminated()
-        spark.streams.awaitAnyTermination()
+    start = ROUTES[args.route]
+    run_together(start(spark, args.landing_dir, args.warehouse, args.existing_dir, interval))
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -84,7 +84,7 @@ def mask_contacts(customers: DataFrame, viewer: Column) -> DataFrame:
 
 def _customer_routes(rows: DataFrame, policies: DataFrame) -> dict[str, DataFrame]:
     served = policies.select("customer_id", "agent_id").distinct()
-    return {"AGENT": lookup(served, rows, "customer_id", "inner"), "CUSTOMER": rows}
+    return {"AGENT": rows.join(served, "customer_id"), "CUSTOMER": rows}
 
 
 def _visible(

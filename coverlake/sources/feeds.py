@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from coverlake.functions.text import column_named
 from coverlake.operators.counting import stack
 from coverlake.runtime import Run, concurrently, no_rows
-from coverlake.schemas import INPUT_SCHEMAS
 from coverlake.sources import column_inference, landing
 from coverlake.storage import Warehouse
 from coverlake.streaming.batches import for_each_batch
@@ -51,7 +50,9 @@ def onboard_folder(warehouse: Warehouse, folder: str) -> DataFrame:
 
     files, checkpoint = landing.watch_folder(spark, folder), warehouse.checkpoint(LINES)
     for_each_batch(files, checkpoint, store, interval=None).awaitTermination()
-    return onboard_feeds(warehouse, no_rows(spark, INPUT_SCHEMAS["feed_file_lines"]))
+    if not warehouse.table(LINES).exists():
+        raise FileNotFoundError(f"No file has landed in {folder} yet.")
+    return _load_stored_lines(warehouse)
 
 
 def onboard_feeds(
@@ -62,8 +63,12 @@ def onboard_feeds(
     Returns a row per feed with its ``file_count``, ``table_schema``, ``rows_loaded``,
     ``rows_rejected`` and ``null_cells``. Raises if a table lost a row or a value.
     """
-    spark = warehouse.spark
     _store_new_files(warehouse, lines, bind)
+    return _load_stored_lines(warehouse)
+
+
+def _load_stored_lines(warehouse: Warehouse) -> DataFrame:
+    spark = warehouse.spark
     concurrently(
         spark,
         partial(_catch_up, warehouse, PROFILES, column_inference.profile),

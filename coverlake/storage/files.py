@@ -36,6 +36,11 @@ class FileSystem:
         found = self._system.globStatus(self._path(pattern)) or ()
         return sorted(status.getPath().getName() for status in found)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, if any, without fetching the others from the JVM one by one."""
+        found = self._system.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def size(self, path: str) -> int:
         """The bytes in all files below ``path``."""
         return self._system.getContentSummary(self._path(path)).getLength()

@@ -25,7 +25,7 @@ from coverlake.operators.merge import MergeRule, merge, upserted_rows
 from coverlake.runtime import cached, no_rows
 from coverlake.storage.files import FileSystem, file_stream
 
-# An upsert rewrites a table that is smaller than this, or whose changes have outgrown this share.
+# An upsert rewrites a table that is smaller than this, or if more than this share has changed.
 REWRITE_BELOW_BYTES = 1 << 30
 REWRITE_AT_CHANGED_SHARE = 0.1
 
@@ -44,7 +44,8 @@ class Table:
 
     def version(self) -> int:
         """The number of times that the table's rows were replaced."""
-        return max((int(name[1:]) for name in self._files.names(f"{self.path}/v*")), default=0)
+        latest = self._files.last_name(f"{self.path}/v*")
+        return int(latest.removeprefix("v")) if latest else 0
 
     def batch_ids(self) -> list[str]:
         """The ids of the replace and the appends that the current version consists of."""
@@ -53,14 +54,14 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was written, even if it had no rows."""
-        return bool(self.batch_ids())
+        return bool(self._files.last_name(f"{self._folder(self.version())}/batch-*"))
 
     def has_applied(self, batch_id: str) -> bool:
         """Whether a write with this id has been completed."""
         if not re.fullmatch(r"[\w-]+", batch_id):
             raise ValueError(f"A batch id holds only letters, digits, _ and -, not {batch_id!r}.")
         places = (f"batch-{batch_id}", f"_changes/*.{batch_id}")
-        return any(self._files.names(f"{self.path}/v*/{place}") for place in places)
+        return any(self._files.last_name(f"{self.path}/v*/{place}") for place in places)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they last were in an earlier ``version``."""
@@ -112,15 +113,15 @@ class Table:
             return
         version = self.version()
         self._require_same_columns(rows, version)
-        if self._is_due_for_rewrite(version):
+        if self._files.size(self._folder(version)) < self._rewrite_below_bytes:
             self.replace(merge(self.read(version), rows, rule), batch_id)
             return
         with cached(rows):
-            # Filling the cache tells Spark whether the keys are few enough to broadcast.
-            rows.count()
-            touched = self._scan(version).join(rows, rule.key, "left_semi")
-            upserted = upserted_rows(self._with_changes(touched, version), rows, rule)
-            self._add_changes(upserted, rule.key, version, batch_id)
+            # Counting also tells Spark whether the keys are few enough to broadcast.
+            if rows.count() > self._room_for_changes(version):
+                self.replace(merge(self.read(version), rows, rule), batch_id)
+            else:
+                self._add_changes(rows, rule, version, batch_id)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
@@ -136,7 +137,7 @@ class Table:
         return reader.parquet(f"{self._folder(version)}/{part}", recursiveFileLookup=True)
 
     def _latest_changes(self, version: int) -> str | None:
-        return max(self._files.names(f"{self._folder(version)}/_changes/*"), default=None)
+        return self._files.last_name(f"{self._folder(version)}/_changes/*")
 
     def _with_changes(self, rows: DataFrame, version: int) -> DataFrame:
         latest = self._latest_changes(version)
@@ -145,18 +146,19 @@ class Table:
         changes, key = self._scan(version, f"_changes/{latest}"), latest.split(".")[1]
         return changes.unionByName(rows.join(changes, key, "left_anti"))
 
-    def _add_changes(self, rows: DataFrame, key: str, version: int, batch_id: str) -> None:
-        number = 1
+    def _room_for_changes(self, version: int) -> float:
+        latest = self._latest_changes(version)
+        changed = self._scan(version, f"_changes/{latest}").count() if latest else 0
+        return self._scan(version).count() * REWRITE_AT_CHANGED_SHARE - changed
+
+    def _add_changes(self, rows: DataFrame, rule: MergeRule, version: int, batch_id: str) -> None:
+        touched = self._scan(version).join(rows, rule.key, "left_semi")
+        changes, number = upserted_rows(self._with_changes(touched, version), rows, rule), 1
         if latest := self._latest_changes(version):
+            changes = merge(self._scan(version, f"_changes/{latest}"), changes, MergeRule(rule.key))
             number += int(latest.split(".")[0])
-            rows = merge(self._scan(version, f"_changes/{latest}"), rows, MergeRule(key))
-        self._publish(rows, f"{self._folder(version)}/_changes/{number:06d}.{key}.{batch_id}")
-
-    def _is_due_for_rewrite(self, version: int) -> bool:
-        folder, latest = self._folder(version), self._latest_changes(version)
-        size = sum(self._files.size(f"{folder}/batch-{batch}") for batch in self.batch_ids())
-        changed = self._files.size(f"{folder}/_changes/{latest}") if latest else 0
-        return size < self._rewrite_below_bytes or changed > size * REWRITE_AT_CHANGED_SHARE
+        name = f"{number:06d}.{rule.key}.{batch_id}"
+        self._publish(changes, f"{self._folder(version)}/_changes/{name}")
 
     def _require_same_columns(self, rows: DataFrame, version: int) -> None:
         stored = {(field.name, field.dataType.simpleString()) for field in self._schema(version)}

@@ -1,6 +1,7 @@
 """Running batch code on the new rows of a stream, exactly once."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -33,3 +34,13 @@ def for_each_batch(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
     return writer.start(queryName=checkpoint, checkpointLocation=checkpoint)
+
+
+def run_together(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until one of ``queries`` ends, stop the others, and raise the error if one failed."""
+    while all(query.isActive for query in queries):
+        time.sleep(1)
+    for query in queries:
+        query.stop()
+    for query in queries:
+        query.awaitTermination()

@@ -7,7 +7,7 @@ running instead, call the ``start_*`` functions, which poll every five minutes.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlake.layers import curated, gold, silver, views
+from coverlake.layers import gold, silver, views
 from coverlake.sources.inputs import stream_input
 from coverlake.storage import Warehouse
 from coverlake.streaming import to_curated, to_gold
@@ -61,5 +61,4 @@ def stream_raw_to_curated(
     warehouse = Warehouse(spark, output_dir)
     raw = (stream_input(spark, input_dir, name) for name in ("raw_policies", "raw_claim_documents"))
     to_curated.start_raw_to_curated(warehouse, *raw, interval=None).awaitTermination()
-    policies = warehouse.read(curated.POLICIES.table).select(*curated.POLICIES.columns)
-    return views.with_claim_totals(policies, warehouse.read(curated.CLAIMS.table), "total_incurred")
+    return to_curated.policy_overview(warehouse)

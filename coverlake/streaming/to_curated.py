@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverlake.layers import curated, validated
+from coverlake.layers import curated, validated, views
 from coverlake.layers.entity import Entity
 from coverlake.operators.dedup import latest_per_key
 from coverlake.runtime import Run, concurrently, materialize
@@ -67,6 +67,12 @@ def start_raw_to_curated(
     return for_each_batch(both, warehouse.checkpoint("raw_to_curated"), take, interval)
 
 
+def policy_overview(warehouse: Warehouse) -> DataFrame:
+    """Each stored curated policy with the number and the incurred total of its curated claims."""
+    policies = warehouse.read(curated.POLICIES.table).select(*curated.POLICIES.columns)
+    return views.with_claim_totals(policies, warehouse.read(curated.CLAIMS.table), "total_incurred")
+
+
 def take_loads(
     warehouse: Warehouse, raw_policies: DataFrame, documents: DataFrame, run: Run
 ) -> None:

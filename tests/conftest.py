@@ -20,6 +20,7 @@ from tests.rows import write_inputs
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         # Not UTC, so that a job which depends on the session's time zone is caught.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -124,6 +124,14 @@ def test_streams_take_over_from_a_single_load(run, landing, warehouse):
     assert values(policy_overview(warehouse), "policy_number", "claim_count") == [("P2", 1)]
 
 
+def test_watching_ends_with_the_error_of_a_failed_stream(
+    spark, run, landing, warehouse, stop_before_writing
+):
+    with stop_before_writing("raw_claims"):
+        run("watch", "gold", landing, warehouse.root)
+    assert not spark.streams.active
+
+
 def test_streams_carry_on_after_a_rebuild(run, landing, warehouse):
     watch = "watch", "gold", landing, warehouse.root, "--once"
     run(*watch)

@@ -55,7 +55,7 @@ def test_a_stopped_upsert_shows_the_old_rows_and_can_be_repeated(
     assert values(table.read()) == [("a", 2), ("b", 2)]
 
 
-def test_a_large_table_is_rewritten_only_when_its_changes_have_grown(spark, tmp_path):
+def test_a_large_table_is_rewritten_only_when_much_of_it_changes(spark, tmp_path):
     def rows(start: int, end: int, run: int):
         key = F.sha1(F.col("id").cast("string")).alias("k")
         stamps = F.lit(run).alias("first_run"), F.lit(run).alias("last_run")
@@ -70,7 +70,7 @@ def test_a_large_table_is_rewritten_only_when_its_changes_have_grown(spark, tmp_
         assert values(table.read(), "first_run", "last_run") == sorted(expected.values())
         assert table.has_applied(f"run{run}")
         versions.append(table.version())
-    assert versions == [1, 1, 1, 1, 2]
+    assert versions == [1, 1, 1, 2, 2]
 
 
 def test_rows_of_another_shape_are_refused(spark, warehouse):
