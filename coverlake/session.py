@@ -19,6 +19,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort when every partition of one side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # Parsing a file costs far more than opening it, so tasks are balanced by bytes, not by files.
+    "spark.sql.files.openCostInBytes": "256k",
     # Let a small increment that is cached merge its partitions like any other result.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

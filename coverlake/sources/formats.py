@@ -105,13 +105,14 @@ def _judge(
     rows: DataFrame, counts: Column, reason: Column, fields: Sequence[Column | str]
 ) -> DataFrame:
     """A parser's result. Rows that don't count are neither records nor rejected."""
-    return rows.select(
+    # The fields stay outside the conditional, where Spark wouldn't share their common parts.
+    return with_column_once(rows, "fields", F.struct(*fields)).select(
         "file_name",
         "landed_at",
         "line_no",
         "line_text",
         F.when(counts, reason).alias("reason"),
-        F.when(counts & reason.isNull(), F.struct(*fields)).alias("record"),
+        F.when(counts & reason.isNull(), F.col("fields")).alias("record"),
     )
 
 

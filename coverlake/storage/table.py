@@ -86,9 +86,7 @@ class Table:
         """Make ``rows`` the whole content of a new version."""
         if batch_id and self.has_applied(batch_id):
             return
-        version = self.version() + 1
-        self._publish(rows, self._folder(version), f"batch-{batch_id or uuid.uuid4().hex}")
-        self._schemas[version] = rows.schema
+        self._write_version(rows, self.version() + 1, batch_id or uuid.uuid4().hex)
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
         """Add ``rows``, which must have the table's columns and types."""
@@ -114,12 +112,12 @@ class Table:
         version = self.version()
         self._require_same_columns(rows, version)
         if self._files.size(self._folder(version)) < self._rewrite_below_bytes:
-            self.replace(merge(self.read(version), rows, rule), batch_id)
+            self._write_version(merge(self.read(version), rows, rule), version + 1, batch_id)
             return
         with cached(rows):
             # Counting also tells Spark whether the keys are few enough to broadcast.
             if rows.count() > self._room_for_changes(version):
-                self.replace(merge(self.read(version), rows, rule), batch_id)
+                self._write_version(merge(self.read(version), rows, rule), version + 1, batch_id)
             else:
                 self._add_changes(rows, rule, version, batch_id)
 
@@ -165,6 +163,11 @@ class Table:
         if different := stored.symmetric_difference(rows.dtypes):
             raise ValueError(f"Rows differ from {self.path} in the columns {sorted(different)}.")
 
+    def _write_version(self, rows: DataFrame, version: int, batch_id: str) -> None:
+        """Fails if another writer has taken ``version``, rather than undo that writer's work."""
+        self._publish(rows, self._folder(version), f"batch-{batch_id}")
+        self._schemas[version] = rows.schema
+
     def _publish(self, rows: DataFrame, folder: str, subfolder: str = "") -> None:
         staged = f"{self.path}/_staging/_{uuid.uuid4().hex}"
         rows.write.parquet(f"{staged}/{subfolder}")
