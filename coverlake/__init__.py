@@ -1,3 +1,10 @@
 """Layered insurance data on Spark: load, clean, normalise, verify, analyse and govern."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Python code that runs in a task travels with the task, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
