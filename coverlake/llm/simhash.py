@@ -89,7 +89,8 @@ class SimHash:
         rows = staged(docs.select(text_key().alias("key"), fingerprint.alias("node")))
         ids_first = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
         distinct = staged(rows.groupBy("node").agg(F.min(ids_first).alias("first")))
-        return rows, with_group_minimum(distinct, self.links(distinct), "first")
+        # A task that runs again may choose other links, so they are written before any shuffle.
+        return rows, with_group_minimum(distinct, staged(self.links(distinct)), "first")
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         encoded = texts.cast(pa.binary()).fill_null(b"").to_pylist()
