@@ -33,11 +33,11 @@ class ByteCnn(NamedTuple):
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For each row of ``WINDOW_BYTES`` bytes, the probability of each class."""
-        pooled = np.empty((len(windows), len(self.filter_bias)), np.float32)
-        for start in range(0, len(windows), _WINDOWS_IN_CACHE):
-            part = slice(start, start + _WINDOWS_IN_CACHE)
-            self._responses(windows[part]).max(axis=0, out=pooled[part])
-        return self._classify(pooled)[1]
+        # With blocks of one size, a window is rounded alike whatever else is in its batch.
+        filled = np.pad(windows, [(0, -len(windows) % _WINDOWS_IN_CACHE), (0, 0)])
+        blocks = filled.reshape(-1, _WINDOWS_IN_CACHE, WINDOW_BYTES)
+        pooled = np.concatenate([self._responses(block).max(axis=0) for block in blocks])
+        return self._classify(pooled[: len(windows)].astype(np.float64))[1]
 
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> "ByteCnn":
         """The derivative of the mean cross-entropy by each weight."""
@@ -74,7 +74,10 @@ class ByteCnn(NamedTuple):
 def train(
     windows: np.ndarray, classes: np.ndarray, filters_per_width: int, steps: int, seed: int
 ) -> ByteCnn:
-    """Fit a network to ``windows`` of the ``classes`` 0, 1, ... with Adam."""
+    """Fit a network to ``windows`` of the ``classes`` 0, 1, ... with Adam.
+
+    A class is drawn by the square root of its size, so that rare ones are learned too.
+    """
     random = np.random.default_rng(seed)
     is_used = np.arange(REACH)[:, None, None] < np.repeat(WIDTHS, filters_per_width)
     filters, class_count = is_used.shape[-1], classes.max() + 1
@@ -87,8 +90,9 @@ def train(
     )
     network = ByteCnn(*(weights.astype(np.float32) for weights in initial))
     moments = [np.zeros((2, *weights.shape)) for weights in network]
-    for step in range(1, steps + 1):
-        drawn = random.integers(len(windows), size=_BATCH_WINDOWS)
+    chances = np.bincount(classes)[classes] ** -0.5
+    draws = random.choice(len(windows), (steps, _BATCH_WINDOWS), p=chances / chances.sum())
+    for step, drawn in enumerate(draws, start=1):
         # Half of the windows end early, as those of short texts do.
         ends = random.integers(REACH, 2 * WINDOW_BYTES, size=(_BATCH_WINDOWS, 1))
         batch = np.where(np.arange(WINDOW_BYTES) < ends, windows[drawn], PADDING)

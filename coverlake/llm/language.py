@@ -18,10 +18,12 @@ from coverlake.llm import byte_cnn
 from coverlake.llm.byte_cnn import PADDING, STRIDE, WINDOW_BYTES, ByteCnn
 from coverlake.llm.common.batches import bytes_of, expand, text_function
 from coverlake.llm.common.rows import packed, uniform, unpacked
+from coverlake.llm.common.spans import let
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
-WINDOWS_PER_SAMPLE = 8
+# How many training windows a sampled text gives: when the sample is full, and when it is small.
+FEWEST_WINDOWS, MOST_WINDOWS = 8, 64
 
 _WINDOWS_AT_ONCE = 1 << 15
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -57,7 +59,7 @@ class LanguageModel:
         data, offsets = bytes_of(sample["windows"].combine_chunks().flatten())
         windows = _windows(data, offsets[:-1], offsets[1:])
         steps = steps_per_language * len(languages)
-        classes = classes.repeat(WINDOWS_PER_SAMPLE)
+        classes = classes.repeat(len(windows) // len(sample))
         network = byte_cnn.train(windows, classes, filters_per_width, steps, seed)
         return cls(tuple(languages), network)
 
@@ -106,17 +108,19 @@ def _sample(labelled: DataFrame, max_documents: int, seed: int) -> pa.Table:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
     rates = [max_documents / len(counts) / count for count in counts.values()]
     rate = F.map_from_arrays(F.lit(list(counts)).cast("array<string>"), F.lit(rates))[F.col("lang")]
+    share = FEWEST_WINDOWS * max_documents // max(sum(counts.values()), 1)
+    numbers = F.sequence(F.lit(1), F.lit(min(max(share, FEWEST_WINDOWS), MOST_WINDOWS)))
 
-    def window(number: int) -> Column:
-        room = F.greatest(F.length("text") - WINDOW_BYTES, F.lit(0)) + 1
-        start = (uniform("draw", F.lit(number)) * room).cast("int") + 1
-        return F.substring("text", start, F.lit(WINDOW_BYTES))
+    def windows(text: Column) -> Column:
+        room = F.greatest(F.length(text) - WINDOW_BYTES, F.lit(0)) + 1
+        starts = F.transform(numbers, lambda n: (uniform("draw", n) * room).cast("int") + 1)
+        return F.transform(starts, lambda start: F.substring(text, start, F.lit(WINDOW_BYTES)))
 
+    spaced = F.concat(F.lit(" "), "text").cast("binary")
     drawn = (
         rows.withColumn("draw", uniform(F.lit(seed), "text"))
         .where((F.col("draw") < rate) & _has_letter())
-        .withColumn("text", F.concat(F.lit(" "), "text").cast("binary"))
-        .select("draw", "lang", F.array(*map(window, range(WINDOWS_PER_SAMPLE))).alias("windows"))
+        .select("draw", "lang", let(spaced, windows).alias("windows"))
     )
     return drawn.distinct().orderBy("draw", "lang").limit(max_documents).toArrow()
 
