@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.llm import nbsvm
-from coverlake.llm.common.batches import Words, bytes_of, lists_of, text_function
-from coverlake.llm.common.rows import packed, text_key, unpacked
+from coverlake.llm.common.batches import Words, bytes_of, lists_of, offsets_of, text_function
+from coverlake.llm.common.rows import packed, text_key, uniform, unpacked
 from coverlake.llm.common.stages import staged
 from coverlake.llm.nbsvm import NbSvm
 
@@ -51,24 +51,18 @@ class QualityModel:
         label: str = "quality",
         *,
         max_documents: int = 8_000,
+        max_features: int = 25_000_000,
         cost: float = 1.0,
     ) -> "QualityModel":
-        """Learn from at most ``max_documents`` of ``docs`` whose ``doc_id`` has a label, 0 or 1.
+        """Learn from a sample of those ``docs`` whose ``doc_id`` has a label, 0 or 1.
 
-        Other labels and null ids are ignored. A document counts once however often it is repeated
-        or labelled, with the lower of labels that disagree. Without labels every score is 0.5.
+        The sample ends at ``max_documents``, or once they have ``max_features`` between them. Other
+        labels and null ids are ignored. A document counts once however often it is repeated or
+        labelled, with the lower of labels that disagree. Without labels every score is 0.5.
         """
         given = labels.select("doc_id", F.col(label).cast("int").alias("label"))
         agreed = given.where("label in (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
-        present = agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
-        features = text_function(lambda part: lists_of(*ngram_features(part)), "array<int>")
-        draw = F.xxhash64(text_key()).alias("draw")
-        examples = staged(texts.select(draw, "label", features("text").alias("features")))
-        # One id can have several texts, so the bound is applied to the texts as well.
-        last = examples.select("draw").orderBy("draw").limit(max_documents).agg(F.max("draw"))
-        sample = examples.where(F.col("draw") <= last.first()[0]).toArrow().sort_by("draw")
+        sample = _sample(docs.select("doc_id", "text"), agreed, max_documents, max_features)
         rows = list(sample["features"].to_numpy())
         is_good = sample["label"].to_numpy() == 1
         return cls(nbsvm.fit_calibrated(rows, is_good, 1 << FEATURE_BITS, cost))
@@ -105,6 +99,23 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return features, np.bincount(pairs >> FEATURE_BITS, minlength=len(texts))
 
 
+def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_features: int) -> pa.Table:
+    """``label`` and ``features`` of the sampled documents, in a fixed order."""
+    present = staged(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # Thinned out first, or every partition would send a whole sample to one task.
+    thinned = present.where(uniform("doc_id") * present.count() < 2 * max_documents)
+    chosen = thinned.orderBy(uniform("doc_id"), "doc_id").limit(max_documents)
+    texts = docs.join(F.broadcast(chosen), "doc_id").distinct()
+    features = text_function(lambda part: lists_of(*ngram_features(part)), "array<int>")("text")
+    draw = F.xxhash64(text_key()).alias("draw")
+    examples = staged(texts.select(draw, "label", features.alias("features")))
+
+    sizes = examples.select("draw", F.size("features")).orderBy("draw").limit(max_documents)
+    draws, counts = (column.to_numpy() for column in sizes.toArrow().columns)
+    last = draws[offsets_of(counts)[:-1] < max_features].max(initial=np.iinfo(np.int64).min)
+    return examples.where(F.col("draw") <= int(last)).toArrow().sort_by("draw")
+
+
 def _shapes(words: Words, owners: np.ndarray) -> np.ndarray:
     data, offsets = bytes_of(words.vocabulary)
     firsts, lasts = offsets[:-1], offsets[1:] - 1
