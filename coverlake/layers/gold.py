@@ -23,6 +23,15 @@ CLAIM_QUARANTINE = "gold_claims_quarantine"
 
 _CLAIM_AMOUNTS = ("total_incurred", "total_paid")
 
+# The silver columns that decide whether a claim row enters the gold table.
+CLAIM_DECIDING_COLUMNS = (
+    "claim_id",
+    "is_duplicate",
+    *_CLAIM_AMOUNTS,
+    *(f"{amount}_rounded" for amount in _CLAIM_AMOUNTS),
+    *LINEAGE,
+)
+
 
 def policy_objection() -> Column:
     """Why a silver policy row can't enter the gold table, or null if it can."""
@@ -148,7 +157,7 @@ def read_all(warehouse: Warehouse) -> list[DataFrame]:
 
 def refresh(warehouse: Warehouse, entity: Entity, silver: DataFrame, run: Run) -> None:
     """Replace the entity's table with what follows from all ``silver`` rows."""
-    warehouse.table(entity.table).replace(_new_rows(entity, silver, run), run.id)
+    warehouse.table(entity.table).replace(_new_rows(entity, silver, run), run.id, entity.key)
 
 
 def refresh_all(warehouse: Warehouse, policies: DataFrame, claims: DataFrame, run: Run) -> None:

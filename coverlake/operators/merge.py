@@ -30,13 +30,6 @@ def merge(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
     return _pair_up(stored, incoming, rule.key).select(merged.alias("row")).select("row.*")
 
 
-def upserted_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
-    """Only the rows that ``merge`` inserts or updates. Reads no stored column that it replaces."""
-    consulted = stored.select(list(dict.fromkeys([rule.key, *rule.keep, *rule.ignore_older])))
-    pairs = _pair_up(consulted, incoming, rule.key, "right")
-    return pairs.select(_upserted_row(rule).alias("row")).where("row IS NOT NULL").select("row.*")
-
-
 def changes_between(
     old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str] = ()
 ) -> DataFrame:
@@ -65,12 +58,12 @@ def changes_between(
     )
 
 
-def _pair_up(old: DataFrame, new: DataFrame, key: str, how: str = "full") -> DataFrame:
+def _pair_up(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """``record_key`` with the whole ``old_row`` and ``new_row``, each null where it is absent."""
     record_key = F.col(key).alias("record_key")
     in_same_order = dict.fromkeys([*old.columns, *new.columns])
     return old.select(record_key, F.struct(*old.columns).alias("old_row")).join(
-        new.select(record_key, F.struct(*in_same_order).alias("new_row")), "record_key", how
+        new.select(record_key, F.struct(*in_same_order).alias("new_row")), "record_key", "full"
     )
 
 

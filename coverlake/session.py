@@ -12,10 +12,8 @@ STARTUP_SETTINGS = {
 }
 
 JOB_SETTINGS = {
-    # Split a join partition as soon as it is twice the usual size, even at the price of a shuffle.
+    # Split a large join partition that is twice the usual size, even at the price of a shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort when every partition of one side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
@@ -25,6 +23,11 @@ JOB_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# The library's own settings: the buckets of a new keyed table, and the input of one micro-batch.
+BUCKETS = "spark.coverlake.buckets"
+MAX_BATCH_BYTES = "spark.coverlake.maxBatchBytes"
+BATCH_BYTES_PER_CORE = 1 << 30
+
 # Spark lists a folder with one task per subfolder or file, which swamps a run of small files.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -46,3 +49,14 @@ def with_job_settings(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Into how many buckets a keyed table is hashed when it is written whole: one for each core."""
+    return int(spark.conf.get(BUCKETS, None) or spark.sparkContext.defaultParallelism)
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one step of a stream takes, unless a single file has more."""
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(MAX_BATCH_BYTES, None) or default)

@@ -1,14 +1,13 @@
 """The input folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.schemas import INPUT_SCHEMAS
 from coverlake.session import with_job_settings
 from coverlake.storage.files import FileSystem, file_stream
 
-# Fewer rows than this aren't worth a task of their own.
-MIN_ROWS_PER_TASK = 4_000
-
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """The table ``name``, read with its fixed schema if it has one, otherwise with its own."""
@@ -19,8 +18,8 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Like ``read_input``, for work that costs far more per row than reading it.
 
-    Parquet splits only between row groups, so a table that was exported in one piece would be
-    parsed by one task. Such a table is spread over the idle cores; any other is left as it is.
+    Parquet splits only between row groups, so a table with fewer of them than there are cores
+    would leave cores idle, in however many files. Spark deals such a table out anew, by its size.
     """
     rows = read_input(spark, input_dir, name)
     return _spread(rows, rows.inputFiles())
@@ -35,9 +34,8 @@ def stream_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, files: list[str]) -> DataFrame:
-    if len(files) != 1:
-        return rows
     spark = rows.sparkSession
-    row_count, row_groups = FileSystem(spark, files[0]).parquet_layout(files[0])
-    tasks = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
-    return rows.repartition(tasks) if tasks > 2 * row_groups else rows
+    cores = spark.sparkContext.defaultParallelism
+    further_groups = (FileSystem(spark, file).row_groups(file) - 1 for file in files)
+    has_enough = any(found >= cores for found in accumulate(further_groups, initial=len(files)))
+    return rows if has_enough else rows.hint("rebalance")

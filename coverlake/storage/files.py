@@ -1,17 +1,23 @@
 """The few file operations that tables need, on any file system that Spark can read."""
 
+import re
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from coverlake.session import max_batch_bytes
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+
+def file_stream(spark: SparkSession, *, bounded: bool = True) -> DataStreamReader:
     """A stream reader that takes every file once, however old it is.
 
     By default Spark ignores a file that was modified a week before the newest one it has seen.
+    If it is ``bounded``, a backlog comes in several batches, so a failure repeats only one.
     """
-    return spark.readStream.option("maxFileAge", "100000d")
+    reader = spark.readStream.option("maxFileAge", "100000d")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes(spark)) if bounded else reader
 
 
 class FileSystem:
@@ -22,11 +28,6 @@ class FileSystem:
         self._jvm = spark._jvm
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
-    def scheme(self) -> str:
-        """The kind of file system, such as ``file`` or ``hdfs``."""
-        return self._system.getUri().getScheme()
-
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
@@ -41,20 +42,43 @@ class FileSystem:
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def size(self, path: str) -> int:
-        """The bytes in all files below ``path``."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file."""
+        with closing(self._system.create(self._path(path))) as stream:
+            stream.write(text.encode())
+
+    def unlisted_files(self, folder: str) -> Iterator[tuple[str, int, bool]]:
+        """The files below ``folder`` that Spark's readers pass over, being hidden or empty.
+
+        Gives the URI, the modification time in milliseconds, and whether the file is hidden.
+        """
+        root, pattern = self.absolute(folder).rstrip("/"), f"{folder}/*"
+        while level := self._system.globStatus(self._path(pattern)):
+            # One call describes a whole level; only entries that may qualify are asked for more.
+            described = self._jvm.scala.Predef.genericWrapArray(level).mkString("\0")
+            for number, description in enumerate(described.split("\0")):
+                if re.search(r"/[._]|length=0\b", description) and level[number].isFile():
+                    file, uri = level[number], level[number].getPath().toUri()
+                    is_hidden = bool(re.search(r"/\.|/_[^/=]*(/|$)", uri.getPath()[len(root) :]))
+                    if is_hidden or not file.getLen():
+                        yield uri.toString(), file.getModificationTime(), is_hidden
+            pattern += "/*"
 
     def absolute(self, path: str) -> str:
         """``path`` from the root of its file system, without scheme and authority."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()
 
-    def parquet_layout(self, uri: str) -> tuple[int, int]:
-        """The number of rows and of row groups of the Parquet file at ``uri``."""
+    def row_groups(self, uri: str) -> int:
+        """The number of row groups of the Parquet file at ``uri``."""
         parquet, path = self._jvm.org.apache.parquet.hadoop, self._path(self._jvm.java.net.URI(uri))
         file = parquet.util.HadoopInputFile.fromPath(path, self._system.getConf())
         with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return reader.getRecordCount(), reader.getRowGroups().size()
+            return reader.getRowGroups().size()
 
     def make_folder(self, path: str) -> None:
         """Create ``path`` and its parents unless they exist."""

@@ -2,173 +2,257 @@
 
 ::
 
-    <table>/v000002/batch-<id>/                   the rows, one folder per write
-    <table>/v000002/_changes/<no>.<key>.<id>/     rows upserted since; only the last folder counts
-    <table>/_staging/                             writes in progress
+    <table>/v000001/batch-<id>/             the rows of a replace, or of an append after it
+    <table>/v000002/batch-<id>/_bucket=7/   the rows whose key hashes to 7, as an upsert left them
+    <table>/v000002/_layout.json            the folder of each bucket, here or in an older version
+    <table>/_applied/batch-<id>             the older version that a write went to
+    <table>/_staging/                       writes in progress
 
 Every write goes to ``_staging`` and is then renamed into place, so the file system has to rename
 folders atomically, as it must for streaming checkpoints. Every write carries the id of its run,
 and a write whose id is already there is skipped; that makes any job safe to repeat after a stop.
-Nothing is ever deleted, and earlier versions stay readable. Appends may run side by side;
-otherwise a table has one writer at a time.
+No file is ever changed or deleted, and earlier versions stay readable. Appends may run side by
+side; otherwise a table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverlake.operators.merge import MergeRule, merge, upserted_rows
+from coverlake.operators.merge import MergeRule, merge
 from coverlake.runtime import cached, no_rows
+from coverlake.session import bucket_count
 from coverlake.storage.files import FileSystem, file_stream
 
-# An upsert rewrites a table that is smaller than this, or if more than this share has changed.
-REWRITE_BELOW_BYTES = 1 << 30
-REWRITE_AT_CHANGED_SHARE = 0.1
+_BUCKET = "_bucket"
+_LAYOUT = "_layout.json"
+
+
+class Layout(NamedTuple):
+    """A version that is hashed by ``key``.
+
+    ``folders`` has the place of each bucket with rows. If an upsert made the version, ``merged``
+    has its id and the number of rows that it was given.
+    """
+
+    key: str
+    buckets: int
+    schema: dict
+    folders: dict[str, str]
+    merged: dict[str, int]
+
+    def bucket(self) -> Column:
+        """The bucket of a row, which is also its partition after ``spread``."""
+        return F.pmod(F.hash(self.key), F.lit(self.buckets)).alias(_BUCKET)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with one task for each bucket. A join on the key keeps them so."""
+        return rows.repartition(self.buckets, self.key)
+
+    def count_by_bucket(self, rows: DataFrame) -> dict[str, int]:
+        """The number of ``rows`` under the folder name of each bucket that has any."""
+        counts = rows.groupBy(self.bucket()).count().collect()
+        return {f"{_BUCKET}={bucket}": count for bucket, count in counts}
 
 
 class Table:
     """The table in the folder ``path``, which need not exist yet."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, rewrite_below_bytes: int = REWRITE_BELOW_BYTES
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._rewrite_below_bytes = rewrite_below_bytes
         self._files = FileSystem(spark, path)
         self._schemas: dict[int, StructType] = {}
+        self._last_seen_version = 0
 
     def version(self) -> int:
-        """The number of times that the table's rows were replaced."""
-        latest = self._files.last_name(f"{self.path}/v*")
-        return int(latest.removeprefix("v")) if latest else 0
+        """The number of replaces and upserts so far."""
+        version = self._last_seen_version
+        if not version:
+            version = int((self._files.last_name(f"{self.path}/v*") or "v0").removeprefix("v"))
+        while self._files.exists(self._folder(version + 1)):
+            version += 1
+        self._last_seen_version = version
+        return version
 
     def batch_ids(self) -> list[str]:
-        """The ids of the replace and the appends that the current version consists of."""
+        """The ids of the write that began the current version, and of the appends since."""
         names = self._files.names(f"{self._folder(self.version())}/batch-*")
         return [name.removeprefix("batch-") for name in names]
 
     def exists(self) -> bool:
         """Whether anything was written, even if it had no rows."""
-        return bool(self._files.last_name(f"{self._folder(self.version())}/batch-*"))
+        first_appends = f"{self._folder(0)}/batch-*"
+        return bool(self._schemas or self.version() or self._files.last_name(first_appends))
 
     def has_applied(self, batch_id: str) -> bool:
         """Whether a write with this id has been completed."""
-        if not re.fullmatch(r"[\w-]+", batch_id):
-            raise ValueError(f"A batch id holds only letters, digits, _ and -, not {batch_id!r}.")
-        places = (f"batch-{batch_id}", f"_changes/*.{batch_id}")
-        return any(self._files.last_name(f"{self.path}/v*/{place}") for place in places)
+        return self._version_of(batch_id) is not None
+
+    def folders(self, version: int | None = None) -> list[str]:
+        """The folders below ``path`` that a version needs. Others may be expired."""
+        version = self.version() if version is None else version
+        own, layout = _version_name(version), self._layout(version)
+        places = layout.folders.values() if layout else ()
+        return [own, *(place for place in places if not place.startswith(f"{own}/"))]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they last were in an earlier ``version``."""
         version = self.version() if version is None else version
-        return self._with_changes(self._scan(version), version)
+        return self._scan(version, self.folders(version))
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The current rows, or no rows of ``schema`` before the first write."""
         return self.read() if self.exists() else no_rows(self.spark, schema)
 
-    def read_stream(self, schema: StructType | str | None = None) -> DataFrame:
+    def read_batch(self, batch_id: str) -> DataFrame:
+        """The rows that a completed append or replace wrote."""
+        version = self._version_of(batch_id)
+        return self._scan(version, [f"{_version_name(version)}/batch-{batch_id}"])
+
+    def rows_affected(self, batch_id: str) -> int:
+        """How many rows a completed write was given."""
+        layout = self._layout(self._version_of(batch_id))
+        if layout and batch_id in layout.merged:
+            return layout.merged[batch_id]
+        return self.read_batch(batch_id).count()
+
+    def read_stream(
+        self, schema: StructType | str | None = None, *, whole_writes: bool = False
+    ) -> DataFrame:
         """The rows of the current version, then those of each append as it is completed.
 
-        Given a ``schema``, the stream can start before the table's first write.
+        Given a ``schema``, the stream can start before the table's first write. A batch has a
+        bounded size, unless it has to consist of ``whole_writes``.
         """
         version = self.version()
         self._files.make_folder(self._folder(version))
-        reader = file_stream(self.spark).schema(schema or self._schema(version))
-        return reader.parquet(self._folder(version), recursiveFileLookup=True)
+        reader = file_stream(self.spark, bounded=not whole_writes)
+        pattern = f"{self.path}/{{{','.join(self.folders(version))}}}"
+        typed = reader.schema(schema or self._schema(version))
+        return typed.parquet(pattern, recursiveFileLookup=True)
 
-    def replace(self, rows: DataFrame, batch_id: str | None = None) -> None:
-        """Make ``rows`` the whole content of a new version."""
-        if batch_id and self.has_applied(batch_id):
-            return
-        self._write_version(rows, self.version() + 1, batch_id or uuid.uuid4().hex)
+    def replace(self, rows: DataFrame, batch_id: str | None = None, key: str | None = None) -> None:
+        """Make ``rows`` the whole content of a new version. Name a ``key`` if upserts follow."""
+        if not (batch_id and self.has_applied(batch_id)):
+            self._replace(rows, batch_id or uuid.uuid4().hex, key)
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
         """Add ``rows``, which must have the table's columns and types."""
         if self.has_applied(batch_id):
             return
-        version = self.version()
+        version, staged = self.version(), self._staging_folder()
         if self.exists():
             self._require_same_columns(rows, version)
-        self._publish(rows, f"{self._folder(version)}/batch-{batch_id}")
+        rows.write.parquet(staged)
+        self._files.publish(staged, f"{self._folder(version)}/batch-{batch_id}")
         self._schemas.setdefault(version, rows.schema)
 
-    def upsert(self, rows: DataFrame, rule: MergeRule, batch_id: str) -> None:
+    def upsert(
+        self, rows: DataFrame, rule: MergeRule, batch_id: str, withdrawn: DataFrame | None = None
+    ) -> None:
         """Merge ``rows``, which hold each key once, into the table.
 
-        A large table is neither shuffled nor rewritten for a small increment: only the few columns
-        that the rule consults are scanned, and the upserted rows are kept beside the others.
+        Only the buckets that they fall into are read and written again. Keys that are ``withdrawn``
+        lose their stored row, unless ``rows`` has a new one.
         """
         if self.has_applied(batch_id):
             return
         if not self.exists():
-            self.replace(rows, batch_id)
+            self._replace(rows, batch_id, rule.key)
             return
+        self._require_same_columns(rows, self.version())
+        layout = self._hashed_by(rule.key)
         version = self.version()
-        self._require_same_columns(rows, version)
-        if self._files.size(self._folder(version)) < self._rewrite_below_bytes:
-            self._write_version(merge(self.read(version), rows, rule), version + 1, batch_id)
-            return
         with cached(rows):
-            # Counting also tells Spark whether the keys are few enough to broadcast.
-            if rows.count() > self._room_for_changes(version):
-                self._write_version(merge(self.read(version), rows, rule), version + 1, batch_id)
-            else:
-                self._add_changes(rows, rule, version, batch_id)
+            touched, kept = layout.count_by_bucket(rows), dict(layout.folders)
+            given = {batch_id: sum(touched.values())}
+            if withdrawn is not None:
+                withdrawn = withdrawn.select(rule.key).join(rows, rule.key, "left_anti")
+                touched |= layout.count_by_bucket(withdrawn)
+            stored = self._scan(version, [kept.pop(name) for name in touched if name in kept])
+            if withdrawn is not None:
+                stored = stored.join(withdrawn, rule.key, "left_anti").select(stored.columns)
+            merged = merge(layout.spread(stored), layout.spread(rows), rule)
+            unchanged = layout._replace(folders=kept, merged=given)
+            self._write_version(merged, batch_id, version, unchanged)
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+        return f"{self.path}/{_version_name(version)}"
+
+    def _staging_folder(self) -> str:
+        return f"{self.path}/_staging/_{uuid.uuid4().hex}"
+
+    def _version_of(self, batch_id: str) -> int | None:
+        if not re.fullmatch(r"[\w-]+", batch_id):
+            raise ValueError(f"A batch id holds only letters, digits, _ and -, not {batch_id!r}.")
+        version, note = self.version(), f"{self.path}/_applied/batch-{batch_id}"
+        if self._files.exists(f"{self._folder(version)}/batch-{batch_id}"):
+            return version
+        return int(self._files.read_text(note)) if self._files.exists(note) else None
+
+    def _layout(self, version: int) -> Layout | None:
+        path = f"{self._folder(version)}/{_LAYOUT}"
+        if not self._files.exists(path):
+            return None
+        return Layout(**json.loads(self._files.read_text(path)))
 
     def _schema(self, version: int) -> StructType:
         if version not in self._schemas:
-            rows = self.spark.read.parquet(self._folder(version), recursiveFileLookup=True)
-            self._schemas[version] = rows.schema
+            if layout := self._layout(version):
+                self._schemas[version] = StructType.fromJson(layout.schema)
+            else:
+                rows = self.spark.read.parquet(self._folder(version), recursiveFileLookup=True)
+                self._schemas[version] = rows.schema
         return self._schemas[version]
 
-    def _scan(self, version: int, part: str = "") -> DataFrame:
-        reader = self.spark.read.schema(self._schema(version))
-        return reader.parquet(f"{self._folder(version)}/{part}", recursiveFileLookup=True)
-
-    def _latest_changes(self, version: int) -> str | None:
-        return self._files.last_name(f"{self._folder(version)}/_changes/*")
-
-    def _with_changes(self, rows: DataFrame, version: int) -> DataFrame:
-        latest = self._latest_changes(version)
-        if latest is None:
-            return rows
-        changes, key = self._scan(version, f"_changes/{latest}"), latest.split(".")[1]
-        return changes.unionByName(rows.join(changes, key, "left_anti"))
-
-    def _room_for_changes(self, version: int) -> float:
-        latest = self._latest_changes(version)
-        changed = self._scan(version, f"_changes/{latest}").count() if latest else 0
-        return self._scan(version).count() * REWRITE_AT_CHANGED_SHARE - changed
-
-    def _add_changes(self, rows: DataFrame, rule: MergeRule, version: int, batch_id: str) -> None:
-        touched = self._scan(version).join(rows, rule.key, "left_semi")
-        changes, number = upserted_rows(self._with_changes(touched, version), rows, rule), 1
-        if latest := self._latest_changes(version):
-            changes = merge(self._scan(version, f"_changes/{latest}"), changes, MergeRule(rule.key))
-            number += int(latest.split(".")[0])
-        name = f"{number:06d}.{rule.key}.{batch_id}"
-        self._publish(changes, f"{self._folder(version)}/_changes/{name}")
+    def _scan(self, version: int, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema(version)).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _require_same_columns(self, rows: DataFrame, version: int) -> None:
         stored = {(field.name, field.dataType.simpleString()) for field in self._schema(version)}
         if different := stored.symmetric_difference(rows.dtypes):
             raise ValueError(f"Rows differ from {self.path} in the columns {sorted(different)}.")
 
-    def _write_version(self, rows: DataFrame, version: int, batch_id: str) -> None:
-        """Fails if another writer has taken ``version``, rather than undo that writer's work."""
-        self._publish(rows, self._folder(version), f"batch-{batch_id}")
-        self._schemas[version] = rows.schema
-
-    def _publish(self, rows: DataFrame, folder: str, subfolder: str = "") -> None:
-        staged = f"{self.path}/_staging/_{uuid.uuid4().hex}"
-        rows.write.parquet(f"{staged}/{subfolder}")
-        self._files.publish(staged, folder)
+    def _hashed_by(self, key: str) -> Layout:
+        """The current layout, after hashing the rows if some were written without this ``key``."""
+        layout = self._layout(self.version())
+        if layout is None or layout.key != key or len(self.batch_ids()) > 1:
+            self._replace(self.read(), uuid.uuid4().hex, key)
+            return self._layout(self.version())
+        return layout
+
+    def _replace(self, rows: DataFrame, batch_id: str, key: str | None) -> None:
+        layout = key and Layout(key, bucket_count(self.spark), rows.schema.jsonValue(), {}, {})
+        self._write_version(layout.spread(rows) if key else rows, batch_id, self.version(), layout)
+
+    def _write_version(
+        self, rows: DataFrame, batch_id: str, after: int, unchanged: Layout | None
+    ) -> None:
+        """Fails if another writer has gone on from version ``after``, rather than undo its work."""
+        staged, batch = self._staging_folder(), f"batch-{batch_id}"
+        if unchanged:
+            writer = rows.select("*", unchanged.bucket()).write.partitionBy(_BUCKET)
+            writer.parquet(f"{staged}/{batch}")
+            written = self._files.names(f"{staged}/{batch}/{_BUCKET}=*")
+            places = {name: f"{_version_name(after + 1)}/{batch}/{name}" for name in written}
+            layout = unchanged._replace(folders=unchanged.folders | places)
+            self._files.write_text(f"{staged}/{_LAYOUT}", json.dumps(layout._asdict()))
+        else:
+            rows.write.parquet(f"{staged}/{batch}")
+        for applied in self._files.names(f"{self._folder(after)}/batch-*"):
+            self._files.write_text(f"{self.path}/_applied/{applied}", str(after))
+        self._files.publish(staged, self._folder(after + 1))
+        self._schemas[after + 1] = rows.schema
+
+
+def _version_name(version: int) -> str:
+    return f"v{version:06d}"

@@ -28,7 +28,7 @@ class Warehouse:
         """The table ``name``. Names are escaped, so one taken from data stays inside the root."""
         if name not in self._tables:
             folder = quote(name, safe="").replace(".", "%2E")
-            self._tables.setdefault(name, Table(self.spark, f"{self.root}/{folder}"))
+            self._tables.setdefault(name, self._open(name, f"{self.root}/{folder}"))
         return self._tables[name]
 
     def table_names(self) -> list[str]:
@@ -60,3 +60,6 @@ class Warehouse:
     def checkpoint(self, stream_name: str) -> str:
         """Where the stream ``stream_name`` remembers how far it has come."""
         return f"{self.root}/_checkpoints/{stream_name}"
+
+    def _open(self, name: str, path: str) -> Table:
+        return Table(self.spark, path)

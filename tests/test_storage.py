@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from coverlake.operators.merge import MergeRule
 from coverlake.runtime import materialize, scratch_folder
-from coverlake.session import JOB_SETTINGS, with_job_settings
+from coverlake.session import JOB_SETTINGS, bucket_count, with_job_settings
 from coverlake.storage import Table
 from coverlake.storage.files import FileSystem
+from coverlake.streaming.batches import for_each_batch
 from tests.rows import frame, values
 
 SCHEMA = "k string, v bigint"
@@ -55,22 +56,49 @@ def test_a_stopped_upsert_shows_the_old_rows_and_can_be_repeated(
     assert values(table.read()) == [("a", 2), ("b", 2)]
 
 
-def test_a_large_table_is_rewritten_only_when_much_of_it_changes(spark, tmp_path):
+def test_upserts_of_any_size_keep_every_version_readable(spark, warehouse):
     def rows(start: int, end: int, run: int):
         key = F.sha1(F.col("id").cast("string")).alias("k")
         stamps = F.lit(run).alias("first_run"), F.lit(run).alias("last_run")
         return spark.range(start, end, numPartitions=1).select(key, *stamps)
 
-    table = Table(spark, str(tmp_path / "t"), rewrite_below_bytes=0)
-    ranges = [(0, 20_000), (19_995, 20_005), (20_003, 20_010), (0, 5_000), (4_999, 5_001)]
-    expected, versions = {}, []
+    table, states = warehouse.table("t"), [{}]
+    ranges = [(0, 0), (0, 20_000), (19_995, 20_005), (7, 7), (0, 5_000), (4_999, 5_001)]
     for run, (start, end) in enumerate(ranges):
         table.upsert(rows(start, end, run), MergeRule("k", keep=["first_run"]), f"run{run}")
-        expected |= {n: (expected.get(n, [run])[0], run) for n in range(start, end)}
-        assert values(table.read(), "first_run", "last_run") == sorted(expected.values())
-        assert table.has_applied(f"run{run}")
-        versions.append(table.version())
-    assert versions == [1, 1, 1, 2, 2]
+        old = states[-1]
+        states.append(old | {n: (old.get(n, [run])[0], run) for n in range(start, end)})
+    reopened = Table(spark, table.path)
+    for run, (start, end) in enumerate(ranges):
+        stored = values(reopened.read(version=run + 1), "first_run", "last_run")
+        assert stored == sorted(states[run + 1].values())
+        assert reopened.rows_affected(f"run{run}") == end - start
+
+
+def test_one_key_rewrites_one_bucket_and_streams_agree_with_reads(spark, warehouse):
+    table = warehouse.table("t")
+    table.replace(frame(spark, SCHEMA, [(str(n), 0) for n in range(200)]), key="k")
+    before = set(table.read().inputFiles())
+    table.upsert(frame(spark, SCHEMA, [("7", 1)]), BY_KEY, "run")
+    after = set(table.read().inputFiles())
+    assert len(before) == bucket_count(spark) and len(after - before) == len(before - after) == 1
+
+    streamed = []
+    for_each_batch(
+        table.read_stream(),
+        warehouse.checkpoint("reader"),
+        lambda batch, _run: streamed.extend(values(batch)),
+        interval=None,
+    ).awaitTermination()
+    assert streamed == values(table.read()) == sorted((str(n), int(n == 7)) for n in range(200))
+
+
+def test_a_withdrawn_key_goes_unless_it_is_upserted(spark, warehouse):
+    table = warehouse.table("t")
+    table.replace(frame(spark, SCHEMA, [(key, 0) for key in "abc"]), key="k")
+    withdrawn = frame(spark, "k string", ["a", "b", "z"])
+    table.upsert(frame(spark, SCHEMA, [("b", 1)]), BY_KEY, "run", withdrawn)
+    assert values(table.read()) == [("b", 1), ("c", 0)]
 
 
 def test_rows_of_another_shape_are_refused(spark, warehouse):
