@@ -1,32 +1,16 @@
-"""Strict reading of JSON and XML text.
+"""Strict reading of JSON text with Spark's own parser.
 
-Spark's parsers stop at the end of the first value and ignore whatever follows it, so two records
-that were glued together would load as one. The functions here accept a text only as a whole.
-JSON is parsed as ``[<text>,<seal>]``, where the seal is a hash of the text: it arrives in second
-place only if the text was exactly one value, and no text can fake it by containing it.
+It stops at the end of the first value and ignores whatever follows, so two records that were glued
+together would load as one. A text is therefore parsed as ``[<text>,<seal>]``, where the seal is a
+hash of the text: it arrives in second place only if the text was exactly one value, and no text
+can fake it by containing it.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverlake.functions.text import BYTE_ORDER_MARK, Rule
-
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_EVERY_DIGIT = "0." + "#" * 340
-
-# White space, comments, declarations and a plain DOCTYPE: what may surround an XML root.
-_XML_MISC = r"(?:\s++|(?><!--.*?-->)|(?><\?.*?\?>)|<!DOCTYPE[^>]*+>)*+"
-_XML_DOCUMENT = rf"(?s)^{BYTE_ORDER_MARK}?({_XML_MISC})<([^\s<>/]++)(.*)</\2\s*>{_XML_MISC}\z"
-_XML_EMPTY_DOCUMENT = rf"(?s)^{BYTE_ORDER_MARK}?{_XML_MISC}<[^<>]+/>{_XML_MISC}\z"
-_XML_ROOT = "whole-document"
-_XML_PIECE_LENGTH = 100_000
-_XML_OPTIONS = {
-    "excludeAttribute": "true",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": "_malformed",
-}
+# A variant keeps a number as a double, not a decimal, if it has an exponent or over 38 digits.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?+(?:[0-9.]{39}|[0-9.]++[eE])"
 
 
 def parse_sealed(text: Column) -> Column:
@@ -41,74 +25,11 @@ def unseal(sealed: Column, text: Column) -> Column:
     return F.when(is_whole & opens_object, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
-def json_array(text: Column) -> Column:
-    """The elements of ``text`` if it is one JSON array in which no member name repeats, else null.
-
-    Each element is a variant of its own, so the size limit of variants doesn't bound the array.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(",["), seal, F.lit("]]"))
-    return _bind(
-        F.from_json(sealed, "array<array<variant>>", _STANDARD_JSON),
-        lambda pair: F.when(F.get(F.get(pair, 1), 0).try_cast("bigint") == seal, F.get(pair, 0)),
-    )
+def may_lose_digits(text: Column) -> Column:
+    """Whether the JSON ``text`` may have a number that a variant doesn't hold exactly."""
+    return text.rlike(_INEXACT_NUMBER)
 
 
 def is_object(document: Column | str) -> Column:
     """Whether the variant ``document`` is an object."""
     return F.try_variant_get(document, "$", "struct<>").isNotNull()
-
-
-@cache
-def member_text(document: str, path: str) -> Column:
-    """The member at ``path`` of the variant column ``document`` as text, numbers in plain digits.
-
-    A variant keeps a number as an exact decimal unless it has an exponent or over 38 digits. Then
-    it prints like 15.0 or 1.5E-7, and only for such text is the slow look at its type taken.
-    """
-    text = F.try_variant_get(document, path, "string")
-    may_be_float = text.contains(".") & (text.endswith(".0") | text.contains("E"))
-    is_float = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "DOUBLE"
-    # Adding zero turns -0.0 into 0.0.
-    digits = F.call_function(
-        "format_number", F.try_variant_get(document, path, "double") + 0.0, F.lit(_EVERY_DIGIT)
-    )
-    return F.when(may_be_float & is_float, digits).otherwise(text)
-
-
-def xml_children(text: Column, name: str, schema: str) -> Column:
-    """The ``name`` elements right under the root, as ``schema``; null if ``text`` is malformed.
-
-    The first start tag and the last end tag get a name of their own before parsing, which fails
-    unless they belong to one element. Spark's time grows with the square of the number of
-    children, so a long document is parsed in pieces. Only if a piece isn't well-formed by itself,
-    as when it was cut inside a comment, does the whole document have to decide.
-    """
-    layout = f"{name} array<struct<{schema}>>, _malformed string"
-
-    def parse(document: Column) -> Column:
-        return _bind(
-            F.from_xml(document, layout, _XML_OPTIONS),
-            lambda root: F.when(
-                root.isNotNull() & root["_malformed"].isNull(), F.coalesce(root[name], F.array())
-            ),
-        )
-
-    def parse_piece(piece: Column, index: Column) -> Column:
-        start = F.when(index > 0, f"<{_XML_ROOT}>")
-        end = F.when(piece.endswith(f"</{name}>"), f"</{_XML_ROOT}>")
-        return parse(F.concat_ws("", start, piece, end))
-
-    def parse_in_pieces(document: Column) -> Column:
-        piece = rf"(?s)(.{{1,{_XML_PIECE_LENGTH}}}+.*?(?:</{name}>|\z))"
-        parsed = F.transform(F.regexp_extract_all(document, F.lit(piece)), parse_piece)
-        return F.coalesce(F.flatten(parsed), parse(document))
-
-    renamed = F.regexp_replace(text, _XML_DOCUMENT, f"$1<{_XML_ROOT}$3</{_XML_ROOT}>")
-    whole = F.when(text.rlike(_XML_DOCUMENT), renamed).when(text.rlike(_XML_EMPTY_DOCUMENT), text)
-    return _bind(whole, parse_in_pieces)
-
-
-def _bind(value: Column, use: Rule) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]

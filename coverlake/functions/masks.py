@@ -34,8 +34,9 @@ def starred_ssn(ssn: Column) -> Column:
 
 
 def crossed_ssn(ssn: Column) -> Column:
-    """``XXX-XX-`` and the last four characters, not counting white space around the value."""
-    return F.concat(F.lit(CROSSED_SSN_PREFIX), F.right(strip_white_space(ssn), F.lit(4)))
+    """``XXX-XX-`` and the last four characters, not counting white space; null if empty."""
+    last_four = F.right(strip_white_space(F.nullif(ssn, F.lit(""))), F.lit(4))
+    return F.concat(F.lit(CROSSED_SSN_PREFIX), last_four)
 
 
 def partial_email(email: Column) -> Column:

@@ -6,23 +6,23 @@ upsert, the load time and row number that they had when their key was first stor
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cache, partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from coverlake.functions import parsing, text, validators
 from coverlake.layers.appends import append_unseen
 from coverlake.operators.dedup import latest_per_key
-from coverlake.operators.documents import with_json_object
+from coverlake.operators.documents import DEFECT, with_members
 from coverlake.operators.joins import flag_matches
 from coverlake.operators.merge import MergeRule
 from coverlake.operators.projection import where_computed
-from coverlake.runtime import Run, concurrently
+from coverlake.runtime import Run, cached, concurrently
 from coverlake.schemas import CLAIM_FIELDS, LINEAGE, LOAD_ORDER, POLICY_FIELDS
-from coverlake.sources.claim_documents import with_claim_fields
+from coverlake.sources.claim_documents import claim_paths
 from coverlake.storage import Warehouse
 
 POLICIES = "validated_policies"
@@ -114,10 +114,13 @@ def flatten(documents: DataFrame) -> DataFrame:
 
     The place of the loss comes from ``structured_address``. Unreadable JSON gives only nulls.
     """
-    if isinstance(documents.schema["raw_data"].dataType, VariantType):
-        return with_claim_fields(documents, "raw_data", "structured_address")
-    parsed = with_json_object(documents, "object", F.col("raw_data"))
-    return with_claim_fields(parsed, "object", "structured_address").drop("object")
+    return with_members(documents, "raw_data", claim_paths("structured_address")).drop(DEFECT)
+
+
+def flattened_once(documents: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``flatten``, for several uses. Only documents that go to the quarantine keep ``raw_data``."""
+    keyless_text = F.when(missing_claim_key().isNotNull(), F.col("raw_data").cast("string"))
+    return cached(flatten(documents).withColumn("raw_data", keyless_text))
 
 
 def policies(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -152,11 +155,9 @@ def quarantine_policies(warehouse: Warehouse, raw: DataFrame, run: Run) -> None:
 
 
 def quarantine_claims(warehouse: Warehouse, flat: DataFrame, run: Run) -> None:
-    """Set aside the whole documents that can't be validated for lack of a key, with the reason."""
+    """Set aside the documents of ``flattened_once`` that lack a key, whole and with the reason."""
     reasons = flat.select("raw_data", *LINEAGE, missing_claim_key().alias("reason"))
-    keyless = where_computed(reasons, F.col("reason").isNotNull())
-    as_text = keyless.withColumn("raw_data", F.col("raw_data").cast("string"))
-    append_unseen(warehouse.table(CLAIM_QUARANTINE), as_text, run)
+    append_unseen(warehouse.table(CLAIM_QUARANTINE), reasons.where("reason IS NOT NULL"), run)
 
 
 def upsert(warehouse: Warehouse, table: str, judged: DataFrame, run: Run) -> None:
@@ -181,12 +182,12 @@ def take_claims(
     warehouse: Warehouse, documents: DataFrame, known_policies: DataFrame, run: Run
 ) -> None:
     """Validate claim documents into the stored table and quarantine those without keys."""
-    flat = flatten(documents)
-    concurrently(
-        warehouse.spark,
-        partial(upsert, warehouse, CLAIMS, match_policies(claims(flat), known_policies), run),
-        partial(quarantine_claims, warehouse, flat, run),
-    )
+    with flattened_once(documents) as flat:
+        concurrently(
+            warehouse.spark,
+            partial(upsert, warehouse, CLAIMS, match_policies(claims(flat), known_policies), run),
+            partial(quarantine_claims, warehouse, flat, run),
+        )
 
 
 def with_first_lineage(stored: DataFrame) -> DataFrame:

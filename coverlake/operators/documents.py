@@ -1,25 +1,89 @@
-"""Parsing a column of JSON documents once, and reading many members out of it."""
+"""Parsing a column of JSON documents once, and reading many members out of it.
 
-from collections.abc import Mapping
+Spark's parser reads nearly all documents. Only those that it refuses or might round go to the exact
+parser, so neither the size of a document nor the spelling of a number changes a result.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from coverlake.functions import documents
+from coverlake.functions import documents, exact_json
 from coverlake.operators.projection import with_column_once
 
+# The column that says why a text is no JSON object, if it isn't one.
+DEFECT = "_defect"
+_DECIMAL_DIGITS = 38
 
-def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the variant ``name``: null unless ``text`` is one JSON object with no repeated names."""
+
+def with_variant(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``name``: the object that Spark's parser makes of ``text``, or null if it refuses."""
     parsed = with_column_once(rows, "_sealed", documents.parse_sealed(text))
     return with_column_once(parsed, name, documents.unseal(F.col("_sealed"), text)).drop("_sealed")
 
 
-def with_members(rows: DataFrame, column: str, paths: Mapping[str, str]) -> DataFrame:
-    """Add, under each name of ``paths``, that member of the variant ``column`` as text.
+def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the variant ``name`` if ``text`` is one JSON object without repeats, or ``DEFECT``.
 
-    Strings are decoded, numbers are plain decimals without an exponent or trailing fraction
-    zeros, other values are compact JSON, and a member that is absent or null gives null.
+    An object that no variant can hold exactly is kept as a variant string with its whole text,
+    which ``with_members`` reads like any other.
     """
-    members = {name: documents.member_text(column, path) for name, path in paths.items()}
-    return rows.withColumns(members)
+    parsed = with_variant(rows, "_object", text)
+    examine = exact_json.for_each_text(_examine, "defect string, plain string")
+    examined = with_column_once(parsed, "_exact", examine(_doubtful(text)))
+    defect, as_string = F.col("_exact.defect"), text.cast("variant")
+    exact = F.when(defect.isNull(), F.coalesce(F.try_parse_json("_exact.plain"), as_string))
+    document = F.when(F.col("_exact").isNull(), F.col("_object")).otherwise(exact)
+    return examined.withColumns({name: document, DEFECT: defect}).drop("_object", "_exact")
+
+
+def with_members(rows: DataFrame, column: str, paths: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add, under each name of ``paths``, that member of the documents as text; and ``DEFECT``.
+
+    ``column`` holds JSON texts or variants. Strings are decoded, numbers are plain decimals without
+    an exponent or trailing fraction zeros, other values are compact JSON, and a member that is
+    absent or null gives null, as do all members of a document with a defect.
+    """
+    document, routes = F.col(column), list(paths.values())
+    if isinstance(rows.schema[column].dataType, VariantType):
+        parsed = rows.withColumn("_object", document)
+        text = F.when(~documents.is_object(document), document.cast("string"))
+    else:
+        parsed, text = with_variant(rows, "_object", document), _doubtful(document)
+
+    def read_exactly(text: str) -> dict:
+        value, defect = exact_json.read_object(text)
+        return {"defect": defect, "members": [_member(value, route) for route in routes]}
+
+    def member(number: int, route: Sequence[str]) -> Column:
+        quick = F.try_variant_get("_object", ".".join(["$", *route]), "string")
+        return F.when(F.col("_exact").isNull(), quick).otherwise(F.col("_exact.members")[number])
+
+    exact = exact_json.for_each_text(read_exactly, "defect string, members array<string>")
+    members = {name: member(number, paths[name]) for number, name in enumerate(paths)}
+    return (
+        with_column_once(parsed, "_exact", exact(text))
+        .withColumns(members | {DEFECT: F.col("_exact.defect")})
+        .drop("_object", "_exact")
+    )
+
+
+def _doubtful(text: Column) -> Column:
+    """``text`` where ``_object`` can't be relied on, otherwise null."""
+    return F.when(F.col("_object").isNull() | documents.may_lose_digits(text), text)
+
+
+def _examine(text: str) -> dict:
+    """The ``defect``, or the object with ``plain`` numbers if those all fit into decimals."""
+    value, defect = exact_json.read_object(text)
+    numbers = (part for part in exact_json.tokens(value) if isinstance(part, exact_json.Verbatim))
+    fit = all(len(number) <= _DECIMAL_DIGITS and "e" not in number.lower() for number in numbers)
+    return {"defect": defect, "plain": exact_json.as_text(value) if fit else None}
+
+
+def _member(value: object, route: Sequence[str]) -> str | None:
+    for name in route:
+        value = value.get(name) if isinstance(value, dict) else None
+    return exact_json.as_text(value)

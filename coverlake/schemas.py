@@ -52,6 +52,7 @@ LOAD_ORDER = ("_loaded_at", "_row_number", "_source_file")
 
 LINEAGE_SCHEMA = "_loaded_at timestamp_ntz, _source_file string, _row_number bigint"
 LINES_SCHEMA = "file_name string, landed_at timestamp_ntz, line_no bigint, line_text string"
+FEED_LINES_SCHEMA = "file_name string, feed_name string, line_no bigint, line_text string"
 
 
 def text_schema(fields: tuple[str, ...]) -> str:
@@ -66,7 +67,8 @@ INPUT_SCHEMAS = {
     "policy_file_lines": LINES_SCHEMA,
     "claim_file_lines": LINES_SCHEMA,
     "claim_batch_files": "file_name string, landed_at timestamp_ntz, content string",
-    "feed_file_lines": "file_name string, feed_name string, line_no bigint, line_text string",
+    "feed_file_lines": FEED_LINES_SCHEMA,
+    "json_feed_lines": FEED_LINES_SCHEMA,
     "user_role_mapping": "user_name string, role_type string, mapped_id string",
     "region_role_mapping": "role_name string, allowed_region string, _created_at timestamp_ntz",
     "audit_log": (

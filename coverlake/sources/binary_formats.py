@@ -1,64 +1,109 @@
-"""Loading ORC, Parquet and Avro files, which bring their own schema."""
+"""ORC, Parquet and Avro files, which bring their own schema.
 
-from dataclasses import dataclass, field
+A new table takes the columns that most files of its first delivery have. A file may lack some of a
+table's columns, but one with another column or type is refused, since loading it would lose values.
+Bytes of text columns that aren't UTF-8 are replaced, and binary columns are left as they are. Rows
+get their lineage as in any other load, unless they bring their own.
+"""
 
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from coverlake.functions.text import column_named
-from coverlake.runtime import Run
-from coverlake.schemas import LINEAGE
-from coverlake.sources import landing, loader
-from coverlake.storage import Warehouse
-from coverlake.storage.files import file_stream
-from coverlake.streaming.batches import for_each_batch
+from coverlake.schemas import LINEAGE, LINEAGE_SCHEMA
+from coverlake.sources import landing, readability
+from coverlake.sources.formats import Reading
+from coverlake.sources.landing import LandedFile
+from coverlake.storage import Table
+
+DELIVERED_FILE = "_delivered_file"
 
 
 @dataclass(frozen=True)
 class BinaryFormat:
-    """A Spark data source, and whether text loses the spaces around it on loading."""
+    """A Spark data source, and whether text loses the spaces around it on loading.
+
+    With ``names_delivery``, each row also gets ``_delivered_file``, whatever lineage it brings.
+    """
 
+    stage: str
     source: str
+    test: readability.Test
     trims_text: bool
-    options: dict[str, str] = field(default_factory=dict)
+    notices_cuts: bool = True
+    table: str = ""
+    names_delivery: bool = False
 
+    def into(self, table: str, *, names_delivery: bool = False) -> "BinaryFormat":
+        """This format, for loading into the raw table ``table``."""
+        return replace(self, table=table, names_delivery=names_delivery)
 
-ORC = BinaryFormat("orc", trims_text=True, options={"mergeSchema": "true"})
-PARQUET = BinaryFormat("parquet", trims_text=True, options={"mergeSchema": "true"})
-# The short name "avro" needs an extra package; the class behind it ships with Spark itself.
-AVRO = BinaryFormat("org.apache.spark.sql.avro.AvroFileFormat", trims_text=False)
+    def examine(self, files: Sequence[LandedFile], table: Table) -> Reading:
+        """Test ``files``, and compare their columns with those of ``table``."""
+        errors, layouts = readability.examine(table.spark, files, self.test)
+        alike = defaultdict(list)
+        for file in files:
+            if file.size > readability.MAX_TESTED_BYTES and not self.notices_cuts:
+                errors[file.path] = "The file is too large to be tested; deliver it in parts."
+            elif file.path in layouts:
+                alike[layouts[file.path]].append(file)
 
+        wanted = table.read().schema if table.exists() else None
+        for group in sorted(alike.values(), key=len, reverse=True):
+            try:
+                own = table.spark.read.load(landing.patterns(group[:1]), self.source).schema
+                wanted = wanted or _with_lineage(own)
+                _require_fit(own, wanted)
+            except (ValueError, PySparkException, Py4JJavaError) as error:
+                errors |= {file.path: str(error).partition("\n\tat ")[0] for file in group}
 
-def load_binary_files(
-    warehouse: Warehouse, folder: str, file_format: BinaryFormat, table: str
-) -> DataFrame:
-    """Append the files in ``folder`` that weren't loaded yet to the raw ``table``, and return it.
+        def read(readable: Sequence[LandedFile]) -> DataFrame:
+            record = F.struct(*map(self._tidy, wanted)).alias("record")
+            reader = table.spark.read.format(self.source).schema(wanted)
+            no_rejection = dict.fromkeys(("line_text", "reason"), F.lit(None).cast("string"))
+            return landing.read_files(reader, readable, record).withColumns(no_rejection)
 
-    Bytes of text columns that aren't UTF-8 are replaced, and binary columns are left as they are.
-    Rows get their lineage as in any other load, unless the files bring their own.
-    """
-    spark = warehouse.spark
-    options = {"recursiveFileLookup": "true", **file_format.options}
-    schema = spark.read.load(folder, file_format.source, **options).schema
-    has_lineage = set(LINEAGE) <= set(schema.names)
+        return Reading(errors, read if wanted else None)
+
+    def finish(self, parsed: DataFrame) -> DataFrame:
+        """What is left to do once rows know their file."""
+        if not self.names_delivery:
+            return parsed
+        named = F.col("record").withField(DELIVERED_FILE, F.col("file_name"))
+        return parsed.withColumn("record", named)
 
-    def tidy(column: StructField) -> Column:
+    def _tidy(self, column: StructField) -> Column:
         value = column_named(column.name)
         if isinstance(column.dataType, StringType) and column.name not in LINEAGE:
-            value = F.make_valid_utf8(F.trim(value) if file_format.trims_text else value)
+            value = F.make_valid_utf8(F.trim(value) if self.trims_text else value)
         return value.alias(column.name)
 
-    def append(batch: DataFrame, run: Run) -> None:
-        rows = batch if has_lineage else loader.raw_rows(landing.number_lines(batch, folder))
-        warehouse.table(table).append(rows, run.id)
-
-    files = file_stream(spark).load(folder, file_format.source, schema, **options)
-    columns = [tidy(column) for column in schema]
-    if has_lineage:
-        stream = files.select(columns)
-    else:
-        stream = landing.with_origin(files, F.struct(columns).alias("record"))
-    checkpoint = warehouse.checkpoint(f"{file_format.source.rpartition('.')[2]}_to_{table}")
-    for_each_batch(stream, checkpoint, append, interval=None).awaitTermination()
-    return warehouse.read(table)
+
+def _with_lineage(schema: StructType) -> StructType:
+    fields = (field for field in schema.toNullable() if field.name not in LINEAGE)
+    return StructType([*fields, *StructType.fromDDL(LINEAGE_SCHEMA)])
+
+
+def _require_fit(own: StructType, wanted: StructType) -> None:
+    known = {field.simpleString() for field in wanted}
+    if extra := [field.simpleString() for field in own if field.simpleString() not in known]:
+        raise ValueError(f"The table has no column {', '.join(extra)}.")
+
+
+ORC = BinaryFormat("orc", "orc", readability.orc_file, trims_text=True)
+PARQUET = BinaryFormat("parquet", "parquet", readability.parquet_file, trims_text=True)
+# The short name "avro" needs an extra package; the class behind it ships with Spark itself.
+AVRO = BinaryFormat(
+    "avro",
+    "org.apache.spark.sql.avro.AvroFileFormat",
+    readability.avro_file,
+    trims_text=False,
+    notices_cuts=False,
+)

@@ -3,23 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverlake.functions import documents, exact_json
 from coverlake.operators.documents import with_members
 from coverlake.schemas import CLAIM_FIELDS, LINEAGE, PLACE_FIELDS
 
 
-def with_claim_fields(rows: DataFrame, column: str, address: str) -> DataFrame:
-    """``rows`` with the 13 claim fields of the variant ``column``, as text.
-
-    Feeds differ in the name of the member that holds the place of the loss: their ``address``.
-    """
-    parents = dict.fromkeys(PLACE_FIELDS, f"$.{address}")
-    paths = {name: f"{parents.get(name, '$')}.{name}" for name in CLAIM_FIELDS}
-    return with_members(rows, column, paths)
+def claim_paths(address: str) -> dict[str, list[str]]:
+    """The names that lead to each claim field. Feeds differ in what they call the ``address``."""
+    return {name: [address, name] if name in PLACE_FIELDS else [name] for name in CLAIM_FIELDS}
 
 
 def describe_documents(raw: DataFrame) -> DataFrame:
     """Stored variant documents as JSON text, with their ``member_count`` and ``claim_id``."""
-    identified = with_members(raw, "raw_data", {"claim_id": "$.claim_id"})
-    member_count = F.size(F.json_object_keys("raw_data")).alias("member_count")
-    as_text = identified.withColumn("raw_data", F.col("raw_data").cast("string"))
-    return as_text.select("raw_data", member_count, "claim_id", *LINEAGE)
+    text, is_object = F.col("raw_data").cast("string"), documents.is_object("raw_data")
+    count = exact_json.for_each_text(lambda text: len(exact_json.read_object(text)[0] or ()), "int")
+    member_count = F.coalesce(count(F.when(~is_object, text)), F.size(F.json_object_keys(text)))
+    identified = with_members(raw, "raw_data", {"claim_id": ["claim_id"]})
+    described = identified.withColumns({"raw_data": text, "member_count": member_count})
+    return described.select("raw_data", "member_count", "claim_id", *LINEAGE)

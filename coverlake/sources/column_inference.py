@@ -2,27 +2,35 @@
 
 Lines are first *bound*: each gets its ``values`` and, position by position, their column ``names``.
 It then either ``is_record``, or is a header, or is unreadable and keeps its text and a ``reason``.
+JSON says what kind each value is, so its values also come with the types they are ``allowed``.
 A profile holds only counts and bit masks, so profiles of separate deliveries can be combined
 without reading the earlier files again.
 """
 
+from collections.abc import Iterator
+from decimal import Decimal
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverlake.functions import exact_json
 from coverlake.functions.delimited import tolerant_values
 from coverlake.functions.parsing import DATE, NUMBER, TIME, cast_if_shaped
 from coverlake.functions.text import is_present, lower_code
-from coverlake.operators.documents import with_json_object
 from coverlake.operators.projection import with_column_once
 
 # The inferable types, narrowest first: the shape of a value, and the Spark type that holds it.
 TYPES = {
     "boolean": ("(?i)true|false", "boolean"),
     "bigint": ("[+-]?[0-9]{1,18}", "bigint"),
+    "decimal(38,0)": ("-?[0-9]{1,38}", "decimal(38,0)"),
     "double": (NUMBER, "double"),
     "date": (DATE, "date"),
     "timestamp": (f"{DATE}(?: {TIME})?", "timestamp_ntz"),
 }
+# A long run of digits in a CSV file may as well be a measurement as an id.
+CSV_TYPES = ("boolean", "bigint", "double", "date", "timestamp")
 
 # No column has an empty name, so a profile keeps the counts of whole lines under it.
 _WHOLE_LINE = ""
@@ -39,15 +47,22 @@ def bind_csv(lines: DataFrame) -> DataFrame:
     is_header = F.col("line_no") == 1
     headers = split.where(is_header & F.col("values").isNotNull())
     names = _with_names(headers, F.col("values")).select("feed_name", "file_name", "names")
-    return _bound(split.join(names, ["feed_name", "file_name"]), ~is_header, "BROKEN_QUOTE")
+    named = split.join(names, ["feed_name", "file_name"])
+    untyped = named.withColumn("allowed", F.lit(None).cast("array<int>"))
+    return _bound(untyped, ~is_header, F.lit("BROKEN_QUOTE"))
 
 
 def bind_json(lines: DataFrame) -> DataFrame:
-    """Bind lines of one JSON object each to their member names. Nested values stay JSON text."""
-    parsed = with_json_object(_non_blank(lines), "object", F.col("line_text"))
-    split = with_column_once(parsed, "members", F.col("object").try_cast("map<string,string>"))
-    named = _with_names(split, F.coalesce(F.map_keys("members"), F.array()))
-    return _bound(named.withColumn("values", F.map_values("members")), F.lit(True), "BAD_JSON")
+    """Bind lines of one JSON object each to their member paths, so that no value is changed.
+
+    Nested objects give names like ``car.make``, and arrays stay JSON text. Names are trimmed and
+    put in lower case; where that makes two in one line equal, one gets ``_2`` and so on. A string
+    never becomes a number, and a number becomes a double only if that keeps all its digits.
+    """
+    cells = "names array<string>, values array<string>, allowed array<int>, defect string"
+    flatten = exact_json.for_each_text(_json_cells, cells)
+    split = with_column_once(_non_blank(lines), "cells", flatten(F.col("line_text")))
+    return _bound(split.select(*lines.columns, "cells.*"), F.lit(True), F.col("defect"))
 
 
 def bind_by_suffix(lines: DataFrame) -> DataFrame:
@@ -61,12 +76,14 @@ def profile(bound: DataFrame) -> DataFrame:
     columns = F.posexplode(F.array_append("names", _WHOLE_LINE)).alias("position", "column_name")
     is_whole_line = F.col("column_name") == _WHOLE_LINE
     value = F.when(is_whole_line, "").otherwise(F.get("values", F.col("position")))
-    fits = sum(
+    shaped = sum(
         cast_if_shaped(F.col("value"), *shape).isNotNull().cast("int") * (1 << bit)
         for bit, shape in enumerate(TYPES.values())
     )
+    allowed = F.coalesce(F.get("allowed", F.col("position")), F.lit(_mask(*CSV_TYPES)))
+    fits = shaped.bitwiseAND(allowed)
     return (
-        bound.select("feed_name", "file_name", "is_record", "values", columns)
+        bound.select("feed_name", "file_name", "is_record", "values", "allowed", columns)
         .where(F.col("column_name").isNotNull())
         .withColumn("value", F.when(F.col("is_record"), value))
         .groupBy("feed_name", "column_name")
@@ -106,8 +123,8 @@ def feed_totals(profiles: DataFrame) -> DataFrame:
     """Per feed: ``file_count``, ``data_lines``, ``broken_lines`` and non-null ``value_count``."""
     is_whole_line = F.col("column_name") == _WHOLE_LINE
 
-    def total(count: str, rows: Column) -> Column:
-        return F.sum(F.when(rows, F.col(count)))
+    def total(column: str, rows: Column) -> Column:
+        return F.sum(F.when(rows, F.col(column)))
 
     return profiles.groupBy("feed_name").agg(
         total("file_count", is_whole_line).alias("file_count"),
@@ -131,7 +148,46 @@ def _with_names(rows: DataFrame, written: Column) -> DataFrame:
     return standard.withColumn("names", F.transform("written", first_use))
 
 
-def _bound(rows: DataFrame, is_data: Column, defect: str) -> DataFrame:
+def _json_cells(text: str) -> dict:
+    root, defect = exact_json.read_object(text)
+    if defect:
+        return {"names": [], "defect": defect}
+    cells = {}
+    # In descending order a lower-case spelling comes first, whatever the order of the members.
+    for path, value in sorted(_leaves(root), key=lambda leaf: leaf[0], reverse=True):
+        name = exact_json.storable(".".join(part.strip(" ") for part in path).lower()) or "_"
+        choices = (f"{name}_{number}" if number > 1 else name for number in count(1))
+        cells[next(choice for choice in choices if choice not in cells)] = value
+    return {
+        "names": list(cells),
+        "values": list(map(exact_json.as_text, cells.values())),
+        "allowed": list(map(_allowed_types, cells.values())),
+    }
+
+
+def _leaves(root: dict) -> Iterator[tuple[tuple[str, ...], object]]:
+    pending = [((), root)]
+    while pending:
+        path, members = pending.pop()
+        for name, value in members.items():
+            if isinstance(value, dict) and value:
+                pending.append(((*path, name), value))
+            else:
+                yield (*path, name), value
+
+
+def _allowed_types(value: object) -> int:
+    if isinstance(value, exact_json.Verbatim):
+        survives = "e" not in value.lower() and Decimal(repr(float(value))) == Decimal(value)
+        return _mask("bigint", "decimal(38,0)") | survives * _mask("double")
+    return _mask("boolean") if isinstance(value, bool) else _mask("date", "timestamp")
+
+
+def _mask(*names: str) -> int:
+    return sum(1 << bit for bit, name in enumerate(TYPES) if name in names)
+
+
+def _bound(rows: DataFrame, is_data: Column, defect: Column) -> DataFrame:
     is_broken = F.col("values").isNull()
     return rows.select(
         "feed_name",
@@ -139,6 +195,7 @@ def _bound(rows: DataFrame, is_data: Column, defect: str) -> DataFrame:
         "line_no",
         "names",
         "values",
+        "allowed",
         (is_data & ~is_broken).alias("is_record"),
         F.when(is_broken, defect).alias("reason"),
         F.when(is_broken, F.col("line_text")).alias("line_text"),

@@ -5,7 +5,7 @@ with the deliveries that it lacks, so a run can stop anywhere and the next one c
 a later file adds a column or breaks a type, the feed's table is rebuilt from the stored text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.text import column_named
 from coverlake.operators.counting import stack
-from coverlake.runtime import Run, concurrently, no_rows
-from coverlake.sources import column_inference, landing
+from coverlake.runtime import Run, concurrently, materialize, no_rows
+from coverlake.sources import column_inference, loader
+from coverlake.sources.formats import FEED_TEXT
 from coverlake.storage import Warehouse
 from coverlake.streaming.batches import for_each_batch
 
@@ -23,8 +24,8 @@ PROFILES = "feed_profiles"
 QUARANTINE = "feed_rejected_lines"
 SUMMARY = "feed_summary"
 
-# Columns of all feeds together. More means that something other than headers was taken for them.
-MAX_COLUMNS = 100_000
+# A feed with more columns has something other than headers for them. It stays text, in LINES.
+MAX_COLUMNS = 10_000
 SAMPLE_ROWS = 5
 
 _Step = Callable[[DataFrame], DataFrame]
@@ -39,19 +40,22 @@ def feed_table(feed_name: str) -> str:
     return f"raw_feed_{feed_name}"
 
 
+def unused_name(name: str, taken: Collection[str]) -> str:
+    """``name`` with as many leading underscores as it takes to differ from a feed's columns."""
+    return unused_name(f"_{name}", taken) if name in taken else name
+
+
 def onboard_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """``onboard_feeds`` for the files of a landing folder that has one subfolder per feed."""
-    spark = warehouse.spark
 
     def store(batch: DataFrame, _run: Run) -> None:
-        feed_name = F.substring_index("file_name", "/", 1).alias("feed_name")
-        lines = landing.number_lines(batch, folder).select(feed_name, "*")
-        _store_new_files(warehouse, lines, column_inference.bind_by_suffix)
-
-    files, checkpoint = landing.watch_folder(spark, folder), warehouse.checkpoint(LINES)
-    for_each_batch(files, checkpoint, store, interval=None).awaitTermination()
-    if not warehouse.table(LINES).exists():
-        raise FileNotFoundError(f"No file has landed in {folder} yet.")
+        lines = batch.withColumnsRenamed({"_source_file": "file_name", "_row_number": "line_no"})
+        named = lines.withColumn("feed_name", F.substring_index("file_name", "/", 1))
+        _store_new_files(warehouse, named, column_inference.bind_by_suffix)
+
+    loader.load_files(warehouse, folder, FEED_TEXT)
+    text = warehouse.table(FEED_TEXT.table).read_stream(whole_writes=True)
+    for_each_batch(text, warehouse.checkpoint(LINES), store, interval=None).awaitTermination()
     return _load_stored_lines(warehouse)
 
 
@@ -75,7 +79,10 @@ def _load_stored_lines(warehouse: Warehouse) -> DataFrame:
         partial(_catch_up, warehouse, QUARANTINE, _broken_lines),
     )
     profiles = warehouse.read(PROFILES)
-    loads = (partial(_load_feed, warehouse, *feed) for feed in _schemas(profiles).items())
+    columns = materialize(column_inference.infer_columns(profiles))
+    too_wide = columns.groupBy("feed_name").count().where(F.col("count") > MAX_COLUMNS)
+    schemas = _schemas(columns.join(too_wide, "feed_name", "left_anti"))
+    loads = (partial(_load_feed, warehouse, *feed) for feed in schemas.items())
     stored = stack(no_rows(spark, _STORED_COUNTS), *concurrently(spark, *loads))
 
     summary = warehouse.report(
@@ -84,6 +91,8 @@ def _load_stored_lines(warehouse: Warehouse) -> DataFrame:
     incomplete = summary.where("rows_loaded != data_lines OR cells - null_cells != value_count")
     if example := incomplete.first():
         raise RuntimeError(f"A feed's table doesn't hold what its files do: {example}")
+    if example := too_wide.first():
+        raise ValueError(f"All other feeds are loaded, but one has too many columns: {example}")
     return summary.select(
         "feed_name",
         "file_count",
@@ -102,7 +111,9 @@ def _store_new_files(warehouse: Warehouse, lines: DataFrame, bind: _Step) -> Non
         lines = lines.join(known_files, known_files.columns, "left_anti")
     new = bind(lines).withColumn("delivery", F.lit(deliveries + 1))
     if not deliveries or not new.isEmpty():
-        table.append(new, f"{deliveries + 1:08d}")
+        # Each feed gets row groups of its own, so that filling its table skips all others.
+        by_feed = new.hint("rebalance", "feed_name").sortWithinPartitions("feed_name")
+        table.append(by_feed, f"{deliveries + 1:08d}")
 
 
 def _catch_up(warehouse: Warehouse, name: str, derive: _Step) -> None:
@@ -122,35 +133,32 @@ def _broken_lines(lines: DataFrame) -> DataFrame:
     return broken.select("feed_name", "file_name", "line_no", "reason", "line_text")
 
 
-def _schemas(profiles: DataFrame) -> dict[str, dict[str, str]]:
+def _schemas(columns: DataFrame) -> dict[str, dict[str, str]]:
     """Each feed's column names, sorted, with their inferred types."""
-    columns = column_inference.infer_columns(profiles).take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The feeds name over {MAX_COLUMNS} columns; do their files have headers?")
     schemas: dict[str, dict[str, str]] = {}
-    for column in sorted(columns):
+    for column in sorted(columns.collect()):
         schemas.setdefault(column.feed_name, {})[column.column_name] = column.data_type
     return schemas
 
 
 def _typed_rows(feed_name: str, schema: dict[str, str], lines: DataFrame) -> DataFrame:
+    """The feed's records in its columns. Positions are looked up once for each set of names."""
+    records = lines.where((F.col("feed_name") == feed_name) & F.col("is_record"))
+    places = F.transform(F.lit(list(schema)), lambda name: F.array_position("names", name) - 1)
+    layouts = records.select("names").distinct().withColumn("places", places.cast("array<int>"))
     columns = (
-        F.get("values", F.array_position("names", name).cast("int") - 1)
-        .try_cast(column_inference.spark_type(data_type))
+        F.get("values", F.col("places")[number])
+        .try_cast(column_inference.spark_type(schema[name]))
         .alias(name)
-        for name, data_type in schema.items()
+        for number, name in enumerate(schema)
     )
-    return lines.where((F.col("feed_name") == feed_name) & F.col("is_record")).select(
+    return records.join(materialize(layouts), "names").select(
         *columns,
-        F.col("file_name").alias(_unused_name("_source_file", schema)),
-        F.col("line_no").alias(_unused_name("_row_number", schema)),
+        F.col("file_name").alias(unused_name("_source_file", schema)),
+        F.col("line_no").alias(unused_name("_row_number", schema)),
     )
 
 
-def _unused_name(name: str, schema: dict[str, str]) -> str:
-    return _unused_name(f"_{name}", schema) if name in schema else name
-
-
 def _load_feed(warehouse: Warehouse, feed_name: str, schema: dict[str, str]) -> DataFrame:
     """Fill the feed's table, store a sample of it, and return one row that counts what it holds."""
     _catch_up(warehouse, feed_table(feed_name), partial(_typed_rows, feed_name, schema))

@@ -1,24 +1,40 @@
 """The text formats in which policies and claims are delivered.
 
-A parser takes lines (``file_name``, ``landed_at``, ``line_no``, ``line_text``) and adds two
-columns: ``record``, a struct, if the line holds one, and ``reason`` if the line is rejected.
-Headers and blank lines get neither. For formats that can only be judged as a whole file, the
-one "line" is the file; it becomes one row per record, and ``line_no`` the record's position.
+A parser takes rows with a ``line_text`` and adds two columns: ``record``, a struct, if the line
+holds one, and ``reason`` if the line is rejected. Headers and blank lines get neither. For formats
+that can only be judged as a whole file, the one "line" is the file; it becomes one row per record,
+and ``line_no`` the record's position.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.functions import delimited, documents
+from coverlake.functions import delimited, exact_json, xml_records
 from coverlake.functions.text import first_label, is_present
-from coverlake.operators.documents import with_json_object
+from coverlake.operators.documents import DEFECT, with_json_object, with_members
 from coverlake.operators.projection import with_column_once
-from coverlake.schemas import CLAIM_FIELDS, PLACE_FIELDS, POLICY_FIELDS
-from coverlake.sources.claim_documents import with_claim_fields
+from coverlake.schemas import CLAIM_FIELDS, POLICY_FIELDS
+from coverlake.sources import landing, readability
+from coverlake.sources.claim_documents import claim_paths
+from coverlake.sources.landing import LandedFile
+from coverlake.storage import Table
+
+_VERDICT = ("reason", "record")
+_ELEMENTS_AT_ONCE = 5_000
+
+
+class Reading(NamedTuple):
+    """By path the ``errors`` of unreadable files, and how to ``read`` others, if any can be."""
+
+    errors: dict[str, str]
+    read: Callable[[Sequence[LandedFile]], DataFrame] | None
 
 
 @dataclass(frozen=True)
@@ -27,8 +43,30 @@ class FileFormat:
 
     stage: str
     table: str
-    parse: Callable[[DataFrame], DataFrame]
+    parser: Callable[[DataFrame], DataFrame]
     whole_file: bool = False
+    has_header: bool = False
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Parse lines that already have their ``line_no``."""
+        return self.finish(self.parser(lines))
+
+    def examine(self, files: Sequence[LandedFile], table: Table) -> Reading:
+        """Test the compressed ones among ``files``."""
+
+        def read(readable: Sequence[LandedFile]) -> DataFrame:
+            return self.parser(landing.read_text(table.spark, readable, whole=self.whole_file))
+
+        compressed = list(filter(readability.is_compressed, files))
+        found = readability.examine(table.spark, compressed, readability.compressed_text)
+        return Reading(found.errors, read)
+
+    def finish(self, parsed: DataFrame) -> DataFrame:
+        """What is left to do once parsed lines are numbered: a header doesn't count."""
+        if not self.has_header:
+            return parsed
+        is_data = F.col("line_no") != 1
+        return parsed.withColumns({name: F.when(is_data, F.col(name)) for name in _VERDICT})
 
 
 def _parse_policy_csv(lines: DataFrame, *, strict: bool) -> DataFrame:
@@ -40,88 +78,101 @@ def _parse_policy_csv(lines: DataFrame, *, strict: bool) -> DataFrame:
         defects["TOO_MANY_FIELDS"] = F.size(values) > len(POLICY_FIELDS)
     return _judge(
         with_column_once(lines, "values", split(F.col("line_text"))),
-        counts=(F.col("line_no") != 1) & is_present(F.col("line_text")),
+        counts=is_present(F.col("line_text")),
         reason=first_label(defects),
         fields=[F.get(values, index).alias(name) for index, name in enumerate(POLICY_FIELDS)],
-    )
+    ).select(*lines.columns, *_VERDICT)
 
 
 def _parse_claim_json(lines: DataFrame, *, flatten: bool) -> DataFrame:
-    parsed = with_json_object(lines, "raw_data", F.col("line_text"))
-    return _judge(
-        with_claim_fields(parsed, "raw_data", "address") if flatten else parsed,
-        counts=is_present(F.col("line_text")),
-        reason=F.when(F.isnull("raw_data"), "BAD_JSON"),
-        fields=CLAIM_FIELDS if flatten else ["raw_data"],
-    )
+    if flatten:
+        parsed, fields = with_members(lines, "line_text", claim_paths("address")), CLAIM_FIELDS
+    else:
+        parsed, fields = with_json_object(lines, "raw_data", F.col("line_text")), ["raw_data"]
+    judged = _judge(parsed, is_present(F.col("line_text")), F.col(DEFECT), fields)
+    return judged.select(*lines.columns, *_VERDICT)
 
 
 def _parse_claim_json_arrays(files: DataFrame) -> DataFrame:
-    elements = _one_row_per_element(files, documents.json_array(F.col("line_text")), "element")
-    is_malformed = F.col("line_text").isNotNull()
-    return _judge(
-        with_claim_fields(elements, "element", "address"),
-        counts=is_malformed | documents.is_object("element"),
-        reason=F.when(is_malformed, "BAD_JSON"),
-        fields=CLAIM_FIELDS,
-    )
+    elements = _split_files(files, exact_json.array_objects, "string", exact_json.BAD_JSON)
+    parsed = with_members(elements, "element", claim_paths("address"))
+    judged = _judge(parsed, F.lit(True), F.coalesce("defect", DEFECT), CLAIM_FIELDS)
+    return judged.select(*files.columns, "line_no", *_VERDICT)
 
 
 def _parse_claim_xml(files: DataFrame) -> DataFrame:
-    # Elements are read as arrays because the first of a name counts, not the last.
-    place = ", ".join(f"{name} array<string>" for name in PLACE_FIELDS)
-    others = ", ".join(f"{name} array<string>" for name in CLAIM_FIELDS if name not in PLACE_FIELDS)
-    schema = f"{others}, address array<struct<{place}>>"
-    claims = documents.xml_children(F.col("line_text"), "claim", schema)
-
-    def field(name: str) -> Column:
-        parent = F.get("claim.address", 0) if name in PLACE_FIELDS else F.col("claim")
-        stripped = F.btrim(F.get(parent[name], 0), F.lit(" \t\r\n"))
+    def field(number: int, name: str) -> Column:
+        stripped = F.btrim(F.get("element", number), F.lit(" \t\r\n"))
         return F.nullif(stripped, F.lit("")).alias(name)
 
-    is_malformed = F.col("line_text").isNotNull()
-    return _judge(
-        _one_row_per_element(files, claims, "claim"),
-        counts=is_malformed | F.col("position").isNotNull(),
-        reason=F.when(is_malformed, "BAD_XML"),
-        fields=[field(name) for name in CLAIM_FIELDS],
-    )
+    paths = list(claim_paths("address").values())
+    split = partial(xml_records.child_records, name="claim", paths=paths)
+    elements = _split_files(files, split, "array<string>", "BAD_XML")
+    fields = [field(number, name) for number, name in enumerate(CLAIM_FIELDS)]
+    judged = _judge(elements, F.lit(True), F.col("defect"), fields)
+    return judged.select(*files.columns, "line_no", *_VERDICT)
+
 
+def _keep_lines(lines: DataFrame) -> DataFrame:
+    no_reason = F.lit(None).cast("string")
+    return lines.withColumns({"reason": no_reason, "record": F.struct("line_text")})
 
-def _one_row_per_element(files: DataFrame, elements: Column, name: str) -> DataFrame:
-    """Explode whole files, and spread the rows evenly however uneven the files are.
 
-    A file without elements keeps one row, and only a malformed one keeps its text.
+def _split_files(
+    files: DataFrame, split: Callable[[str], Iterable[tuple]], element_type: str, defect: str
+) -> DataFrame:
+    """A row for each ``line_no`` and ``element`` that ``split`` finds in a file, evenly spread.
+
+    A file that it refuses is one row, which alone keeps its text and has a ``defect``.
     """
-    parsed = with_column_once(files, "elements", elements)
-    kept = parsed.withColumn("line_text", F.when(F.col("elements").isNull(), F.col("line_text")))
-    element = F.posexplode_outer("elements").alias("position", name)
-    exploded = kept.select("file_name", "landed_at", "line_text", element)
-    numbered = exploded.withColumn("line_no", F.zeroifnull("position").cast("bigint") + 1)
-    return numbered.repartition("file_name", "line_no")
+
+    def rows_of(file: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        def changed(**columns: Sequence) -> pa.RecordBatch:
+            copies = file.drop_columns(list(columns)).take([0] * len(columns["line_no"]))
+            others = dict(zip(copies.column_names, copies.columns))
+            return pa.record_batch(others | columns, schema=file.schema)
+
+        try:
+            elements = split(file["line_text"][0].as_py())
+        except (ValueError, RecursionError) as error:
+            is_too_deep = isinstance(error, RecursionError)
+            yield changed(line_no=[1], defect=[exact_json.JSON_TOO_DEEP if is_too_deep else defect])
+            return
+        for some in batched(elements, _ELEMENTS_AT_ONCE):
+            numbers, values = zip(*some)
+            yield changed(line_no=numbers, element=values, line_text=[None] * len(some))
+
+    def split_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in range(len(batch)):
+                yield from rows_of(batch.slice(number, 1))
+
+    added = {"line_no": "bigint", "element": element_type, "defect": "string"}
+    blank = files.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
+    return blank.mapInArrow(split_batches, blank.schema).repartition("position", "line_no")
 
 
 def _judge(
     rows: DataFrame, counts: Column, reason: Column, fields: Sequence[Column | str]
 ) -> DataFrame:
-    """A parser's result. Rows that don't count are neither records nor rejected."""
+    """Add ``reason`` and ``record``. Rows that don't count are neither records nor rejected."""
     # The fields stay outside the conditional, where Spark wouldn't share their common parts.
-    return with_column_once(rows, "fields", F.struct(*fields)).select(
-        "file_name",
-        "landed_at",
-        "line_no",
-        "line_text",
-        F.when(counts, reason).alias("reason"),
-        F.when(counts & reason.isNull(), F.col("fields")).alias("record"),
+    return with_column_once(rows, "fields", F.struct(*fields)).withColumns(
+        {
+            "reason": F.when(counts, reason),
+            "record": F.when(counts & reason.isNull(), F.col("fields")),
+        }
     )
 
 
 # Pads short lines with nulls, drops extra fields and trims nothing.
 POLICY_CSV_TOLERANT = FileFormat(
-    "policies", "raw_policies", partial(_parse_policy_csv, strict=False)
+    "policies", "raw_policies", partial(_parse_policy_csv, strict=False), has_header=True
 )
 # Trims values and rejects every line that hasn't exactly the 22 fields.
-POLICY_CSV_STRICT = FileFormat("policies", "raw_policies", partial(_parse_policy_csv, strict=True))
+POLICY_CSV_STRICT = FileFormat(
+    "policies", "raw_policies", partial(_parse_policy_csv, strict=True), has_header=True
+)
 # One JSON object per line, flattened into the 13 text columns.
 CLAIM_JSON_COLUMNS = FileFormat("claims", "raw_claims", partial(_parse_claim_json, flatten=True))
 # One JSON object per line, kept whole in the variant column ``raw_data``.
@@ -134,6 +185,8 @@ CLAIM_JSON_ARRAYS = FileFormat(
 )
 # One XML document per file, with a ``claim`` element per record under its root.
 CLAIM_XML = FileFormat("claim_xml", "raw_claims", _parse_claim_xml, whole_file=True)
+# Lines of a layout that isn't known yet, kept as text.
+FEED_TEXT = FileFormat("feeds", "feed_text", _keep_lines)
 
 # The policy and claim formats of the repairing and of the strict route.
 TOLERANT_FORMATS = (POLICY_CSV_TOLERANT, CLAIM_JSON_COLUMNS)

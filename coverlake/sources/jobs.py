@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from coverlake import period
 from coverlake.operators.counting import labelled, stack
-from coverlake.runtime import no_rows
 from coverlake.sources import column_inference, feeds, json_inference, landing, loader
 from coverlake.sources.formats import CLAIM_JSON_DOCUMENTS, POLICY_CSV_STRICT
 from coverlake.sources.inputs import read_for_parsing, read_input
@@ -36,13 +35,12 @@ def load_history(
     report_time: datetime = period.LOAD_REPORT,
 ) -> DataFrame:
     """How a strict load of each archived file goes, and which of the last day's need attention."""
-    no_history = no_rows(spark, loader.HISTORY_SCHEMA)
-    entries = (
-        loader.judge_landings(
-            file_format.parse(read_for_parsing(spark, input_dir, archive)), file_format, no_history
-        )
-        for archive, file_format in ARCHIVES.items()
-    )
+    entries = []
+    for archive, file_format in ARCHIVES.items():
+        lines = read_for_parsing(spark, input_dir, archive)
+        loads = landing.of_first_landings(loader.line_counts(file_format.parse(lines)), lines)
+        loaded = loads.withColumn("outcome", F.lit("LOADED"))
+        entries.append(loader.history_entries(loaded, file_format))
     history = Warehouse(spark, output_dir).store("archive_load_history", stack(*entries))
     return loader.load_report(history, report_time)
 
@@ -80,12 +78,8 @@ def onboard_unknown_feeds(
 
 
 def onboard_json_feed(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    archive: str = "claim_file_lines",
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give archived JSON lines a typed raw table, without knowing any member beforehand."""
-    lines = read_for_parsing(spark, input_dir, archive)
-    feed = landing.of_first_landings(lines, lines).withColumn("feed_name", F.lit(archive))
-    return feeds.onboard_feeds(Warehouse(spark, output_dir), feed, column_inference.bind_json)
+    """Give each JSON feed a typed raw table, without knowing any member beforehand."""
+    lines = read_for_parsing(spark, input_dir, "json_feed_lines")
+    return feeds.onboard_feeds(Warehouse(spark, output_dir), lines, column_inference.bind_json)

@@ -3,19 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.functions.text import first_label, labels_that_apply
-from coverlake.operators.counting import stack
-from coverlake.operators.documents import with_json_object
+from coverlake.functions import exact_json
+from coverlake.functions.text import labels_that_apply
+from coverlake.operators.documents import with_variant
 from coverlake.runtime import materialize
 
-# The kinds of JSON value, each with the characters that such a value can start with.
+# The kinds of JSON value, by the type that the exact parser gives them.
 KINDS = {
-    "array": "[",
-    "boolean": "tf",
-    "null": "n",
-    "number": "-0123456789",
-    "object": "{",
-    "string": '"',
+    list: "array",
+    bool: "boolean",
+    type(None): "null",
+    exact_json.Verbatim: "number",
+    dict: "object",
+    str: "string",
 }
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -26,23 +26,19 @@ def member_paths(documents: DataFrame, column: str = "raw_data") -> DataFrame:
 
     Gives the ``json_kinds`` seen at the path, the ``document_count`` and whether it
     ``is_optional``. Documents are first reduced to their distinct shapes, which are usually few,
-    and only those are taken apart, one level of nesting per pass.
+    and only one example of each is taken apart.
     """
-    shapes = materialize(_distinct_shapes(documents, F.col(column).cast("string")))
-    containers = shapes.withColumns(
-        {"member_path": F.lit(None).cast("string"), "value": F.parse_json("example")}
-    )
-    levels = []
-    while not levels or not containers.isEmpty():
-        levels.append(materialize(_children(containers)))
-        containers = levels[-1].where(F.col("kind").isin("object", "array"))
+    take_apart = exact_json.for_each_text(_members, "array<struct<member_path:string,kind:string>>")
+    examples = _distinct_shapes(documents, F.col(column).cast("string"))
+    shapes = materialize(examples.withColumn("example", take_apart(F.col("example"))))
+    objects = shapes.where(F.col("example").isNotNull())
 
-    kinds_seen = labels_that_apply({kind: F.bool_or(kind) for kind in KINDS}, ",")
-    all_documents = shapes.agg(F.sum("documents")).scalar()
+    kinds_seen = labels_that_apply({kind: F.bool_or(kind) for kind in KINDS.values()}, ",")
+    all_documents = objects.agg(F.sum("documents")).scalar()
     return (
-        stack(*levels)
+        objects.select("shape_id", "documents", F.inline("example"))
         .groupBy("member_path", "shape_id", "documents")
-        .agg(*(F.bool_or(F.col("kind") == kind).alias(kind) for kind in KINDS))
+        .agg(*(F.bool_or(F.col("kind") == kind).alias(kind) for kind in KINDS.values()))
         .groupBy("member_path")
         .agg(kinds_seen.alias("json_kinds"), F.sum("documents").alias("document_count"))
         .withColumn("is_optional", F.col("document_count") < all_documents)
@@ -50,14 +46,17 @@ def member_paths(documents: DataFrame, column: str = "raw_data") -> DataFrame:
 
 
 def _distinct_shapes(documents: DataFrame, text: Column) -> DataFrame:
-    """Per set of objects with the same paths and kinds: its ``documents`` and one ``example``."""
-    parsed = with_json_object(documents, "object", text).where(F.col("object").isNotNull())
+    """Per set of texts with the same paths and kinds: its ``documents`` and one ``example``.
+
+    A text that Spark's parser refuses is a shape of its own.
+    """
     # Spark's schema of a variant tells all, except that it merges the elements of an array.
     schema = F.col("schema")
     shape = F.when(schema.contains("ARRAY<"), _skeleton(text)).otherwise(schema)
     return (
-        parsed.withColumn("schema", F.schema_of_variant("object"))
-        .groupBy(F.sha2(shape, 256).alias("shape_id"))
+        with_variant(documents, "object", text)
+        .withColumn("schema", F.schema_of_variant("object"))
+        .groupBy(F.coalesce(F.sha2(shape, 256), F.sha2(text, 384)).alias("shape_id"))
         .agg(F.count("*").alias("documents"), F.min(text).alias("example"))
     )
 
@@ -70,23 +69,17 @@ def _skeleton(json: Column) -> Column:
     return F.regexp_replace(without_strings, up_to_number, "$1 0")
 
 
-def _children(containers: DataFrame) -> DataFrame:
-    """The members and elements of objects and arrays, each with its path and ``kind``."""
-    path, value = F.col("member_path"), F.col("value")
-
-    def child(child_path: Column, child_value: Column) -> Column:
-        return F.struct(child_path.alias("member_path"), child_value.alias("value"))
-
-    members = F.transform(
-        F.map_entries(value.try_cast("map<string,variant>")),
-        lambda member: child(F.concat_ws(".", path, member["key"]), member["value"]),
-    )
-    elements = F.transform(
-        value.try_cast("array<variant>"), lambda item: child(F.concat(path, F.lit("[]")), item)
-    )
-    kind = first_label({name: F.col("opening").isin(*starts) for name, starts in KINDS.items()})
-    return (
-        containers.select("shape_id", "documents", F.inline(F.coalesce(members, elements)))
-        .withColumn("opening", F.left(F.to_json(value), F.lit(1)))
-        .select("shape_id", "documents", path, value, kind.alias("kind"))
-    )
+def _members(text: str) -> list[tuple[str, str]] | None:
+    """Each path below the root with each kind found there, if ``text`` is one JSON object."""
+    root, defect = exact_json.read_object(text)
+    if defect:
+        return None
+    found, pending = set(), list(root.items())
+    while pending:
+        path, value = pending.pop()
+        found.add((exact_json.storable(path), KINDS[type(value)]))
+        if isinstance(value, dict):
+            pending += ((f"{path}.{name}", member) for name, member in value.items())
+        elif isinstance(value, list):
+            pending += ((f"{path}[]", element) for element in value)
+    return list(found)

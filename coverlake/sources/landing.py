@@ -1,4 +1,4 @@
-"""Landing folders: where delivered text files wait, plain or compressed, and stay after loading.
+"""Landing folders: where delivered files wait, plain or compressed, and stay after loading.
 
 A file's name is its path below the folder, and it landed when it was last modified (in UTC).
 A folder that keeps every landing of a name says both in the path instead, as partitioned exports
@@ -11,81 +11,140 @@ A name that is too long for one folder goes on in the next, as ``file_name1=`` a
 A file, or a folder of parts, must appear complete: upload it elsewhere and move it in.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+from itertools import groupby
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.operators.joins import lookup
-from coverlake.runtime import materialize
+from coverlake.runtime import small_table
 from coverlake.storage.files import FileSystem, file_stream
 
+# A backlog is loaded in deliveries of about this size, each of which is completed by itself. They
+# bound the table of file splits that is broadcast, and must not change while a load is unfinished.
+DELIVERY_BYTES = 1 << 40
+DELIVERY_FILES = 50_000
+
 _SPLIT = ["file_path", "file_block_start"]
-_ORIGIN = [*_SPLIT, "file_modification_time"]
+_SPLIT_SCHEMA = (
+    "file_path string, file_block_start bigint, "
+    "file_name string, landed_at timestamp_ntz, shift bigint"
+)
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # What a partitioned export writes in place of an empty value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def watch_folder(spark: SparkSession, folder: str, *, whole_file: bool = False) -> DataFrame:
-    """A stream of the text in ``folder``, for ``number_lines`` or for ``whole_files``.
+class LandedFile(NamedTuple):
+    """A file, or one part of a landing. These sort in the order in which they are loaded."""
 
-    Bytes that aren't UTF-8 become the replacement character.
-    """
+    landed_at: datetime
+    file_name: str
+    uri: str
+    size: int
+
+    @property
+    def landing(self) -> tuple[str, datetime]:
+        """The name and the time, which all parts of a landing share."""
+        return self.file_name, self.landed_at
+
+    @property
+    def path(self) -> str:
+        """Where the file is in its file system."""
+        return path_of(self.uri)
+
+
+def path_of(uri: str) -> str:
+    """The same for every way in which Spark spells the URI of a file."""
+    return unquote(urlsplit(uri).path)
+
+
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with the fields of a ``LandedFile`` for each new file. No file is opened."""
     FileSystem(spark, folder).make_folder(folder)
-    text = file_stream(spark).text(
-        folder, wholetext=whole_file, lineSep="\n", recursiveFileLookup=True
-    )
-    readable = F.make_valid_utf8("value")
-    line_text = readable if whole_file else F.rtrim(readable, F.lit("\r"))
-    return with_origin(text, line_text.alias("line_text"))
+    reader = file_stream(spark, bounded=False).schema(_BINARY_FILE_SCHEMA)
+    return _described(reader.load(folder, "binaryFile", recursiveFileLookup=True), folder)
 
 
-def with_origin(files: DataFrame, content: Column) -> DataFrame:
-    """The ``content`` of any file source's rows, with what ``number_lines`` needs to place them."""
-    return files.select(*(f"_metadata.{name}" for name in _ORIGIN), content)
+def deliveries(listing: DataFrame) -> Iterator[list[LandedFile]]:
+    """The files of one batch of ``watch_folder``, oldest first, in portions of whole landings."""
+    files = sorted(LandedFile(*row) for row in listing.collect())
+    portion, size = [], 0
+    for _, parts in groupby(files, key=lambda file: file.landing):
+        if size >= DELIVERY_BYTES or len(portion) >= DELIVERY_FILES:
+            yield portion
+            portion, size = [], 0
+        for part in parts:
+            portion.append(part)
+            size += part.size
+    yield portion
 
 
-def number_lines(batch: DataFrame, folder: str) -> DataFrame:
-    """``file_name``, ``landed_at``, ``line_no`` and the content for a streamed batch of files.
+def patterns(files: Sequence[LandedFile]) -> list[str]:
+    """For each file the path by which a reader finds it and no other."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.uri)) for file in files]
+
+
+def read_files(reader: DataFrameReader, files: Sequence[LandedFile], content: Column) -> DataFrame:
+    """The ``content`` of the rows of ``files``, with what ``with_places`` needs to number them."""
+    position = F.monotonically_increasing_id().alias("position")
+    rows = reader.load(patterns(files), recursiveFileLookup=True)
+    return rows.select(*(f"_metadata.{name}" for name in _SPLIT), position, content)
 
-    Many tasks read the splits of a large file. Each numbers its own lines, and a first pass
-    counts how many come before each split, so the text is neither sorted nor gathered per file.
-    Both passes agree because the partitions of a micro-batch are fixed.
-    """
-    lines = batch.withColumn("position", F.monotonically_increasing_id())
-    earlier_splits = (
-        Window.partitionBy("file_name", "landed_at")
-        .orderBy(*_SPLIT)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    lines_before = F.zeroifnull(F.sum("line_count").over(earlier_splits))
-    splits = (
-        lines.groupBy(*_ORIGIN)
-        .agg(F.count("*").alias("line_count"), F.min("position").alias("start"))
-        .withColumns(_landing(batch.sparkSession, folder, "file_path", "file_modification_time"))
-        .select(*_SPLIT, "file_name", "landed_at", (lines_before - F.col("start")).alias("shift"))
-    )
-    line_no = F.col("position") + F.col("shift") + 1
-    content = batch.drop(*_ORIGIN).columns
-    return lines.join(materialize(splits), _SPLIT).select(
-        "file_name", "landed_at", line_no.alias("line_no"), *content
-    )
+
+def read_text(spark: SparkSession, files: Sequence[LandedFile], *, whole: bool) -> DataFrame:
+    """``line_text`` for each line or ``whole`` file. Bytes that aren't UTF-8 are replaced."""
+    readable = F.make_valid_utf8("value")
+    line_text = readable if whole else F.rtrim(readable, F.lit("\r"))
+    reader = spark.read.format("text").options(wholetext=whole, lineSep="\n")
+    return read_files(reader, files, line_text.alias("line_text"))
 
 
-def whole_files(batch: DataFrame, folder: str) -> DataFrame:
-    """The columns of ``number_lines`` for a batch of whole files, each of which is its line 1."""
-    landing = _landing(batch.sparkSession, folder, "file_path", "file_modification_time")
-    line_no = F.lit(1).cast("bigint").alias("line_no")
-    return batch.withColumns(landing).select(*landing, line_no, "line_text")
+def with_places(rows: DataFrame, files: Sequence[LandedFile]) -> DataFrame:
+    """Cached rows of ``read_files`` with ``file_name``, ``landed_at`` and a missing ``line_no``.
+
+    Many tasks read the splits of a large file, and each numbers its own rows. This counts the rows
+    of each split, and so reads all files; the rows themselves are neither sorted nor shuffled.
+    """
+    by_path = {file.path: file for file in files}
+    splits = rows.groupBy(*_SPLIT).agg(F.min("position"), F.count("*")).collect()
+    rows_before, places = Counter(), []
+    for uri, block_start, first_position, count in sorted(splits):
+        landing = by_path[path_of(uri)].landing
+        places.append((uri, block_start, *landing, rows_before[landing] + 1 - first_position))
+        rows_before[landing] += count
+    placed = rows.join(F.broadcast(small_table(rows.sparkSession, _SPLIT_SCHEMA, places)), _SPLIT)
+    if "line_no" not in rows.columns:
+        placed = placed.withColumn("line_no", F.col("position") + F.col("shift"))
+    return placed.drop(*_SPLIT, "position", "shift")
+
+
+def passed_over(spark: SparkSession, folder: str) -> DataFrame | None:
+    """``file_name``, ``landed_at`` and ``is_hidden`` of the files that no reader is shown, if any.
+
+    They are empty, or hidden by a name that begins with ``_`` or ``.``, as unfinished uploads are.
+    """
+    found = list(FileSystem(spark, folder).unlisted_files(folder))
+    if not found:
+        return None
+    return small_table(spark, "uri string, modified bigint, is_hidden boolean", found).select(
+        _below(spark, folder, F.col("uri")).alias("file_name"),
+        _utc(F.col("modified")).alias("landed_at"),
+        "is_hidden",
+    )
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``landed_at`` and the stored ``size_bytes`` of each landing in ``folder``."""
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    return (
-        files.withColumns(_landing(spark, folder, "_metadata.file_path", "modificationTime"))
-        .groupBy("file_name", "landed_at")
-        .agg(F.sum("length").alias("size_bytes"))
-    )
+    files = _described(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
+    return files.groupBy("file_name", "landed_at").agg(F.sum("size").alias("size_bytes"))
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -108,23 +167,33 @@ def of_first_landings(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return known.where(F.col("landed_at") == F.col("first_landed_at")).select(rows.columns)
 
 
-def _landing(spark: SparkSession, folder: str, uri: str, modified: str) -> dict[str, Column]:
-    """``file_name`` and ``landed_at`` from the columns with a file's URI and modification time."""
-    root = FileSystem(spark, folder).absolute(folder).rstrip("/")
-    path = _unescape(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""))
-    below = F.substr(path, F.lit(len(root) + 2))
+def _described(files: DataFrame, folder: str) -> DataFrame:
+    """The fields of a ``LandedFile`` for a file source with one row per file."""
+    uri, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    below = _below(files.sparkSession, folder, uri)
 
     def stated(name: str) -> Column:
         pattern = f"(?<![^/]){name}[0-9]*=(?:{_EMPTY_PARTITION})?([^/]*)/"
         pieces = F.regexp_extract_all(below, F.lit(pattern))
         return F.when(F.size(pieces) > 0, _unescape(F.array_join(pieces, "")))
 
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    modified_utc = F.timestamp_add("MILLISECOND", F.unix_millis(modified), epoch)
-    return {
-        "file_name": F.coalesce(stated("file_name"), below),
-        "landed_at": F.coalesce(stated("landed_at").try_cast("timestamp_ntz"), modified_utc),
-    }
+    stated_time = stated("landed_at").try_cast("timestamp_ntz")
+    return files.select(
+        F.coalesce(stated_time, _utc(F.unix_millis(modified))).alias("landed_at"),
+        F.coalesce(stated("file_name"), below).alias("file_name"),
+        uri.alias("uri"),
+        F.col("length").alias("size"),
+    )
+
+
+def _below(spark: SparkSession, folder: str, uri: Column) -> Column:
+    root = FileSystem(spark, folder).absolute(folder).rstrip("/")
+    path = _unescape(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""))
+    return F.substr(path, F.lit(len(root) + 2))
+
+
+def _utc(milliseconds: Column) -> Column:
+    return F.timestamp_add("MILLISECOND", milliseconds, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def _unescape(text: Column) -> Column:

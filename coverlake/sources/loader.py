@@ -2,150 +2,236 @@
 
 ``load_history`` has a row for every landing that was offered to a raw table. Its ``outcome`` is
 
-* ``LOADED`` for the first landing of a name,
-* ``SENT_AGAIN`` for any later one, which adds nothing even if its content has changed,
+* ``LOADED`` for the first readable landing of a name,
+* ``SENT_AGAIN`` for any later one, which isn't opened even if its content has changed,
+* ``UNREADABLE`` for one that is cut, corrupt or doesn't fit the table; it stores no row at all,
+* ``EMPTY`` for a file without a byte, and ``HIDDEN`` for one whose name begins with ``_`` or ``.``,
 * ``ADOPTED`` for a file whose rows came with a raw table that the warehouse took over,
 * ``ALREADY_LOADED`` for a landing of such a file.
+
+Only file names pass through the driver. Lines are read and parsed once, and never shuffled.
 """
 
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverlake.runtime import Run, cached, concurrently, materialize, no_rows, timestamp
-from coverlake.schemas import LINES_SCHEMA
+from coverlake.runtime import Run, cached, concurrently, no_rows, small_table, timestamp
+from coverlake.schemas import LINEAGE, LINEAGE_SCHEMA
 from coverlake.sources import landing
-from coverlake.sources.formats import FileFormat
-from coverlake.storage import Warehouse
+from coverlake.sources.binary_formats import BinaryFormat
+from coverlake.sources.formats import FileFormat, Reading
+from coverlake.sources.landing import LandedFile
+from coverlake.storage import Table, Warehouse
 from coverlake.streaming.batches import EVERY_FIVE_MINUTES, for_each_batch
 
 HISTORY = "load_history"
 REJECTED_LINES = "load_rejected_lines"
 
-HISTORY_SCHEMA = (
-    "target_table string, stage string, file_name string, landed_at timestamp_ntz, "
-    "outcome string, rows_loaded bigint, errors_seen bigint, first_error_line bigint"
-)
+HISTORY_COLUMNS = {
+    "target_table": "string",
+    "stage": "string",
+    "file_name": "string",
+    "landed_at": "timestamp_ntz",
+    "outcome": "string",
+    "rows_loaded": "bigint",
+    "errors_seen": "bigint",
+    "first_error_line": "bigint",
+    "error_message": "string",
+}
+HISTORY_SCHEMA = ", ".join(map(" ".join, HISTORY_COLUMNS.items()))
 ATTENTION_PERIOD = timedelta(hours=24)
 
 _LANDING = ["file_name", "landed_at"]
+_OUTCOMES_SCHEMA = "file_name string, landed_at timestamp_ntz, outcome string, refusal string"
+_FAILED_READ = re.compile(r"\[FAILED_READ_FILE[^\n]*? reading file (\S+)\.\s[^\n]*")
+
+Format = FileFormat | BinaryFormat
 
 
 def watch_files(
     warehouse: Warehouse,
     folder: str,
-    file_format: FileFormat,
+    file_format: Format,
     interval: str | None = EVERY_FIVE_MINUTES,
 ) -> StreamingQuery:
-    """Start loading the files of ``folder`` as they land. Files seen before aren't read again."""
-    to_lines = landing.whole_files if file_format.whole_file else landing.number_lines
+    """Start loading the files of ``folder`` as they land. Files seen before aren't read again.
+
+    Hidden files start no load; they are put on record now, and with each later load.
+    """
 
-    def load_batch(batch: DataFrame, run: Run) -> None:
-        load_lines(warehouse, to_lines(batch, folder), file_format, run.id)
+    def load_batch(listing: DataFrame, run: Run) -> None:
+        for number, files in enumerate(landing.deliveries(listing)):
+            load_delivery(warehouse, files, file_format, f"{run.id}-{number}")
+        if interval:
+            _record_passed_over(warehouse, folder, file_format)
 
-    text = landing.watch_folder(warehouse.spark, folder, whole_file=file_format.whole_file)
+    _record_passed_over(warehouse, folder, file_format)
     checkpoint = warehouse.checkpoint(f"{file_format.stage}_to_{file_format.table}")
-    return for_each_batch(text, checkpoint, load_batch, interval)
+    listings = landing.watch_folder(warehouse.spark, folder)
+    return for_each_batch(listings, checkpoint, load_batch, interval)
+
 
+def load_files(warehouse: Warehouse, folder: str, file_format: Format) -> DataFrame:
+    """Load the files that wait in ``folder`` now, and return the raw table.
 
-def load_files(warehouse: Warehouse, folder: str, file_format: FileFormat) -> DataFrame:
-    """Load the files that wait in ``folder`` now, and return the raw table."""
+    Until a file has given a table its columns, there are only those of the lineage.
+    """
+    raw = warehouse.table(file_format.table)
     watch_files(warehouse, folder, file_format, interval=None).awaitTermination()
-    if not warehouse.table(file_format.table).exists():
-        no_lines = no_rows(warehouse.spark, LINES_SCHEMA)
-        load_lines(warehouse, no_lines, file_format, f"create-{file_format.table}")
-    return warehouse.read(file_format.table)
+    if not raw.exists():
+        load_delivery(warehouse, [], file_format, f"{Run.now().id}-{file_format.stage}")
+    return raw.read_or_empty(LINEAGE_SCHEMA)
 
 
-def load_lines(
-    warehouse: Warehouse, lines: DataFrame, file_format: FileFormat, batch_id: str
+def load_delivery(
+    warehouse: Warehouse, files: Sequence[LandedFile], file_format: Format, batch_id: str
 ) -> None:
-    """Load whole landings, given as lines. A retry must pass the same lines and ``batch_id``.
+    """Load the sorted ``files`` of whole landings. A retry must pass the same files and id.
 
     The history is written last. After a stop before that, the retry reaches the same verdict on
     each file, and the writes that were already completed are skipped by their batch id.
     """
-    history = warehouse.table(HISTORY)
+    spark, history = warehouse.spark, warehouse.table(HISTORY)
     if history.has_applied(batch_id):
         return
-    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    with cached(file_format.parse(lines).withColumn("line_text", rejected_text)) as parsed:
-        earlier = history.read_or_empty(HISTORY_SCHEMA)
-        entries = materialize(judge_landings(parsed, file_format, earlier))
-        admitted = parsed.join(entries.where(F.col("outcome") == "LOADED"), _LANDING, "left_semi")
-        raw, quarantine = warehouse.table(file_format.table), warehouse.table(REJECTED_LINES)
-        concurrently(
-            warehouse.spark,
-            partial(raw.append, raw_rows(admitted), batch_id),
-            partial(quarantine.append, rejected_lines(admitted, file_format), batch_id),
+    raw, quarantine = warehouse.table(file_format.table), warehouse.table(REJECTED_LINES)
+    delivery = _Delivery(files, _earlier_entries(history, files, file_format))
+    reading = file_format.examine(delivery.of_new_names(), raw)
+
+    with delivery.read(reading) as placed:
+        if placed is None:
+            counts = no_rows(spark, HISTORY_SCHEMA).drop("outcome")
+        else:
+            parsed = file_format.finish(placed)
+            counts = line_counts(parsed)
+            concurrently(
+                spark,
+                partial(raw.append, raw_rows(parsed), batch_id),
+                partial(quarantine.append, rejected_lines(parsed, file_format), batch_id),
+            )
+        outcomes = small_table(spark, _OUTCOMES_SCHEMA, delivery.outcomes(reading.errors))
+        entries = outcomes.join(counts, _LANDING, "left").withColumns(
+            {
+                "errors_seen": F.when(F.col("outcome") == "LOADED", F.zeroifnull("errors_seen")),
+                "error_message": F.coalesce("refusal", "error_message"),
+            }
         )
-    history.append(entries, batch_id)
-
-
-def adopt(warehouse: Warehouse, rows: DataFrame, file_format: FileFormat) -> None:
+        history.append(history_entries(entries, file_format), batch_id)
+
+
+class _Delivery:
+    """The landings among ``files`` that the history's ``earlier`` entries don't have yet."""
+
+    def __init__(self, files: Sequence[LandedFile], earlier: Sequence[Row]):
+        recorded = {tuple(entry[:2]) for entry in earlier if entry.outcome != "ADOPTED"}
+        repeats = {"LOADED": "SENT_AGAIN", "ADOPTED": "ALREADY_LOADED"}
+        self._files = [file for file in files if file.landing not in recorded]
+        self._taken = {e.file_name: repeats[e.outcome] for e in earlier if e.outcome in repeats}
+
+    def of_new_names(self) -> list[LandedFile]:
+        """The files that would be loaded if they are readable and come first."""
+        return [file for file in self._files if file.file_name not in self._taken]
+
+    def outcomes(self, errors: Mapping[str, str]) -> list[tuple]:
+        """The name, time, outcome and error of each landing, given the ``errors`` by path."""
+        refusals = {file.landing: errors[file.path] for file in self._files if file.path in errors}
+        taken, judged = dict(self._taken), []
+        for name, time in dict.fromkeys(file.landing for file in self._files):
+            if name in taken:
+                judged.append((name, time, taken[name], None))
+            elif (name, time) in refusals:
+                judged.append((name, time, "UNREADABLE", refusals[name, time]))
+            else:
+                judged.append((name, time, "LOADED", None))
+                taken[name] = "SENT_AGAIN"
+        return judged
+
+    @contextmanager
+    def read(self, reading: Reading) -> Iterator[DataFrame | None]:
+        """The parsed rows of the landings to be loaded, with their places.
+
+        A file that passed its test but that Spark can't read joins the errors of ``reading``, and
+        the others are read again.
+        """
+        while reading.read:
+            loaded = {row[:2] for row in self.outcomes(reading.errors) if row[2] == "LOADED"}
+            files = [file for file in self._files if file.landing in loaded]
+            rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+            with cached(reading.read(files).withColumn("line_text", rejected_text)) as parsed:
+                try:
+                    placed = landing.with_places(parsed, files)
+                except (PySparkException, Py4JJavaError) as error:
+                    failure = _FAILED_READ.search(str(error))
+                    if not failure or landing.path_of(failure[1]) in reading.errors:
+                        raise
+                    reading.errors[landing.path_of(failure[1])] = failure[0]
+                    continue
+                yield placed
+                return
+        yield None
+
+
+def adopt(warehouse: Warehouse, rows: DataFrame, file_format: Format) -> None:
     """Take over raw rows that were loaded elsewhere, once, so that their files never load again."""
     batch_id = f"adopt-{file_format.table}"
     raw, history = warehouse.table(file_format.table), warehouse.table(HISTORY)
     files = rows.groupBy(
         F.col("_source_file").alias("file_name"), F.col("_loaded_at").alias("landed_at")
     ).agg(F.lit("ADOPTED").alias("outcome"), F.count("*").alias("rows_loaded"))
-    unknown = F.lit(None).cast("bigint")
-    entries = _label(files, file_format).withColumns(
-        {"errors_seen": unknown, "first_error_line": unknown}
-    )
     concurrently(
         warehouse.spark,
         partial(raw.append, rows, batch_id),
-        partial(history.append, entries, batch_id),
+        partial(history.append, history_entries(files, file_format), batch_id),
     )
 
 
 def raw_rows(parsed: DataFrame) -> DataFrame:
-    """The records of parsed lines with their lineage."""
-    return parsed.where(F.col("record").isNotNull()).select(
-        "record.*",
-        F.col("landed_at").alias("_loaded_at"),
-        F.col("file_name").alias("_source_file"),
-        F.col("line_no").alias("_row_number"),
+    """The records of parsed lines with their lineage, unless they bring their own."""
+    record, fields = F.col("record"), parsed.schema["record"].dataType.names
+    lineage = (
+        (F.coalesce(record[name], place) if name in fields else F.col(place)).alias(name)
+        for name, place in zip(LINEAGE, ("landed_at", "file_name", "line_no"), strict=True)
     )
+    values = (record[name].alias(name) for name in fields if name not in LINEAGE)
+    return parsed.where(record.isNotNull()).select(*values, *lineage)
 
 
-def rejected_lines(parsed: DataFrame, file_format: FileFormat) -> DataFrame:
+def rejected_lines(parsed: DataFrame, file_format: Format) -> DataFrame:
     """The rejected ones among parsed lines, unchanged and with the reason."""
-    rejected = parsed.where(F.col("reason").isNotNull())
-    return _label(rejected.select(*_LANDING, "line_no", "reason", "line_text"), file_format)
+    rejected = parsed.where(F.col("reason").isNotNull()).withColumns(_labels(file_format))
+    return rejected.select(*_labels(file_format), *_LANDING, "line_no", "reason", "line_text")
+
+
+def line_counts(parsed: DataFrame) -> DataFrame:
+    """Per landing of parsed lines: the history's columns on its records and its rejected lines."""
+    first_error = F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason")))
+    message = F.concat(first_error["reason"], F.lit(" in line "), first_error["line_no"])
+    lines = parsed.select(*_LANDING, "line_no", "reason", F.isnotnull("record").alias("is_record"))
+    return lines.groupBy(*_LANDING).agg(
+        F.count_if("is_record").alias("rows_loaded"),
+        F.count("reason").alias("errors_seen"),
+        first_error["line_no"].alias("first_error_line"),
+        message.alias("error_message"),
+    )
 
 
-def judge_landings(parsed: DataFrame, file_format: FileFormat, history: DataFrame) -> DataFrame:
-    """The entries that parsed lines add to ``history``: one per landing that it doesn't have."""
-    landings = parsed.groupBy(*_LANDING).agg(
-        F.count("record").alias("records"),
-        F.count("reason").alias("errors"),
-        F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_error"),
-    )
-    earlier = history.where(F.col("target_table") == file_format.table)
-    was_adopted = F.col("outcome") == "ADOPTED"
-    known_names = earlier.groupBy("file_name").agg(F.bool_or(was_adopted).alias("adopted"))
-    unseen = landings.join(earlier.where(~was_adopted), _LANDING, "left_anti")
-
-    is_first = F.col("landed_at") == F.min("landed_at").over(Window.partitionBy("file_name"))
-    loads = F.col("loads")
-    outcome = F.when(loads, "LOADED").when(F.col("adopted"), "ALREADY_LOADED")
-    entries = (
-        unseen.join(known_names, "file_name", "left")
-        .withColumn("loads", F.col("adopted").isNull() & is_first)
-        .select(
-            *_LANDING,
-            outcome.otherwise("SENT_AGAIN").alias("outcome"),
-            F.when(loads, F.col("records")).otherwise(0).alias("rows_loaded"),
-            F.when(loads, F.col("errors")).alias("errors_seen"),
-            F.when(loads, F.col("first_error")).alias("first_error_line"),
-        )
+def history_entries(landings: DataFrame, file_format: Format) -> DataFrame:
+    """``landings`` in the history's columns. Those that they lack are null, or 0 rows loaded."""
+    known = landings.withColumns(_labels(file_format))
+    complete = (
+        name if name in known.columns else F.lit(None).cast(kind).alias(name)
+        for name, kind in HISTORY_COLUMNS.items()
     )
-    return _label(entries, file_format)
+    return known.select(*complete).withColumn("rows_loaded", F.zeroifnull("rows_loaded"))
 
 
 def landing_outcomes(history: DataFrame) -> DataFrame:
@@ -155,12 +241,17 @@ def landing_outcomes(history: DataFrame) -> DataFrame:
     )
 
 
+def delivery_report(history: DataFrame) -> DataFrame:
+    """The ``status`` of each landing of a new name, with the first error if it had any."""
+    tried = history.where(~F.col("outcome").isin("ADOPTED", "ALREADY_LOADED", "SENT_AGAIN"))
+    return tried.select("stage", *_LANDING, "rows_loaded", _status(), "error_message")
+
+
 def load_report(history: DataFrame, report_time: datetime) -> DataFrame:
     """How each file's load went. ``needs_attention`` marks errors of the last day."""
     loaded, errors = F.col("rows_loaded"), F.col("errors_seen")
-    status = F.when(errors == 0, "Loaded").when(loaded == 0, "Load failed")
     is_recent = F.col("landed_at") >= timestamp(report_time - ATTENTION_PERIOD)
-    return history.where(F.col("outcome") == "LOADED").select(
+    return history.where(F.col("outcome").isin("LOADED", "UNREADABLE")).select(
         "stage",
         "file_name",
         F.col("landed_at").alias("loaded_at"),
@@ -168,11 +259,48 @@ def load_report(history: DataFrame, report_time: datetime) -> DataFrame:
         loaded,
         errors,
         "first_error_line",
-        status.otherwise("Partially loaded").alias("status"),
-        ((errors > 0) & is_recent).alias("needs_attention"),
+        _status(),
+        (~errors.eqNullSafe(0) & is_recent).alias("needs_attention"),
+    )
+
+
+def _status() -> Column:
+    whole_or_none = F.when(F.col("errors_seen") == 0, "Loaded").when(
+        F.col("rows_loaded") == 0, "Load failed"
     )
+    return whole_or_none.otherwise("Partially loaded").alias("status")
+
 
+def _labels(file_format: Format) -> dict[str, Column]:
+    return {"target_table": F.lit(file_format.table), "stage": F.lit(file_format.stage)}
 
-def _label(rows: DataFrame, file_format: FileFormat) -> DataFrame:
-    table, stage = F.lit(file_format.table), F.lit(file_format.stage)
-    return rows.select(table.alias("target_table"), stage.alias("stage"), "*")
+
+def _earlier_entries(history: Table, files: Sequence[LandedFile], file_format: Format) -> list[Row]:
+    """The name, time and outcome of the landings on record that have the names of ``files``."""
+    if not files or not history.exists():
+        return []
+    names = small_table(history.spark, "file_name string", [(file.file_name,) for file in files])
+    was_offered = ~F.col("outcome").isin("EMPTY", "HIDDEN")
+    entries = history.read().where((F.col("target_table") == file_format.table) & was_offered)
+    named = entries.join(F.broadcast(names), "file_name", "left_semi")
+    return named.select(*_LANDING, "outcome").collect()
+
+
+def _record_passed_over(warehouse: Warehouse, folder: str, file_format: Format) -> None:
+    files = landing.passed_over(warehouse.spark, folder)
+    if files is None:
+        return
+    history, is_hidden = warehouse.table(HISTORY), F.col("is_hidden")
+    advice = F.when(is_hidden, "A name that begins with _ or . marks a file as unfinished.")
+    judged = files.withColumns(
+        {
+            "outcome": F.when(is_hidden, "HIDDEN").otherwise("EMPTY"),
+            "error_message": advice.otherwise("The file is empty."),
+        }
+    )
+    key = ["target_table", "stage", *_LANDING]
+    new = history_entries(judged, file_format).join(
+        history.read_or_empty(HISTORY_SCHEMA), key, "left_anti"
+    )
+    if not new.isEmpty():
+        history.append(new, f"{Run.now().id}-{file_format.stage}")

@@ -75,7 +75,7 @@ CASES = {
     ),
     "is_valid_ssn": (validators.is_valid_ssn, {"900-11-2222\n": True, "900112222": False}),
     "starred_ssn": (masks.starred_ssn, {"900-11-2222": "***-**-2222", "7": "***-**-7", None: None}),
-    "crossed_ssn": (masks.crossed_ssn, {"900-11-2222\xa0\n": "XXX-XX-2222", None: None}),
+    "crossed_ssn": (masks.crossed_ssn, {"900-11-2222\xa0\n": "XXX-XX-2222", "": None, None: None}),
     "hide_ssn": (masks.hide_ssn, {"": "***-**-****", None: None}),
     "partial_email": (
         masks.partial_email,

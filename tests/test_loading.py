@@ -1,14 +1,17 @@
 """Loading real files. Their records and their deliberately corrupted text are made up."""
 
+import gzip
+import json
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
+from coverlake.layers import validated
 from coverlake.schemas import LINEAGE
-from coverlake.sources import formats, landing, loader
-from coverlake.sources.binary_formats import AVRO, ORC, PARQUET, load_binary_files
+from coverlake.sources import formats, intake, landing, loader
+from coverlake.sources.binary_formats import AVRO, ORC, PARQUET
 from coverlake.sources.claim_documents import describe_documents
 from coverlake.storage import Warehouse
 from tests.rows import POLICY_HEADER, claim_json, frame, land, policy, policy_csv, values
@@ -34,6 +37,13 @@ def rejected(warehouse: Warehouse) -> list[tuple]:
     return values(warehouse.read(loader.REJECTED_LINES), "file_name", "line_no", "reason")
 
 
+def outcomes(warehouse: Warehouse) -> dict[str, tuple]:
+    """By file name: the outcome, the rows loaded, and whether there is an error message."""
+    rows = warehouse.read(loader.HISTORY).collect()
+    assert len({row.file_name for row in rows}) == len(rows)
+    return {row.file_name: (row.outcome, row.rows_loaded, bool(row.error_message)) for row in rows}
+
+
 def test_tolerant_csv_pads_and_cuts_lines(warehouse, folder):
     land(folder / "a.csv", POLICY_LINES)
     raw = loader.load_files(warehouse, str(folder), formats.POLICY_CSV_TOLERANT)
@@ -252,7 +262,7 @@ def test_binary_formats_keep_their_schema_and_load_once(
     later = [(2, None, None, None), (3, "", b"", None)]
     for rows in ([(1, " é\t ", b" \xff ", moment)], later):
         frame(spark, schema, rows).coalesce(1).write.save(str(folder), file_format.source, "append")
-        raw = load_binary_files(warehouse, str(folder), file_format, "raw")
+        raw = loader.load_files(warehouse, str(folder), file_format.into("raw"))
     assert values(raw.drop(*LINEAGE)) == [(1, text, b" \xff ", moment), *later]
     assert values(raw, "n", "_row_number") == [(1, 1), (2, 1), (3, 2)]
     assert all((folder / name).exists() for name in values(raw, "_source_file"))
@@ -261,9 +271,113 @@ def test_binary_formats_keep_their_schema_and_load_once(
 def test_binary_files_keep_the_lineage_that_they_bring(spark, warehouse, folder):
     delivered = frame(spark, "raw_policies", [policy(3, 7) | {"_source_file": " padded "}])
     delivered.write.orc(str(folder))
-    assert values(load_binary_files(warehouse, str(folder), ORC, "raw")) == values(delivered)
+    assert values(loader.load_files(warehouse, str(folder), ORC.into("raw"))) == values(delivered)
 
 
 def test_undecodable_bytes_in_a_text_column_are_replaced(spark, warehouse, folder):
     spark.range(1).select(F.lit(b"a\xff").cast("string").alias("a.b")).write.parquet(str(folder))
-    assert values(load_binary_files(warehouse, str(folder), PARQUET, "raw"), "`a.b`") == ["a�"]
+    raw = loader.load_files(warehouse, str(folder), PARQUET.into("raw"))
+    assert values(raw, "`a.b`") == ["a�"]
+
+
+def test_every_file_is_on_record_and_a_cut_one_blocks_no_other(warehouse, folder):
+    lines = [POLICY_HEADER, *(f"P{number}" for number in range(50_000))]
+    for name in ("_late.csv", ".upload/a.csv", "cut.csv.gz", "odd [name]*.csv.gz"):
+        land(folder / name, lines)
+    (folder / "cut.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode())[:-10])
+    land(folder / "corrupt.deflate", b"no zlib stream")
+    land(folder / "empty.csv", b"")
+    loader.load_files(warehouse, str(folder), formats.POLICY_CSV_TOLERANT)
+    land(folder / "later.csv", lines[:2])
+    raw = loader.load_files(warehouse, str(folder), formats.POLICY_CSV_TOLERANT)
+    assert raw.count() == 50_001
+    assert outcomes(warehouse) == {
+        "_late.csv": ("HIDDEN", 0, True),
+        ".upload/a.csv": ("HIDDEN", 0, True),
+        "cut.csv.gz": ("UNREADABLE", 0, True),
+        "corrupt.deflate": ("UNREADABLE", 0, True),
+        "empty.csv": ("EMPTY", 0, True),
+        "odd [name]*.csv.gz": ("LOADED", 50_000, False),
+        "later.csv": ("LOADED", 1, False),
+    }
+
+
+@pytest.mark.parametrize("file_format", [AVRO, ORC, PARQUET], ids=lambda one: one.stage)
+def test_binary_files_that_are_cut_or_do_not_fit_are_recorded(
+    spark, warehouse, folder, tmp_path, file_format
+):
+    def content(*columns: str) -> bytes:
+        place = tmp_path / str(len(columns))
+        rows = spark.range(3, numPartitions=1).selectExpr(*columns)
+        rows.write.save(str(place), file_format.source)
+        return next(place.glob("part-*")).read_bytes()
+
+    usual = content("id", "'x' AS text")
+    files = {"0 extra": content("id", "'x' AS text", "1 AS more"), "1 cut": usual[:-10]}
+    for name, data in (files | {"2": usual, "3": usual, "4 fewer": content("id")}).items():
+        land(folder / name, data)
+    raw = loader.load_files(warehouse, str(folder), file_format.into("raw"))
+    assert values(raw, "text") == [None] * 3 + ["x"] * 6
+    assert outcomes(warehouse) == dict.fromkeys(files, ("UNREADABLE", 0, True)) | dict.fromkeys(
+        ("2", "3", "4 fewer"), ("LOADED", 3, False)
+    )
+
+
+def test_an_empty_landing_area_works_for_every_format(warehouse, folder):
+    assert intake.load_mixed_area(warehouse, str(folder)).isEmpty()
+
+
+def test_a_backlog_is_loaded_in_deliveries_of_whole_landings(warehouse, folder, monkeypatch):
+    monkeypatch.setattr(landing, "DELIVERY_FILES", 1)
+    for day, part in ((1, 0), (1, 1), (2, 0)):
+        place = folder / f"landed_at=2026-03-0{day}" / "file_name=a.csv"
+        land(place / f"part-{part}", [f"{day}.{part}"] * 2)
+    raw = loader.load_files(warehouse, str(folder), formats.POLICY_CSV_TOLERANT)
+    assert values(raw, "_row_number", "policy_number") == [(2, "1.0"), (3, "1.1"), (4, "1.1")]
+    assert len(warehouse.table(loader.HISTORY).batch_ids()) == 2
+
+
+def test_no_json_load_loses_a_huge_or_deep_document_or_a_digit(spark, folder, tmp_path):
+    digits, deep = "1234567890" * 4, "[" * 1100 + "]" * 1100
+    members = {
+        "huge": (f'"notes": "{"n" * 21_000_000}", "total_paid": 1.50', "1.5"),
+        "deep": (f'"total_paid": {deep}', deep),
+        "long": (f'"total_paid": {digits}', digits),
+        "exponent": ('"total_paid": 1.2345678901234567891e5', "123456.78901234567891"),
+    }
+    texts = [f'{{"claim_id": "{key}", {members[key][0]}}}' for key in members]
+    expected = sorted((key, paid) for key, (_, paid) in members.items())
+    land(folder / "lines" / "a.json", [*texts, '{"a":' * 500_000 + "1" + "}" * 500_000])
+    land(folder / "arrays" / "a.json", ["[", ",".join(texts), "]"])
+
+    def load(name: str, file_format: formats.FileFormat):
+        warehouse = Warehouse(spark, str(tmp_path / f"{name} {file_format.table}"))
+        raw = loader.load_files(warehouse, str(folder / name), file_format)
+        assert rejected(warehouse) == [("a.json", 5, "JSON_TOO_DEEP")] * (name == "lines")
+        return raw
+
+    documents = load("lines", formats.CLAIM_JSON_DOCUMENTS)
+    for claims in (
+        load("lines", formats.CLAIM_JSON_COLUMNS),
+        load("arrays", formats.CLAIM_JSON_ARRAYS),
+        validated.flatten(documents),
+    ):
+        assert values(claims, "claim_id", "total_paid") == expected
+    described = describe_documents(documents).where("claim_id IN ('huge', 'long')")
+    assert [(json.loads(text), n) for text, n in values(described, "raw_data", "member_count")] == [
+        (json.loads(texts[0]), 3),
+        (json.loads(texts[2]), 2),
+    ]
+
+
+def test_xml_declares_entities_minds_case_and_holds_no_markup(warehouse, folder, tmp_path):
+    declared = '<!DOCTYPE claims [<!ELEMENT claims ANY><!ENTITY id "K1">]>'
+    ids = "<CLAIM_ID>x</CLAIM_ID><claim_id>&id;</claim_id>"
+    claim = f"<claim>{ids}<status>Op<b>e</b>n</status></claim>"
+    land(folder / "a.xml", [declared, "<claims><Claim/>", claim, "</claims>"])
+    (tmp_path / "private").write_text("not to be read")
+    external = f'<!DOCTYPE claims [<!ENTITY id SYSTEM "{(tmp_path / "private").as_uri()}">]>'
+    land(folder / "b.xml", [external, "<claims>", claim, "</claims>"])
+    raw = loader.load_files(warehouse, str(folder), formats.CLAIM_XML)
+    assert values(raw, "_row_number", "claim_id", "status") == [(1, "K1", "Open")]
+    assert rejected(warehouse) == [("b.xml", 1, "BAD_XML")]

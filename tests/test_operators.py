@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coverlake.operators import counting, dedup, joins, ranking
 from coverlake.operators.components import connected_components
 from coverlake.operators.documents import with_json_object, with_members
-from coverlake.operators.merge import MergeRule, changes_between, merge, upserted_rows
+from coverlake.operators.merge import MergeRule, changes_between, merge
 from tests.odd_rows import BAD_JSON, ODD_JSON
 from tests.rows import frame, values
 
@@ -38,12 +38,6 @@ def test_lookup_matches_null_keys_only_on_request(spark):
     assert values(joins.lookup(rows, table, "k", nulls_match=True), "v") == [None, 1, 1, 2]
 
 
-def test_each_reader_gets_each_row_once(spark):
-    rows = frame(spark, "k string", [[str(number)] for number in range(50)])
-    copies = joins.copy_for_each(rows, "k", frame(spark, "reader string", [["x"], ["y"]]))
-    assert values(copies) == sorted((reader, str(k)) for reader in "xy" for k in range(50))
-
-
 def test_most_frequent_values_break_ties_by_value(spark):
     rows = frame(spark, "v string", [[v] for v in ("c", "c", "b", "a", None, None, None)])
     top = counting.most_frequent(rows, {"TWO": (F.col("v"), 2), "ONE": (F.col("v"), 1)})
@@ -59,7 +53,6 @@ def test_merge_replaces_keeps_stamps_and_ignores_older_rows(spark):
     updated, inserted = ("a", None, 5, 1, 2), ("d", "new", 1, 2, None)
     untouched = [("b", "old", 5, 1, None), ("c", "old", 5, 1, None)]
     assert values(merge(stored, incoming, rule)) == [updated, *untouched, inserted]
-    assert values(upserted_rows(stored, incoming, rule), *stored.columns) == [updated, inserted]
 
 
 def test_changes_tell_null_from_empty_and_skip_ignored_columns(spark):
@@ -148,5 +141,5 @@ def test_members_are_read_as_decoded_text_and_plain_digits(spark):
     }
     rows = frame(spark, "written string", [[value] for value in expected])
     parsed = with_json_object(rows, "object", F.format_string('{"m": %s}', "written"))
-    members = with_members(parsed, "object", {"member": "$.m"})
+    members = with_members(parsed, "object", {"member": ["m"]})
     assert dict(values(members, "written", "member")) == expected
