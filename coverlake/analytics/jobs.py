@@ -17,7 +17,6 @@ from coverlake.sources import landing, loader
 from coverlake.sources.formats import CLAIM_JSON_COLUMNS
 from coverlake.sources.inputs import read_for_parsing
 from coverlake.storage import Warehouse
-from coverlake.storage.models import has_model
 
 
 def kpi_agent_contact_quality(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -121,7 +120,7 @@ def score_waiting_claims(
     Uses the warehouse's stored cost model, and trains one first only if there is none.
     """
     models = _models(spark, input_dir, output_dir)
-    if not has_model(models.warehouse, modelling.SEVERITY):
+    if not models.warehouse.table(modelling.SEVERITY_WEIGHTS).exists():
         models.train_severity()
     lines = read_for_parsing(spark, input_dir, "claim_file_lines")
     raw = loader.raw_rows(landing.of_first_landings(CLAIM_JSON_COLUMNS.parse(lines), lines))
@@ -135,4 +134,5 @@ def _policies_and_places(layers: Layers) -> list[DataFrame]:
 def _models(
     spark: SparkSession, input_dir: str, output_dir: str | None, as_of: date = AS_OF
 ) -> modelling.Models:
-    return modelling.Models(Warehouse(spark, output_dir), Layers(spark, input_dir).gold, as_of)
+    warehouse, layers = Warehouse(spark, output_dir), Layers(spark, input_dir)
+    return modelling.Models(warehouse, layers.gold, layers.gold_policies_with_parties, as_of)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.layers import curated, gold, silver, validated, views
 from coverlake.layers.entity import Entity
+from coverlake.operators.joins import lookup
 from coverlake.runtime import materialize
-from coverlake.schemas import POLICY_FIELDS
+from coverlake.schemas import LINEAGE, POLICY_FIELDS
 from coverlake.sources.inputs import read_for_parsing, read_input
 
 
@@ -47,6 +48,17 @@ class Layers:
             return gold.FIRST_LOAD_CLAIMS.rows(self.cleaned_claims)
         return entity.rows(self.silver_policies)
 
+    def gold_policies_with_parties(self) -> DataFrame:
+        """The gold policies with the holder's marital status and state, and the agent's region.
+
+        The rows are cleaned once for all, and the same row speaks for a customer and their address.
+        """
+        holder, agent = ["customer_id", "marital_status", "state"], ["agent_id", "agency_region"]
+        needed = [*gold.POLICIES.columns, "annual_premium_rounded", *holder, *agent, *LINEAGE]
+        rows = materialize(self.silver_policies.select(*dict.fromkeys(needed)))
+        sold = lookup(gold.POLICIES.rows(rows), gold.AGENTS.pick(rows)[agent], "agent_id")
+        return lookup(sold, gold.CUSTOMERS.pick(rows)[holder], "customer_id")
+
     @cached_property
     def validated_policies(self) -> DataFrame:
         """The latest version of each policy, judged."""

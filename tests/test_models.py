@@ -77,6 +77,44 @@ def test_severity_is_no_worse_than_the_mean_per_claim_type(spark, sample_dir, wa
     assert values(warehouse.read("claim_severity_report"), "log_rmse") == [pytest.approx(error)]
 
 
+def test_both_models_learn_hundreds_of_types_and_rare_ones(spark):
+    random = np.random.default_rng(0)
+    kinds = np.append(random.integers(600, size=15_000), random.integers(600, 1600, size=3_000))
+    levels = random.normal(size=1600)[kinds]
+    rows = pd.DataFrame(
+        {
+            "claim_id": np.arange(len(kinds)).astype(str),
+            "claim_type": kinds.astype(str),
+            "log_amount": 7 + levels + random.normal(0, 0.5, len(kinds)),
+            "has_claim": random.logistic(size=len(kinds)) < 2 * levels,
+            "noise": random.integers(20, size=len(kinds)).astype(str),
+        }
+    )
+    codes = "report_channel policy_status payment_frequency marital_status state agency_region"
+    dates = "incident_date fnol_datetime effective_date expiration_date"
+    table = spark.createDataFrame(rows).withColumns(
+        {"policy_number": F.col("claim_id"), "policy_type": F.col("claim_type")}
+        | {"total_incurred": F.exp("log_amount"), "annual_premium": F.lit(100)}
+        | dict.fromkeys(codes.split(), F.col("noise"))
+        | dict.fromkeys(dates.split(), F.lit(AS_OF))
+    )
+    policies = claim_models.label_claimed(
+        claim_models.policy_examples(table, AS_OF), table.where("has_claim")
+    )
+    orphans = table.drop("policy_type", "annual_premium")
+    claims = claim_models.claim_examples(orphans, table.limit(0))
+    chances = claim_models.score_propensity(claim_models.fit_propensity(policies), policies)
+    amounts = claim_models.score_severity(claim_models.fit_severity(claims), claims)
+
+    is_holdout = rows.claim_id.str.endswith(("0", "1"))
+    training, held_out = rows[~is_holdout], rows[is_holdout]
+    rates = mean_by_type(training, held_out, "claim_type", "has_claim")
+    misses = mean_by_type(training, held_out, "claim_type", "log_amount") - held_out.log_amount
+    area = claim_models.propensity_quality(chances).first().area_under_roc
+    assert area >= area_under_roc(held_out.has_claim, rates)
+    assert claim_models.severity_quality(amounts).first().log_rmse <= np.sqrt((misses**2).mean())
+
+
 def test_held_out_amounts_influence_nothing(spark, input_dir):
     examples = claim_models.claim_examples(
         *map(Layers(spark, input_dir).gold, (gold.CLAIMS, gold.POLICIES))
