@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.layers import curated, gold, silver, validated
+from coverlake.layers import curated, feeds, gold, silver, validated
 from coverlake.layers.derived import Layers
 from coverlake.layers.entity import Entity
 from coverlake.operators.counting import labelled
 from coverlake.runtime import Run, concurrently
 from coverlake.schemas import LINEAGE
+from coverlake.sources.feeds import onboard_feeds
 from coverlake.sources.inputs import read_for_parsing, read_input
 from coverlake.storage import Warehouse
 
@@ -35,6 +36,15 @@ def silver_claims(spark: SparkSession, input_dir: str, output_dir: str | None =
     return stored.select(*silver.CLAIM_COLUMNS)
 
 
+def clean_unknown_feeds(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Trim the feeds of unknown layout, remove copies, and flag missing values and outliers."""
+    warehouse = Warehouse(spark, output_dir)
+    onboard_feeds(warehouse, read_for_parsing(spark, input_dir, "feed_file_lines"))
+    return feeds.clean_feeds(warehouse)
+
+
 def gold_customers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """One record per customer, from the latest policy row that names them."""
     rows = Layers(spark, input_dir).silver_policies
@@ -65,12 +75,12 @@ def gold_policies(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def gold_claims(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each claim as its first load delivered it. Rows without an id or too large are set aside."""
-    warehouse, rows = Warehouse(spark, output_dir), Layers(spark, input_dir).cleaned_claims
+    """Each claim as its first load delivered it. Rows that are shut out are set aside."""
+    warehouse, layers = Warehouse(spark, output_dir), Layers(spark, input_dir)
     stored, _ = concurrently(
         spark,
-        partial(_refresh_gold, warehouse, gold.FIRST_LOAD_CLAIMS, rows),
-        partial(warehouse.store, gold.CLAIM_QUARANTINE, gold.rejected_claims(rows)),
+        partial(_refresh_gold, warehouse, gold.FIRST_LOAD_CLAIMS, layers.cleaned_claims),
+        partial(warehouse.store, gold.CLAIM_QUARANTINE, gold.rejected_claims(layers.silver_claims)),
     )
     return stored
 

@@ -17,16 +17,21 @@ PERCENTS = (25, 50, 75, 95, 99)
 QUANTILE_ACCURACY = 1_000
 
 
+def fences(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Per ``group``, the ``lower_fence`` and ``upper_fence`` around its exact quartiles."""
+    q1, q3 = F.col("q1"), F.col("q3")
+    reach = (q3 - q1) * F.lit(FENCE_DISTANCE)
+    return quartiles(rows, group, value).select(
+        group, (q1 - reach).alias("lower_fence"), (q3 + reach).alias("upper_fence")
+    )
+
+
 def outliers(rows: DataFrame, group: str, value: str) -> DataFrame:
     """The rows strictly outside their group's exact fences, with both fences and the ``side``."""
-    reach = (F.col("q3") - F.col("q1")) * F.lit(FENCE_DISTANCE)
-    fences = quartiles(rows, group, value).withColumns(
-        {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
-    )
     lower, upper = F.col("lower_fence"), F.col("upper_fence")
     side = F.when(F.col(value) < lower, "LOW").when(F.col(value) > upper, "HIGH")
     return (
-        lookup(rows, fences, group, nulls_match=True)
+        lookup(rows, fences(rows, group, value), group, nulls_match=True)
         .select(*rows.columns, lower.cast("double"), upper.cast("double"), side.alias("side"))
         .where(F.col("side").isNotNull())
     )

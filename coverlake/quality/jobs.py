@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.layers import curated, gold, validated
+from coverlake.layers import curated, gold, silver, validated
 from coverlake.layers.derived import Layers
 from coverlake.operators.counting import labelled, repeated_keys
 from coverlake.operators.dedup import collapse_copies
@@ -137,7 +137,8 @@ def validation_error_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 def source_file_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many rows of each loaded file were quarantined, replaced, invalid or curated."""
     policies = read_input(spark, input_dir, "raw_policies")
-    claims = validated.flatten(read_for_parsing(spark, input_dir, "raw_claim_documents"))
+    flat = validated.flatten(read_for_parsing(spark, input_dir, "raw_claim_documents"))
+    claims = materialize(flat.drop("raw_data"))
     outcomes = {
         "raw_policies": lineage.curated_outcomes(
             policies, validated.missing_policy_key(), validated.policies
@@ -152,7 +153,8 @@ def source_file_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
 def gold_file_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many rows of each loaded file were quarantined, replaced or taken into the gold layer."""
     layers = Layers(spark, input_dir)
-    policies, claims = layers.silver_policies, layers.silver_claims
+    cleaned = materialize(layers.cleaned_claims.select(*gold.CLAIM_DECIDING_COLUMNS))
+    policies, claims = layers.silver_policies, silver.mark_duplicates(cleaned)
     outcomes = {
         "raw_policies": lineage.gold_outcomes(policies, gold.policy_objection(), gold.POLICIES),
         "raw_claims": lineage.gold_outcomes(claims, gold.claim_objection(), gold.CLAIMS),

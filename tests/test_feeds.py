@@ -1,10 +1,15 @@
 """Feeds of unknown layout, delivered as real files over several days."""
 
+import json
+from collections import Counter
 from datetime import date
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
-from coverlake.sources import feeds
+from coverlake.layers import feeds as silver_feeds
+from coverlake.sources import feeds, jobs
 from tests.rows import land, values
 
 VISITS = feeds.feed_table("visits")
@@ -48,6 +53,82 @@ def test_json_and_csv_files_of_one_feed_share_a_table(warehouse, tmp_path):
     land(folder / "visits" / "1.json.gz", ['{"ID": 1, "at": {"x": [2]}, "ok": null}', "{cut", "{}"])
     land(folder / "visits" / "2.csv", ["id,ok", "2,true"])
     summary = feeds.onboard_folder(warehouse, str(folder))
-    assert values(summary) == [("visits", 2, "at string, id bigint, ok boolean", 3, 1, 5)]
-    assert values(warehouse.read(VISITS), "id", "at") == [(None, None), (1, '{"x":[2]}'), (2, None)]
+    assert values(summary) == [("visits", 2, "at.x string, id bigint, ok boolean", 3, 1, 5)]
+    assert values(warehouse.read(VISITS), "id", "`at.x`") == [(None, None), (1, "[2]"), (2, None)]
     assert values(warehouse.read(feeds.QUARANTINE), "reason") == ["BAD_JSON"]
+
+
+def test_json_values_are_stored_as_they_were_delivered(warehouse, tmp_path):
+    lines = [
+        '{"code": "00123", "big": 12345678901234567890, "x": 1e-7, "id": 1, "ID": "other"}',
+        '{"ID": "more", "id": 2, "big": 12345678901234567891, "X": 2, "car": {"Make": "true"}}',
+        '{"fine": 0.12345678901234567891, "car.make": "dot", "car": {"make": "nested"}, "": {}}',
+    ]
+    land(tmp_path / "feeds" / "visits" / "1.json", lines)
+    feeds.onboard_folder(warehouse, str(tmp_path / "feeds"))
+    stored = warehouse.read(VISITS).orderBy("_row_number").drop("_source_file", "_row_number")
+    rows = [row.asDict() for row in stored.collect()]
+    assert [{name: row[name] for name in row if row[name] is not None} for row in rows] == [
+        {"code": "00123", "big": 12345678901234567890, "x": 1e-7, "id": 1, "id_2": "other"},
+        {"id_2": "more", "id": 2, "big": 12345678901234567891, "x": 2.0, "car.make": "true"},
+        {"fine": "0.12345678901234567891", "car.make": "dot", "car.make_2": "nested", "_": "{}"},
+    ]
+
+
+def test_every_value_of_the_sample_json_feeds_survives(spark, data_dir, warehouse):
+    def comparable(value: object) -> str:
+        """Numbers, arrays and times compare by value, whether they are typed or text."""
+        try:
+            value = parse(value if isinstance(value, str) else str(value))
+        except ValueError:
+            pass
+        return json.dumps(value, sort_keys=True, default=str).replace(" 00:00:00", "")
+
+    def parse(text: str) -> object:
+        def number(digits: str) -> tuple:
+            return Decimal(digits).as_integer_ratio()
+
+        return json.loads(text, parse_int=number, parse_float=number)
+
+    def leaves(value: object) -> list:
+        is_nested = isinstance(value, dict) and value
+        return sum(map(leaves, value.values()), []) if is_nested else [value]
+
+    summary = jobs.onboard_json_feed(spark, str(data_dir / "sf0.01"), warehouse.root)
+    lines = pq.read_table(data_dir / "sf0.01" / "json_feed_lines.parquet").to_pylist()
+    texts = {(line["file_name"], line["line_no"]): line["line_text"] for line in lines}
+    for feed_name in values(summary, "feed_name"):
+        for *cells, file_name, line_no in warehouse.read(feeds.feed_table(feed_name)).collect():
+            delivered = leaves(parse(texts.pop((file_name, line_no))) or None)
+            stored, wanted = (
+                Counter(comparable(cell) for cell in row if cell is not None)
+                for row in (cells, delivered)
+            )
+            assert stored == wanted
+    rejected = values(warehouse.read(feeds.QUARANTINE), "file_name", "line_no")
+    assert sorted(place for place, text in texts.items() if text.strip(" ")) == rejected
+
+
+def test_cleaning_trims_removes_copies_and_flags(warehouse, tmp_path):
+    # The kept n are 1, 2, 3, 4, 7: quartiles 2 and 4, so 7 is on the fence. Those of x are 1 and 2.
+    first = ["n,x,_copies,c0", "1,1.0, a ,", "2,1,b,", "3,2, ,", "4,2,b,", "7,3.6,b,", ",,,"]
+    land(tmp_path / "feeds" / "visits" / "b.csv", first)
+    land(tmp_path / "feeds" / "visits" / "B.csv", ["_COPIES,x,n", "a,1,+01", '"",2,3'])
+    feeds.onboard_folder(warehouse, str(tmp_path / "feeds"))
+    assert values(silver_feeds.clean_feeds(warehouse).drop("feed_name")) == [
+        ("visits/B.csv", 2, 2, "c0", ""),
+        ("visits/B.csv", 3, 2, "_copies,c0", ""),
+        ("visits/b.csv", 3, 1, "c0", ""),
+        ("visits/b.csv", 5, 1, "c0", ""),
+        ("visits/b.csv", 6, 1, "c0", "x"),
+        ("visits/b.csv", 7, 1, "_copies,c0,n,x", ""),
+    ]
+    stored = warehouse.read(silver_feeds.silver_table("visits"))
+    assert values(stored.where("n = 1"), "x", "_copies", "__copies") == [(1.0, "a", 2)]
+    assert values(warehouse.read(silver_feeds.COPIES_REPORT)) == [("visits", 6, 2)]
+    assert values(warehouse.read(silver_feeds.COLUMN_REPORT).drop("feed_name")) == [
+        ("_copies", 2, 0),
+        ("c0", 6, 0),
+        ("n", 1, 0),
+        ("x", 1, 1),
+    ]
