@@ -3,6 +3,9 @@
 The first two ask about bad data and therefore read the validated policies; the others read the
 curated tables. Claims are summed per key before any join, so a fleet policy with a large share
 of all claims is one row by then. Windows only ever see one row per city or state.
+
+With ``per``, a KPI is computed apart for each value of those columns, which are never null and
+which its policies and claims must have.
 """
 
 from collections.abc import Sequence
@@ -24,8 +27,7 @@ NEW_CUSTOMER_PERIOD = timedelta(days=365)
 def agent_contact_quality(validated_policies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per agent, how many customers have an invalid email, phone or zip.
 
-    A customer is judged by their latest policy with that agent. With ``per``, the KPI is
-    computed separately for each value of those columns.
+    A customer is judged by their latest policy with that agent.
     """
     sold = validated_policies.where(is_present(F.col("agent_id")))
     email, phone, zip_code = (~F.col(f"is_valid_{name}") for name in ("email", "phone", "zip"))
@@ -43,32 +45,35 @@ def agent_contact_quality(validated_policies: DataFrame, per: Sequence[str] = ()
     )
 
 
-def policy_validation_by_state(validated_policies: DataFrame) -> DataFrame:
+def policy_validation_by_state(validated_policies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per state, the policies whose dates or premium are wrong or unreadable, and its rank."""
     bad_dates, bad_premium = ~is_true(F.col("is_valid_dates")), ~is_true(F.col("is_valid_premium"))
-    states = validated_policies.groupBy("state").agg(
+    states = validated_policies.groupBy(*per, "state").agg(
         F.count("*").alias("policy_count"),
         F.count_if(bad_dates).alias("bad_dates"),
         F.count_if(bad_premium).alias("bad_premium"),
         F.count_if(bad_dates | bad_premium).alias("invalid_policies"),
     )
+    worst_first = Window.partitionBy(*per).orderBy(F.desc("invalid_policies"))
     return states.withColumns(
         {
             "invalid_share": ratio(F.col("invalid_policies"), F.col("policy_count")),
-            "state_rank": F.rank().over(Window.orderBy(F.desc("invalid_policies"))),
+            "state_rank": F.rank().over(worst_first),
         }
     )
 
 
-def policy_claim_matching(claims: DataFrame, validated_policies: DataFrame) -> DataFrame:
+def policy_claim_matching(
+    claims: DataFrame, validated_policies: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
     """One row that splits the curated claims by what became of the policy that they name."""
-    classified = _classify(_claims_per_policy(claims), validated_policies)
+    classified = _classify(_claims_per_policy(claims, per), validated_policies, per)
     kind, count = F.col("match_class"), F.col("claim_count")
 
     def claims_of(match_class: str) -> Column:
         return F.zeroifnull(F.sum(F.when(kind == match_class, count)))
 
-    return classified.agg(
+    return classified.groupBy(*per).agg(
         F.zeroifnull(F.sum(count)).alias("claim_count"),
         claims_of("MATCHED").alias("matched_claims"),
         claims_of("INVALID_POLICY").alias("invalid_policy"),
@@ -85,22 +90,25 @@ def unmatched_claims(claims: DataFrame, validated_policies: DataFrame) -> DataFr
     return _classify(listed, validated_policies).where(F.col("match_class") != "MATCHED")
 
 
-def city_premium_benchmark(policies: DataFrame, addresses: DataFrame) -> DataFrame:
+def city_premium_benchmark(
+    policies: DataFrame, addresses: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
     """Per city, the mean premium per policy, against that of its state and of the portfolio."""
     cities = materialize(
         _at_holder_address(policies, addresses)
-        .groupBy("state", "city")
+        .groupBy(*per, "state", "city")
         .agg(F.count("*").alias("policy_count"), F.sum("annual_premium").alias("premium"))
     )
     premium, count = F.sum("premium"), F.sum("policy_count")
-    in_state = Window.partitionBy("state")
-    averages = cities.select(
+    in_state = Window.partitionBy(*per, "state")
+    averages = _with_overall(cities, "overall_avg", ratio(premium, count), per).select(
+        *per,
         "state",
         "city",
         "policy_count",
         ratio(F.col("premium"), F.col("policy_count")).alias("city_avg"),
         ratio(premium.over(in_state), count.over(in_state)).alias("state_avg"),
-        cities.agg(ratio(premium, count)).scalar().alias("overall_avg"),
+        "overall_avg",
     )
     return averages.withColumns(
         {
@@ -111,17 +119,17 @@ def city_premium_benchmark(policies: DataFrame, addresses: DataFrame) -> DataFra
 
 
 def top_cities_claim_severity(
-    claims: DataFrame, policies: DataFrame, addresses: DataFrame
+    claims: DataFrame, policies: DataFrame, addresses: DataFrame, per: Sequence[str] = ()
 ) -> DataFrame:
     """Per policyholder's city, the total and average payout, and the city's ranks in its state."""
-    claimed = _claims_per_policy(claims).join(policies, "policy_number")
+    claimed = _claims_per_policy(claims, per).join(policies, [*per, "policy_number"])
     cities = (
         _at_holder_address(claimed, addresses)
-        .groupBy("state", "city")
+        .groupBy(*per, "state", "city")
         .agg(F.sum("claim_count").alias("claim_count"), total("total_paid").alias("total_paid"))
         .withColumn("avg_paid", rounded_quotient(F.col("total_paid"), F.col("claim_count"), 14, 2))
     )
-    in_state = Window.partitionBy("state")
+    in_state = Window.partitionBy(*per, "state")
     return cities.withColumns(
         {
             "total_rank": F.rank().over(in_state.orderBy(F.desc("total_paid"))),
@@ -130,13 +138,13 @@ def top_cities_claim_severity(
     )
 
 
-def cross_sell_penetration(policies: DataFrame) -> DataFrame:
+def cross_sell_penetration(policies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per customer, the policy types held, and the share of all customers who hold several."""
     kind = F.col("policy_type")
     customers = materialize(
-        policies.groupBy("customer_id", kind)
+        policies.groupBy(*per, "customer_id", kind)
         .count()
-        .groupBy("customer_id")
+        .groupBy(*per, "customer_id")
         .agg(
             F.sum("count").alias("policy_count"),
             F.count_if(is_present(kind)).alias("type_count"),
@@ -145,41 +153,41 @@ def cross_sell_penetration(policies: DataFrame) -> DataFrame:
         )
     )
     is_cross_sold = F.col("type_count") >= 2
-    return customers.withColumns(
-        {
-            "has_auto_and_home": F.col("has_auto") & F.col("has_home"),
-            "is_cross_sold": is_cross_sold,
-            "portfolio_penetration": customers.agg(F.avg(is_cross_sold.cast("int"))).scalar(),
-        }
-    )
+    has_both = F.col("has_auto") & F.col("has_home")
+    flagged = customers.withColumns({"has_auto_and_home": has_both, "is_cross_sold": is_cross_sold})
+    return _with_overall(flagged, "portfolio_penetration", F.avg(is_cross_sold.cast("int")), per)
 
 
-def onboarding_attachment(policies: DataFrame, claims: DataFrame, as_of: date) -> DataFrame:
+def onboarding_attachment(
+    policies: DataFrame, claims: DataFrame, as_of: date, per: Sequence[str] = ()
+) -> DataFrame:
     """Per customer, the days from their first policy to their first claim, and their cohort's."""
-    onboardings = policies.groupBy("customer_id").agg(
-        F.min("effective_date").alias("onboarding_date")
-    )
-    filing_days = claims.select("customer_id", F.to_date("fnol_datetime").alias("day")).distinct()
+    key = [*per, "customer_id"]
+    onboardings = policies.groupBy(key).agg(F.min("effective_date").alias("onboarding_date"))
+    filing_days = claims.select(*key, F.to_date("fnol_datetime").alias("day")).distinct()
     onboarded = F.col("onboarding_date")
     cohort = F.when(onboarded >= F.lit(as_of - NEW_CUSTOMER_PERIOD), "NEW").otherwise("EXISTING")
     customers = materialize(
-        onboardings.join(filing_days, "customer_id", "left")
-        .groupBy("customer_id", onboarded)
+        onboardings.join(filing_days, key, "left")
+        .groupBy(*key, onboarded)
         .agg(F.min(F.when(F.col("day") >= onboarded, F.col("day"))).alias("first_claim_date"))
         .withColumn("days_to_first_claim", F.datediff("first_claim_date", onboarded))
         .withColumn("cohort", cohort)
     )
-    two_cohorts = customers.groupBy("cohort").agg(
+    two_cohorts = customers.groupBy(*per, "cohort").agg(
         F.avg("days_to_first_claim").alias("cohort_avg_days"),
         ratio(F.count("first_claim_date"), F.count("*")).alias("cohort_claim_share"),
     )
-    return lookup(customers, F.broadcast(two_cohorts), "cohort")
+    return lookup(customers, F.broadcast(two_cohorts), "cohort", within=per)
 
 
-def policy_only_claim_only(policies: DataFrame, claims: DataFrame) -> DataFrame:
+def policy_only_claim_only(
+    policies: DataFrame, claims: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
     """Per policy number, whether it occurs among the policies, among the claims, or in both."""
-    claimed = _claims_per_policy(claims.where(is_present(F.col("policy_number"))))
-    insured = policies.select("policy_number", "annual_premium", F.lit(True).alias("is_policy"))
+    key = [*per, "policy_number"]
+    claimed = _claims_per_policy(claims.where(is_present(F.col("policy_number"))), per)
+    insured = policies.select(*key, "annual_premium", F.lit(True).alias("is_policy"))
     presence = first_label(
         {
             "CLAIM_ONLY": F.isnull("is_policy"),
@@ -187,8 +195,8 @@ def policy_only_claim_only(policies: DataFrame, claims: DataFrame) -> DataFrame:
             "BOTH": F.lit(True),
         }
     )
-    return insured.join(claimed, "policy_number", "full").select(
-        "policy_number",
+    return insured.join(claimed, key, "full").select(
+        *key,
         presence.alias("presence"),
         "annual_premium",
         F.zeroifnull("claim_count").alias("claim_count"),
@@ -201,8 +209,16 @@ def presence_counts(policy_numbers: DataFrame) -> DataFrame:
     return policy_numbers.groupBy("presence").agg(F.count("*").alias("policy_numbers"))
 
 
-def _claims_per_policy(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("policy_number").agg(
+def _with_overall(rows: DataFrame, name: str, figure: Column, per: Sequence[str]) -> DataFrame:
+    """``rows`` with the aggregate ``figure`` over all of them."""
+    overall = rows.groupBy(*per).agg(figure.alias(name))
+    if not per:
+        return rows.withColumn(name, overall.scalar())
+    return rows.join(materialize(overall), list(per))
+
+
+def _claims_per_policy(claims: DataFrame, per: Sequence[str]) -> DataFrame:
+    return claims.groupBy(*per, "policy_number").agg(
         F.count("*").alias("claim_count"), F.sum("total_paid").alias("total_paid")
     )
 
@@ -211,9 +227,9 @@ def _at_holder_address(policies: DataFrame, addresses: DataFrame) -> DataFrame:
     return lookup(policies, addresses.select("customer_id", "state", "city"), "customer_id")
 
 
-def _classify(rows: DataFrame, validated_policies: DataFrame) -> DataFrame:
+def _classify(rows: DataFrame, validated_policies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     verdicts = validated_policies.select(
-        "policy_number", is_true(F.col("is_valid_record")).alias("is_curated")
+        *per, "policy_number", is_true(F.col("is_valid_record")).alias("is_curated")
     )
     match_class = first_label(
         {
@@ -223,6 +239,6 @@ def _classify(rows: DataFrame, validated_policies: DataFrame) -> DataFrame:
             "UNKNOWN_POLICY": F.lit(True),
         }
     )
-    return lookup(rows, verdicts, "policy_number").select(
+    return lookup(rows, verdicts, "policy_number", within=per).select(
         *rows.columns, match_class.alias("match_class")
     )

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlake.analytics.modelling import Models
 from coverlake.governance import audit, catalog
 from coverlake.jobs import JOBS
+from coverlake.layers.feeds import clean_feeds
 from coverlake.plans.curation import curate_files
 from coverlake.plans.rebuild import rebuild_gold
 from coverlake.quality import profiling
 from coverlake.session import build_session
-from coverlake.sources import binary_formats, feeds, formats, landing, loader
+from coverlake.sources import binary_formats, feeds, formats, intake, landing, loader
 from coverlake.sources.inputs import read_input
 from coverlake.storage import Warehouse
 from coverlake.storage.warehouse import REPORT_LOG
@@ -62,41 +63,53 @@ _ARGUMENTS = {
 _JOB_OPTIONS = ("output_dir", "user_name", "role_name", "as_of")
 
 
+def _caller(args: Namespace) -> audit.Caller:
+    default = audit.NIGHT_LOADER
+    return audit.Caller(args.user_name or default.user_name, args.role_name or default.role_name)
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Load the waiting files, then rebuild and verify silver and gold."""
-    rebuild_gold(spark, args.landing_dir, args.warehouse, args.existing_dir)
+    rebuild_gold(spark, args.landing_dir, args.warehouse, args.existing_dir, _caller(args))
 
 
 def _curate(spark: SparkSession, args: Namespace) -> None:
     """Load the waiting files, validate, curate, and publish the views and KPIs."""
-    default = audit.NIGHT_LOADER
-    caller = audit.Caller(args.user_name or default.user_name, args.role_name or default.role_name)
+    caller = _caller(args)
     curate_files(spark, args.landing_dir, args.warehouse, args.existing_dir, caller, args.as_of)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep the tables of one route current as files land."""
     interval = None if args.once else args.interval
-    start = ROUTES[args.route]
-    run_together(start(spark, args.landing_dir, args.warehouse, args.existing_dir, interval))
+    folders = args.landing_dir, args.warehouse, args.existing_dir
+    run_together(ROUTES[args.route](spark, *folders, interval, _caller(args)))
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the new CSV, JSON or XML files of a folder into their raw table."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = audit.AuditedWarehouse(spark, args.warehouse)
     loader.load_files(warehouse, args.folder, TEXT_FORMATS[args.text_format])
     return warehouse.read(loader.HISTORY).orderBy("landed_at", ascending=False)
 
 
 def _load_binary(spark: SparkSession, args: Namespace) -> None:
     """Load the new Avro, ORC or Parquet files of a folder into a raw table."""
-    warehouse, file_format = Warehouse(spark, args.warehouse), BINARY_FORMATS[args.binary_format]
-    binary_formats.load_binary_files(warehouse, args.folder, file_format, args.table)
+    file_format = BINARY_FORMATS[args.binary_format].into(args.table)
+    loader.load_files(audit.AuditedWarehouse(spark, args.warehouse), args.folder, file_format)
+
+
+def _load_all(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the landing folders of all formats, and show the files with errors first."""
+    report = intake.load_mixed_area(audit.AuditedWarehouse(spark, args.warehouse), args.landing_dir)
+    return report.orderBy("error_message", "landed_at", ascending=False)
 
 
 def _onboard(spark: SparkSession, args: Namespace) -> None:
-    """Give each subfolder of CSV or JSON files of unknown layout a typed raw table."""
-    feeds.onboard_folder(Warehouse(spark, args.warehouse), args.folder)
+    """Give each subfolder of CSV or JSON files of unknown layout a raw and a cleaned table."""
+    warehouse = Warehouse(spark, args.warehouse)
+    feeds.onboard_folder(warehouse, args.folder)
+    clean_feeds(warehouse)
 
 
 def _files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -121,9 +134,10 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Query the stored tables: all of them, or those of one login or role as it sees them."""
-    warehouse = Warehouse(spark, args.warehouse)
+    spark = catalog.reader_session(spark)
+    warehouse, as_of = Warehouse(spark, args.warehouse), args.as_of or date.today()
     if args.user_name is None and args.role_name is None:
-        tables = catalog.all_tables(warehouse)
+        tables = catalog.all_tables(warehouse, as_of)
     elif args.mapping_dir is None or None not in (args.user_name, args.role_name):
         raise SystemExit("Give --mapping-dir with either --user-name or --role-name.")
     elif args.user_name is not None:
@@ -131,7 +145,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
         tables = catalog.tables_for_login(warehouse, mapping, args.user_name)
     else:
         mapping = read_input(spark, args.mapping_dir, "region_role_mapping")
-        tables = catalog.tables_for_role(warehouse, mapping, args.role_name)
+        tables = catalog.tables_for_role(warehouse, mapping, args.role_name, as_of)
     return catalog.run_sql(spark, tables, args.statement)
 
 
@@ -144,18 +158,20 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(spark, args.input_dir, **given)
 
 
+_FLOW = "landing_dir warehouse --existing-dir --user-name --role-name"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str]] = {
-    "rebuild": (_rebuild, "landing_dir warehouse --existing-dir"),
-    "curate": (_curate, "landing_dir warehouse --existing-dir --as-of --user-name --role-name"),
-    "watch": (_watch, "route landing_dir warehouse --existing-dir --interval --once"),
+    "rebuild": (_rebuild, _FLOW),
+    "curate": (_curate, f"{_FLOW} --as-of"),
+    "watch": (_watch, f"route {_FLOW} --interval --once"),
     "load": (_load, "text_format folder warehouse"),
     "load-binary": (_load_binary, "binary_format folder warehouse table"),
+    "load-all": (_load_all, "landing_dir warehouse"),
     "onboard": (_onboard, "folder warehouse"),
     "files": (_files, "folder"),
     "profile": (_profile, "warehouse table"),
     "train": (_train, "warehouse --as-of"),
     "score": (_score, "warehouse --as-of"),
-    "sql": (_sql, "warehouse statement --mapping-dir --user-name --role-name"),
+    "sql": (_sql, "warehouse statement --mapping-dir --user-name --role-name --as-of"),
     "run": (_run, "job input_dir --output-dir --as-of --user-name --role-name"),
 }
 

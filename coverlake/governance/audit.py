@@ -1,18 +1,31 @@
 """The audit log: an append-only record of what was done, by whom, when, and whether it worked."""
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.layers import curated, gold, silver, validated
 from coverlake.operators.counting import stack
-from coverlake.runtime import Run
-from coverlake.schemas import INPUT_SCHEMAS
-from coverlake.storage import Warehouse
+from coverlake.operators.merge import MergeRule
+from coverlake.runtime import Run, timestamp
+from coverlake.storage import Table, Warehouse
 
 AUDIT_LOG = "audit_log"
+RAW_TABLES = ("raw_policies", "raw_claims", "raw_claim_documents")
+
+# The tables of both routes, with the operation under which a write to each is logged.
+OPERATIONS = {
+    **dict.fromkeys(RAW_TABLES, "LOAD"),
+    **dict.fromkeys((silver.POLICIES, silver.CLAIMS), "INSERT"),
+    **dict.fromkeys((validated.POLICIES, validated.CLAIMS), "MERGE"),
+    **dict.fromkeys((entity.table for entity in (*gold.ENTITIES, *curated.ENTITIES)), "MERGE"),
+}
 
 
 @dataclass(frozen=True)
@@ -26,26 +39,101 @@ class Caller:
 NIGHT_LOADER = Caller("NIGHT_LOADER", "LOADER_ROLE")
 
 
-def record_loads(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame], caller: Caller, run: Run
-) -> None:
-    """Append one entry per loaded table with its row count."""
-    counts = {name: rows.agg(F.count("*").alias("rows_affected")) for name, rows in tables.items()}
-    _append(warehouse, "LOAD", counts, caller, run)
+class AuditedWarehouse(Warehouse):
+    """A warehouse that logs each write to a table of ``OPERATIONS`` once, and each failure.
 
+    Entries bear the time ``executed_at``, or that of their write. A load counts the whole table
+    afterwards, and any other write the rows that it was given.
+    """
 
-@contextmanager
-def recording_failure(
-    warehouse: Warehouse, caller: Caller, operation: str, target: str
-) -> Iterator[None]:
-    """Append a FAILED entry with the error if the block raises. The error is passed on."""
-    try:
-        yield
-    except Exception as error:
-        no_count = warehouse.spark.sql("SELECT CAST(NULL AS bigint) AS rows_affected")
-        message = f"{type(error).__name__}: {error}"
-        _append(warehouse, operation, {target: no_count}, caller, Run.now(), message)
-        raise
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        caller: Caller = NIGHT_LOADER,
+        executed_at: datetime | None = None,
+    ):
+        super().__init__(spark, root)
+        self._caller, self._executed_at = caller, executed_at
+        self._last_id: int | None = None
+        self._numbering = Lock()
+
+    def record_loads(self, tables: Mapping[str, DataFrame], batch_id: str) -> None:
+        """Append one entry per table that was loaded elsewhere, with its row count."""
+        entries = (
+            rows.agg(*self._entry("LOAD", name, F.count("*"))) for name, rows in tables.items()
+        )
+        self.table(AUDIT_LOG).append(stack(*entries), batch_id)
+
+    def _open(self, name: str, path: str) -> Table:
+        def record(batch_id: str, rows: Callable[[], int] | None, error: str | None = None) -> None:
+            log, entry_id = self.table(AUDIT_LOG), f"{name}-{batch_id}"
+            if not log.has_applied(entry_id):
+                entry = self._entry(OPERATIONS[name], name, F.lit(rows and rows()), error)
+                log.append(self.spark.range(1, numPartitions=1).select(entry), entry_id)
+
+        if name not in OPERATIONS:
+            return super()._open(name, path)
+        return _AuditedTable(self.spark, path, record, counts_all=OPERATIONS[name] == "LOAD")
+
+    def _entry(
+        self, operation: str, target: str, rows: Column, error: str | None = None
+    ) -> list[Column]:
+        return [
+            F.lit(self._next_id()).cast("bigint").alias("log_id"),
+            F.lit(operation).alias("operation"),
+            F.lit(target).alias("target_table"),
+            rows.cast("bigint").alias("rows_affected"),
+            F.lit("FAILED" if error else "SUCCESS").alias("status"),
+            F.lit(error).cast("string").alias("error_message"),
+            F.lit(self._caller.user_name).alias("executed_by"),
+            F.lit(self._caller.role_name).alias("executed_role"),
+            timestamp(self._executed_at or Run.now().time).alias("executed_at"),
+        ]
+
+    def _next_id(self) -> int:
+        with self._numbering:
+            if self._last_id is None:
+                log = self.table(AUDIT_LOG)
+                last = F.zeroifnull(F.max("log_id"))
+                self._last_id = log.read().agg(last).first()[0] if log.exists() else 0
+            self._last_id += 1
+            return self._last_id
+
+
+class _AuditedTable(Table):
+    """A repeated write is skipped but still recorded, so a stop just before that loses no entry."""
+
+    def __init__(self, spark: SparkSession, path: str, record: Callable, counts_all: bool):
+        super().__init__(spark, path)
+        self._record, self._counts_all = record, counts_all
+
+    def replace(self, rows: DataFrame, batch_id: str | None = None, key: str | None = None) -> None:
+        batch_id = batch_id or uuid.uuid4().hex
+        with self._recording(batch_id):
+            super().replace(rows, batch_id, key)
+
+    def append(self, rows: DataFrame, batch_id: str) -> None:
+        with self._recording(batch_id):
+            super().append(rows, batch_id)
+
+    def upsert(
+        self, rows: DataFrame, rule: MergeRule, batch_id: str, withdrawn: DataFrame | None = None
+    ) -> None:
+        with self._recording(batch_id):
+            super().upsert(rows, rule, batch_id, withdrawn)
+
+    @contextmanager
+    def _recording(self, batch_id: str) -> Iterator[None]:
+        def count() -> int:
+            return self.read().count() if self._counts_all else self.rows_affected(batch_id)
+
+        try:
+            yield
+        except Exception as error:
+            self._record(uuid.uuid4().hex, None, f"{type(error).__name__}: {error}")
+            raise
+        self._record(batch_id, count)
 
 
 def summary(log: DataFrame) -> DataFrame:
@@ -65,32 +153,3 @@ def summary(log: DataFrame) -> DataFrame:
         last_failure["executed_at"].alias("last_failed_at"),
         last_failure["error_message"].alias("last_error"),
     )
-
-
-def _append(
-    warehouse: Warehouse,
-    operation: str,
-    counts: Mapping[str, DataFrame],
-    caller: Caller,
-    run: Run,
-    error: str | None = None,
-) -> None:
-    """Log each target with its one row of ``rows_affected``, numbered on from the last entry."""
-    log = warehouse.table(AUDIT_LOG)
-    earlier = log.read_or_empty(INPUT_SCHEMAS[AUDIT_LOG])
-    last_id = earlier.agg(F.zeroifnull(F.max("log_id"))).scalar()
-    entries = (
-        count.select(
-            (last_id + number).alias("log_id"),
-            F.lit(operation).alias("operation"),
-            F.lit(target).alias("target_table"),
-            "rows_affected",
-            F.lit("FAILED" if error else "SUCCESS").alias("status"),
-            F.lit(error).cast("string").alias("error_message"),
-            F.lit(caller.user_name).alias("executed_by"),
-            F.lit(caller.role_name).alias("executed_role"),
-            run.stamp.alias("executed_at"),
-        )
-        for number, (target, count) in enumerate(counts.items(), start=1)
-    )
-    log.append(stack(*entries), run.id)

@@ -1,64 +1,117 @@
 """SQL over a stored warehouse: the same statement gives each reader what they may see.
 
-This decides what a statement's table names stand for. It can't keep someone who has access to the
-warehouse folder from reading the files, so grant that access only to the service that runs it.
+A statement runs in a session of its own, and may only query the tables that are offered to it.
+That can't keep someone who has access to the warehouse folder from reading the files, so grant that
+access only to the service that runs the statements.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection
+from datetime import date
+from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coverlake.analytics.live import Offer, Portfolio
 from coverlake.functions.text import quoted
 from coverlake.governance import logins, regions
-from coverlake.layers import gold, validated, views
+from coverlake.layers import curated, gold, validated
 from coverlake.storage import Warehouse
 
+# Spark's functions that call any method of the JVM.
+_REFLECTION = ("reflect", "try_reflect", "java_method")
+# The ends of a plan that read no data.
+_HARMLESS_LEAVES = {
+    "CTERelationRef",
+    "LocalRelation",
+    "OneRowRelation",
+    "Range",
+    "ResolvedInlineTable",
+    "UnionLoopRef",
+}
 
-def all_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Every stored table, unfiltered and unmasked, for those who run the warehouse."""
-    return {name: warehouse.read(name) for name in warehouse.table_names()}
 
+def reader_session(spark: SparkSession) -> SparkSession:
+    """A new session for one reader, which knows no other's views, no file paths and no JVM."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    functions = session._jsparkSession.sessionState().functionRegistry()
+    for name in _REFLECTION:
+        functions.dropFunction(spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))
+    return session
 
-def tables_for_login(
-    warehouse: Warehouse, user_role_mapping: DataFrame, user_name: str
-) -> dict[str, DataFrame]:
+
+def all_tables(warehouse: Warehouse, as_of: date) -> Offer:
+    """Every table, view and KPI, unfiltered and unmasked, for those who run the warehouse."""
+    stored = {name: partial(warehouse.read, name) for name in warehouse.table_names()}
+    if not stored.keys() >= {validated.POLICIES, *(entity.table for entity in curated.ENTITIES)}:
+        return stored
+    portfolio = Portfolio.stored_in(warehouse)
+    return stored | portfolio.views() | portfolio.kpis(as_of)
+
+
+def tables_for_login(warehouse: Warehouse, user_role_mapping: DataFrame, user_name: str) -> Offer:
     """The five gold tables as ``user_name`` sees them; empty if the login isn't mapped."""
     grants = logins.grants_of(user_role_mapping, user_name)
     customers, addresses, agents, policies, claims = (
         warehouse.read(entity.table).select(*entity.columns) for entity in gold.ENTITIES
     )
     visible = {
-        gold.CUSTOMERS: logins.visible_customers(customers, policies, grants),
-        gold.ADDRESSES: logins.visible_addresses(addresses, policies, grants),
-        gold.AGENTS: logins.visible_agents(agents, grants),
-        gold.POLICIES: logins.visible_policies(policies, grants),
-        gold.CLAIMS: logins.visible_claims(claims, policies, grants),
+        gold.CUSTOMERS.table: partial(logins.visible_customers, customers, policies, grants),
+        gold.ADDRESSES.table: partial(logins.visible_addresses, addresses, policies, grants),
+        gold.AGENTS.table: partial(logins.visible_agents, agents, grants),
+        gold.POLICIES.table: partial(logins.visible_policies, policies, grants),
+        gold.CLAIMS.table: partial(logins.visible_claims, claims, policies, grants),
     }
-    return {entity.table: rows.drop("user_name") for entity, rows in visible.items()}
+    return {name: partial(_sealed, rows, "user_name") for name, rows in visible.items()}
 
 
 def tables_for_role(
-    warehouse: Warehouse, region_role_mapping: DataFrame, role_name: str
-) -> dict[str, DataFrame]:
-    """Both curated views and the contact KPI as ``role_name`` sees them; empty if it's unmapped."""
+    warehouse: Warehouse, region_role_mapping: DataFrame, role_name: str, as_of: date
+) -> Offer:
+    """Both views and the eight KPIs over what ``role_name`` sees, which is nothing if unmapped."""
     grants = regions.grants_of(region_role_mapping, role_name)
-    policies = regions.visible_rows(warehouse.read(views.POLICIES_FULL), grants)
-    claims = regions.visible_rows(warehouse.read(views.CLAIMS_FULL), grants)
-    contacts = regions.agent_contact_quality(warehouse.read(validated.POLICIES), grants)
-    visible = {
-        views.POLICIES_FULL: regions.mask_contacts(policies),
-        views.CLAIMS_FULL: claims,
-        "kpi_agent_contact_quality": contacts,
-    }
-    return {name: rows.drop("role_name") for name, rows in visible.items()}
+    roles = regions.roles_of(grants, role_name)
+    visible = regions.offer_by_role(Portfolio.stored_in(warehouse), grants, roles, as_of)
+    return {name: partial(_sealed, rows, "role_name") for name, rows in visible.items()}
 
 
-def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str) -> DataFrame:
-    """``statement`` over ``tables``. Their views are dropped again, so nobody inherits them."""
+def run_sql(session: SparkSession, tables: Offer, statement: str) -> DataFrame:
+    """The query ``statement`` over ``tables``, which must be read by the ``reader_session``.
+
+    Commands don't parse. A query that reads anything else, or runs a script, is refused.
+    """
+    if session.conf.get("spark.sql.runSQLOnFiles") != "false":
+        raise ValueError("Statements run only in a session from reader_session().")
+    # Spark would carry out a command at once, so first make sure that this is none.
+    session._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+    named = [name for name in tables if name.lower() in statement.lower()]
     try:
-        for name, rows in tables.items():
-            rows.createOrReplaceTempView(quoted(name))
-        return spark.sql(statement)
+        for name in named:
+            tables[name]().createOrReplaceTempView(quoted(name))
+        result = session.sql(statement)
+        _require_only(result._jdf.queryExecution().analyzed(), {name.lower() for name in named})
+        return result
     finally:
-        for name in tables:
-            spark.catalog.dropTempView(name)
+        for name in named:
+            session.catalog.dropTempView(name)
+
+
+def _sealed(rows: Callable[[], DataFrame], reader: str) -> DataFrame:
+    """No predicate is pushed past a generator, so none can fail on a hidden row and so show it."""
+    return rows().drop(reader).select(F.inline(F.array(F.struct("*"))))
+
+
+def _require_only(plan: JavaObject, view_names: Collection[str]) -> None:
+    kind = plan.nodeName()
+    if kind == "View":
+        is_allowed = plan.desc().identifier().unquotedString().lower() in view_names
+    else:
+        is_leaf = plan.children().isEmpty()
+        is_allowed = kind in _HARMLESS_LEAVES if is_leaf else kind != "ScriptTransformation"
+        for parts in (plan.children(), plan.subqueries()):
+            for number in range(parts.size()):
+                _require_only(parts.apply(number), view_names)
+    if not is_allowed:
+        raise PermissionError(f"A statement may only query the offered tables; it has a {kind}.")

@@ -4,20 +4,23 @@ Given a ``user_name`` or ``role_name``, a job returns what that reader sees, whi
 they aren't mapped. Without one it returns what every reader sees, for an access audit.
 """
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake import period
+from coverlake.analytics.live import Portfolio
 from coverlake.governance import audit, logins, regions
 from coverlake.layers import gold
 from coverlake.layers.derived import Layers
-from coverlake.runtime import Run
-from coverlake.sources.inputs import read_input
+from coverlake.plans import both_routes
+from coverlake.plans.upserts import RUNS, Runs
+from coverlake.runtime import Run, concurrently
+from coverlake.sources.inputs import read_for_parsing, read_input
 from coverlake.storage import Warehouse
-
-AUDITED_TABLES = ("raw_policies", "raw_claims", "raw_claim_documents")
+from coverlake.streaming.jobs import stream_raw_to_curated
 
 
 def secured_policies(
@@ -114,6 +117,27 @@ def governed_agent_contact_quality(
     return regions.agent_contact_quality(layers.validated_policies, _role_grants(layers, role_name))
 
 
+def live_kpis_by_role(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    role_name: str | None = None,
+    as_of: date = period.AS_OF,
+) -> DataFrame:
+    """Bring the curated tables up to date, then list all eight KPIs as each role sees them."""
+    warehouse = Warehouse(spark, output_dir)
+    stream_raw_to_curated(spark, input_dir, warehouse.root)
+    grants = _role_grants(Layers(spark, input_dir), role_name)
+    roles = regions.roles_of(grants, role_name)
+    offer = regions.offer_by_role(Portfolio.stored_in(warehouse), grants, roles, as_of)
+    names = [name for name in offer if name.startswith("kpi_")]
+    figures = (
+        rows.select("role_name", F.lit(name).alias("kpi"), *rows.drop("role_name").columns)
+        for name, rows in zip(names, concurrently(spark, *map(offer.get, names)), strict=True)
+    )
+    return reduce(lambda all_rows, rows: all_rows.unionByName(rows, True), figures)
+
+
 def audit_log_append(
     spark: SparkSession,
     input_dir: str,
@@ -122,13 +146,30 @@ def audit_log_append(
     executed_at: datetime = period.CLOSING_RUN,
 ) -> DataFrame:
     """Count the raw tables, append the counts to the warehouse's copy of the log, and return it."""
-    warehouse = Warehouse(spark, output_dir)
-    log = warehouse.table(audit.AUDIT_LOG)
-    if not log.exists():
-        log.append(read_input(spark, input_dir, audit.AUDIT_LOG), "adopt")
-    tables = {name: read_input(spark, input_dir, name) for name in AUDITED_TABLES}
-    audit.record_loads(warehouse, tables, caller, Run.at(executed_at))
-    return log.read()
+    warehouse = audit.AuditedWarehouse(spark, output_dir, caller, executed_at)
+    _adopt_log(warehouse, input_dir)
+    tables = {name: read_input(spark, input_dir, name) for name in audit.RAW_TABLES}
+    warehouse.record_loads(tables, Run.at(executed_at).id)
+    return warehouse.read(audit.AUDIT_LOG)
+
+
+def audit_loads_and_merges(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    caller: audit.Caller = audit.NIGHT_LOADER,
+    runs: Runs = RUNS,
+) -> DataFrame:
+    """Run both routes, initially and for an increment, and return what that adds to the log."""
+    stored = Warehouse(spark, output_dir)
+    _adopt_log(stored, input_dir)
+    raw = {name: read_for_parsing(spark, input_dir, name) for name in audit.RAW_TABLES}
+    for run, rows_of_run in ((runs.initial, runs.old), (runs.incremental, runs.new)):
+        warehouse = audit.AuditedWarehouse(spark, stored.root, caller, run.time)
+        new = {name: rows_of_run(rows) for name, rows in raw.items()}
+        both_routes.take_rows(warehouse, new, run, is_initial=run is runs.initial)
+    earlier = read_input(spark, input_dir, audit.AUDIT_LOG)
+    return stored.read(audit.AUDIT_LOG).join(earlier, "log_id", "left_anti")
 
 
 def audit_log_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -136,6 +177,12 @@ def audit_log_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return audit.summary(read_input(spark, input_dir, audit.AUDIT_LOG))
 
 
+def _adopt_log(warehouse: Warehouse, input_dir: str) -> None:
+    log = warehouse.table(audit.AUDIT_LOG)
+    if not log.exists():
+        log.append(read_input(warehouse.spark, input_dir, audit.AUDIT_LOG), "adopt")
+
+
 def _login_grants(layers: Layers, user_name: str | None) -> DataFrame:
     return logins.grants_of(layers.input("user_role_mapping"), user_name)
 

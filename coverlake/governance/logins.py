@@ -6,20 +6,22 @@ and a CUSTOMER their own records. Roles and ids compare exactly as written, and
 grants nothing. Each function returns every visible row once per login.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.functions import masks
 from coverlake.functions.text import unchanged
-from coverlake.operators.counting import stack
-from coverlake.operators.joins import copy_for_each, lookup
+from coverlake.operators.joins import lookup
 from coverlake.runtime import materialize
 
 # The column that a role's mapped id is compared with.
 ROLE_IDS = {"AGENT": "agent_id", "CUSTOMER": "customer_id"}
 
+# Several for each task, because as many slices as tasks would leave a third of those idle.
+_SLICES_PER_TASK = 8
+
 # What each kind of viewer sees of a customer's personal data.
 CONTACT_MASKS = {
     "MANAGER": {"ssn": unchanged, "email": unchanged, "phone": unchanged},
@@ -43,19 +45,18 @@ def grants_of(mapping: DataFrame, user_name: str | None) -> DataFrame:
 
 def visible_policies(policies: DataFrame, grants: DataFrame) -> DataFrame:
     """The gold policies that each login sees."""
-    return _visible(policies, "policy_number", grants, {"AGENT": policies, "CUSTOMER": policies})
+    return _visible(policies, "policy_number", grants, policies)
 
 
 def visible_claims(claims: DataFrame, policies: DataFrame, grants: DataFrame) -> DataFrame:
     """The gold claims that each login sees: agents by the policy, customers by the claim itself."""
     agents = policies.select("policy_number", "agent_id")
-    with_agent = lookup(claims, agents, "policy_number", "inner")
-    return _visible(claims, "claim_id", grants, {"AGENT": with_agent, "CUSTOMER": claims})
+    return _visible(claims, "claim_id", grants, lookup(claims, agents, "policy_number"))
 
 
 def visible_agents(agents: DataFrame, grants: DataFrame) -> DataFrame:
     """The gold agents that each login sees. Customers see none, not even their own."""
-    return _visible(agents, "agent_id", grants, {"AGENT": agents})
+    return _visible(agents, "agent_id", grants, agents)
 
 
 def visible_addresses(addresses: DataFrame, policies: DataFrame, grants: DataFrame) -> DataFrame:
@@ -82,30 +83,31 @@ def mask_contacts(customers: DataFrame, viewer: Column) -> DataFrame:
     return customers.withColumns({name: masked(name) for name in ("ssn", "email", "phone")})
 
 
-def _customer_routes(rows: DataFrame, policies: DataFrame) -> dict[str, DataFrame]:
+def _customer_routes(rows: DataFrame, policies: DataFrame) -> DataFrame:
     served = policies.select("customer_id", "agent_id").distinct()
-    return {"AGENT": rows.join(served, "customer_id"), "CUSTOMER": rows}
+    return rows.select("customer_id").join(served, "customer_id", "left")
 
 
 def _visible(
     rows: DataFrame,
     key: str,
     grants: DataFrame,
-    routes: Mapping[str, DataFrame],
+    routes: DataFrame,
     reader: Sequence[str] = ("user_name",),
 ) -> DataFrame:
-    """``rows`` once per ``reader``. ``routes`` has, by role, the rows with the role's id column."""
-    role = F.col("role_type")
-    # Written out so that Spark knows how few they are and needn't shuffle the table for them.
-    managers = materialize(grants.where(role == "MANAGER").select(*reader).distinct())
-    others = grants.join(managers, list(reader), "left_anti")
-
-    def granted_to(role_type: str) -> DataFrame:
-        id_column = ROLE_IDS[role_type]
-        holders = others.where(role == role_type).withColumnRenamed("mapped_id", id_column)
-        return lookup(routes[role_type], holders.distinct(), id_column, "inner").select(
-            *reader, *rows.columns
-        )
-
-    limited = stack(*map(granted_to, routes)).distinct()
-    return copy_for_each(rows, key, managers).unionByName(limited)
+    """``rows`` once per ``reader``. ``routes`` has their keys with the ids that lead to them.
+
+    Who sees what is settled on keys alone, and the rows themselves are joined once. Managers ask
+    for every slice of the keys, so that their part is an even equi-join as well.
+    """
+    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every_slice = F.sequence(F.lit(0), F.lit(slices - 1)).cast("array<string>")
+    wanted = F.when(F.col("role_type") == "MANAGER", every_slice).otherwise(F.array("mapped_id"))
+    requests = grants.select("user_name", "role_type", F.explode(wanted).alias("mapped_id"))
+
+    ids = {role: F.col(name) for role, name in ROLE_IDS.items() if name in routes.columns}
+    ids["MANAGER"] = F.pmod(F.hash(key), F.lit(slices)).cast("string")
+    openers = F.explode(F.create_map(*(part for role in ids for part in (F.lit(role), ids[role]))))
+    offers = routes.select(key, openers.alias("role_type", "mapped_id"))
+    granted = offers.join(requests, ["role_type", "mapped_id"]).select(key, *reader)
+    return granted.repartition(key).distinct().join(rows, key).select(*reader, *rows.columns)

@@ -4,15 +4,21 @@ A *grant* is a row of ``region_role_mapping``: ``role_name`` and ``allowed_regio
 compare exactly as written, so a row without a region is seen only through ``ALL``.
 """
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlake.analytics import kpis
+from coverlake.analytics.live import Offer, Portfolio
 from coverlake.functions import masks
+from coverlake.layers.views import CLAIMS_FULL, POLICIES_FULL
 from coverlake.operators.joins import lookup
 
 ALL_REGIONS = "ALL"
 ADMIN_ROLE = "ADMIN_ROLE"
+_MATCHING = "kpi_policy_claim_matching"
 
 # What every role but the administrators' sees of personal data.
 CONTACT_MASKS = {"ssn": masks.crossed_ssn, "email": masks.hide, "phone": masks.hide}
@@ -23,6 +29,13 @@ def grants_of(mapping: DataFrame, role_name: str | None) -> DataFrame:
     return mapping if role_name is None else mapping.where(F.col("role_name") == role_name)
 
 
+def roles_of(mapping: DataFrame, role_name: str | None) -> DataFrame:
+    """A row with this ``role_name``, mapped or not, or one for each mapped role for ``None``."""
+    if role_name is None:
+        return mapping.select("role_name").distinct()
+    return mapping.sparkSession.range(1).select(F.lit(role_name).alias("role_name"))
+
+
 def visible_rows(rows: DataFrame, grants: DataFrame) -> DataFrame:
     """Each of ``rows``, unmasked, once per ``role_name`` that may see its ``agency_region``.
 
@@ -54,3 +67,31 @@ def agent_contact_quality(validated_policies: DataFrame, grants: DataFrame) -> D
     """The agent contact KPI per ``role_name``. It counts flags, which no mask touches."""
     visible = mask_contacts(visible_rows(validated_policies, grants))
     return kpis.agent_contact_quality(visible, per=["role_name"])
+
+
+def offer_by_role(portfolio: Portfolio, grants: DataFrame, roles: DataFrame, as_of: date) -> Offer:
+    """Both flat views and the eight KPIs per ``role_name``, over only the rows that it sees.
+
+    A curated policy is in the region of its agent, and a claim in that of its policy. Each of
+    ``roles`` has its row in the KPI on claim matching, even if it sees no claim.
+    """
+    regions = portfolio.agents.select("agent_id", "agency_region")
+    policies = lookup(portfolio.policies, regions, "agent_id")
+    claims = lookup(portfolio.claims, policies["policy_number", "agency_region"], "policy_number")
+    figures = replace(
+        portfolio,
+        policies=visible_rows(policies, grants),
+        claims=visible_rows(claims, grants),
+        judged=visible_rows(portfolio.judged, grants),
+        per=["role_name"],
+    ).kpis(as_of)
+
+    def matching() -> DataFrame:
+        rows = roles.join(figures[_MATCHING](), "role_name", "left")
+        return rows.fillna(0, rows.drop("match_share").columns)
+
+    return figures | {
+        _MATCHING: matching,
+        POLICIES_FULL: lambda: mask_contacts(visible_rows(portfolio.policies_full(), grants)),
+        CLAIMS_FULL: lambda: visible_rows(portfolio.claims_full(), grants),
+    }

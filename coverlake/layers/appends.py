@@ -12,9 +12,9 @@ from coverlake.storage import Table
 
 def append_unseen(table: Table, rows: DataFrame, run: Run) -> None:
     """Append those ``rows`` whose lineage ``table`` doesn't hold from any earlier run."""
-    if not table.exists():
+    if not table.exists() or table.has_applied(run.id):
         table.append(rows, run.id)
-    elif not table.has_applied(run.id):
+    else:
         with cached(rows):
             # Bounding the load time lets Parquet skip nearly all stored rows for a recent batch.
             oldest = rows.agg(F.min("_loaded_at")).first()[0] or datetime.max

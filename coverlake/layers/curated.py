@@ -4,6 +4,7 @@ Rows are never deleted, so a record whose new version is invalid keeps its last
 rows also carry their lineage, ``_created_at`` and ``_updated_at``.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from coverlake.functions import measures
 from coverlake.layers.entity import Entity
-from coverlake.operators.dedup import latest_per_key
+from coverlake.layers.versions import REPLACED_AT
+from coverlake.operators.dedup import first_per_key
 from coverlake.operators.merge import MergeRule
 from coverlake.runtime import Run, concurrently
+from coverlake.schemas import LOAD_ORDER
 from coverlake.storage import Warehouse
 
 # Within one load, the policy that started last speaks for its customer.
@@ -38,8 +41,14 @@ def valid_only(validated: DataFrame) -> DataFrame:
     return validated.where("is_valid_record")
 
 
+def _speaking_for(key: str, validated: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per ``key``, its last valid policy in ``order``; of versions, among those replaced last."""
+    lifetime = [F.desc_nulls_first(REPLACED_AT)] if REPLACED_AT in validated.columns else []
+    return first_per_key(valid_only(validated), [key], [*lifetime, *map(F.desc, order)])
+
+
 def _pick_customers(validated: DataFrame) -> DataFrame:
-    return latest_per_key(valid_only(validated), ["customer_id"], CUSTOMER_ORDER)
+    return _speaking_for("customer_id", validated, CUSTOMER_ORDER)
 
 
 def _pick_addresses(validated: DataFrame) -> DataFrame:
@@ -48,7 +57,7 @@ def _pick_addresses(validated: DataFrame) -> DataFrame:
 
 
 def _pick_agents(validated: DataFrame) -> DataFrame:
-    return latest_per_key(valid_only(validated).where(F.col("agent_id").isNotNull()), ["agent_id"])
+    return _speaking_for("agent_id", validated.where(F.col("agent_id").isNotNull()), LOAD_ORDER)
 
 
 def _pick_policies(validated: DataFrame) -> DataFrame:
@@ -154,21 +163,18 @@ def upsert(
     entity: Entity,
     validated: DataFrame,
     run: Run,
-    *,
-    ignore_older_loads: bool = False,
+    withdrawn: DataFrame | None = None,
 ) -> None:
     """Merge what follows from ``validated`` records into the entity's table.
 
-    Given the whole validated table, its choice always wins, even if a customer's newest policy
-    has turned invalid and an older one now speaks for them. Given only some loads, pass
-    ``ignore_older_loads`` so that a load which arrives late doesn't undo a newer one.
+    Their choice always wins, even if a customer's newest policy has turned invalid and an older
+    one now speaks for them. A key of the ``withdrawn`` records loses its row if it gets no new one.
     """
     rows = entity.rows(validated, "_loaded_at", "_row_number").withColumns(
         {"_created_at": run.stamp, "_updated_at": run.stamp}
     )
-    older = ["_loaded_at"] if ignore_older_loads else []
-    rule = MergeRule(entity.key, keep=["_created_at"], ignore_older=older)
-    warehouse.table(entity.table).upsert(rows, rule, run.id)
+    rule = MergeRule(entity.key, keep=["_created_at"])
+    warehouse.table(entity.table).upsert(rows, rule, run.id, withdrawn)
 
 
 def upsert_all(warehouse: Warehouse, policies: DataFrame, claims: DataFrame, run: Run) -> None:

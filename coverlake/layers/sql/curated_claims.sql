@@ -8,9 +8,12 @@ SELECT
         * 0.0001
     )::DECIMAL(6, 4) AS paid_to_incurred_ratio,
     status = 'CLOSED' AS is_closed,
-    ['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'][
-        1 + len([step FOR step IN [5000, 20000, 50000] IF step <= total_incurred])
-    ] AS severity_bucket,
+    CASE
+        WHEN total_incurred < 5000 THEN 'LOW'
+        WHEN total_incurred < 20000 THEN 'MEDIUM'
+        WHEN total_incurred < 50000 THEN 'HIGH'
+        ELSE 'CRITICAL'
+    END AS severity_bucket,
     _source_file
 FROM {{validated_claims}}
 WHERE is_valid_record

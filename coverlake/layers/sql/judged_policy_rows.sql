@@ -39,7 +39,10 @@ typed AS (
             try_cast(regexp_extract(annual_premium, '^[+-]?\d+(\.\d+)?$') AS DECIMAL(12, 2))
                 AS annual_premium,
             upper(payment_frequency) AS payment_frequency,
-            MAP {'y': true, 'yes': true, 'n': false, 'no': false}[lower(renewal_flag)] AS renewal_flag,
+            CASE
+                WHEN lower(renewal_flag) IN ('y', 'yes') THEN true
+                WHEN lower(renewal_flag) IN ('n', 'no') THEN false
+            END AS renewal_flag,
             upper(policy_status) AS policy_status,
             proper_marital_status AS marital_status
         )

@@ -1,13 +1,21 @@
 """Joins from many rows to few, where one key may hold a large share of the many."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", *, nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Join ``rows`` to the rows of ``table`` with the same text ``key``.
+    """Join ``rows`` to the rows of ``table`` with the same text ``key`` and values ``within``.
 
     Spark broadcasts ``table`` if its size allows. Otherwise adaptive execution splits the
     partition of a hot key over many tasks, but only if both sides come straight from a shuffle.
@@ -17,23 +25,13 @@ def lookup(
     keyed = table.withColumn("_lookup_key", F.concat(key, F.lit(""))).drop(key)
     mine, theirs = F.col(key), F.col("_lookup_key")
     same_key = mine.eqNullSafe(theirs) if nulls_match else mine == theirs
-    return rows.join(keyed, same_key, how).drop("_lookup_key")
+    groups = {name: f"_lookup_{name}" for name in within}
+    same_group = [F.col(name) == F.col(renamed) for name, renamed in groups.items()]
+    joined = rows.join(keyed.withColumnsRenamed(groups), [same_key, *same_group], how)
+    return joined.drop("_lookup_key", *groups.values())
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
     """``rows`` with the never-null column ``flag``: whether ``others`` has the row's ``key``."""
     known = others.select(key).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, known, key).withColumn(flag, F.col(flag).isNotNull())
-
-
-def copy_for_each(rows: DataFrame, key: str, readers: DataFrame) -> DataFrame:
-    """Every row once per row of ``readers``, for the few who are entitled to a whole table.
-
-    Rows are spread over buckets by their unique ``key`` and each reader asks for every bucket.
-    That makes it an even equi-join, which works whether or not ``readers`` can be broadcast.
-    """
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    requests = readers.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    # Were the bucket nullable, its null test would be pushed into ``rows`` and prevent their reuse.
-    spread = rows.withColumn("_bucket", F.zeroifnull(F.pmod(F.hash(key), F.lit(buckets))))
-    return requests.join(spread, "_bucket").drop("_bucket")

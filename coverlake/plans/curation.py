@@ -1,11 +1,11 @@
-"""The strict route as one batch: load, audit, validate, curate, verify and publish."""
+"""The strict route as one batch: load, validate, curate, verify and publish."""
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlake.analytics import kpis
+from coverlake.analytics.live import Portfolio
 from coverlake.governance import audit
 from coverlake.layers import curated, validated, views
 from coverlake.quality import integrity
@@ -30,15 +30,11 @@ def curate_files(
     today by default. Every step remembers what it has done, so the run can be repeated or
     resumed at will. Returns the published claim view.
     """
-    warehouse, run = Warehouse(spark, output_dir), Run.now()
-    audited = partial(audit.recording_failure, warehouse, caller)
-    with audited("LOAD", "raw tables"):
-        load_waiting_files(warehouse, landing_dir, existing_dir, *STRICT_FORMATS)
-    with audited("MERGE", "validated tables"):
-        concurrently(spark, partial(_validate, warehouse), partial(_audit, warehouse, caller))
-    with audited("MERGE", "curated tables"):
-        policies, claims = warehouse.read(validated.POLICIES), warehouse.read(validated.CLAIMS)
-        curated.upsert_all(warehouse, policies, claims, run)
+    warehouse, run = audit.AuditedWarehouse(spark, output_dir, caller), Run.now()
+    load_waiting_files(warehouse, landing_dir, existing_dir, *STRICT_FORMATS)
+    _validate(warehouse)
+    policies, claims = warehouse.read(validated.POLICIES), warehouse.read(validated.CLAIMS)
+    curated.upsert_all(warehouse, policies, claims, run)
     concurrently(
         spark,
         partial(integrity.verify_curated, warehouse),
@@ -48,23 +44,9 @@ def curate_files(
 
 
 def publish(warehouse: Warehouse, as_of: date) -> None:
-    """Store both flat views and the eight KPIs as they follow from the stored tables."""
-    customers, addresses, agents, policies, claims = curated.read_all(warehouse)
-    judged = warehouse.read(validated.POLICIES)
-    definitions = {
-        views.POLICIES_FULL: partial(views.policies_full, policies, customers, addresses, agents),
-        views.CLAIMS_FULL: partial(views.claims_full, claims, customers, policies, agents),
-        "kpi_agent_contact_quality": partial(kpis.agent_contact_quality, judged),
-        "kpi_policy_validation_by_state": partial(kpis.policy_validation_by_state, judged),
-        "kpi_policy_claim_matching": partial(kpis.policy_claim_matching, claims, judged),
-        "kpi_city_premium_benchmark": partial(kpis.city_premium_benchmark, policies, addresses),
-        "kpi_top_cities_claim_severity": partial(
-            kpis.top_cities_claim_severity, claims, policies, addresses
-        ),
-        "kpi_cross_sell_penetration": partial(kpis.cross_sell_penetration, policies),
-        "kpi_onboarding_attachment": partial(kpis.onboarding_attachment, policies, claims, as_of),
-        "kpi_policy_only_claim_only": partial(kpis.policy_only_claim_only, policies, claims),
-    }
+    """Store copies of both flat views and the eight KPIs, for tools that only read files."""
+    portfolio = Portfolio.stored_in(warehouse)
+    definitions = portfolio.views() | portfolio.kpis(as_of)
 
     def store(name: str) -> None:
         warehouse.table(name).replace(definitions[name]())
@@ -86,11 +68,3 @@ def _take_new_rows(warehouse: Warehouse, raw_table: str, handle: BatchHandler) -
     rows = warehouse.table(raw_table).read_stream()
     checkpoint = warehouse.checkpoint(f"{raw_table}_to_validated")
     for_each_batch(rows, checkpoint, handle, interval=None).awaitTermination()
-
-
-def _audit(warehouse: Warehouse, caller: audit.Caller) -> None:
-    """Log each raw table once per state, so that a run which loads nothing logs nothing."""
-    for name in (file_format.table for file_format in STRICT_FORMATS):
-        table = warehouse.table(name)
-        run = Run.now(f"{name}-{len(table.batch_ids())}")
-        audit.record_loads(warehouse, {name: table.read()}, caller, run)

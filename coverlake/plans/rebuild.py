@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverlake.governance.audit import NIGHT_LOADER, AuditedWarehouse, Caller
 from coverlake.layers import gold, silver, views
 from coverlake.quality import integrity, raw_checks, silver_checks
 from coverlake.runtime import Run, concurrently
@@ -13,14 +14,18 @@ from coverlake.storage import Warehouse
 
 
 def rebuild_gold(
-    spark: SparkSession, landing_dir: str, output_dir: str, existing_dir: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    existing_dir: str | None = None,
+    caller: Caller = NIGHT_LOADER,
 ) -> DataFrame:
     """Load the waiting files, then rebuild silver, gold and their reports from all raw rows.
 
     ``existing_dir`` may hold raw tables to start from. Files load once and all other tables are
     replaced whole, so the rebuild can be repeated or resumed at will. Returns ``policy_overview``.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = AuditedWarehouse(spark, output_dir, caller)
     raw = load_waiting_files(warehouse, landing_dir, existing_dir, *TOLERANT_FORMATS)
     concurrently(spark, partial(_build, warehouse, *raw), partial(_report_raw, warehouse, *raw))
     return policy_overview(warehouse)

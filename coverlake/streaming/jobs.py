@@ -7,9 +7,9 @@ running instead, call the ``start_*`` functions, which poll every five minutes.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverlake.governance.audit import AuditedWarehouse
 from coverlake.layers import gold, silver, views
 from coverlake.sources.inputs import stream_input
-from coverlake.storage import Warehouse
 from coverlake.streaming import to_curated, to_gold
 
 
@@ -17,7 +17,8 @@ def stream_silver_policies(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean newly landed policy rows and append them to the silver table."""
-    warehouse, raw = Warehouse(spark, output_dir), stream_input(spark, input_dir, "raw_policies")
+    warehouse = AuditedWarehouse(spark, output_dir)
+    raw = stream_input(spark, input_dir, "raw_policies")
     to_gold.start_silver_policies(warehouse, raw, interval=None).awaitTermination()
     return warehouse.read(silver.POLICIES).select(*silver.POLICY_COLUMNS)
 
@@ -26,7 +27,8 @@ def stream_silver_claims(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean newly landed claim rows and append them to the silver table."""
-    warehouse, raw = Warehouse(spark, output_dir), stream_input(spark, input_dir, "raw_claims")
+    warehouse = AuditedWarehouse(spark, output_dir)
+    raw = stream_input(spark, input_dir, "raw_claims")
     to_gold.start_silver_claims(warehouse, raw, interval=None).awaitTermination()
     return warehouse.read(silver.CLAIMS).select(*silver.CLAIM_COLUMNS)
 
@@ -35,7 +37,7 @@ def stream_gold_policy_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring gold customers, addresses, agents and policies up to date; show them per policy."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = AuditedWarehouse(spark, output_dir)
     stream_silver_policies(spark, input_dir, warehouse.root)
     to_gold.start_gold_policy_tables(warehouse, interval=None).awaitTermination()
     entities = (gold.POLICIES, gold.CUSTOMERS, gold.ADDRESSES, gold.AGENTS)
@@ -48,7 +50,7 @@ def stream_gold_claims(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the gold claims up to date; the newest version of a claim wins."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = AuditedWarehouse(spark, output_dir)
     stream_silver_claims(spark, input_dir, warehouse.root)
     to_gold.start_gold_claims(warehouse, interval=None).awaitTermination()
     return warehouse.read(gold.CLAIMS.table).select(*gold.CLAIMS.columns)
@@ -58,7 +60,7 @@ def stream_raw_to_curated(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the validated and curated tables up to date; show each policy with its claim totals."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = AuditedWarehouse(spark, output_dir)
     raw = (stream_input(spark, input_dir, name) for name in ("raw_policies", "raw_claim_documents"))
     to_curated.start_raw_to_curated(warehouse, *raw, interval=None).awaitTermination()
     return to_curated.policy_overview(warehouse)

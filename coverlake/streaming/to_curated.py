@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverlake.layers import curated, validated, views
+from coverlake.governance.audit import NIGHT_LOADER, AuditedWarehouse, Caller
+from coverlake.layers import curated, validated, versions, views
 from coverlake.layers.entity import Entity
 from coverlake.operators.dedup import latest_per_key
-from coverlake.runtime import Run, concurrently, materialize
+from coverlake.runtime import Run, concurrently
 from coverlake.sources import loader
 from coverlake.sources.formats import STRICT_FORMATS
 from coverlake.sources.intake import load_waiting_files
@@ -25,13 +26,14 @@ def watch_files_to_curated(
     output_dir: str,
     existing_dir: str | None = None,
     interval: str | None = EVERY_FIVE_MINUTES,
+    caller: Caller = NIGHT_LOADER,
 ) -> list[StreamingQuery]:
     """Keep the raw, validated and curated tables current from the folders of ``landing_dir``.
 
     ``existing_dir`` may hold raw tables to start from. Returns the queries: running, or finished
     if ``interval`` is ``None``.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = AuditedWarehouse(spark, output_dir, caller)
     load_waiting_files(warehouse, landing_dir, existing_dir, *STRICT_FORMATS)
     raw = (warehouse.table(file_format.table).read_stream() for file_format in STRICT_FORMATS)
     curating = start_raw_to_curated(warehouse, *raw, interval=interval)
@@ -51,7 +53,7 @@ def start_raw_to_curated(
     documents: DataFrame,
     interval: str | None = EVERY_FIVE_MINUTES,
 ) -> StreamingQuery:
-    """Start keeping the validated and curated tables current from two streams of whole loads.
+    """Start keeping the validated and curated tables current from two streams of raw rows.
 
     Both streams feed one query, so that every batch can write the tables in dependency order.
     """
@@ -76,20 +78,37 @@ def policy_overview(warehouse: Warehouse) -> DataFrame:
 def take_loads(
     warehouse: Warehouse, raw_policies: DataFrame, documents: DataFrame, run: Run
 ) -> None:
-    """Validate and curate any number of whole loads as if they had come one by one, oldest first.
+    """Validate and curate any rows, as if whole loads had come one by one, oldest first.
 
-    Judging each key once per load does that in a single pass: the validated tables take a key's
-    newest verdict, and the curated tables its newest valid one.
+    Each key is judged once per load, and these versions are kept. The validated tables take a key's
+    newest verdict. The curated rows that the new versions bear on are chosen from all versions.
     """
-    spark, flat = warehouse.spark, validated.flatten(documents)
-    policies, claims, *_ = concurrently(
+    spark = warehouse.spark
+    policy_versions, claim_versions = map(warehouse.table, (versions.POLICIES, versions.CLAIMS))
+    with validated.flattened_once(documents) as flat:
+        concurrently(
+            spark,
+            partial(policy_versions.append, validated.policies(raw_policies, _PER_LOAD), run.id),
+            partial(claim_versions.append, validated.claims(flat, _PER_LOAD), run.id),
+            partial(validated.quarantine_policies, warehouse, raw_policies, run),
+            partial(validated.quarantine_claims, warehouse, flat, run),
+        )
+    new_policies, new_claims = policy_versions.read_batch(run.id), claim_versions.read_batch(run.id)
+    policies, claims, _ = concurrently(
         spark,
-        partial(materialize, validated.policies(raw_policies, _PER_LOAD)),
-        partial(materialize, validated.claims(flat, _PER_LOAD)),
-        partial(validated.quarantine_policies, warehouse, raw_policies, run),
-        partial(validated.quarantine_claims, warehouse, flat, run),
+        partial(versions.with_lifetimes, policy_versions.read(), new_policies, "policy_number"),
+        partial(versions.with_lifetimes, claim_versions.read(), new_claims, "claim_id"),
+        partial(_validate, warehouse, new_policies, new_claims, run),
+    )
+    _curate_parties(warehouse, policy_versions.read(), policies, run)
+    concurrently(
+        spark,
+        partial(_curate_records, warehouse, curated.POLICIES, policies, run),
+        partial(_curate_records, warehouse, curated.CLAIMS, claims, run),
     )
 
+
+def _validate(warehouse: Warehouse, policies: DataFrame, claims: DataFrame, run: Run) -> None:
     newest_policies = latest_per_key(policies, ["policy_number"])
     validated.upsert(warehouse, validated.POLICIES, newest_policies, run)
     # A small batch only scans the stored policies for the ones it names; it doesn't shuffle them.
@@ -98,15 +117,26 @@ def take_loads(
     newest_claims = validated.match_policies(latest_per_key(claims, ["claim_id"]), known)
     validated.upsert(warehouse, validated.CLAIMS, newest_claims, run)
 
-    def curate(entity: Entity, judged: DataFrame) -> None:
-        curated.upsert(warehouse, entity, judged, run, ignore_older_loads=True)
 
-    def curate_newest_valid(entity: Entity, judged: DataFrame) -> None:
-        curate(entity, latest_per_key(curated.valid_only(judged), [entity.key]))
+def _curate_parties(warehouse: Warehouse, history: DataFrame, changed: DataFrame, run: Run) -> None:
+    """Choose again for everyone whom a version of the ``changed`` policies names."""
+    related = versions.sharing_a_party(history, changed, ["customer_id", "agent_id"])
+    candidates = versions.standing(versions.with_lifetimes(history, related, "policy_number"))
+    withdrawn = _withdrawn(changed)
 
-    concurrently(spark, *(partial(curate, party, policies) for party in curated.PARTIES))
-    concurrently(
-        spark,
-        partial(curate_newest_valid, curated.POLICIES, policies),
-        partial(curate_newest_valid, curated.CLAIMS, claims),
-    )
+    def curate(party: Entity) -> None:
+        own = candidates.join(changed.select(party.key).distinct(), party.key, "left_semi")
+        curated.upsert(warehouse, party, own, run, withdrawn)
+
+    concurrently(warehouse.spark, *(partial(curate, party) for party in curated.PARTIES))
+
+
+def _curate_records(warehouse: Warehouse, entity: Entity, changed: DataFrame, run: Run) -> None:
+    newest_valid = latest_per_key(curated.valid_only(versions.standing(changed)), [entity.key])
+    curated.upsert(warehouse, entity, newest_valid, run, _withdrawn(changed))
+
+
+def _withdrawn(changed: DataFrame) -> DataFrame | None:
+    """The versions that were curated before the rest of their load came, if there are any."""
+    overruled = versions.overruled(changed)
+    return None if overruled.isEmpty() else overruled

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coverlake.governance.audit import NIGHT_LOADER, AuditedWarehouse, Caller
 from coverlake.layers import gold, silver, views
 from coverlake.layers.appends import append_unseen
 from coverlake.runtime import Run, concurrently, no_rows
@@ -31,13 +32,14 @@ def watch_files_to_gold(
     output_dir: str,
     existing_dir: str | None = None,
     interval: str | None = EVERY_FIVE_MINUTES,
+    caller: Caller = NIGHT_LOADER,
 ) -> list[StreamingQuery]:
     """Keep all tables current from the ``policies`` and ``claims`` folders of ``landing_dir``.
 
     ``existing_dir`` may hold raw tables to start from. Policies and claims flow independently of
     each other. Returns the six queries: running, or finished if ``interval`` is ``None``.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = AuditedWarehouse(spark, output_dir, caller)
 
     def flow(file_format: FileFormat, to_silver: _Start, to_gold: _Start) -> list[StreamingQuery]:
         adopt_existing(warehouse, existing_dir, file_format)

@@ -107,6 +107,8 @@ def tables() -> dict[str, list]:
         "region_role_mapping": [
             *product(["ODD_ROLE"], ["", "EAST", "EAST"], [None]),
             *product(["WIDE_ROLE"], ["ALL", "ALL", "East"], [None]),
+            ("EASTERN_ROLE", "East", None),
+            ("BLIND_ROLE", "Nowhere", None),
         ],
         "audit_log": [
             {"log_id": -1},

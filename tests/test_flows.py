@@ -103,11 +103,16 @@ def test_curation_resumes_logs_its_failure_and_takes_increments(
     assert values(warehouse.read(validated.CLAIM_QUARANTINE), "reason") == ["MISSING_CLAIM_ID"]
     assert sum(name.startswith("kpi_") for name in warehouse.table_names()) == 8
     log = warehouse.read(audit.AUDIT_LOG).where("executed_by = 'OPS'")
-    assert values(log, "log_id", "target_table", "rows_affected", "error_message") == [
-        (1, "raw_policies", 2, None),
-        (2, "raw_claim_documents", 4, None),
-        (3, "curated tables", None, "OSError: simulated stop"),
-        (4, "raw_claim_documents", 5, None),
+    assert values(log, "log_id") == list(range(1, log.count() + 1))
+    notable = log.where("operation = 'LOAD' OR target_table = 'curated_policies'")
+    assert values(notable, "target_table", "rows_affected", "error_message") == [
+        ("curated_policies", None, "OSError: simulated stop"),
+        ("curated_policies", 2, None),
+        ("raw_claim_documents", 1, None),
+        ("raw_claim_documents", 4, None),
+        ("raw_claim_documents", 5, None),
+        ("raw_policies", 1, None),
+        ("raw_policies", 2, None),
     ]
 
     in_role = "--mapping-dir", inputs, "--role-name", "WESTERN"
@@ -118,12 +123,24 @@ def test_curation_resumes_logs_its_failure_and_takes_increments(
 def test_streams_take_over_from_a_single_load(run, landing, warehouse):
     assert {row[0] for row in run("files", landing)} == {"claims/new.json", "policies/new.csv"}
     [entry] = run("load", "policy-csv", landing / "policies", warehouse.root)
-    assert entry[4:] == ["LOADED", "1", "1", "3"]
+    assert entry[4:] == ["LOADED", "1", "1", "3", "BROKEN_QUOTE in line 3"]
     assert ["city", "1", "0", "0", "0.0", "1"] in run("profile", warehouse.root, "raw_policies")
     run("watch", "gold", landing, warehouse.root, "--once")
     assert values(policy_overview(warehouse), "policy_number", "claim_count") == [("P2", 1)]
 
 
+def test_a_role_sees_current_views_and_kpis_after_streaming_alone(run, inputs, landing, warehouse):
+    in_role = "--mapping-dir", inputs, "--role-name", "WESTERN"
+    figures = """
+        SELECT (SELECT count(*) FROM policies_full), (SELECT count(*) FROM claims_full), claim_count
+        FROM kpi_policy_claim_matching
+    """
+    for claims in ("1", "2"):
+        run("watch", "curated", landing, warehouse.root, "--once")
+        assert run("sql", warehouse.root, figures, *in_role) == [["1", claims, claims]]
+        land(landing / "claims" / "b.json", [claim_json(claim_id="K9", policy_number="P2")])
+
+
 def test_watching_ends_with_the_error_of_a_failed_stream(
     spark, run, landing, warehouse, stop_before_writing
 ):

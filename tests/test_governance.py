@@ -1,12 +1,17 @@
 """What single logins and roles see. All logins and personal data are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.errors import PySparkException
 
 from coverlake.analytics import jobs as analytics
+from coverlake.analytics.live import Portfolio
 from coverlake.governance import catalog
 from coverlake.governance import jobs as governance
 from coverlake.layers import gold
 from coverlake.layers.derived import Layers
+from coverlake.period import AS_OF
 from coverlake.runtime import Run
 from coverlake.storage import Warehouse
 from tests.rows import claim, policy, values, write_inputs
@@ -65,9 +70,9 @@ def tables_for(spark, inputs):
 )
 def test_a_login_sees_its_rows_of_the_five_tables(tables_for, user_name, keys, contacts):
     tables = tables_for(user_name)
-    seen = (" ".join(values(tables[entity.table], entity.key)) for entity in gold.ENTITIES)
+    seen = (" ".join(values(tables[entity.table](), entity.key)) for entity in gold.ENTITIES)
     assert ", ".join(seen) == keys
-    assert set(values(tables[gold.CUSTOMERS.table], "ssn", "email", "phone")) == contacts
+    assert set(values(tables[gold.CUSTOMERS.table](), "ssn", "email", "phone")) == contacts
 
 
 @pytest.mark.parametrize(
@@ -88,3 +93,43 @@ def test_masks_leave_the_contact_kpi_unchanged(spark, input_dir):
     assert values(masked.drop("role_name")) == values(
         analytics.kpi_agent_contact_quality(spark, input_dir)
     )
+
+
+def test_a_role_has_the_kpis_of_just_the_rows_that_it_sees(spark, input_dir, warehouse):
+    listing = governance.live_kpis_by_role(spark, input_dir, warehouse.root).collect()
+    whole, eastern = Portfolio.stored_in(warehouse), "agency_region = 'East'"
+    policies = whole.policies.join(whole.policies_full().where(eastern), "policy_number", "semi")
+    claims = whole.claims.join(whole.claims_full().where(eastern), "claim_id", "semi")
+    visible = replace(whole, policies=policies, claims=claims, judged=whole.judged.where(eastern))
+    for name, kpi in visible.kpis(AS_OF).items():
+        expected = kpi()
+        own = [row for row in listing if row[:2] == ("EASTERN_ROLE", name)]
+        found = [tuple(row[column] for column in expected.columns) for row in own]
+        assert own and sorted(found, key=repr) == sorted(values(expected), key=repr)
+    blind = [row for row in listing if row.role_name == "BLIND_ROLE"]
+    assert [(row.kpi, row.claim_count, row.unmatched_paid, row.match_share) for row in blind] == [
+        ("kpi_policy_claim_matching", 0, 0, None)
+    ]
+
+
+def test_a_statement_can_query_the_offered_tables_and_nothing_else(spark, inputs, tmp_path):
+    session, path = catalog.reader_session(spark), f"{inputs}/raw_policies.parquet"
+    offered = {"numbers": lambda: session.range(3)}
+    allowed = "WITH n AS (FROM numbers) SELECT * FROM n WHERE id IN (VALUES 2 UNION SELECT 7)"
+    assert values(catalog.run_sql(session, offered, allowed), "id") == [2]
+
+    spark.read.parquet(path).createOrReplaceGlobalTempView("numbers")
+    for statement in (
+        f"SELECT ssn FROM parquet.`{path}`",
+        "SELECT (SELECT max(ssn) FROM global_temp.numbers) FROM numbers",
+        "WITH hidden AS (FROM IDENTIFIER('global_temp.' || 'numbers')) FROM hidden",
+        f"CREATE TEMPORARY VIEW raw USING parquet OPTIONS (path '{path}')",
+        f"WITH n AS (FROM numbers) INSERT OVERWRITE DIRECTORY '{tmp_path}/out' USING csv FROM n",
+        "SET spark.sql.runSQLOnFiles = true",
+        "EXECUTE IMMEDIATE 'SELECT 1'",
+        "SELECT reflect('java.lang.System', 'getenv', 'HOME')",
+        "SELECT TRANSFORM(id) USING 'cat' AS line FROM numbers",
+    ):
+        with pytest.raises((PermissionError, PySparkException)):
+            catalog.run_sql(session, offered, statement)
+    assert not (tmp_path / "out").exists()

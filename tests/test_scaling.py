@@ -11,10 +11,11 @@ from coverlake.governance import logins
 from coverlake.layers import curated, gold, silver, validated
 from coverlake.operators.dedup import latest_per_key
 from coverlake.operators.joins import lookup
-from coverlake.operators.merge import MergeRule, upserted_rows
+from coverlake.operators.merge import MergeRule
 from coverlake.quality import profiling, silver_checks
 from coverlake.session import with_job_settings
 from coverlake.sources.inputs import read_input
+from coverlake.storage import Table
 from tests.rows import frame, policy
 
 
@@ -55,10 +56,13 @@ def test_a_load_time_filter_reaches_the_files(raw_policies):
     assert "GreaterThanOrEqual(_loaded_at" in plan(gold.POLICIES.rows(recent))
 
 
-def test_an_upsert_reads_only_the_stored_columns_that_its_rule_consults(cluster, raw_policies):
-    rule = MergeRule("policy_number", keep=["customer_id"], ignore_older=["_loaded_at"])
-    text = plan(upserted_rows(raw_policies, frame(cluster, "raw_policies", [policy()]), rule))
-    assert "struct<policy_number:string,customer_id:string,_loaded_at:timestamp_ntz>" in text
+def test_reading_an_upserted_table_is_one_scan(cluster, tmp_path):
+    table = Table(cluster, str(tmp_path))
+    for number in ("P1", "P2"):
+        rows = frame(cluster, "raw_policies", [policy(policy_number=number)])
+        table.upsert(rows, MergeRule("policy_number"), number)
+    text = plan(table.read())
+    assert text.count("FileScan") == 1 and "Join" not in text and "Exchange" not in text
 
 
 def test_all_checks_of_a_table_share_one_scan(raw_policies):
@@ -80,9 +84,15 @@ def test_governed_reads_are_equi_joins_even_if_nothing_can_be_broadcast(
         logins.visible_policies(policies, read_input(cluster, input_dir, "user_role_mapping"))
     )
     assert "Broadcast" not in text and "Cartesian" not in text
+    groupings = [line for line in text.splitlines() if "Aggregate" in line]
+    assert groupings and not any("annual_premium" in line for line in groupings)
+    assert text.count("Exchange") <= 5
 
 
 def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(cluster):
+    # These rows stand for a table of gigabytes, so a partition counts as large that much sooner.
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        cluster.conf.set(f"spark.sql.adaptive.{size}", "8m")
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("key")
     load = F.sha2(F.hex("id"), 512).alias("load")
     rows = cluster.range(900_000, numPartitions=16).select(key, load)

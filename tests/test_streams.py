@@ -1,13 +1,19 @@
 """A stream's result doesn't depend on batch sizes, the order of arrival or restarts."""
 
+from random import Random
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from coverlake import plain_sql
 from coverlake.jobs import JOBS
 from coverlake.layers import curated, gold, silver, validated
 from coverlake.layers import jobs as layers
+from coverlake.runtime import Run
+from coverlake.session import MAX_BATCH_BYTES
+from coverlake.storage import Warehouse
 from coverlake.streaming import jobs as streaming
 from coverlake.streaming.to_curated import watch_files_to_curated
 from coverlake.streaming.to_gold import claim_overview, watch_files_to_gold
@@ -17,6 +23,8 @@ from tests.rows import (
     append_input,
     claim,
     claim_json,
+    document,
+    frame,
     land,
     load_time,
     policy,
@@ -51,6 +59,37 @@ def test_loads_out_of_order_and_a_stop_give_the_batch_result(
     assert_equals_sql(result, plain_sql.statements()[name], input_dir)
 
 
+def test_curated_tables_end_as_after_whole_loads_however_the_rows_are_batched(spark, tmp_path):
+    draw, policies, documents = Random(5), [], []
+    for row in range(150):
+        load, amount = draw.randint(1, 3), draw.choice([str(row + 1), "-1"])
+        own = {key: str(draw.randrange(40)) for key in ("policy_number", "customer_id", "agent_id")}
+        start, address = f"2025-01-0{draw.randint(1, 3)}", draw.choice([None, str(row)])
+        changes = dict(own, annual_premium=amount, effective_date=start, address=address)
+        policies.append(policy(load, row, **changes))
+        documents.append(document(load, row, claim_id=str(draw.randrange(40)), total_paid=amount))
+
+    by_load = Warehouse(spark, str(tmp_path / "by load"))
+    raw = frame(spark, "raw_policies", policies)
+    flat = validated.flatten(frame(spark, "raw_claim_documents", documents))
+    for run in (Run.at(load_time(load)) for load in (1, 2, 3)):
+        so_far = F.col("_loaded_at") <= run.stamp
+        judged = validated.policies(raw.where(so_far)), validated.claims(flat.where(so_far))
+        curated.upsert_all(by_load, *judged, run)
+
+    for part in (slice(50, 100), slice(100, 150), slice(50)):
+        append_input(tmp_path, "raw_policies", policies[part])
+        append_input(tmp_path, "raw_claim_documents", documents[part])
+    session, streamed = spark.newSession(), Warehouse(spark, str(tmp_path / "streamed"))
+    session.conf.set(MAX_BATCH_BYTES, "1")
+    streaming.stream_raw_to_curated(session, str(tmp_path), streamed.root)
+    assert streamed.table(curated.POLICIES.table).version() == 3
+    for entity in curated.ENTITIES:
+        found, expected = (side.read(entity.table) for side in (streamed, by_load))
+        columns = *entity.columns, "_row_number"
+        assert values(found, *columns) == values(expected, *columns)
+
+
 def test_an_upsert_keeps_created_at_and_an_idle_run_writes_nothing(spark, tmp_path, warehouse):
     def stream(*rows: dict) -> list[tuple]:
         if rows:
