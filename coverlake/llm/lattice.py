@@ -4,6 +4,7 @@ After Kudo, "Subword regularization" (ACL 2018): pieces are independent, and the
 word is the sum over all its segmentations, which a forward recursion adds up in log space.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,6 +15,9 @@ from sentencepiece import SentencePieceProcessor
 WORD_START, TEXT_END = b" ", b"\n"
 _NO_PIECE = -1
 
+# A longer section, such as a megabyte of one letter, would take too many steps one after another.
+LONGEST_SECTION = 1024
+
 
 class Vocabulary(NamedTuple):
     """Pieces as a trie over bytes, with the natural logarithms of their probabilities.
@@ -73,7 +77,8 @@ class Lattice:
     """The segmentations of the non-empty spellings ``data[offsets[i]:offsets[i + 1]]``.
 
     Where no piece crosses a position, the lattice falls into independent sections. The recursion
-    goes through all sections side by side, a byte at a time.
+    goes through all sections side by side, a byte at a time. A very long section counts as several
+    in ``expected_counts``; its probability is exact all the same.
     """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray):
@@ -87,6 +92,10 @@ class Lattice:
             self._pieces[starts + length, length - 1] = pieces
             reach[starts] = starts + length
         stops = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(1, len(data) + 1)) + 1
+        sections = np.column_stack([np.append(0, stops[:-1]), stops])
+        self._long_sections = sections[np.diff(stops, prepend=0) > LONGEST_SECTION]
+        breaks = (np.arange(*ends, LONGEST_SECTION)[1:] for ends in self._long_sections)
+        stops = np.sort(np.concatenate([stops, *breaks]))
         sizes = np.diff(stops, prepend=0)
         longest_first = np.argsort(-sizes)
         self._starts, self._stops = (stops - sizes)[longest_first], stops
@@ -100,8 +109,13 @@ class Lattice:
 
     def log_marginals(self) -> np.ndarray:
         """The natural logarithm of each spelling's probability."""
+        totals = self._forward[self._stops]
+        for ends in self._long_sections:
+            first, after = np.searchsorted(self._stops, ends, side="right")
+            totals[first:after] = 0
+            totals[first] = self._across(*ends)
         first_sections = np.searchsorted(self._stops, self._offsets[:-1], side="right")
-        return np.add.reduceat(self._forward[self._stops], first_sections)
+        return np.add.reduceat(totals, first_sections)
 
     def expected_counts(self, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used, if each spelling has so many ``occurrences``."""
@@ -128,6 +142,26 @@ class Lattice:
         inner += self._forward[ends - np.arange(1, len(inner) + 1)[:, None]]
         return ends, pieces, paths
 
+    def _across(self, start: int, stop: int) -> float:
+        """The log probability of one long section, worked out in stretches side by side.
+
+        The recursion is linear, so a stretch is a matrix from the last forward values before it to
+        its own last ones.
+        """
+        width = np.flatnonzero(self._pieces[start + 1 : stop + 1].max(axis=0) != _NO_PIECE)[-1] + 1
+        length = math.isqrt(stop - start)
+        unchanged = np.where(np.eye(width), 0.0, -np.inf)
+        stretches = np.tile(unchanged, (len(range(start, stop, length)), 1, 1))
+        for depth in range(1, length + 1):
+            weights = self._weights[self._pieces[start + depth : stop + 1 : length, :width]]
+            going = stretches[: len(weights)]
+            reached = np.logaddexp.reduce(going + weights[:, :, None], axis=1, keepdims=True)
+            going[:] = np.concatenate([reached, going[:, :-1]], axis=1)
+        last_values = unchanged[0]
+        for stretch in stretches:
+            last_values = np.logaddexp.reduce(stretch + last_values, axis=1)
+        return last_values[0]
+
 
 def _matches(
     vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray

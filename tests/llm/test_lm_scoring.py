@@ -54,6 +54,13 @@ def test_marginals_and_expected_counts_sum_over_all_segmentations():
     assert lattice.expected_counts(occurrences) == pytest.approx(counts)
 
 
+def test_long_sections_keep_their_exact_probability(monkeypatch):
+    spellings = bytes_of(pa.array([b" " + b"ab" * 400, b" ab", b" bb" + b"ab" * 9 + b"bababa"]))
+    whole = Lattice(VOCABULARY, *spellings).log_marginals()
+    monkeypatch.setattr("coverlake.llm.lattice.LONGEST_SECTION", 4)
+    assert Lattice(VOCABULARY, *spellings).log_marginals() == pytest.approx(whole, rel=1e-12)
+
+
 def test_the_job_on_the_sample(spark, sample_dir, sample_rows):
     texts = {row[0]: row[1] for row in sample_rows}
     held_out = {i for i in texts if zlib.crc32(str(i).encode()) % 7 == 2}
