@@ -54,7 +54,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    """A few ``rows`` from the driver, such as file names, as a table whose size Spark knows."""
+    """A few local ``rows``, such as file names, as a table whose size Spark knows."""
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)

@@ -9,7 +9,7 @@
 * ``ADOPTED`` for a file whose rows came with a raw table that the warehouse took over,
 * ``ALREADY_LOADED`` for a landing of such a file.
 
-Only file names pass through the driver. Lines are read and parsed once, and never shuffled.
+Only file names are collected. Lines are read and parsed once, and never shuffled.
 """
 
 import re
