@@ -108,13 +108,15 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     """A manifest: each document's size, checksum, shard and slot, and its shard with one more."""
     text = F.coalesce("text", F.lit(""))
-    records = read_input(spark, input_dir, "documents").select(
+    return assign_shards(read_input(spark, input_dir, "documents"), SHARDS).select(
         "doc_id",
         (F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of("doc_id", SHARDS + 1).alias("grown_shard"),
     )
-    return assign_shards(records, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
 def rendered_chats(spark: SparkSession, input_dir: str) -> DataFrame:
