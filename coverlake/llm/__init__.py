@@ -3,4 +3,8 @@
 Each operator is a module that takes and returns DataFrames, and ``jobs`` applies them to a folder
 of input tables. Documents need the columns ``doc_id`` and ``text``. Nothing else in the library
 depends on this package.
+
+For all operators, an empty table gives an empty result, and a text of any length is used whole.
+Other columns may have any name; they pass through, unless a result column has the same name. Each
+operator says what becomes of nulls, empty texts, ties and repeated rows.
 """

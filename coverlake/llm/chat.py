@@ -9,7 +9,8 @@ remaining conversations are rendered. All of it runs as Spark's own expressions.
 Rows have ``conv_id``, ``turn``, ``role`` and ``text``. Only the order of the turn numbers matters.
 Null turns come first, turns that tie are ordered by their content, and repeated rows count once.
 Roles are trimmed and put in lower case; a missing role is ``unknown`` and a null text is empty.
-Rows without a ``conv_id`` belong to no conversation and are left out. Other columns are ignored.
+Rows without a ``conv_id`` belong to no conversation and are left out. Other columns are ignored,
+and no rows give none.
 """
 
 from dataclasses import dataclass

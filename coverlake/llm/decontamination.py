@@ -7,7 +7,8 @@ All of it runs as Spark's own expressions.
 
 Words are runs of digits, letters A-Z in any case, and characters beyond ASCII. A window is
 ``window_words`` consecutive words of an item, or all words of a shorter item. Null texts and
-texts without words match nothing. Repeated rows get the same result each.
+texts without words match nothing, and so does an empty benchmark. Ids may be null, repeated rows
+get the same result each, and no rows give none.
 """
 
 import math

@@ -57,7 +57,8 @@ class EmbeddingDedup:
         ``n_links`` counts the other rows that it is linked to directly, repeated rows included.
         ``component_id`` is the least id that links lead to, its own included, and ``kept`` says
         whether that is its own. Rows are linked to nothing if the label is null, or the vector is
-        null, zero, or has a component that is null or not finite. Other columns are ignored.
+        null, zero, or has a component that is null or not finite. A null id names a group only if
+        the group has no other. Other columns are ignored, and no rows give none.
         """
         identity = F.when(_is_comparable(), digest(F.col("label"), F.col("embedding")))
         rows = vectors.select("vec_id", "label", "embedding", identity.alias("identity"))

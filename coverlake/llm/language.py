@@ -69,6 +69,7 @@ class LanguageModel:
         The score is the mean probability of that language over the text's windows, weighted by
         their letters. A text that is null or has no letter is ``und`` with the score 0, and so is
         every text if no language was learned. Of languages that tie, the first by name wins.
+        Repeated rows get the same result each, and no rows give none.
         """
         rows = packed(docs, found=self._prediction(docs))
         return unpacked(rows, lang_pred=F.col("found.lang"), score=F.col("found.score"))

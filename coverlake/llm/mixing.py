@@ -97,7 +97,8 @@ def mix_sources(
     gives its target, rounded to a word.
 
     Null is a source like any other. Null and blank texts have no words and are never taken.
-    Repeated rows count as documents of their own. The same rows and ``seed`` give the same mix.
+    Repeated rows count as documents of their own, and a long text fills as many blocks as it needs.
+    The same rows and ``seed`` give the same mix in any order, and no rows give an empty one.
     """
     sizes = docs.select(row_key(docs).alias("key"), "source", word_count("text").alias("size"))
     sized = staged(sizes.groupBy(*sizes.columns).agg(F.count("*").alias("copies")))

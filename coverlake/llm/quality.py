@@ -71,6 +71,7 @@ class QualityModel:
         """Every row with a ``score`` from 0 to 1, replacing a column of that name.
 
         Only ``text`` goes into it. Null and blank texts have no features and share one score.
+        Repeated rows get the same score each, and no rows give none.
         """
         shared = docs.sparkSession.sparkContext.broadcast(tuple(self.classifier))
 

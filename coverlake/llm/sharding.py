@@ -47,9 +47,10 @@ def shard_of(doc_id: Column | str, shards: int) -> Column:
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Every row with its ``shard``, and its ``slot`` there: a shuffled place, gapless from 0.
 
-    Rows with one id, repeated rows too, share a shard and have slots of their own. Columns that
-    are already called ``shard`` or ``slot`` are replaced. Slots are counted over keys alone and in
-    stretches, so no task holds a whole shard, and the rows themselves are shuffled once.
+    Rows with one id, null ids and repeated rows too, share a shard and have slots of their own. No
+    value is changed, but columns that are already called ``shard`` or ``slot`` are replaced. No
+    rows give none. Slots are counted over keys alone and in stretches, so no task holds a whole
+    shard, and the rows themselves are shuffled once.
     """
     key = row_key(docs)
     copies = docs.select(key.alias("key")).groupBy("key").agg(F.count("*").alias("copies"))

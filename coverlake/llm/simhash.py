@@ -51,7 +51,8 @@ class SimHash:
         """Per row: ``doc_id``, ``fingerprint``, and ``component_id``, the least id it is linked to.
 
         Links count directly or through other documents, and a document counts itself. Repeated
-        rows get repeated results. A null id names a group only if the group has no other.
+        rows get repeated results, and no rows none. A null id names a group only if the group has
+        no other. Other columns are ignored.
         """
         first_id = F.col("first.key.doc_id").alias("component_id")
         rows, groups = self._grouped(docs)
@@ -59,7 +60,7 @@ class SimHash:
         return rows.join(groups, "node").select("key.doc_id", fingerprint, first_id)
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
-        """One unchanged row of each group: that with the least id."""
+        """One unchanged row of each group: that with the least id, then the least text hash."""
         _, groups = self._grouped(docs)
         return unpacked(with_rows(groups.select("first.key").distinct(), docs, text_key()))
 

@@ -52,7 +52,8 @@ class SubstringDedup:
         """Every row with ``n_words``, ``n_removed``, the ``removed_spans`` and the ``kept_text``.
 
         The kept words are joined by single spaces. A null text has no words, and nothing is removed
-        from a text that is shorter than a window. Columns with these names are replaced.
+        from a text that is shorter than a window. Ids may be null or repeated. Columns with these
+        names are replaced, and no rows give none.
         """
         texts = docs.select(text_key().alias("key"), "text", F.lit(1).cast("long").alias("copies"))
         found = self._repeats(texts).groupBy("key")
