@@ -52,8 +52,12 @@ def with_job_settings(spark: SparkSession) -> SparkSession:
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Into how many buckets a keyed table is hashed when it is written whole: one for each core."""
-    return int(spark.conf.get(BUCKETS, None) or spark.sparkContext.defaultParallelism)
+    """Into how many buckets a keyed table is hashed when it is written whole.
+
+    By default as many as the shuffle partitions, if the session has sized those, or else the cores.
+    """
+    stated = spark.conf.get(BUCKETS, None) or spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(stated or spark.sparkContext.defaultParallelism)
 
 
 def max_batch_bytes(spark: SparkSession) -> int:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from coverlake.layers import validated
+from coverlake.runtime import Run
 from coverlake.schemas import LINEAGE
 from coverlake.sources import formats, intake, landing, loader
 from coverlake.sources.binary_formats import AVRO, ORC, PARQUET
 from coverlake.sources.claim_documents import describe_documents
 from coverlake.storage import Warehouse
-from tests.rows import POLICY_HEADER, claim_json, frame, land, policy, policy_csv, values
+from tests.rows import POLICY_HEADER, claim_json, document, frame, land, policy, policy_csv, values
 
 MONDAY, TUESDAY = datetime(2026, 3, 30, 8, 0, 1), datetime(2026, 3, 31, 8)
 POLICY_LINES = [
@@ -370,6 +371,14 @@ def test_no_json_load_loses_a_huge_or_deep_document_or_a_digit(spark, folder, tm
     ]
 
 
+def test_a_huge_revision_replaces_the_older_claim(spark, warehouse):
+    versions = [document(1), document(2, status="Closed", notes="n" * 21_000_000)]
+    documents = frame(spark, "raw_claim_documents", versions)
+    validated.take_claims(warehouse, documents, frame(spark, "raw_policies", []), Run.now())
+    assert values(warehouse.read(validated.CLAIMS), "status") == ["CLOSED"]
+    assert warehouse.read(validated.CLAIM_QUARANTINE).isEmpty()
+
+
 def test_xml_declares_entities_minds_case_and_holds_no_markup(warehouse, folder, tmp_path):
     declared = '<!DOCTYPE claims [<!ELEMENT claims ANY><!ENTITY id "K1">]>'
     ids = "<CLAIM_ID>x</CLAIM_ID><claim_id>&id;</claim_id>"

@@ -14,9 +14,11 @@ from coverlake.operators.joins import lookup
 from coverlake.operators.merge import MergeRule
 from coverlake.quality import profiling, silver_checks
 from coverlake.session import with_job_settings
+from coverlake.sources import landing
+from coverlake.sources.formats import POLICY_CSV_STRICT
 from coverlake.sources.inputs import read_input
 from coverlake.storage import Table
-from tests.rows import frame, policy
+from tests.rows import POLICY_HEADER, frame, land, load_time, policy, policy_csv
 
 
 def plan(rows: DataFrame) -> str:
@@ -76,6 +78,14 @@ def test_a_document_is_parsed_once(cluster, input_dir):
     assert plan(curated.CLAIMS.rows(validated.claims(flat))).count("parseJson") == 1
 
 
+def test_landed_lines_are_numbered_without_being_shuffled(cluster, tmp_path):
+    land(tmp_path / "a.csv", [POLICY_HEADER, policy_csv()])
+    files = [landing.LandedFile(load_time(1), "a.csv", (tmp_path / "a.csv").as_uri(), 1)]
+    lines = POLICY_CSV_STRICT.parser(landing.read_text(cluster, files, whole=False))
+    text = plan(landing.with_places(lines, files))
+    assert text.count("FileScan") == text.count("Exchange") == text.count("BroadcastExchange") == 1
+
+
 def test_governed_reads_are_equi_joins_even_if_nothing_can_be_broadcast(
     cluster, input_dir, raw_policies
 ):
