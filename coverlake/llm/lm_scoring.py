@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coverlake.llm.common.batches import Words, bytes_of, lists_of, offsets_of, slices
@@ -52,10 +52,11 @@ def score_documents(
         fitted = vocabulary.reweighted(_expected_counts(known, fitted))
 
     answers = lists.drop("count").join(_with_log_marginals(words, fitted), "word").drop("word")
-    texts = blocks.select(F.col("block").alias("id"), "docs", "codes")
+    tasks = blocks.select(F.zeroifnull(F.max(_packing_task())) + 1).first()[0]
+    texts = _by_block(blocks.select("block", "docs", "codes"), tasks)
     doc_type = blocks.schema["docs"].dataType.elementType.simpleString()
     sums = f"doc {doc_type}, n_known long, log_counts double, log_marginal double"
-    scored = texts.groupBy("id").cogroup(answers.groupBy("block")).applyInArrow(_add_up, sums)
+    scored = texts.cogroup(_by_block(answers, tasks)).applyInArrow(_add_up, sums)
     base = F.col("log_counts") - F.col("doc.n_tokens") * math.log10(total + distinct + 1)
     return scored.select(
         "doc.*",
@@ -79,6 +80,17 @@ def _blocks(docs: DataFrame, learn_from: Column) -> DataFrame:
     return staged(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
+def _packing_task() -> Column:
+    """The partition in which a block was packed, which is in the upper bits of its id."""
+    return F.shiftright("block", 33).cast("int")
+
+
+def _by_block(rows: DataFrame, tasks: int) -> GroupedData:
+    """Blocks are too few to spread evenly by a hash, so they are dealt out as they were packed."""
+    placed = rows.withColumns({"task": _packing_task(), "id": F.col("block")}).drop("block")
+    return placed.repartitionById(tasks, "task").groupBy("task", "id")
+
+
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", BLOCK_BYTES):
         words = Words.of(pc.ascii_lower(batch["text"]))
