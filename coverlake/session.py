@@ -11,14 +11,16 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Parsing a file costs far more than opening it, so tasks are balanced by bytes, not by files.
+OPEN_COST_BYTES = 256 << 10
+
 JOB_SETTINGS = {
     # Split a large join partition that is twice the usual size, even at the price of a shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort when every partition of one side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
-    # Parsing a file costs far more than opening it, so tasks are balanced by bytes, not by files.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
     # Let a small increment that is cached merge its partitions like any other result.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

@@ -1,11 +1,9 @@
 """The input folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.schemas import INPUT_SCHEMAS
-from coverlake.session import with_job_settings
+from coverlake.session import OPEN_COST_BYTES, with_job_settings
 from coverlake.storage.files import FileSystem, file_stream
 
 
@@ -18,8 +16,8 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Like ``read_input``, for work that costs far more per row than reading it.
 
-    Parquet splits only between row groups, so a table with fewer of them than there are cores
-    would leave cores idle, in however many files. Spark deals such a table out anew, by its size.
+    Spark plans tasks by bytes, but Parquet splits only between row groups. If a table has fewer of
+    those than tasks, in however many files, its rows are dealt out so that no task stays idle.
     """
     rows = read_input(spark, input_dir, name)
     return _spread(rows, rows.inputFiles())
@@ -36,6 +34,9 @@ def stream_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 def _spread(rows: DataFrame, files: list[str]) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    further_groups = (FileSystem(spark, file).row_groups(file) - 1 for file in files)
-    has_enough = any(found >= cores for found in accumulate(further_groups, initial=len(files)))
-    return rows if has_enough else rows.hint("rebalance")
+    if len(files) >= cores:
+        return rows
+    layouts = [FileSystem(spark, file).parquet_layout(file) for file in files]
+    size, row_groups = (sum(layout[part] for layout in layouts) for part in (0, 1))
+    tasks = min(cores, size // OPEN_COST_BYTES)
+    return rows.repartition(tasks) if tasks > row_groups else rows

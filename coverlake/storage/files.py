@@ -73,12 +73,12 @@ class FileSystem:
         """``path`` from the root of its file system, without scheme and authority."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()
 
-    def row_groups(self, uri: str) -> int:
-        """The number of row groups of the Parquet file at ``uri``."""
+    def parquet_layout(self, uri: str) -> tuple[int, int]:
+        """The number of bytes and of row groups of the Parquet file at ``uri``."""
         parquet, path = self._jvm.org.apache.parquet.hadoop, self._path(self._jvm.java.net.URI(uri))
         file = parquet.util.HadoopInputFile.fromPath(path, self._system.getConf())
         with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return reader.getRowGroups().size()
+            return file.getLength(), reader.getRowGroups().size()
 
     def make_folder(self, path: str) -> None:
         """Create ``path`` and its parents unless they exist."""
