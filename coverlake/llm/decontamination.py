@@ -23,8 +23,8 @@ from coverlake.llm.common import spans
 from coverlake.llm.common.rows import packed, text_key, unpacked
 from coverlake.llm.common.stages import staged
 
-# All ASCII characters but digits and letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All ASCII characters but digits and letters. Java matches such a list faster than its ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 # What a word, an item id and a whole window take in a broadcast row at most, besides their text.
