@@ -15,17 +15,20 @@ and no rows give none.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlake.llm.common.rows import digest
-from coverlake.llm.common.running import with_total_before
 from coverlake.llm.common.spans import or_no_spans, span
 from coverlake.llm.common.stages import staged
 
-# A conversation is hashed and rendered in parts of so many turn numbers, however long it is.
+# A conversation is hashed and rendered in parts of about so many turns, however long it is.
 PART_TURNS = 1024
 
+# What names a part, and orders those of a conversation.
+_PLACE = ["conv_id", "from_turn", "slice"]
+_HALVES = ("high", "low")
+
 
 @dataclass(frozen=True)
 class Template:
@@ -55,23 +58,28 @@ def format_chats(
 ) -> DataFrame:
     """The maximal conversations, rendered.
 
-    There is a row for each ``conv_id`` and ``part``, which is the turn number divided by
-    ``part_turns``. It has ``n_turns``, ``n_copies`` as in ``maximal_conversations``, the ``text``,
-    and as ``loss_spans`` the characters that the trained role wrote, with their closing markers.
+    There is a row for each ``conv_id`` and ``part``, counted from 0. A part covers ``part_turns``
+    turn numbers; where ties would make it larger than that, each number has parts of its own. It
+    has ``n_turns``, ``n_copies`` as in ``maximal_conversations``, the ``text``, and as
+    ``loss_spans`` the characters that the trained role wrote, with their closing markers.
     """
-    turn = F.struct(
-        "turn",
-        "content",
-        template.header(F.col("role")).alias("header"),
-        template.body(F.col("text")).alias("body"),
-        (F.col("role") == template.trained_role).alias("is_trained"),
-    )
-    parts = _turns(log, part_turns).groupBy("conv_id", "part")
-    gathered = parts.agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+
+    def rendered(turn: Column) -> Column:
+        return F.struct(
+            turn["turn"].alias("turn"),
+            digest(turn["role"], turn["text"]).alias("content"),
+            template.header(turn["role"]).alias("header"),
+            template.body(turn["text"]).alias("body"),
+            (turn["role"] == template.trained_role).alias("is_trained"),
+        )
+
+    turns = _placed_turns(log, part_turns)
+    parts = _hashed_parts(turns)
+    kept = staged(parts.select(*_PLACE, "part").join(_maximal(parts), "conv_id"))
+    distinct = F.collect_set(F.struct("turn", "role", "text")).alias("turns")
+    gathered = turns.groupBy(*_PLACE).agg(distinct).join(kept, _PLACE)
     lines = F.transform("turns", lambda one: F.concat(one["header"], one["body"], F.lit("\n")))
-    hashed = _hashed_turns(log, part_turns)
-    kept = hashed.select("conv_id", "part").distinct().join(_maximal(hashed), "conv_id")
-    return gathered.join(kept, ["conv_id", "part"]).select(
+    return gathered.withColumn("turns", F.sort_array(F.transform("turns", rendered))).select(
         "conv_id",
         "part",
         F.size("turns").alias("n_turns"),
@@ -86,44 +94,89 @@ def maximal_conversations(log: DataFrame, part_turns: int = PART_TURNS) -> DataF
 
     Of equal conversations, that with the least id stands for all ``n_copies``.
     """
-    return _maximal(_hashed_turns(log, part_turns))
+    return _maximal(_hashed_parts(_placed_turns(log, part_turns)))
 
 
-def _turns(log: DataFrame, part_turns: int) -> DataFrame:
+def _placed_turns(log: DataFrame, part_turns: int) -> DataFrame:
+    """Each turn with the hash of its ``content`` and the place of its part.
+
+    Turns that tie are ordered by that hash, so ranges of it slice them evenly and in order.
+    """
     role = F.coalesce(F.nullif(F.lower(F.trim("role")), F.lit("")), F.lit("unknown"))
     text = F.coalesce("text", F.lit(""))
-    return log.where("conv_id is not null").select(
+    turns = log.where("conv_id is not null").select(
         "conv_id",
-        F.expr(f"greatest(turn, 0) div {part_turns}").alias("part"),
+        F.expr(f"greatest(turn, 0) div {part_turns} * {part_turns}").alias("from_turn"),
         "turn",
         digest(role, text).alias("content"),
         role.alias("role"),
         text.alias("text"),
     )
+    slices = F.col("slices")
+    own_number = F.when(slices.isNotNull(), F.coalesce("turn", F.lit(-(1 << 63))))
+    hash_share = F.shiftright("content.high", 11) / float(1 << 53) + 0.5
+    return turns.join(_overfull(turns, part_turns), ["conv_id", "from_turn"], "left").withColumns(
+        {
+            "from_turn": own_number.otherwise(F.col("from_turn")),
+            "slice": F.when(slices > 1, F.floor(hash_share * slices)).otherwise(0),
+        }
+    )
+
 
+def _overfull(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The ranges of numbers with over ``part_turns`` turns, and the ``slices`` that a tie needs."""
+    key = ["conv_id", "from_turn"]
+    # Counting rows reads no text, and nearly always shows that no range can be overfull.
+    crowded = staged(turns.groupBy(*key).count().where(F.col("count") > part_turns))
+    suspects = turns.join(crowded, key, "left_semi")
+    ties = suspects.groupBy(*key, "turn").agg(F.count_distinct("content").alias("tied"))
+    slices = F.when(F.sum("tied") > part_turns, F.ceil(F.max("tied") / part_turns))
+    return staged(ties.groupBy(*key).agg(slices.alias("slices")).where("slices is not null"))
 
-def _in_order() -> dict:
-    return {"group": "conv_id", "stretch": F.col("part"), "order": ["turn", "content"]}
 
+def _hashed_parts(turns: DataFrame) -> DataFrame:
+    """Each ``part`` with the ``hashes`` of its conversation before each turn and after the last."""
 
-def _hashed_turns(log: DataFrame, part_turns: int) -> DataFrame:
-    """Each turn with the halves ``high`` and ``low`` of the hash of its position and content."""
-    turns = _turns(log, part_turns).drop("role", "text").distinct()
-    numbered = with_total_before(staged(turns), "position", F.lit(1), **_in_order())
-    step = digest(F.col("position"), F.col("content"))
-    return staged(numbered.withColumns({half: step[half] for half in ("high", "low")}))
+    def joined(one: Column, other: Column) -> Column:
+        return F.struct(*(one[half].bitwiseXOR(other[half]).alias(half) for half in _HALVES))
+
+    def rolled(hashes: Column, step: Column) -> Column:
+        return F.array_append(hashes, joined(F.element_at(hashes, -1), step))
+
+    contents = F.sort_array(F.collect_set(F.struct("turn", "content")))["content"]
+    parts = staged(turns.groupBy(*_PLACE).agg(contents.alias("contents")))
+    numbered = _with_earlier(parts, part=F.sum(F.lit(1)), position=F.sum(F.size("contents")))
+    steps = F.transform("contents", lambda content, i: digest(F.col("position") + i, content))
+    no_turns = F.struct(*(F.lit(0).cast("long").alias(half) for half in _HALVES))
+    whole = F.aggregate("steps", no_turns, joined)
+    carried = _with_earlier(
+        numbered.withColumn("steps", steps), **{half: F.bit_xor(whole[half]) for half in _HALVES}
+    )
+    hashes = F.aggregate("steps", F.array(F.struct(*_HALVES)), rolled)
+    return carried.select(*_PLACE, "part", hashes.alias("hashes"))
+
+
+def _with_earlier(parts: DataFrame, **totals: Column) -> DataFrame:
+    """``parts`` with the aggregates ``totals`` over the earlier parts of their conversation.
+
+    They are 0 for a first part, so the table that is joined has rows only for long conversations.
+    """
+    in_order = Window.partitionBy("conv_id").orderBy(*_PLACE)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    columns = (total.over(earlier).alias(name) for name, total in totals.items())
+    carried = parts.join(staged(parts.select(*_PLACE, *columns).dropna()), _PLACE, "left")
+    return carried.withColumns({name: F.zeroifnull(name) for name in totals})
 
 
-def _maximal(hashed: DataFrame) -> DataFrame:
-    prefixes, by_xor = hashed, {"total": F.bit_xor, "add": lambda a, b: a.bitwiseXOR(b)}
-    for half in ("high", "low"):
-        prefixes = with_total_before(prefixes, half, F.col(half), **by_xor, **_in_order())
+def _maximal(parts: DataFrame) -> DataFrame:
+    before_turns = F.slice("hashes", 1, F.size("hashes") - 1)
+    prefixes = parts.select(F.explode_outer(before_turns).alias("hash")).distinct()
     return (
-        hashed.groupBy("conv_id")
-        .agg(F.bit_xor("high").alias("high"), F.bit_xor("low").alias("low"))
-        .groupBy("high", "low")
+        parts.groupBy("conv_id")
+        .agg(F.max_by(F.element_at("hashes", -1), "part").alias("hash"))
+        .groupBy("hash")
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(prefixes.select("high", "low").distinct(), ["high", "low"], "left_anti")
+        .join(prefixes, "hash", "left_anti")
         .select("conv_id", "n_copies")
     )
 

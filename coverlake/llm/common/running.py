@@ -1,7 +1,6 @@
 """Running totals over groups that are too large for one task."""
 
-import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,27 +14,24 @@ def with_total_before(
     group: str,
     stretch: Column,
     order: Sequence[Column | str],
-    total: Callable[[Column], Column] = F.sum,
-    add: Callable[[Column, Column], Column] = operator.add,
 ) -> DataFrame:
     """``rows`` with the total of ``value`` over the earlier rows of their group; 0 for the first.
 
     A group is ordered by ``stretch``, then by ``order``. No task sees more of it than the rows of
-    one stretch, or one total for each stretch. ``total`` and ``add`` are the same operation as an
-    aggregate and between two columns. ``rows`` are read twice.
+    one stretch, or one total for each stretch. ``rows`` are read twice.
     """
 
     def before(amount: Column, window: Window) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(total(amount).over(earlier))
+        return F.zeroifnull(F.sum(amount).over(earlier))
 
     placed = rows.withColumn("_place", F.struct(F.col(group).alias("of"), stretch.alias("at")))
     stretches = Window.partitionBy("_place.of").orderBy("_place.at")
     carried = (
         placed.groupBy("_place")
-        .agg(total(value).alias("_carry"))
+        .agg(F.sum(value).alias("_carry"))
         .withColumn("_carry", before(F.col("_carry"), stretches))
     )
     within = before(value, Window.partitionBy("_place").orderBy(*order))
-    totalled = placed.join(carried, "_place").withColumn(name, add(F.col("_carry"), within))
+    totalled = placed.join(carried, "_place").withColumn(name, F.col("_carry") + within)
     return totalled.drop("_place", "_carry")

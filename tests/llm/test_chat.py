@@ -69,5 +69,19 @@ def test_odd_rows(spark):
     assert tied[:4] == (4, 0, 2, 2)
 
 
+def test_a_conversation_whose_turn_numbers_tie_is_cut_into_bounded_parts(spark):
+    numbers = [None] * 150 + [0] * 300 + [1, 1, 2, 45]
+    chat = [(turn, "user", f"question {i}") for i, turn in enumerate(numbers)]
+    logged = {1: chat[:-1], 2: chat * 2, 3: chat, 4: [(0, "user", "again"), (1, "user", "x")] * 99}
+    log = spark.createDataFrame([(i, *turn) for i in logged for turn in logged[i]], SCHEMA)
+    *parts, repeated = sorted(format_chats(log, part_turns=20).collect())
+    whole, _ = sorted(format_chats(log, part_turns=1000).collect())
+
+    assert [(*row[:2], row.n_copies) for row in parts] == [(2, i, 2) for i in range(len(parts))]
+    assert max(row.n_turns for row in parts) <= 40
+    assert "".join(row.text for row in parts) == whole.text
+    assert (whole.n_turns, repeated[:4]) == (len(chat), (4, 0, 2, 1))
+
+
 def test_no_turns(spark):
     assert format_chats(spark.createDataFrame([], SCHEMA)).isEmpty()
