@@ -141,9 +141,14 @@ def passed_over(spark: SparkSession, folder: str) -> DataFrame | None:
     )
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of a ``LandedFile`` for each file that is in ``folder`` now."""
+    return _described(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``landed_at`` and the stored ``size_bytes`` of each landing in ``folder``."""
-    files = _described(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
+    files = list_files(spark, folder)
     return files.groupBy("file_name", "landed_at").agg(F.sum("size").alias("size_bytes"))
 
 

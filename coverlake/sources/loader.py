@@ -9,9 +9,11 @@
 * ``ADOPTED`` for a file whose rows came with a raw table that the warehouse took over,
 * ``ALREADY_LOADED`` for a landing of such a file.
 
+An unreadable or empty file is tried again when it lands anew, even if that is in the same place.
 Only file names are collected. Lines are read and parsed once, and never shuffled.
 """
 
+import hashlib
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -31,7 +33,7 @@ from coverlake.sources.binary_formats import BinaryFormat
 from coverlake.sources.formats import FileFormat, Reading
 from coverlake.sources.landing import LandedFile
 from coverlake.storage import Table, Warehouse
-from coverlake.streaming.batches import EVERY_FIVE_MINUTES, for_each_batch
+from coverlake.streaming.batches import EVERY_FIVE_MINUTES, batch_counts, for_each_batch
 
 HISTORY = "load_history"
 REJECTED_LINES = "load_rejected_lines"
@@ -65,18 +67,25 @@ def watch_files(
 ) -> StreamingQuery:
     """Start loading the files of ``folder`` as they land. Files seen before aren't read again.
 
-    Hidden files start no load; they are put on record now, and with each later load.
+    Hidden files, and files that were mended in place, start no load. They are looked for now, and
+    with each later load.
     """
+    checkpoint = warehouse.checkpoint(f"{file_format.stage}_to_{file_format.table}")
+    begun, finished = batch_counts(warehouse.spark, checkpoint)
+    # An unfinished batch may have stored rows that the history lacks, so it has to go first.
+    was_interrupted = begun > finished
 
     def load_batch(listing: DataFrame, run: Run) -> None:
         for number, files in enumerate(landing.deliveries(listing)):
             load_delivery(warehouse, files, file_format, f"{run.id}-{number}")
-        if interval:
+        if interval or was_interrupted:
+            _load_mended(warehouse, folder, file_format)
             _record_passed_over(warehouse, folder, file_format)
 
-    _record_passed_over(warehouse, folder, file_format)
-    checkpoint = warehouse.checkpoint(f"{file_format.stage}_to_{file_format.table}")
     listings = landing.watch_folder(warehouse.spark, folder)
+    if finished and not was_interrupted:
+        _load_mended(warehouse, folder, file_format)
+    _record_passed_over(warehouse, folder, file_format)
     return for_each_batch(listings, checkpoint, load_batch, interval)
 
 
@@ -286,6 +295,28 @@ def _earlier_entries(history: Table, files: Sequence[LandedFile], file_format: F
     return named.select(*_LANDING, "outcome").collect()
 
 
+def _load_mended(warehouse: Warehouse, folder: str, file_format: Format) -> None:
+    """Load the newer landings of names that have only failed so far. A stream takes a path once.
+
+    Each name is a delivery of its own, whose id stays the same until its outcome is on record.
+    """
+    entries = warehouse.table(HISTORY).read_or_empty(HISTORY_SCHEMA)
+    for name, label in _labels(file_format).items():
+        entries = entries.where(F.col(name) == label)
+    has_failed = F.bool_and(F.col("outcome").isin("UNREADABLE", "EMPTY")).alias("has_failed")
+    tries = entries.groupBy("file_name").agg(F.max("landed_at").alias("failed_at"), has_failed)
+    failed = tries.where("has_failed")
+    if failed.isEmpty():
+        return
+    landed = landing.list_files(warehouse.spark, folder).join(failed, "file_name")
+    mended = landed.where("landed_at > failed_at").groupBy("file_name", "failed_at")
+    parts = F.sort_array(F.collect_list(F.struct(*LandedFile._fields)))
+    for name, failed_at, files in mended.agg(parts).collect():
+        attempt = f"{file_format.table}/{file_format.stage}/{name}/{failed_at}"
+        batch_id = f"mended-{hashlib.sha256(attempt.encode()).hexdigest()}"
+        load_delivery(warehouse, [LandedFile(*file) for file in files], file_format, batch_id)
+
+
 def _record_passed_over(warehouse: Warehouse, folder: str, file_format: Format) -> None:
     files = landing.passed_over(warehouse.spark, folder)
     if files is None:

@@ -3,10 +3,11 @@
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coverlake.runtime import Run
+from coverlake.storage.files import FileSystem
 
 EVERY_FIVE_MINUTES = "5 minutes"
 
@@ -36,6 +37,16 @@ def for_each_batch(
     return writer.start(queryName=checkpoint, checkpointLocation=checkpoint)
 
 
+def batch_counts(spark: SparkSession, checkpoint: str) -> tuple[int, int]:
+    """How many batches the stream with this ``checkpoint`` has begun, and how many finished."""
+    files = FileSystem(spark, checkpoint)
+
+    def count(log: str) -> int:
+        return max(map(int, files.names(f"{checkpoint}/{log}/[0-9]*")), default=-1) + 1
+
+    return count("offsets"), count("commits")
+
+
 def run_together(queries: Sequence[StreamingQuery]) -> None:
     """Wait until one of ``queries`` ends, stop the others, and raise the error if one failed."""
     while all(query.isActive for query in queries):

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from datetime import datetime
 
 import pytest
@@ -324,6 +325,34 @@ def test_binary_files_that_are_cut_or_do_not_fit_are_recorded(
     )
 
 
+def test_a_file_that_is_mended_in_place_loads_once_even_after_a_stop(
+    warehouse, folder, stop_before_writing
+):
+    def load() -> list[str]:
+        raw = loader.load_files(warehouse, str(folder), formats.POLICY_CSV_TOLERANT)
+        return values(raw, "policy_number")
+
+    land(folder / "cut.csv.gz", [POLICY_HEADER], MONDAY)
+    os.truncate(folder / "cut.csv.gz", 20)
+    os.utime(folder / "cut.csv.gz", (MONDAY.timestamp(),) * 2)
+    land(folder / "empty.csv", b"", MONDAY)
+    land(folder / "whole.csv", [POLICY_HEADER, "P1"], MONDAY)
+    assert load() == ["P1"]
+
+    for name, number in {"cut.csv.gz": "P2", "empty.csv": "P3", "whole.csv": "P4"}.items():
+        land(folder / name, [POLICY_HEADER, number], TUESDAY)
+    with stop_before_writing(loader.HISTORY):
+        load()
+    assert load() == load() == ["P1", "P2", "P3"]
+    assert values(warehouse.read(loader.HISTORY), "file_name", "outcome") == [
+        ("cut.csv.gz", "LOADED"),
+        ("cut.csv.gz", "UNREADABLE"),
+        ("empty.csv", "EMPTY"),
+        ("empty.csv", "LOADED"),
+        ("whole.csv", "LOADED"),
+    ]
+
+
 def test_an_empty_landing_area_works_for_every_format(warehouse, folder):
     assert intake.load_mixed_area(warehouse, str(folder)).isEmpty()
 
