@@ -26,6 +26,7 @@ from coverlake.llm.lattice import TEXT_END, WORD_START, Lattice, Vocabulary
 
 BLOCK_BYTES = 16 << 20
 _LATTICE_BYTES = 256 << 10
+_CODE = np.dtype(np.int32)
 
 
 def score_documents(
@@ -51,7 +52,9 @@ def score_documents(
     for _ in range(em_passes):
         fitted = vocabulary.reweighted(_expected_counts(known, fitted))
 
-    answers = lists.drop("count").join(_with_log_marginals(words, fitted), "word").drop("word")
+    # Written out, so that the shuffles by word are gone before those by block begin.
+    matched = lists.drop("count").join(_with_log_marginals(words, fitted), "word")
+    answers = staged(matched.drop("word"))
     tasks = blocks.select(F.zeroifnull(F.max(_packing_task())) + 1).first()[0]
     texts = _by_block(blocks.select("block", "docs", "codes"), tasks)
     doc_type = blocks.schema["docs"].dataType.elementType.simpleString()
@@ -104,13 +107,23 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "docs": lists_of(docs.to_struct_array(), [len(docs)]),
-                "codes": [zstandard.compress(codes.tobytes())],
+                "codes": [_compressed(codes)],
                 "word": lists_of(spelled, [len(spelled)]),
                 "count": lists_of(counts, [len(counts)]),
             }
         )
 
 
+def _compressed(codes: np.ndarray) -> bytes:
+    """All first bytes of the codes, then all second ones, and so on: the upper ones barely vary."""
+    return zstandard.compress(codes.view(np.uint8).reshape(-1, _CODE.itemsize).T.tobytes())
+
+
+def _decompressed(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(_CODE.itemsize, -1)
+    return planes.T.ravel().view(_CODE)
+
+
 def _expected_counts(words: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """How often each piece is expected in all ``words``. One row for each piece is collected."""
     shared = words.sparkSession.sparkContext.broadcast(tuple(vocabulary))
@@ -145,7 +158,7 @@ def _with_log_marginals(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
     """For each document of one block, the sums over its tokens."""
     docs = block["docs"][0].values
-    codes = np.frombuffer(zstandard.decompress(block["codes"][0].as_py()), np.int32)
+    codes = _decompressed(block["codes"][0].as_py())
     answers = answers.sort_by("code")
     counts = answers["count"].to_numpy()
     by_code = {
