@@ -4,6 +4,7 @@ import gzip
 import json
 import os
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -353,6 +354,17 @@ def test_a_file_that_is_mended_in_place_loads_once_even_after_a_stop(
     ]
 
 
+def test_a_mended_file_waits_for_the_load_that_was_stopped(warehouse, folder, stop_before_writing):
+    load = partial(loader.load_files, warehouse, str(folder), formats.POLICY_CSV_TOLERANT)
+    land(folder / "empty.csv", b"", MONDAY)
+    load()
+    land(folder / "new.csv", [POLICY_HEADER, "P1"], TUESDAY)
+    with stop_before_writing(loader.HISTORY):
+        load()
+    land(folder / "empty.csv", [POLICY_HEADER, "P2"], TUESDAY)
+    assert values(load(), "policy_number") == ["P1", "P2"]
+
+
 def test_an_empty_landing_area_works_for_every_format(warehouse, folder):
     assert intake.load_mixed_area(warehouse, str(folder)).isEmpty()
 
