@@ -6,17 +6,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from coverlake.schemas import INPUT_SCHEMAS
-
 
 def run_sql(statement: str, input_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``statement`` over the tables in ``input_dir``."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            path = Path(input_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(input_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.sql(statement)
         return list(result.columns), result.fetchall()
 
