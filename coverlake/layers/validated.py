@@ -114,13 +114,13 @@ def flatten(documents: DataFrame) -> DataFrame:
 
     The place of the loss comes from ``structured_address``. Unreadable JSON gives only nulls.
     """
-    return with_members(documents, "raw_data", claim_paths("structured_address")).drop(DEFECT)
+    return _with_claim_fields(documents).drop(DEFECT)
 
 
 def flattened_once(documents: DataFrame) -> AbstractContextManager[DataFrame]:
     """``flatten``, for several uses. Only documents that go to the quarantine keep ``raw_data``."""
     keyless_text = F.when(missing_claim_key().isNotNull(), F.col("raw_data").cast("string"))
-    return cached(flatten(documents).withColumn("raw_data", keyless_text))
+    return cached(_with_claim_fields(documents).withColumn("raw_data", keyless_text))
 
 
 def policies(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -155,8 +155,9 @@ def quarantine_policies(warehouse: Warehouse, raw: DataFrame, run: Run) -> None:
 
 
 def quarantine_claims(warehouse: Warehouse, flat: DataFrame, run: Run) -> None:
-    """Set aside the documents of ``flattened_once`` that lack a key, whole and with the reason."""
-    reasons = flat.select("raw_data", *LINEAGE, missing_claim_key().alias("reason"))
+    """Set aside the unreadable or keyless documents of ``flattened_once``, with the reason."""
+    reason = F.coalesce(DEFECT, missing_claim_key())
+    reasons = flat.select("raw_data", *LINEAGE, reason.alias("reason"))
     append_unseen(warehouse.table(CLAIM_QUARANTINE), reasons.where("reason IS NOT NULL"), run)
 
 
@@ -195,6 +196,10 @@ def with_first_lineage(stored: DataFrame) -> DataFrame:
     return stored.withColumns({name: F.col(first) for name, first in FIRST_LINEAGE.items()})
 
 
+def _with_claim_fields(documents: DataFrame) -> DataFrame:
+    return with_members(documents, "raw_data", claim_paths("structured_address"))
+
+
 @cache
 def _policy_expressions() -> tuple[list[Column], dict[str, Column], dict[str, Column]]:
     """The columns computed from a raw row, from the typed row, and from the six checks."""

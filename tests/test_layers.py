@@ -126,3 +126,18 @@ def test_the_change_feed_stores_whole_old_and_new_rows(spark, revised, warehouse
         ("new", None, 1200),
         ("spoilt", 1200, -1),
     ]
+
+
+def test_an_unreadable_document_is_quarantined_with_its_own_reason(spark, tmp_path, warehouse):
+    # Documents that are corrupted for this test.
+    too_deep = '{"claim_id": "K1", "notes": ' + "[" * 200_000 + "]" * 200_000 + "}"
+    texts = {1: too_deep, 2: '{"claim_id": "K1", "sta', 3: "{}", 4: None}
+    raw = [document(row=row) | {"raw_data": text} for row, text in texts.items()]
+    inputs = write_inputs(tmp_path / "inputs", {"raw_claim_documents": raw})
+    assert jobs.validated_claims(spark, inputs, warehouse.root).isEmpty()
+    assert values(warehouse.read(validated.CLAIM_QUARANTINE), "_row_number", "reason") == [
+        (1, "JSON_TOO_DEEP"),
+        (2, "BAD_JSON"),
+        (3, "MISSING_CLAIM_ID"),
+        (4, "MISSING_CLAIM_ID"),
+    ]
