@@ -6,9 +6,11 @@ most ``r // m`` bits of one of their ``m`` segments. So each segment has a table
 looks up the small Hamming ball around its own segment there, and the whole distance of every match
 is verified. No link is missed.
 
-Equal fingerprints are one entry, a crowded bucket is cut into pages, and a task passes on only
-enough links to connect what it found. Two segments of 32 bits keep the buckets nearly empty up to
-billions of documents.
+Equal fingerprints are one entry, and a task passes on only enough links to connect what it found.
+Two segments of 32 bits keep the buckets nearly empty up to billions of unrelated documents. A
+bucket that near copies crowd is indexed again: the bits outside its segment are folded by XOR into
+the number of a shelf. One changed bit changes one bit of that number, so a lookup visits just a
+Hamming ball of shelves, and a large bucket is neither compared in all pairs nor left to one task.
 """
 
 from collections.abc import Iterable, Iterator
@@ -30,6 +32,8 @@ BITS = 64
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_535
 _PAIRS_AT_ONCE = 1 << 20
+_BUCKET = ["segment", "bucket"]
+_SHELF = [*_BUCKET, "shelf"]
 
 
 @dataclass(frozen=True)
@@ -66,23 +70,25 @@ class SimHash:
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Enough links of ``node`` and ``neighbour`` to connect the distinct ``node`` values."""
+        return self.candidates(fingerprints).mapInArrow(self._verified, "node long, neighbour long")
+
+    def candidates(self, fingerprints: DataFrame) -> DataFrame:
+        """Each ``node`` with the ``matches`` of its lookups, in pages of about ``page_size``."""
+        pages = F.ceil(F.count("*") / self.page_size)
         entries = fingerprints.select("node", self._buckets(radius=0))
-        crowded = staged(
-            entries.groupBy("segment", "bucket")
-            .agg(F.ceil(F.count("*") / self.page_size).alias("pages"))
-            .where("pages > 1")
-        )
-        page = F.pmod(F.xxhash64("node"), F.coalesce("pages", F.lit(1)))
+        sized = entries.groupBy(*_BUCKET).agg(F.ceil(F.log2(pages)).cast("int").alias("shelf_bits"))
+        crowded = staged(sized.where("shelf_bits > 0"))
+        shelved = _on_shelves(entries, crowded, radius=F.lit(0))
+        # A fold can be uneven, so a shelf may need several pages.
+        shelves = shelved.where("shelf_bits > 0").groupBy(*_SHELF).agg(pages.alias("pages"))
         tables = (
-            entries.join(crowded, ["segment", "bucket"], "left")
-            .groupBy("segment", "bucket", page)
+            shelved.join(staged(shelves.where("pages > 1")), _SHELF, "left")
+            .groupBy(*_SHELF, F.pmod(F.xxhash64("node"), F.coalesce("pages", F.lit(1))))
             .agg(F.collect_list("node").alias("matches"))
         )
         probes = fingerprints.select("node", self._buckets(self.max_distance // self.segments))
-        matched = probes.join(tables, ["segment", "bucket"]).where("matches != array(node)")
-        return matched.select("node", "matches").mapInArrow(
-            self._verified, "node long, neighbour long"
-        )
+        matched = _on_shelves(probes, crowded, radius=F.col("slack")).join(tables, _SHELF)
+        return matched.where("matches != array(node)").select("node", "matches")
 
     def _grouped(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each row's ``key`` and fingerprint, and for each fingerprint its group's ``first``."""
@@ -110,7 +116,8 @@ class SimHash:
     def _buckets(self, radius: int) -> Column:
         """A row for each ``segment`` and each ``bucket`` within ``radius`` bits of the node's own.
 
-        Of two fingerprints only one has to find the other, so greater buckets are left out.
+        Of the bits outside the segment, the ``rest``, a match may differ in ``slack`` at most. Of
+        two fingerprints only one has to find the other, so greater buckets are left out.
         """
 
         def mask(bits: Iterable[int]) -> Column:
@@ -127,11 +134,18 @@ class SimHash:
         def own(step: Column) -> Column:
             return F.col("node").bitwiseAND(step["own"])
 
-        def probe(step: Column) -> Column:
-            bucket = own(step).bitwiseXOR(step["flip"])
-            return F.struct(step["of"].alias("segment"), bucket.alias("bucket"))
+        def bucket(step: Column) -> Column:
+            return own(step).bitwiseXOR(step["flip"])
 
-        downward = F.filter(F.array(*ball), lambda step: probe(step)["bucket"] <= own(step))
+        def probe(step: Column) -> Column:
+            return F.struct(
+                step["of"].alias("segment"),
+                bucket(step).alias("bucket"),
+                F.col("node").bitwiseXOR(own(step)).alias("rest"),
+                (self.max_distance - F.bit_count(step["flip"])).alias("slack"),
+            )
+
+        downward = F.filter(F.array(*ball), lambda step: bucket(step) <= own(step))
         return F.inline(F.transform(downward, probe))
 
     def _verified(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,3 +157,31 @@ class SimHash:
                 near = np.bitwise_count((nodes ^ matches).view(np.uint64)) <= self.max_distance
                 links = spanning_links(nodes[near], matches[near])
                 yield pa.record_batch(list(links), ["node", "neighbour"])
+
+
+def _on_shelves(lookups: DataFrame, crowded: DataFrame, radius: Column) -> DataFrame:
+    """Each lookup once for each ``shelf`` within ``radius`` bits of its own.
+
+    A bucket that isn't ``crowded`` has only the shelf 0.
+    """
+    width, zero = F.col("shelf_bits"), F.lit(0).cast("long")
+
+    def bit(place: Column) -> Column:
+        return F.call_function("shiftleft", zero + 1, place)
+
+    def folded(so_far: Column, shift: Column) -> Column:
+        return so_far.bitwiseXOR(F.call_function("shiftrightunsigned", F.col("rest"), shift))
+
+    def widened(ball: Column, place: Column) -> Column:
+        inner = F.filter(ball, lambda flips: F.bit_count(flips) < radius)
+        return F.concat(ball, F.transform(inner, lambda flips: flips.bitwiseOR(bit(place))))
+
+    shifts = F.sequence(F.lit(0), F.lit(BITS - 1), width)
+    own = F.aggregate(shifts, zero, folded).bitwiseAND(bit(width) - 1)
+    ball = F.aggregate(F.sequence(F.lit(0), width - 1), F.array(zero), widened)
+    return (
+        lookups.join(crowded, _BUCKET, "left")
+        .withColumn("shelf", own)
+        .withColumn("flips", F.explode_outer(ball))
+        .withColumn("shelf", F.zeroifnull(F.col("shelf").bitwiseXOR(F.col("flips"))))
+    )

@@ -63,5 +63,25 @@ def test_links_end_exactly_at_the_distance(spark, distance, segments):
     }
 
 
+@pytest.mark.parametrize(("distance", "segments"), [(3, 2), (3, 4), (5, 3)])
+def test_a_crowded_bucket_loses_no_close_pair(spark, distance, segments):
+    draw = random.Random(segments)
+    centre = draw.getrandbits(64)
+    changes = (draw.sample(range(64), draw.randint(1, 4)) for _ in range(900))
+    prints = sorted({(centre ^ sum(1 << bit for bit in bits)) - 2**63 for bits in changes})
+    nodes = spark.createDataFrame([(value,) for value in prints], "node long")
+    simhash = SimHash(max_distance=distance, segments=segments, page_size=4)
+    pages = simhash.candidates(nodes).toArrow().to_pylist()
+    compared = {frozenset((page["node"], match)) for page in pages for match in page["matches"]}
+    assert compared >= {frozenset((prints[a], prints[b])) for a, b in close_pairs(prints, distance)}
+
+
+def test_a_crowded_bucket_is_not_compared_in_all_pairs(spark):
+    count = 4096
+    sharing_a_segment = spark.range(count).selectExpr("shiftleft(xxhash64(id), 32) AS node")
+    pages = SimHash(page_size=1).candidates(sharing_a_segment)
+    assert pages.selectExpr("sum(size(matches))").first()[0] < count**2 / 10
+
+
 def test_no_documents(spark):
     assert SimHash().groups(documents(spark, [])).isEmpty()
