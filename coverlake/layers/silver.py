@@ -106,12 +106,12 @@ def stamp(cleaned: DataFrame, run: Run) -> DataFrame:
 
 def refresh_policies(warehouse: Warehouse, raw: DataFrame, run: Run) -> DataFrame:
     """Replace the silver policy table with all of ``raw``, cleaned, and return it."""
-    return warehouse.store(POLICIES, stamp(clean_policies(raw), run))
+    return warehouse.store(POLICIES, stamp(clean_policies(raw), run), run.id)
 
 
 def refresh_claims(warehouse: Warehouse, raw: DataFrame, run: Run) -> DataFrame:
     """Replace the silver claim table with all of ``raw``, duplicates marked, and return it."""
-    return warehouse.store(CLAIMS, stamp(mark_duplicates(clean_claims(raw)), run))
+    return warehouse.store(CLAIMS, stamp(mark_duplicates(clean_claims(raw)), run), run.id)
 
 
 @cache

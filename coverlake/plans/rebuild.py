@@ -63,8 +63,8 @@ def _build(warehouse: Warehouse, raw_policies: DataFrame, raw_claims: DataFrame)
     concurrently(
         warehouse.spark,
         build_and_verify_gold,
-        partial(warehouse.store, gold.POLICY_QUARANTINE, gold.rejected_policies(policies)),
-        partial(warehouse.store, gold.CLAIM_QUARANTINE, gold.rejected_claims(claims)),
+        partial(warehouse.store, gold.POLICY_QUARANTINE, gold.rejected_policies(policies), run.id),
+        partial(warehouse.store, gold.CLAIM_QUARANTINE, gold.rejected_claims(claims), run.id),
         partial(_report_silver, warehouse, policies, claims),
     )
 

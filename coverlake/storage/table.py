@@ -139,6 +139,11 @@ class Table:
         typed = reader.schema(schema or self._schema(version))
         return typed.parquet(pattern, recursiveFileLookup=True)
 
+    @staticmethod
+    def written_by(batch_ids: list[str]) -> Column:
+        """Whether one of these writes stored a row. As a filter, this skips whole files."""
+        return F.col("_metadata.file_path").rlike(f"/batch-({'|'.join(batch_ids)})/")
+
     def replace(self, rows: DataFrame, batch_id: str | None = None, key: str | None = None) -> None:
         """Make ``rows`` the whole content of a new version. Name a ``key`` if upserts follow."""
         if not (batch_id and self.has_applied(batch_id)):

@@ -40,9 +40,9 @@ class Warehouse:
         """The current rows of the table ``name``."""
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, batch_id: str | None = None) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return them as stored."""
-        self.table(name).replace(rows)
+        self.table(name).replace(rows, batch_id)
         return self.read(name)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 Each step is a query with its own checkpoint, and the next step streams the table that it writes.
 An ``interval`` of ``None`` takes what is there now and stops. Stop the streams for a full
-refresh; started again, they carry on from the refreshed tables.
+refresh; started again, they carry on from the refreshed tables, without merging those rows again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -92,7 +92,10 @@ def start_gold_policy_tables(
         )
 
     layout = silver.clean_policies(no_rows(warehouse.spark, INPUT_SCHEMAS["raw_policies"]))
-    return _follow_silver(warehouse, silver.POLICIES, layout, upsert, interval)
+    entities = gold.CUSTOMERS, gold.ADDRESSES, gold.AGENTS, gold.POLICIES
+    targets = [*(entity.table for entity in entities), gold.POLICY_QUARANTINE]
+    is_due = ~_was_refreshed(warehouse, silver.POLICIES, targets)
+    return _follow_silver(warehouse, silver.POLICIES, layout, is_due, upsert, interval)
 
 
 def start_gold_claims(
@@ -110,7 +113,10 @@ def start_gold_claims(
         )
 
     layout = silver.clean_claims(no_rows(warehouse.spark, INPUT_SCHEMAS["raw_claims"]))
-    return _follow_silver(warehouse, silver.CLAIMS, layout, upsert, interval)
+    targets = [gold.CLAIMS.table, gold.CLAIM_QUARANTINE]
+    # A refresh leaves out the revisions that later loads brought, so those are still to be merged.
+    is_due = ~_was_refreshed(warehouse, silver.CLAIMS, targets) | F.col("is_duplicate")
+    return _follow_silver(warehouse, silver.CLAIMS, layout, is_due, upsert, interval)
 
 
 def claim_overview(warehouse: Warehouse) -> DataFrame:
@@ -146,10 +152,23 @@ def _start_silver(
     return for_each_batch(cleaned, warehouse.checkpoint(f"raw_to_{name}"), append, interval)
 
 
+def _was_refreshed(warehouse: Warehouse, name: str, targets: Sequence[str]) -> Column:
+    """Whether the run that wrote a row of the silver table ``name`` also wrote all ``targets``."""
+    source, tables = warehouse.table(name), [warehouse.table(target) for target in targets]
+    runs = [run for run in source.batch_ids() if all(table.has_applied(run) for table in tables)]
+    return source.written_by(runs) if runs else F.lit(False)
+
+
 def _follow_silver(
-    warehouse: Warehouse, name: str, layout: DataFrame, handle: BatchHandler, interval: str | None
+    warehouse: Warehouse,
+    name: str,
+    layout: DataFrame,
+    is_due: Column,
+    handle: BatchHandler,
+    interval: str | None,
 ) -> StreamingQuery:
     """Stream the silver table ``name``, which need not exist yet; ``layout`` has its columns."""
     table = warehouse.table(name)
     checkpoint = warehouse.checkpoint(f"{name}_v{table.version()}_to_gold")
-    return for_each_batch(table.read_stream(layout.schema), checkpoint, handle, interval)
+    due = table.read_stream(layout.schema).where(is_due)
+    return for_each_batch(due, checkpoint, handle, interval)

@@ -162,6 +162,26 @@ def test_streams_carry_on_after_a_rebuild(run, landing, warehouse):
     assert quarantined == ["b.json", "c.json", "new.json"]
 
 
+def test_streams_merge_only_what_a_rebuild_left_out(run, landing, warehouse):
+    revision = [claim_json(claim_id="K3", total_paid="7")]
+    land(landing / "claims" / "revision.json", revision, load_time(11))
+    run("rebuild", landing, warehouse.root)
+    run("watch", "gold", landing, warehouse.root, "--once")
+    *policy_tables, claims = gold.read_all(warehouse)
+    assert all(set(values(table, "updated_at")) == {None} for table in policy_tables)
+    assert values(claims.where("updated_at IS NOT NULL"), "claim_id", "total_paid") == [("K3", 7)]
+
+
+def test_streams_fill_the_tables_that_a_stopped_rebuild_did_not_reach(
+    run, landing, warehouse, stop_before_writing
+):
+    with stop_before_writing(gold.AGENTS.table):
+        run("rebuild", landing, warehouse.root)
+    run("watch", "gold", landing, warehouse.root, "--once")
+    agents = set(values(warehouse.read(gold.POLICIES.table), "agent_id"))
+    assert agents and agents <= set(values(warehouse.read(gold.AGENTS.table), "agent_id"))
+
+
 def test_single_jobs_take_only_their_own_options(run, inputs, capsys):
     assert run("run", "secured_agents", inputs, "--user-name", "ANNE") == []
     assert run("run", "gold_agents", inputs) == [["A1", "Test Agency", "East"]]
