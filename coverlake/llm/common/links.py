@@ -35,4 +35,5 @@ def with_group_minimum(nodes: DataFrame, links: DataFrame, column: str) -> DataF
         )
     )
     least = staged(members.groupBy("component").agg(F.min(column).alias(column)))
-    return members.drop(column).join(least, "component").drop("component")
+    # Most nodes are alone, so neither side is small, however well its files are compressed.
+    return members.drop(column).join(least.hint("merge"), "component").drop("component")

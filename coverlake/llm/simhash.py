@@ -87,7 +87,9 @@ class SimHash:
             .agg(F.collect_list("node").alias("matches"))
         )
         probes = fingerprints.select("node", self._buckets(self.max_distance // self.segments))
-        matched = _on_shelves(probes, crowded, radius=F.col("slack")).join(tables, _SHELF)
+        lookups = _on_shelves(probes, crowded, radius=F.col("slack"))
+        # Spark sizes the dozens of lookups of a fingerprint as one row, and would broadcast them.
+        matched = lookups.join(tables.hint("merge"), _SHELF)
         return matched.where("matches != array(node)").select("node", "matches")
 
     def _grouped(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:

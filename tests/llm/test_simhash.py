@@ -10,6 +10,7 @@ import xxhash
 from coverlake.llm import jobs
 from coverlake.llm.simhash import SimHash
 from tests.llm.corpus import counted, documents, least_connected, lower, prose, words
+from tests.test_scaling import plan
 
 
 def fingerprint(text: str | None) -> int:
@@ -83,5 +84,11 @@ def test_a_crowded_bucket_is_not_compared_in_all_pairs(spark):
     assert pages.selectExpr("sum(size(matches))").first()[0] < count**2 / 10
 
 
+def test_the_lookups_of_few_fingerprints_are_not_broadcast(spark):
+    nodes = spark.range(1000).selectExpr("xxhash64(id) AS node")
+    joins = [line for line in plan(SimHash().candidates(nodes)).splitlines() if "Inner" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 def test_no_documents(spark):
     assert SimHash().groups(documents(spark, [])).isEmpty()
