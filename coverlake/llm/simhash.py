@@ -61,7 +61,7 @@ class SimHash:
         first_id = F.col("first.key.doc_id").alias("component_id")
         rows, groups = self._grouped(docs)
         fingerprint = F.col("node").alias("fingerprint")
-        return rows.join(groups, "node").select("key.doc_id", fingerprint, first_id)
+        return rows.join(groups.hint("merge"), "node").select("key.doc_id", fingerprint, first_id)
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """One unchanged row of each group: that with the least id, then the least text hash."""

@@ -90,5 +90,9 @@ def test_the_lookups_of_few_fingerprints_are_not_broadcast(spark):
     assert joins and not any("Broadcast" in line for line in joins)
 
 
+def test_documents_meet_their_groups_without_a_broadcast(spark, sample_rows):
+    assert "Broadcast" not in plan(SimHash().groups(documents(spark, sample_rows[:20])))
+
+
 def test_no_documents(spark):
     assert SimHash().groups(documents(spark, [])).isEmpty()
