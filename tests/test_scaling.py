@@ -86,6 +86,15 @@ def test_landed_lines_are_numbered_without_being_shuffled(cluster, tmp_path):
     assert text.count("FileScan") == text.count("Exchange") == text.count("BroadcastExchange") == 1
 
 
+def test_a_large_delivery_is_read_in_bounded_tasks_even_by_one_core(cluster, tmp_path):
+    cluster.conf.set("spark.sql.files.minPartitionNum", "1")
+    land(tmp_path / "a.csv", ["x" * 999] * 40_000)
+    files = [landing.LandedFile(load_time(1), "a.csv", (tmp_path / "a.csv").as_uri(), 1)]
+    tasks = landing.read_text(cluster, files, whole=False).groupBy(F.spark_partition_id()).count()
+    sizes = [row[1] for row in tasks.collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 20_000
+
+
 def test_governed_reads_are_equi_joins_even_if_nothing_can_be_broadcast(
     cluster, input_dir, raw_policies
 ):
