@@ -118,10 +118,16 @@ class _AuditedTable(Table):
             super().append(rows, batch_id)
 
     def upsert(
-        self, rows: DataFrame, rule: MergeRule, batch_id: str, withdrawn: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        rule: MergeRule,
+        batch_id: str,
+        withdrawn: DataFrame | None = None,
+        *,
+        hashed: bool = False,
     ) -> None:
         with self._recording(batch_id):
-            super().upsert(rows, rule, batch_id, withdrawn)
+            super().upsert(rows, rule, batch_id, withdrawn, hashed=hashed)
 
     @contextmanager
     def _recording(self, batch_id: str) -> Iterator[None]:

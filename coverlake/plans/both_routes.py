@@ -51,4 +51,4 @@ def _curate(warehouse: Warehouse, raw_policies: DataFrame, documents: DataFrame,
     validated.take_policies(warehouse, raw_policies, run)
     policies = warehouse.read(validated.POLICIES)
     validated.take_claims(warehouse, documents, policies, run)
-    curated.upsert_all(warehouse, policies, warehouse.read(validated.CLAIMS), run)
+    curated.upsert_all(warehouse, policies, warehouse.read(validated.CLAIMS), run, hashed=True)

@@ -1,10 +1,13 @@
 """Plans that hold on a cluster: no needless shuffle or column, and no hot key in one task."""
 
+from collections.abc import Callable
 from contextlib import redirect_stdout
+from functools import partial
 from io import StringIO
+from random import Random
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.governance import logins
@@ -13,12 +16,15 @@ from coverlake.operators.dedup import latest_per_key
 from coverlake.operators.joins import lookup
 from coverlake.operators.merge import MergeRule
 from coverlake.quality import profiling, silver_checks
-from coverlake.session import with_job_settings
+from coverlake.runtime import Run
+from coverlake.session import bucket_count, with_job_settings
 from coverlake.sources import landing
 from coverlake.sources.formats import POLICY_CSV_STRICT
 from coverlake.sources.inputs import read_input
-from coverlake.storage import Table
-from tests.rows import POLICY_HEADER, frame, land, load_time, policy, policy_csv
+from coverlake.storage import Table, Warehouse
+from tests.rows import POLICY_HEADER, document, frame, land, load_time, policy, policy_csv, values
+
+NOISE_BYTES = 10_000
 
 
 def plan(rows: DataFrame) -> str:
@@ -27,6 +33,22 @@ def plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
+def noise(seed: int) -> str:
+    """A made-up value of ``NOISE_BYTES`` bytes that a shuffle can't compress."""
+    return Random(seed).randbytes(NOISE_BYTES // 2).hex()
+
+
 @pytest.fixture
 def cluster(spark):
     """A session that takes every table to be too large to broadcast, and shows whole plans."""
@@ -67,6 +89,25 @@ def test_reading_an_upserted_table_is_one_scan(cluster, tmp_path):
     assert text.count("FileScan") == 1 and "Join" not in text and "Exchange" not in text
 
 
+def test_hashed_rows_fill_a_new_table_without_a_shuffle(cluster, tmp_path):
+    source, copy = (Table(cluster, str(tmp_path / name)) for name in ("source", "copy"))
+    source.replace(cluster.range(200), key="id")
+    fill = partial(copy.upsert, source.read(), MergeRule("id"), "first", hashed=True)
+    assert shuffled_bytes(cluster, fill) == 0
+    assert len(copy.read().inputFiles()) == bucket_count(cluster)
+    copy.upsert(cluster.range(199, 201), MergeRule("id"), "second")
+    assert values(copy.read(), "id") == list(range(201))
+
+
+def test_validating_claims_shuffles_them_twice(cluster):
+    rows = [document(1, n, claim_id=f"C{n}", status=noise(n)) for n in range(100)]
+    documents = frame(cluster, "raw_claim_documents", rows)
+    policies, warehouse = frame(cluster, "raw_policies", [policy()]), Warehouse(cluster)
+    take = partial(validated.take_claims, warehouse, documents, policies, Run.now())
+    assert 0 < shuffled_bytes(cluster, take) < 2.5 * len(rows) * NOISE_BYTES
+    assert values(warehouse.read(validated.CLAIMS), "has_matching_policy") == [True] * len(rows)
+
+
 def test_all_checks_of_a_table_share_one_scan(raw_policies):
     checks = silver_checks.policy_checks(silver.clean_policies(raw_policies))
     for report in (checks, profiling.null_profile(raw_policies)):
