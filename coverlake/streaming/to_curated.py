@@ -17,8 +17,6 @@ from coverlake.sources.intake import load_waiting_files
 from coverlake.storage import Warehouse
 from coverlake.streaming.batches import EVERY_FIVE_MINUTES, for_each_batch
 
-_PER_LOAD = ["_loaded_at"]
-
 
 def watch_files_to_curated(
     spark: SparkSession,
@@ -86,18 +84,18 @@ def take_loads(
     spark = warehouse.spark
     policy_versions, claim_versions = map(warehouse.table, (versions.POLICIES, versions.CLAIMS))
     with validated.flattened_once(documents) as flat:
-        concurrently(
+        policies, claims = validated.judge_policies(raw_policies), validated.judge_claims(flat)
+        new_policies, new_claims, *_ = concurrently(
             spark,
-            partial(policy_versions.append, validated.policies(raw_policies, _PER_LOAD), run.id),
-            partial(claim_versions.append, validated.claims(flat, _PER_LOAD), run.id),
+            partial(versions.record, policy_versions, policies, "policy_number", run),
+            partial(versions.record, claim_versions, claims, "claim_id", run),
             partial(validated.quarantine_policies, warehouse, raw_policies, run),
             partial(validated.quarantine_claims, warehouse, flat, run),
         )
-    new_policies, new_claims = policy_versions.read_batch(run.id), claim_versions.read_batch(run.id)
     policies, claims, _ = concurrently(
         spark,
-        partial(versions.with_lifetimes, policy_versions.read(), new_policies, "policy_number"),
-        partial(versions.with_lifetimes, claim_versions.read(), new_claims, "claim_id"),
+        partial(versions.changed_by, policy_versions, "policy_number", run),
+        partial(versions.changed_by, claim_versions, "claim_id", run),
         partial(_validate, warehouse, new_policies, new_claims, run),
     )
     _curate_parties(warehouse, policy_versions.read(), policies, run)
@@ -109,13 +107,16 @@ def take_loads(
 
 
 def _validate(warehouse: Warehouse, policies: DataFrame, claims: DataFrame, run: Run) -> None:
-    newest_policies = latest_per_key(policies, ["policy_number"])
-    validated.upsert(warehouse, validated.POLICIES, newest_policies, run)
+    if is_first := versions.is_whole_history(warehouse.table(versions.POLICIES), run):
+        newest = policies.where(F.isnull(versions.REPLACED_AT))
+    else:
+        newest = latest_per_key(policies, ["policy_number"])
+    newest = newest.drop(versions.REPLACED_AT)
+    validated.upsert(warehouse, validated.POLICIES, newest, run, hashed=is_first)
     # A small batch only scans the stored policies for the ones it names; it doesn't shuffle them.
     named = claims.select("policy_number").distinct()
     known = warehouse.read(validated.POLICIES).join(named, "policy_number", "left_semi")
-    newest_claims = validated.match_policies(latest_per_key(claims, ["claim_id"]), known)
-    validated.upsert(warehouse, validated.CLAIMS, newest_claims, run)
+    validated.upsert_claims(warehouse, claims, known, run)
 
 
 def _curate_parties(warehouse: Warehouse, history: DataFrame, changed: DataFrame, run: Run) -> None:

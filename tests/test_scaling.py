@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.governance import logins
-from coverlake.layers import curated, gold, silver, validated
+from coverlake.layers import curated, gold, silver, validated, versions
 from coverlake.operators.dedup import latest_per_key
 from coverlake.operators.joins import lookup
 from coverlake.operators.merge import MergeRule
@@ -22,7 +22,17 @@ from coverlake.sources import landing
 from coverlake.sources.formats import POLICY_CSV_STRICT
 from coverlake.sources.inputs import read_input
 from coverlake.storage import Table, Warehouse
-from tests.rows import POLICY_HEADER, document, frame, land, load_time, policy, policy_csv, values
+from tests.rows import (
+    POLICY_HEADER,
+    document,
+    frame,
+    land,
+    load_time,
+    policy,
+    policy_csv,
+    values,
+    write_inputs,
+)
 
 NOISE_BYTES = 10_000
 
@@ -108,6 +118,24 @@ def test_validating_claims_shuffles_them_twice(cluster):
     assert values(warehouse.read(validated.CLAIMS), "has_matching_policy") == [True] * len(rows)
 
 
+@pytest.mark.parametrize("task_rows", [10, 1000])
+def test_versions_get_their_lifetimes_in_one_shuffle_that_a_hot_key_does_not_crowd(
+    cluster, tmp_path, monkeypatch, task_rows
+):
+    monkeypatch.setattr(versions, "_TASK_ROWS", task_rows)
+    rows = [policy(1 + n % 2, n, agency_name=noise(n)) for n in range(100)]
+    raw = read_input(cluster, write_inputs(tmp_path, {"raw_policies": rows}), "raw_policies")
+    table, run, found = Table(cluster, str(tmp_path / "versions")), Run.now(), []
+
+    def record() -> None:
+        versions.record(table, validated.judge_policies(raw), "policy_number", run)
+        changed = versions.changed_by(table, "policy_number", run)
+        found.extend(values(changed, "_row_number", versions.REPLACED_AT))
+
+    assert 0 < shuffled_bytes(cluster, record) < 1.5 * min(len(rows), task_rows) * NOISE_BYTES
+    assert found == [(98, load_time(2)), (99, None)]
+
+
 def test_all_checks_of_a_table_share_one_scan(raw_policies):
     checks = silver_checks.policy_checks(silver.clean_policies(raw_policies))
     for report in (checks, profiling.null_profile(raw_policies)):
