@@ -14,7 +14,7 @@ from coverlake.runtime import Run, concurrently
 from coverlake.sources import loader
 from coverlake.sources.formats import STRICT_FORMATS
 from coverlake.sources.intake import load_waiting_files
-from coverlake.storage import Warehouse
+from coverlake.storage import Table, Warehouse
 from coverlake.streaming.batches import EVERY_FIVE_MINUTES, for_each_batch
 
 
@@ -98,7 +98,7 @@ def take_loads(
         partial(versions.changed_by, claim_versions, "claim_id", run),
         partial(_validate, warehouse, new_policies, new_claims, run),
     )
-    _curate_parties(warehouse, policy_versions.read(), policies, run)
+    _curate_parties(warehouse, policy_versions, policies, run)
     concurrently(
         spark,
         partial(_curate_records, warehouse, curated.POLICIES, policies, run),
@@ -119,14 +119,20 @@ def _validate(warehouse: Warehouse, policies: DataFrame, claims: DataFrame, run:
     validated.upsert_claims(warehouse, claims, known, run)
 
 
-def _curate_parties(warehouse: Warehouse, history: DataFrame, changed: DataFrame, run: Run) -> None:
+def _curate_parties(warehouse: Warehouse, history: Table, changed: DataFrame, run: Run) -> None:
     """Choose again for everyone whom a version of the ``changed`` policies names."""
-    related = versions.sharing_a_party(history, changed, ["customer_id", "agent_id"])
-    candidates = versions.standing(versions.with_lifetimes(history, related, "policy_number"))
+    candidates, all_changed = changed, versions.is_whole_history(history, run)
+    if not all_changed:
+        related = versions.sharing_a_party(history.read(), changed, ["customer_id", "agent_id"])
+        unchanged = related.join(changed, "policy_number", "left_anti")
+        others = versions.with_lifetimes(history.read(), unchanged, "policy_number")
+        candidates = changed.unionByName(others)
     withdrawn = _withdrawn(changed)
 
     def curate(party: Entity) -> None:
-        own = candidates.join(changed.select(party.key).distinct(), party.key, "left_semi")
+        own = versions.standing(candidates)
+        if not all_changed:
+            own = own.join(changed.select(party.key).distinct(), party.key, "left_semi")
         curated.upsert(warehouse, party, own, run, withdrawn)
 
     concurrently(warehouse.spark, *(partial(curate, party) for party in curated.PARTIES))

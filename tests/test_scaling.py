@@ -22,6 +22,7 @@ from coverlake.sources import landing
 from coverlake.sources.formats import POLICY_CSV_STRICT
 from coverlake.sources.inputs import read_input
 from coverlake.storage import Table, Warehouse
+from coverlake.streaming.to_curated import take_loads
 from tests.rows import (
     POLICY_HEADER,
     document,
@@ -136,6 +137,18 @@ def test_versions_get_their_lifetimes_in_one_shuffle_that_a_hot_key_does_not_cro
     assert found == [(98, load_time(2)), (99, None)]
 
 
+def test_a_backlog_of_policies_is_shuffled_once_by_policy_and_once_by_party(cluster):
+    rows = [
+        policy(1, n, policy_number=f"P{n}", agent_id=f"A{n}", agency_name=noise(n))
+        for n in range(100)
+    ]
+    raw = frame(cluster, "raw_policies", rows), frame(cluster, "raw_claim_documents", [document()])
+    warehouse = Warehouse(cluster)
+    take = partial(take_loads, warehouse, *raw, Run.now())
+    assert 0 < shuffled_bytes(cluster, take) < 2.5 * len(rows) * NOISE_BYTES
+    assert warehouse.read(curated.AGENTS.table).count() == len(rows)
+
+
 def test_all_checks_of_a_table_share_one_scan(raw_policies):
     checks = silver_checks.policy_checks(silver.clean_policies(raw_policies))
     for report in (checks, profiling.null_profile(raw_policies)):
