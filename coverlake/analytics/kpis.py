@@ -23,6 +23,9 @@ from coverlake.runtime import materialize
 # A customer counts as new for this long after their first policy starts.
 NEW_CUSTOMER_PERIOD = timedelta(days=365)
 
+# All that the eight KPIs read of a claim.
+CLAIM_COLUMNS = ("policy_number", "customer_id", "fnol_datetime", "total_paid")
+
 
 def agent_contact_quality(validated_policies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per agent, how many customers have an invalid email, phone or zip.

@@ -129,7 +129,7 @@ def live_kpis_by_role(
     stream_raw_to_curated(spark, input_dir, warehouse.root)
     grants = _role_grants(Layers(spark, input_dir), role_name)
     roles = regions.roles_of(grants, role_name)
-    offer = regions.offer_by_role(Portfolio.stored_in(warehouse), grants, roles, as_of)
+    offer = regions.offer_by_role(Portfolio.stored_in(warehouse), grants, roles, as_of, eager=True)
     names = [name for name in offer if name.startswith("kpi_")]
     figures = (
         rows.select("role_name", F.lit(name).alias("kpi"), *rows.drop("role_name").columns)

@@ -15,6 +15,7 @@ from coverlake.analytics.live import Offer, Portfolio
 from coverlake.functions import masks
 from coverlake.layers.views import CLAIMS_FULL, POLICIES_FULL
 from coverlake.operators.joins import lookup
+from coverlake.runtime import materialize
 
 ALL_REGIONS = "ALL"
 ADMIN_ROLE = "ADMIN_ROLE"
@@ -69,15 +70,20 @@ def agent_contact_quality(validated_policies: DataFrame, grants: DataFrame) -> D
     return kpis.agent_contact_quality(visible, per=["role_name"])
 
 
-def offer_by_role(portfolio: Portfolio, grants: DataFrame, roles: DataFrame, as_of: date) -> Offer:
+def offer_by_role(
+    portfolio: Portfolio, grants: DataFrame, roles: DataFrame, as_of: date, *, eager: bool = False
+) -> Offer:
     """Both flat views and the eight KPIs per ``role_name``, over only the rows that it sees.
 
     A curated policy is in the region of its agent, and a claim in that of its policy. Each of
-    ``roles`` has its row in the KPI on claim matching, even if it sees no claim.
+    ``roles`` has its row in the KPI on claim matching, even if it sees no claim. An ``eager``
+    offer looks up the regions of the claims now, once for all the KPIs that will be read.
     """
     regions = portfolio.agents.select("agent_id", "agency_region")
     policies = lookup(portfolio.policies, regions, "agent_id")
     claims = lookup(portfolio.claims, policies["policy_number", "agency_region"], "policy_number")
+    if eager:
+        claims = materialize(claims.select(*kpis.CLAIM_COLUMNS, "agency_region"))
     figures = replace(
         portfolio,
         policies=visible_rows(policies, grants),

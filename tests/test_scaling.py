@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.governance import logins
+from coverlake.governance.jobs import live_kpis_by_role
 from coverlake.layers import curated, gold, silver, validated, versions
 from coverlake.operators.dedup import latest_per_key
 from coverlake.operators.joins import lookup
@@ -190,6 +191,12 @@ def test_governed_reads_are_equi_joins_even_if_nothing_can_be_broadcast(
     assert text.count("Exchange") <= 5
 
 
+def test_the_kpis_by_role_do_not_each_look_up_the_regions_of_the_claims(cluster, tmp_path):
+    tables = {"raw_policies": [policy()], "raw_claim_documents": [document()]}
+    text = plan(live_kpis_by_role(cluster, write_inputs(tmp_path, tables)))
+    assert curated.POLICIES.table in text and curated.CLAIMS.table not in text
+
+
 def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(cluster):
     # These rows stand for a table of gigabytes, so a partition counts as large that much sooner.
     for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
