@@ -34,7 +34,7 @@ def curate_files(
     load_waiting_files(warehouse, landing_dir, existing_dir, *STRICT_FORMATS)
     _validate(warehouse)
     policies, claims = warehouse.read(validated.POLICIES), warehouse.read(validated.CLAIMS)
-    curated.upsert_all(warehouse, policies, claims, run)
+    curated.upsert_all(warehouse, policies, claims, run, hashed=True)
     concurrently(
         spark,
         partial(integrity.verify_curated, warehouse),

@@ -193,14 +193,13 @@ def adopt(warehouse: Warehouse, rows: DataFrame, file_format: Format) -> None:
     """Take over raw rows that were loaded elsewhere, once, so that their files never load again."""
     batch_id = f"adopt-{file_format.table}"
     raw, history = warehouse.table(file_format.table), warehouse.table(HISTORY)
-    files = rows.groupBy(
+    raw.append(rows, batch_id)
+    # Counting ``rows`` themselves would parse every document a second time.
+    landings = raw.read_batch(batch_id).groupBy(
         F.col("_source_file").alias("file_name"), F.col("_loaded_at").alias("landed_at")
-    ).agg(F.lit("ADOPTED").alias("outcome"), F.count("*").alias("rows_loaded"))
-    concurrently(
-        warehouse.spark,
-        partial(raw.append, rows, batch_id),
-        partial(history.append, history_entries(files, file_format), batch_id),
     )
+    files = landings.agg(F.lit("ADOPTED").alias("outcome"), F.count("*").alias("rows_loaded"))
+    history.append(history_entries(files, file_format), batch_id)
 
 
 def raw_rows(parsed: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from coverlake.operators.merge import MergeRule
 from coverlake.quality import profiling, silver_checks
 from coverlake.runtime import Run
 from coverlake.session import bucket_count, with_job_settings
-from coverlake.sources import landing
+from coverlake.sources import landing, loader
 from coverlake.sources.formats import POLICY_CSV_STRICT
 from coverlake.sources.inputs import read_input
 from coverlake.storage import Table, Warehouse
@@ -161,6 +161,20 @@ def test_a_document_is_parsed_once(cluster, input_dir):
     assert plan(curated.CLAIMS.rows(validated.claims(flat))).count("parseJson") == 1
 
 
+def test_adopted_rows_are_computed_once(cluster):
+    passes, warehouse = cluster.sparkContext.accumulator(0), Warehouse(cluster)
+
+    def counting(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    rows = frame(cluster, "raw_policies", [policy()])
+    loader.adopt(warehouse, rows.mapInArrow(counting, rows.schema), POLICY_CSV_STRICT)
+    assert passes.value == 1
+    assert values(warehouse.read(loader.HISTORY), "outcome", "rows_loaded") == [("ADOPTED", 1)]
+
+
 def test_landed_lines_are_numbered_without_being_shuffled(cluster, tmp_path):
     land(tmp_path / "a.csv", [POLICY_HEADER, policy_csv()])
     files = [landing.LandedFile(load_time(1), "a.csv", (tmp_path / "a.csv").as_uri(), 1)]
